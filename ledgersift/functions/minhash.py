@@ -1,0 +1,40 @@
+"""MinHash band keys: similar sets are likely to share one, dissimilar sets are not."""
+
+import sys
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# Tasks receive this module's code with their closure, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def _mix(values: np.ndarray) -> np.ndarray:
+    """The SplitMix64 finaliser."""
+    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return values ^ (values >> np.uint64(31))
+
+
+def band_keys(items: Column, bands: int, hashes_per_band: int) -> Column:
+    """One key per band for a non-empty array.
+
+    Two sets of similarity s share a key with probability `1 - (1 - s ** hashes_per_band) ** bands`.
+    """
+
+    @F.arrow_udf("array<bigint>")
+    def keys_of(sets: pa.Array) -> pa.Array:
+        vocabulary, positions = np.unique(sets.flatten().to_numpy().view(np.uint64), return_inverse=True)
+        offsets = sets.offsets.to_numpy()
+        starts = offsets[:-1] - offsets[0]
+        keys = np.zeros((bands, len(sets)), np.uint64)
+        for number, salt in enumerate(_mix(np.arange(1, bands * hashes_per_band + 1, dtype=np.uint64))):
+            least = np.minimum.reduceat(_mix(vocabulary ^ salt)[positions], starts)
+            keys[number % bands] = _mix(keys[number % bands] + least)
+        bounds = np.arange(len(sets) + 1, dtype=np.int32) * bands
+        return pa.ListArray.from_arrays(bounds, keys.T.ravel().view(np.int64))
+
+    return keys_of(F.transform(items, lambda item: F.xxhash64(item)))
