@@ -1,0 +1,157 @@
+"""Finding nearly equal sets, by Jaccard similarity, without comparing every set with every other."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ledgersift.functions.minhash import band_keys
+from ledgersift.functions.screening import DEFAULT_RULES, ScreeningRules, says_unsafe
+from ledgersift.functions.text import ascii_lower
+from ledgersift.operators.evaluation import with_computed_once
+from ledgersift.operators.skew import running_sum, spread_join, with_running
+from ledgersift.sources.scratch import materialize
+
+# Keeps rounding from making a bound stricter than the threshold it is derived from.
+_SLACK = 1e-9
+_BITMAPS = ("bits_0", "bits_1")
+_ACCOUNTS_PER_TILE = 1_000
+
+
+def _bit(item: Column, word: int) -> Column:
+    """An item's bit in one 64-bit word of a set's bitmap, or 0 if its bit lies in another word."""
+    position = F.pmod(F.hash(item), F.lit(64 * len(_BITMAPS))) - 64 * word
+    return F.when(position.between(0, 63), F.call_function("shiftleft", F.lit(1).cast("long"), position)).otherwise(0)
+
+
+def _may_be_similar(one: Column, other: Column, threshold: float) -> Column:
+    """Never false for a similar pair of outlines: each differing bit stands for an unshared item."""
+    differing = sum(F.bit_count(one[bits].bitwiseXOR(other[bits])) for bits in _BITMAPS)
+    unshared = F.greatest(differing, F.abs(one["size"] - other["size"]))
+    return unshared <= (one["size"] + other["size"]) * ((1 - threshold) / (1 + threshold) + _SLACK)
+
+
+def _similar_sets(members: DataFrame, outlines: DataFrame, threshold: float) -> DataFrame:
+    """All pairs of different sets at or above the threshold, by prefix filtering (Xiao et al., 2008).
+
+    With beneficiaries ordered from rare to popular, similar sets share one of their first few. A
+    popular beneficiary is thus no meeting point, except for accounts that pay nobody rarer.
+    """
+    own = materialize(spread_join(members, outlines, ["account"]))
+    popularity = own.groupBy("beneficiary").agg(F.count("*").alias("payers"))
+    ordered = with_running(
+        spread_join(own, popularity, ["beneficiary"]), ["account"], ["payers", "beneficiary"], position=running_sum(F.lit(1))
+    )
+
+    def prefix(name: str, least_shared: float) -> DataFrame:
+        remaining = F.col("outline.size") - F.col("position") + 1
+        early = ordered.where(remaining >= F.col("outline.size") * (least_shared - _SLACK))
+        return early.select("beneficiary", F.struct("outline.*", "account").alias(name))
+
+    small, large = F.col("small"), F.col("large")
+    candidates = (
+        spread_join(prefix("small", 2 * threshold / (1 + threshold)), prefix("large", threshold), ["beneficiary"])
+        .where((small < large) & _may_be_similar(small, large, threshold))
+        .select(small["account"].alias("account"), large["account"].alias("other"), (small["size"] + large["size"]).alias("sizes"))
+        .distinct()
+    )
+    others = own.select(F.col("account").alias("other"), "beneficiary")
+    return (
+        spread_join(spread_join(candidates, own, ["account"]), others, ["other", "beneficiary"], "left_semi")
+        .groupBy("account", "other", "sizes")
+        .agg(F.count("*").alias("shared"))
+        .select("account", "other", "shared", (F.col("shared") / (F.col("sizes") - F.col("shared"))).alias("similarity"))
+        .where(F.col("similarity") >= threshold)
+    )
+
+
+def lookalike_accounts(rows: DataFrame, threshold: float = 0.7, min_beneficiaries: int = 5) -> DataFrame:
+    """Every pair of originators that pay nearly the same beneficiaries. None is missed.
+
+    Accounts with equal sets are searched once, through the least of them, and only the pairs that
+    belong in the result are spelt out, a tile of accounts per task.
+    """
+    members = materialize(rows.select("originator_id", "beneficiary_id").toDF("account", "beneficiary").distinct())
+    beneficiary = F.col("beneficiary")
+    fingerprint = F.array(*(F.bit_xor(F.xxhash64(F.lit(salt), beneficiary)) for salt in range(2)))
+    bitmap = [F.bit_or(_bit(beneficiary, word)).alias(name) for word, name in enumerate(_BITMAPS)]
+    sets = (
+        members.groupBy("account")
+        .agg(fingerprint.alias("fingerprint"), F.struct(F.count("*").alias("size"), *bitmap).alias("outline"))
+        .where(F.col("outline.size") >= min_beneficiaries)
+    )
+    leaders = sets.groupBy("fingerprint", "outline").agg(F.min("account").alias("leader"), F.count("*").alias("twins"))
+    accounts = materialize(
+        spread_join(sets, leaders, ["fingerprint", "outline"]).withColumn("tiles", F.ceil(F.col("twins") / _ACCOUNTS_PER_TILE))
+    )
+    distinct_sets = accounts.where(F.col("account") == F.col("leader"))
+    equal = distinct_sets.where(F.col("twins") > 1).select("account", "leader", "outline.size", F.lit(1.0))
+    set_pairs = _similar_sets(members, distinct_sets.select("account", "outline"), threshold).union(equal)
+
+    tiles = distinct_sets.select("account", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile"))
+    ones = accounts.select("leader", F.pmod(F.xxhash64("account"), "tiles"), "account").toDF("account", "tile", "one_id")
+    others = accounts.select("leader", "account").toDF("other", "other_id")
+    pairs = spread_join(spread_join(spread_join(set_pairs, tiles, ["account"]), others, ["other"]), ones, ["account", "tile"])
+    return pairs.where((F.col("account") != F.col("other")) | (F.col("one_id") < F.col("other_id"))).select(
+        F.least("one_id", "other_id").alias("account_a"),
+        F.greatest("one_id", "other_id").alias("account_b"),
+        F.col("shared").alias("shared_beneficiaries"),
+        "similarity",
+    )
+
+
+def _word_sets(requests: DataFrame, rules: ScreeningRules, min_words: int) -> DataFrame:
+    """The passed requests and the confirmed attacks, each with its sorted distinct `words`."""
+    text, is_attack = F.col("text"), says_unsafe(F.col("guard_reply"))
+    words = F.sort_array(F.array_distinct(F.regexp_extract_all(ascii_lower(text), F.lit("[a-z]+"), 0)))
+    worded = with_computed_once(requests.where(is_attack.isNotNull() & (~is_attack | rules.is_breach(text))), words=words)
+    return worded.where(F.array_size("words") >= min_words).select("request_id", is_attack.alias("is_attack"), "words")
+
+
+def attack_variants(
+    requests: DataFrame,
+    threshold: float = 0.8,
+    min_words: int = 5,
+    rules: ScreeningRules = DEFAULT_RULES,
+    bands: int = 32,
+    hashes_per_band: int = 8,
+) -> DataFrame:
+    """The requests that the classifier passed although their words resemble a confirmed attack's.
+
+    Candidates share a MinHash band; the defaults miss 0.3% of the pairs right at the threshold.
+    One match per request is enough, so each first meets a single attack per band, which settles a
+    flood of near copies in linear time. Only those still unmatched meet all the others.
+    """
+    worded = materialize(_word_sets(requests, rules, min_words).distinct())
+    words = F.col("words")
+
+    def bitmap(word: int) -> Column:
+        return F.aggregate(words, F.lit(0).cast("long"), lambda bits, item: bits.bitwiseOR(_bit(item, word)))
+
+    outline = F.struct("id", F.array_size(words).alias("size"), *(bitmap(word).alias(name) for word, name in enumerate(_BITMAPS)))
+    sets = materialize(
+        worded.groupBy("is_attack", "words")
+        .agg(F.min("request_id").alias("id"))
+        .withColumns({"outline": outline, "bands": band_keys(words, bands, hashes_per_band)})
+    )
+    attacks, passed = sets.where("is_attack"), sets.where(~F.col("is_attack"))
+
+    def banded(side: DataFrame, name: str) -> DataFrame:
+        return side.select(F.explode("bands").alias("band"), F.col("outline").alias(name))
+
+    def best_matches(suspects: DataFrame, attack_bands: DataFrame) -> DataFrame:
+        candidates = (
+            spread_join(banded(suspects, "suspect"), attack_bands, ["band"])
+            .where(_may_be_similar(F.col("suspect"), F.col("attack"), threshold))
+            .select("suspect.id", F.col("attack.id").alias("attack_request_id"))
+            .distinct()
+        )
+        attack_words = attacks.select("id", "words").toDF("attack_request_id", "attack_words")
+        compared = spread_join(spread_join(candidates, passed.select("id", "words"), ["id"]), attack_words, ["attack_request_id"])
+        similarity = F.array_size(F.array_intersect(words, "attack_words")) / F.array_size(F.array_union(words, "attack_words"))
+        best = compared.groupBy("words").agg(F.max(F.struct(similarity.alias("similarity"), "attack_request_id")).alias("match"))
+        return best.where(F.col("match.similarity") >= threshold)
+
+    attack_bands = banded(attacks, "attack")
+    quick = materialize(best_matches(passed, attack_bands.groupBy("band").agg(F.min("attack").alias("attack"))))
+    matches = quick.union(best_matches(passed.join(quick, "words", "left_anti"), attack_bands))
+    variants = spread_join(worded.where(~F.col("is_attack")), matches, ["words"])
+    return variants.select("request_id", "match.attack_request_id", "match.similarity")
