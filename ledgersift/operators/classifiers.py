@@ -22,7 +22,7 @@ _SCORE_BINS = 100_000
 def with_transaction_features(silver: DataFrame) -> DataFrame:
     """Add `features`, from a transaction's own booking alone. Neither fraud label is read."""
     amount, before = F.col("amount"), F.col("old_balance_orig")
-    size = F.least(F.log1p(amount), F.lit(14.0))
+    size = F.least(F.log1p(F.coalesce(amount, F.lit(0.0))), F.lit(14.0))
     drained = F.when(is_finite(before) & (before > 0), F.least(amount / before, F.lit(1.0)))
     received = F.col("new_balance_dest") - F.col("old_balance_dest")
     # These mean something only when money leaves by transfer or withdrawal.
@@ -40,7 +40,7 @@ def with_transaction_features(silver: DataFrame) -> DataFrame:
         amount % 100 == 0,
         F.pmod(F.col("step"), F.lit(STEPS_PER_DAY)) <= 6,
     ]
-    values = [F.coalesce(sign.cast("double"), F.lit(0.0)) * F.col("is_high_risk_tx_type") for sign in signs]
+    values = [F.coalesce(sign.cast("double") * F.col("is_high_risk_tx_type"), F.lit(0.0)) for sign in signs]
     return silver.withColumn("features", array_to_vector(F.array(size, *values)))
 
 

@@ -36,10 +36,14 @@ def profile_of(gold: DataFrame, account_id: str | None) -> DataFrame:
     return gold.where(F.col("account_id") == F.lit(account_id)).select(*PROFILE_COLUMNS)
 
 
+def transactions_of(silver: DataFrame, account_id: str | None) -> DataFrame:
+    """All transactions that one account originated."""
+    return silver.where(F.col("originator_id") == F.lit(account_id))
+
+
 def recent_transactions_of(silver: DataFrame, account_id: str | None, limit: int | str | None = None) -> DataFrame:
     """The latest transactions that one account originated. Raises ValueError for a bad limit."""
-    own = silver.where(F.col("originator_id") == F.lit(account_id))
-    latest = own.orderBy(*newest_first()).limit(parse_limit(limit))
+    latest = transactions_of(silver, account_id).orderBy(*newest_first()).limit(parse_limit(limit))
     return latest.select(_recency_rank().alias("recency_rank"), *RECORD_COLUMNS)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgersift.functions.screening import DEFAULT_RULES, REJECTION, ScreeningRules
 from ledgersift.operators import findings, redaction, requests
-from ledgersift.plans.medallion import stock
+from ledgersift.plans.layers import stock
 from ledgersift.sources.inputs import read_input
 from ledgersift.sources.layout import GOLD, SILVER
 from ledgersift.sources.scratch import materialize

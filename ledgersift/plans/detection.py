@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgersift.operators import trails, typologies
-from ledgersift.plans.medallion import read_silver, read_transactions, read_valid_rows
+from ledgersift.plans.layers import read_silver, read_transactions, read_valid_rows
 
 
 def structuring_alerts(spark: SparkSession, data_dir: str, **thresholds) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgersift.operators import sketches, traces
-from ledgersift.plans.medallion import read_valid_rows
+from ledgersift.plans.layers import read_valid_rows
 from ledgersift.sources.inputs import read_input
 from ledgersift.sources.warehouse import Warehouse
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgersift.operators import guards, lookups
 from ledgersift.operators.guard_rules import DEFAULT_POLICY, GuardPolicy
-from ledgersift.plans.medallion import stock
+from ledgersift.plans.layers import stock
 from ledgersift.sources.inputs import read_input
 from ledgersift.sources.layout import GOLD, SILVER
 from ledgersift.sources.warehouse import Warehouse

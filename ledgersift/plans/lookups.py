@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from ledgersift.functions import payloads
 from ledgersift.functions.limits import DEFAULT_LIMIT, parse_limit
 from ledgersift.operators import lookups, profiles
-from ledgersift.plans.medallion import read_silver, risk_profiles, silver_build, stock
+from ledgersift.plans.layers import read_silver, stock
+from ledgersift.plans.medallion import risk_profiles, silver_build
 from ledgersift.sources.inputs import read_input
 from ledgersift.sources.layout import GOLD, SILVER
 from ledgersift.sources.warehouse import Warehouse

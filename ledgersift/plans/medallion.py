@@ -1,80 +1,14 @@
-"""Building the three ledger tables: typed rows (bronze), transactions (silver) and profiles (gold)."""
+"""Jobs that build the ledger tables and judge every account."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgersift.operators import cleanse, profiles
-from ledgersift.sources import csv_files
+from ledgersift.operators import profiles
+from ledgersift.plans.layers import land_csv, read_silver, refresh, stock, store_bronze, store_silver
 from ledgersift.sources.inputs import read_input
-from ledgersift.sources.layout import BRONZE, GOLD, SILVER
-from ledgersift.sources.scratch import scratch_folder
+from ledgersift.sources.layout import GOLD
 from ledgersift.sources.warehouse import Warehouse
 
 
-def store_bronze(warehouse: Warehouse, csv_path: str) -> DataFrame:
-    """Replace the bronze table with the CSV files at a path."""
-    return warehouse.replace(BRONZE, csv_files.read_ledger_csv(warehouse.spark, csv_path))
-
-
-def store_silver(warehouse: Warehouse, bronze: DataFrame | None = None) -> DataFrame:
-    """Replace the silver table, from the stored bronze table unless other rows are given.
-
-    Files are sorted by account so that a lookup skips most of each. They are not partitioned or
-    bucketed by account, which would leave the busiest one to a single task.
-    """
-    silver = cleanse.to_silver(warehouse.table(BRONZE) if bronze is None else bronze)
-    return warehouse.replace(SILVER, cleanse.with_ingest_stamp(silver).sortWithinPartitions("originator_id", "step"))
-
-
-def store_gold(warehouse: Warehouse) -> DataFrame:
-    """Replace the gold table from the stored silver table."""
-    gold = profiles.risk_profiles(warehouse.table(SILVER))
-    return warehouse.replace(GOLD, gold.sortWithinPartitions("account_id"))
-
-
-def refresh(
-    spark: SparkSession, csv_path: str, namespace: str, table_format: str = "parquet", location: str | None = None
-) -> DataFrame:
-    """Rebuild all three tables from CSV files and return gold.
-
-    Each layer is replaced in full from the stored one before it. A stopped run can therefore be
-    repeated, or be continued with `store_silver` or `store_gold`.
-    """
-    warehouse = Warehouse.open(spark, namespace, location, table_format)
-    store_bronze(warehouse, csv_path)
-    store_silver(warehouse)
-    return store_gold(warehouse)
-
-
-def read_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The transactions of `ledger_raw`, computed without storing them."""
-    return cleanse.to_silver(read_input(spark, data_dir, "ledger_raw"))
-
-
-def read_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Only the five key columns of `read_silver`, which are cheaper to get."""
-    return cleanse.distinct_transactions(read_input(spark, data_dir, "ledger_raw"))
-
-
-def read_valid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid rows of `ledger_raw` with their repeats, for jobs that need no deduplication."""
-    return cleanse.valid_rows(read_input(spark, data_dir, "ledger_raw"))
-
-
-def stock(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> Warehouse:
-    """Store silver and gold from `ledger_raw`, for a job that answers from those tables."""
-    warehouse = warehouse or Warehouse.scratch(spark)
-    store_silver(warehouse, read_input(spark, data_dir, "ledger_raw"))
-    store_gold(warehouse)
-    return warehouse
-
-
-def land_csv(spark: SparkSession, data_dir: str) -> str:
-    """Lay `ledger_lines` out as CSV files, and return the new landing folder."""
-    folder = str(scratch_folder(spark, "landing"))
-    csv_files.land_files(read_input(spark, data_dir, "ledger_lines"), folder)
-    return folder
-
-
 def bronze_ingest(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Load the delivered CSV files into the bronze table, dropping no data line."""
     return store_bronze(warehouse or Warehouse.scratch(spark), land_csv(spark, data_dir))

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from ledgersift.functions.ledger import TRANSACTION_KEY
 from ledgersift.functions.screening import says_unsafe
 from ledgersift.operators import classifiers, peers
-from ledgersift.plans.medallion import read_silver, risk_profiles
+from ledgersift.plans.layers import read_silver
+from ledgersift.plans.medallion import risk_profiles
 from ledgersift.sources.inputs import read_input
 from ledgersift.sources.warehouse import Warehouse
 

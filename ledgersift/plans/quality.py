@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgersift.functions.money import from_cents
 from ledgersift.operators import quality
-from ledgersift.plans.medallion import stock
+from ledgersift.plans.layers import stock
 from ledgersift.sources.inputs import read_input
 from ledgersift.sources.layout import GOLD, SILVER
 from ledgersift.sources.scratch import materialize

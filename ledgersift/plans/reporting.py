@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgersift.operators import activity, profiles, reconciliation
-from ledgersift.plans.medallion import read_silver, read_transactions
+from ledgersift.plans.layers import read_silver, read_transactions
 from ledgersift.sources.warehouse import Warehouse
 
 

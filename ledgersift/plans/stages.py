@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgersift.operators import cleanse
-from ledgersift.plans.medallion import land_csv, read_valid_rows, store_silver
+from ledgersift.plans.layers import land_csv, read_valid_rows, store_silver
 from ledgersift.sources import csv_files
 from ledgersift.sources.inputs import read_input
 from ledgersift.sources.layout import BRONZE, SILVER

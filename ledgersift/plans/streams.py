@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgersift.operators.profiles import PROFILE_COLUMNS
-from ledgersift.plans.medallion import stock
+from ledgersift.plans.layers import stock
 from ledgersift.sources.inputs import read_input
 from ledgersift.sources.layout import BRONZE, GOLD, SILVER
 from ledgersift.sources.warehouse import Warehouse

@@ -1,11 +1,14 @@
 """Comparing a Spark result with DuckDB's, or with rows written out by hand."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from ledgersift.sources.inputs import SCHEMAS
 
@@ -65,3 +68,22 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     columns = [[(field.name, str(field.type)) for field in table.schema] for table in (actual, expected)]
     assert columns[0] == columns[1], f"{columns[0]} is not {columns[1]}"
     assert_rows(_tuples(actual), _tuples(expected))
+
+
+def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """Rows as a DataFrame. Going through Arrow spares every action a start of Python workers."""
+    struct = StructType.fromDDL(schema)
+    table = pa.Table.from_pylist([dict(zip(struct.names, row)) for row in rows], to_arrow_schema(struct))
+    return spark.createDataFrame(table, struct)
+
+
+def evaluate(spark: SparkSession, function: Callable[[Column], Column], values: list, kind: str) -> list:
+    """A column function's result for each value, in order."""
+    inputs = frame(spark, enumerate(values), f"position int, value {kind}")
+    return [result for _, result in sorted(rows_of(inputs.select("position", function(inputs["value"]))))]
+
+
+def final_plan(result: DataFrame) -> str:
+    """The physical plan that adaptive execution ended up running."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
