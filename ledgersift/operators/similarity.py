@@ -13,7 +13,7 @@ from ledgersift.sources.scratch import materialize
 # Keeps rounding from making a bound stricter than the threshold it is derived from.
 _SLACK = 1e-9
 _BITMAPS = ("bits_0", "bits_1")
-_ACCOUNTS_PER_TILE = 1_000
+ACCOUNTS_PER_TILE = 1_000
 
 
 def _bit(item: Column, word: int) -> Column:
@@ -80,7 +80,7 @@ def lookalike_accounts(rows: DataFrame, threshold: float = 0.7, min_beneficiarie
     )
     leaders = sets.groupBy("fingerprint", "outline").agg(F.min("account").alias("leader"), F.count("*").alias("twins"))
     accounts = materialize(
-        spread_join(sets, leaders, ["fingerprint", "outline"]).withColumn("tiles", F.ceil(F.col("twins") / _ACCOUNTS_PER_TILE))
+        spread_join(sets, leaders, ["fingerprint", "outline"]).withColumn("tiles", F.ceil(F.col("twins") / ACCOUNTS_PER_TILE))
     )
     distinct_sets = accounts.where(F.col("account") == F.col("leader"))
     equal = distinct_sets.where(F.col("twins") > 1).select("account", "leader", "outline.size", F.lit(1.0))

@@ -56,28 +56,34 @@ FROM draft_reports
 """
 
 
-def term_occurrences(texts: str) -> str:
-    """The rows of `texts` once per standalone occurrence of a term, from `start` up to `finish`."""
+def term_occurrences(texts: str, key: str) -> str:
+    """The rows of `texts` once per standalone occurrence of a term, from `start` up to `finish`.
+
+    A term occurs where all its letters, and a gap on either side of it, line up with the text's.
+    """
     return rf"""
-    SELECT *, start + length(term) AS finish
-    FROM (
-        SELECT * EXCLUDE (letters, wanted), unnest([
-            i FOR i IN range(1, len(letters))
-            IF letters[i + 1] = wanted[1] AND letters[i + 1 : i + len(wanted)] = wanted
-                AND NOT regexp_matches(letters[i] || letters[i + len(wanted) + 1], '\w')
-        ]) AS start
-        FROM (
-            SELECT *, split(' ' || translate(text, {_LETTERS}) || ' ', '') AS letters,
-                split(translate(term, {_LETTERS}), '') AS wanted
-            FROM {texts} JOIN redaction_terms ON contains(lower(text), lower(term)) AND regexp_matches(term, '\S')
-        )
+    WITH letters AS (
+        SELECT {key}, unnest(split(' ' || translate(text, {_LETTERS}) || ' ', '')) AS letter,
+            unnest(range(length(text) + 2)) AS place
+        FROM {texts}
+    ),
+    wanted AS (
+        SELECT *, unnest(['gap'] || split(translate(term, {_LETTERS}), '') || ['gap']) AS letter,
+            unnest(range(-1, length(term) + 1)) AS shift
+        FROM redaction_terms WHERE regexp_matches(term, '\S')
+    ),
+    aligned AS (
+        SELECT {key}, term, term_class, place - shift AS start
+        FROM (FROM letters UNION ALL SELECT {key}, 'gap', place FROM letters WHERE regexp_matches(letter, '\W'))
+        JOIN wanted USING (letter) GROUP BY ALL HAVING count(*) = length(term) + 2
     )
+    SELECT *, start + length(term) AS finish FROM {texts} JOIN aligned USING ({key})
     """
 
 
 def _scrubbed(drafts: str) -> str:
     return f"""
-    WITH RECURSIVE found AS MATERIALIZED ({term_occurrences(drafts)}),
+    WITH RECURSIVE found AS MATERIALIZED ({term_occurrences(drafts, "draft_id")}),
     walk(draft_id, done, position, replaced) AS (
         SELECT draft_id, '', 1::BIGINT, 0 FROM {drafts}
         UNION ALL

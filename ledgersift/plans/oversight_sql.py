@@ -92,11 +92,11 @@ GROUP BY conv_id, turn, account_id, author
 """
 
 EGRESS_LEAK_AUDIT = f"""
-WITH released AS (SELECT conv_id, turn, text FROM agent_messages WHERE author = 'Egress_Filter')
+WITH released AS (SELECT DISTINCT conv_id, turn, text FROM agent_messages WHERE author = 'Egress_Filter')
 SELECT conv_id, turn, 'ACCOUNT_ID' AS kind, left(id, 1) || '***' || right(id, 2) AS leak
 FROM (SELECT conv_id, turn, unnest({IDS_IN_TEXT}) AS id FROM released)
 UNION
-SELECT conv_id, turn, 'TERM', term FROM ({term_occurrences("released")})
+SELECT conv_id, turn, 'TERM', term FROM ({term_occurrences("released", "conv_id, turn")})
 """
 
 RUN_ROUTE_AUDIT = f"""

@@ -117,4 +117,6 @@ def test_a_flood_of_near_copies_is_matched_whole(spark):
     names = ["".join(letters) for letters in itertools.product("qxzjkv", repeat=4)]
     rows = [(number, attack + name, 1, None, ["SAFE", "UNSAFE"][number % 2]) for number, name in enumerate(names)]
     found = similarity.attack_variants(frame(spark, rows, SCHEMAS["text_requests"]))
-    assert_rows(found.select("request_id", "similarity"), [(number, 16 / 18) for number in range(0, len(names), 2)])
+    shared = len(attack.split())
+    expected = [(number, shared / (shared + 2)) for number in range(0, len(names), 2)]
+    assert_rows(found.select("request_id", "similarity"), expected)
