@@ -1,7 +1,7 @@
 """Exact money arithmetic.
 
 The ledger stores doubles, whose sums depend on the order of addition. Every total is therefore
-taken over whole cents, as decimals, because a large ledger overflows a 64-bit count of cents.
+taken over decimals in whole cents, and only the result becomes a double again.
 """
 
 import math
@@ -9,7 +9,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CENTS = "decimal(28,0)"
+MONEY = "decimal(28,2)"
 HALF_CENT = 0.005
 
 
@@ -18,34 +18,26 @@ def is_finite(value: Column) -> Column:
     return F.abs(value) < math.inf
 
 
-def to_cents(value: Column | str) -> Column:
-    """Round half up to whole cents. A value of 10^26 or more does not fit and is an error."""
-    value = F.col(value) if isinstance(value, str) else value
-    scaled = value * 100
-    nearest = F.rint(scaled)
-    # A cast from double to decimal goes through text, so it is kept for near-ties and huge values.
-    is_clear = (F.abs(scaled - nearest) < 0.25) & (F.abs(scaled) < 1e14)
-    exact = (value.cast("decimal(28,2)") * 100).cast(CENTS)
-    return F.when(is_clear, nearest.cast("long").cast(CENTS)).otherwise(exact)
+def exact(value: Column | str) -> Column:
+    """Round half up to cents. A value of 10^26 or more does not fit and is an error."""
+    return (F.col(value) if isinstance(value, str) else value).cast(MONEY)
 
 
-def from_cents(cents: Column | str) -> Column:
-    """The double that stands for a number of cents."""
-    cents = F.col(cents) if isinstance(cents, str) else cents
-    return cents.cast("double") / 100
+def total_of(money: Column | str) -> Column:
+    """Aggregate exact values into a double. An empty sum is 0."""
+    return F.coalesce(F.sum(money).cast("double"), F.lit(0.0))
 
 
-def total_of(cents: Column | str) -> Column:
-    """Aggregate cents into an amount. An empty sum is 0."""
-    return F.coalesce(from_cents(F.sum(cents)), F.lit(0.0))
+def mean_of(total: Column, count: Column) -> Column:
+    """A non-negative exact total divided by a count, rounded half up to cents, as a double.
 
-
-def mean_cents(total: Column, count: Column) -> Column:
-    """A non-negative total divided by a count, rounded half up without an intermediate fraction."""
-    narrow = F.call_function("div", total.cast("long") * 2 + count, count * 2)
-    doubled = total * 2 + count
-    wide = (doubled - doubled % (count * 2)) / (count * 2)
-    return F.when(total < 10**18, narrow.cast(CENTS)).otherwise(wide.cast(CENTS))
+    Decimal division rounds to six places first, which can tip a mean just under half a cent. So
+    the division here is of integers, and of 64-bit ones unless the total is too large for them.
+    """
+    padded, divisor = total * 200 + count, count * 2
+    narrow = F.call_function("div", padded.cast("long"), divisor)
+    wide = (padded - padded % divisor) / divisor
+    return F.when(total < 10**16, narrow.cast("double")).otherwise(wide.cast("double")) / 100
 
 
 def money_text(value: Column) -> Column:

@@ -3,48 +3,37 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgersift.functions.ledger import HIGH_RISK_TYPES, STEPS_PER_DAY, day_of
-from ledgersift.functions.money import HALF_CENT, from_cents, is_finite, to_cents, total_of
+from ledgersift.functions.ledger import HIGH_RISK_TYPES, STEPS_PER_DAY, both_parties, day_of
+from ledgersift.functions.money import HALF_CENT, exact, is_finite, total_of
 from ledgersift.functions.text import mask_id
 
 STEPS_PER_WEEK = 7 * STEPS_PER_DAY
 
 
-def _pair_totals(transactions: DataFrame) -> DataFrame:
-    return transactions.groupBy("originator_id", "beneficiary_id").agg(
-        F.count("*").alias("tx_count"),
-        F.sum(to_cents("amount")).alias("cents"),
-        F.min("step").alias("first_step"),
-        F.max("step").alias("last_step"),
-    )
-
-
-def both_parties() -> Column:
-    """Generate a row for the originator and one for the beneficiary: `account_id` and `is_sender`."""
-    sender = F.struct(F.col("originator_id").alias("account_id"), F.lit(True).alias("is_sender"))
-    receiver = F.struct(F.col("beneficiary_id").alias("account_id"), F.lit(False).alias("is_sender"))
-    return F.inline(F.array(sender, receiver))
-
-
 def flow_profiles(transactions: DataFrame) -> DataFrame:
     """Money in and out of every account. Totals per pair come first, which makes partners countable."""
-    sends, cents = F.col("is_sender"), F.col("cents")
+    sends, money = F.col("is_sender"), F.col("money")
 
     def side(role: Column, count: str, amount: str, partners: str) -> list[Column]:
         return [
             F.sum(F.when(role, F.col("tx_count")).otherwise(0)).alias(count),
-            total_of(F.when(role, cents)).alias(amount),
+            total_of(F.when(role, money)).alias(amount),
             F.count_if(role).alias(partners),
         ]
 
+    pairs = transactions.groupBy("originator_id", "beneficiary_id").agg(
+        F.count("*").alias("tx_count"),
+        F.sum(exact("amount")).alias("money"),
+        F.min("step").alias("first_step"),
+        F.max("step").alias("last_step"),
+    )
     return (
-        _pair_totals(transactions)
-        .select("*", both_parties())
+        pairs.select("*", both_parties())
         .groupBy("account_id")
         .agg(
             *side(sends, "sent_count", "sent_amount", "beneficiaries"),
             *side(~sends, "received_count", "received_amount", "originators"),
-            total_of(F.when(sends, -cents).otherwise(cents)).alias("net_amount"),
+            total_of(F.when(sends, -money).otherwise(money)).alias("net_amount"),
             F.min("first_step").alias("first_step"),
             F.max("last_step").alias("last_step"),
         )
@@ -52,45 +41,58 @@ def flow_profiles(transactions: DataFrame) -> DataFrame:
 
 
 def top_counterparties(transactions: DataFrame, count: int = 5) -> DataFrame:
-    """Each originator's largest beneficiaries, and their share of all that it sent."""
-    pairs = _pair_totals(transactions)
-    by_volume = Window.partitionBy("originator_id").orderBy(F.desc("cents"), "beneficiary_id")
-    largest = pairs.withColumn("volume_rank", F.row_number().over(by_volume)).where(F.col("volume_rank") <= count)
-    totals = pairs.groupBy("originator_id").agg(F.sum("cents").cast("double").alias("account_cents"))
-    return largest.join(totals, "originator_id").select(
-        F.col("originator_id").alias("account_id"),
-        "volume_rank",
-        "beneficiary_id",
-        "tx_count",
-        from_cents("cents").alias("volume"),
-        F.try_divide(F.col("cents").cast("double"), "account_cents").alias("share"),
+    """Each originator's largest beneficiaries, and their share of all that it sent.
+
+    An account's subtotal is ranked along with its beneficiaries and always comes first, which
+    saves a join. Spark cuts the ranking before the shuffle, so no account is sorted whole.
+    """
+    pair, money = ["originator_id", "beneficiary_id"], F.col("money")
+    by_volume = Window.partitionBy("originator_id").orderBy(money.desc(), F.asc_nulls_first("beneficiary_id"))
+    return (
+        transactions.select(*pair, exact("amount").alias("money"))
+        .groupingSets([pair, ["originator_id"]], *pair)
+        .agg(F.count("*").alias("tx_count"), F.sum(money).alias("money"))
+        .withColumn("place", F.row_number().over(by_volume))
+        .where(F.col("place") <= count + 1)
+        .select(
+            F.col("originator_id").alias("account_id"),
+            (F.col("place") - 1).alias("volume_rank"),
+            "beneficiary_id",
+            "tx_count",
+            money.cast("double").alias("volume"),
+            F.try_divide(money.cast("double"), F.first(money).over(by_volume)).alias("share"),
+        )
+        .where(F.col("volume_rank") > 0)
     )
 
 
 def daily_summary(silver: DataFrame) -> DataFrame:
     """Volume, active accounts, flags and faults by day and type, with all subtotals."""
-    discrepancy = F.col("orig_balance_discrepancy")
-    counts = {
-        "tx_count": F.count("*"),
-        "flagged_count": F.count_if(F.col("is_system_flagged") == 1),
-        "faulty_count": F.count_if(discrepancy >= HALF_CENT),
-    }
-    level = F.lit(["DAY_TYPE", "DAY", "TYPE", "ALL"])[F.grouping_id()]
-    return (
-        silver.withColumns({"day": day_of(F.col("step")), "cents": to_cents("amount"), "off": to_cents(discrepancy)})
+    rows = silver.select(
+        day_of(F.col("step")).alias("day"),
+        "tx_type",
+        "originator_id",
+        "is_system_flagged",
+        exact("amount").alias("money"),
+        exact("orig_balance_discrepancy").alias("discrepancy"),
+    )
+    # Spark's cube of no rows has no grand total. A blank row, which counts for nothing, keeps it.
+    blank = silver.sparkSession.range(1, numPartitions=1).select()
+    summary = (
+        rows.unionByName(blank, allowMissingColumns=True)
         .cube("day", "tx_type")
         .agg(
-            level.alias("level"),
+            F.count("originator_id").alias("tx_count"),
             F.count_distinct("originator_id").alias("accounts"),
-            total_of("cents").alias("volume"),
-            total_of("off").alias("discrepancy_amount"),
-            *(count.alias(name) for name, count in counts.items()),
-        )
-        .select(
-            "level", "day", "tx_type", "tx_count", "accounts", "volume", "flagged_count", "faulty_count",
-            "discrepancy_amount",
+            total_of("money").alias("volume"),
+            F.count_if(F.col("is_system_flagged") == 1).alias("flagged_count"),
+            F.count_if(F.col("discrepancy") > 0).alias("faulty_count"),
+            total_of("discrepancy").alias("discrepancy_amount"),
+            F.lit(["DAY_TYPE", "DAY", "TYPE", "ALL"])[F.grouping_id()].alias("level"),
         )
+        .where((F.col("tx_count") > 0) | (F.col("level") == "ALL"))
     )
+    return summary.select("level", *summary.drop("level").columns)
 
 
 def signal_quality(silver: DataFrame) -> DataFrame:
@@ -125,46 +127,47 @@ def signal_quality(silver: DataFrame) -> DataFrame:
     )
 
 
-def velocity_windows(transactions: DataFrame) -> DataFrame:
-    """Each account's activity over the day and the week up to every step at which it paid.
+def _hourly_activity(transactions: DataFrame) -> DataFrame:
+    """Totals per account and `hour`, and the change in its beneficiaries of the trailing day.
 
-    The windows run over hourly totals, whose number is bounded by the calendar. Distinct
-    beneficiaries add up too, once each is counted from a payment until a day later or its next one.
+    A beneficiary counts from a payment until a day later or until its next one, whichever is first.
     """
-    dated = transactions.where(F.col("step").isNotNull()).select(
-        F.col("originator_id").alias("account_id"), "beneficiary_id", F.col("step").cast("long"), "tx_type", "amount"
-    )
-    step = F.col("step")
+    dated = transactions.where(F.col("step").isNotNull()).withColumn("step", F.col("step").cast("long"))
     next_payment = F.lead("step").over(Window.partitionBy("account_id", "beneficiary_id").orderBy("step"))
-    payments = (
-        dated.groupBy("account_id", "beneficiary_id", "step")
+    is_payment = F.col("edge") == 0
+    return (
+        dated.groupBy(F.col("originator_id").alias("account_id"), "beneficiary_id", "step")
         .agg(
             F.count("*").alias("tx_count"),
-            F.sum(to_cents("amount")).alias("cents"),
+            F.sum(exact("amount")).alias("money"),
             F.count_if(F.col("tx_type").isin(*HIGH_RISK_TYPES)).alias("high_risk"),
         )
-        .withColumn("until", F.least(step + STEPS_PER_DAY, next_payment))
-    )
-    is_payment = F.col("edge") == 0
-    hours = (
-        payments.select("*", F.posexplode(F.array("step", "until")).alias("edge", "hour"))
+        .withColumn("until", F.least(F.col("step") + STEPS_PER_DAY, next_payment))
+        .select("*", F.posexplode(F.array("step", "until")).alias("edge", "hour"))
         .groupBy("account_id", "hour")
         .agg(
-            *(F.sum(F.when(is_payment, F.col(name))).alias(name) for name in ("tx_count", "cents", "high_risk")),
+            *(F.sum(F.when(is_payment, F.col(name))).alias(name) for name in ("tx_count", "money", "high_risk")),
             F.sum(F.when(is_payment, 1).otherwise(-1)).alias("beneficiary_change"),
         )
     )
+
+
+def velocity_windows(transactions: DataFrame) -> DataFrame:
+    """Each account's activity over the day and the week up to every step at which it paid.
+
+    The windows run over hourly totals, whose number is bounded by the calendar.
+    """
     so_far = Window.partitionBy("account_id").orderBy("hour")
     day, week = so_far.rangeBetween(1 - STEPS_PER_DAY, 0), so_far.rangeBetween(1 - STEPS_PER_WEEK, 0)
     measures = {
         "tx_count_24": F.sum("tx_count").over(day),
-        "volume_24": from_cents(F.sum("cents").over(day)),
+        "volume_24": F.sum("money").over(day).cast("double"),
         "high_risk_count_24": F.sum("high_risk").over(day),
         "beneficiaries_24": F.sum("beneficiary_change").over(so_far),
         "tx_count_168": F.sum("tx_count").over(week),
-        "volume_168": from_cents(F.sum("cents").over(week)),
+        "volume_168": F.sum("money").over(week).cast("double"),
     }
-    active = hours.withColumns(measures).where(F.col("tx_count").isNotNull())
+    active = _hourly_activity(transactions).withColumns(measures).where(F.col("tx_count").isNotNull())
     return active.select("account_id", F.col("hour").cast("int").alias("step"), *measures)
 
 

@@ -14,6 +14,7 @@ from ledgersift.functions.money import HALF_CENT, is_finite
 from ledgersift.functions.screening import DEFAULT_RULES
 from ledgersift.functions.text import ascii_lower
 from ledgersift.operators.evaluation import with_computed_once
+from ledgersift.sources.scratch import materialize
 
 TEXT_FEATURES = 2**16
 _SCORE_BINS = 100_000
@@ -53,27 +54,31 @@ def with_text_features(requests: DataFrame) -> DataFrame:
     pairs = F.transform(tokens, lambda token, index: F.concat_ws(" ", token, F.get(tokens, index + 1)))
     broken = F.array_compact(F.array(*(F.when(flag, name) for name, flag in DEFAULT_RULES.flags(text).items())))
     plain = with_computed_once(requests, plain_text=ascii_lower(F.trim(F.coalesce("text", F.lit("")))))
-    split = with_computed_once(plain, tokens=F.regexp_extract_all(F.regexp_replace(text, "[0-9]+", "0"), F.lit(r"\w+|\S"), 0))
+    split = F.regexp_extract_all(F.regexp_replace(text, "[0-9]+", "0"), F.lit(r"\w+|\S"), 0)
+    termed = with_computed_once(plain, tokens=split).withColumn("terms", F.concat(tokens, pairs, broken))
     hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=TEXT_FEATURES, binary=True)
-    return hashing.transform(split.withColumn("terms", F.concat(tokens, pairs, broken))).select(*requests.columns, "features")
+    return hashing.transform(termed).select(*requests.columns, "features")
 
 
 @dataclass(frozen=True)
 class Classifier:
     """A logistic regression over the features that `featurize` adds. Rows without `subject` score 0."""
 
+    name: str
     subject: str
     featurize: Callable[[DataFrame], DataFrame]
     regularization: float
     standardize: bool
 
     def train(self, examples: DataFrame, model_path: str) -> None:
-        """Fit to a `label` of 0 or 1, and store the model."""
+        """Fit to a `label` of 0 or 1, and store the model in a new folder."""
         # Laplace's prior, one blank example per class, lets a history without some class be fitted.
         prior = examples.sparkSession.range(2, numPartitions=1).select(F.col("id").cast("int").alias("label"))
         training = self.featurize(examples.unionByName(prior, allowMissingColumns=True))
-        learner = LogisticRegression(regParam=self.regularization, standardization=self.standardize, maxIter=50, tol=1e-4)
-        learner.fit(training.select("features", "label")).write().overwrite().save(model_path)
+        learner = LogisticRegression(
+            regParam=self.regularization, standardization=self.standardize, maxIter=50, tol=1e-4
+        )
+        learner.fit(materialize(training.select("features", "label"))).save(model_path)
 
     def score(self, rows: DataFrame, model_path: str) -> DataFrame:
         """Add `score`, the stored model's probability of label 1."""
@@ -82,8 +87,8 @@ class Classifier:
         return predicted.select(*rows.columns, score.alias("score"))
 
 
-FRAUD = Classifier("amount", with_transaction_features, regularization=1e-4, standardize=True)
-SAFETY = Classifier("text", with_text_features, regularization=1e-2, standardize=False)
+FRAUD = Classifier("fraud", "amount", with_transaction_features, regularization=1e-4, standardize=True)
+SAFETY = Classifier("safety", "text", with_text_features, regularization=1e-2, standardize=False)
 
 
 def ranking_quality(scored: DataFrame) -> DataFrame:
@@ -97,12 +102,16 @@ def ranking_quality(scored: DataFrame) -> DataFrame:
     )
     downwards = Window.orderBy(F.desc("bin"))
     hits, misses = F.col("hits"), F.col("misses")
-    hits_above, rows_above = F.col("hits_above"), F.col("rows_above")
-    return bins.withColumns(
-        {"hits_above": F.sum(hits).over(downwards), "rows_above": F.sum(hits + misses).over(downwards)}
-    ).agg(
+    hits_above = F.sum(hits).over(downwards)
+    curves = bins.withColumns(
+        {
+            "pairs_in_order": misses * (hits_above - hits / 2),
+            "precision": F.try_divide(hits_above, F.sum(hits + misses).over(downwards)),
+        }
+    )
+    return curves.agg(
         F.sum(hits).alias("positives"),
         F.sum(misses).alias("negatives"),
-        F.try_divide(F.sum(misses * (hits_above - hits / 2)), F.sum(hits).cast("double") * F.sum(misses)).alias("area_under_roc"),
-        F.try_divide(F.sum(hits * F.try_divide(hits_above, rows_above)), F.sum(hits)).alias("average_precision"),
+        F.try_divide(F.sum("pairs_in_order"), F.sum(hits).cast("double") * F.sum(misses)).alias("area_under_roc"),
+        F.try_divide(F.sum(hits * F.col("precision")), F.sum(hits)).alias("average_precision"),
     )

@@ -105,3 +105,8 @@ def transfers_between_accounts(transactions: DataFrame) -> DataFrame:
     """The transfers whose beneficiary is not their originator."""
     is_transfer = F.col("tx_type") == "TRANSFER"
     return transactions.where(is_transfer & (F.col("originator_id") != F.col("beneficiary_id")))
+
+
+def dated_transfers(transactions: DataFrame) -> DataFrame:
+    """The transfers between accounts that have a step."""
+    return transfers_between_accounts(transactions).where(F.col("step").isNotNull())

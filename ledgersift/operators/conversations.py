@@ -76,7 +76,8 @@ def tool_calls(messages: DataFrame) -> DataFrame:
 
 def _with_account(calls: DataFrame) -> DataFrame:
     parsed = with_computed_once(calls, document=payloads.parse_strictly(F.col("args")))
-    return parsed.withColumn("account_id", payloads.string_at(F.col("document"), "$.account_id")).drop("args", "document")
+    account_id = payloads.string_at(F.col("document"), "$.account_id")
+    return parsed.withColumn("account_id", account_id).drop("args", "document")
 
 
 def _parsed_results(messages: DataFrame) -> DataFrame:
@@ -86,12 +87,8 @@ def _parsed_results(messages: DataFrame) -> DataFrame:
 def call_results(messages: DataFrame, turns_per_block: int = TURNS_PER_BLOCK) -> DataFrame:
     """Each tool call with the status, size and latency of the first later result that bears its id."""
     count, stated = F.col("object_count"), F.col("stated_status")
-    result = F.struct(
-        "turn",
-        "sent_at",
-        F.when(count.isNull(), "MALFORMED").when(count == 0, "EMPTY").otherwise(F.coalesce(stated, F.lit("OK"))).alias("status"),
-        F.when(stated.isNull(), count).alias("record_count"),
-    )
+    status = F.when(count.isNull(), "MALFORMED").when(count == 0, "EMPTY").otherwise(F.coalesce(stated, F.lit("OK")))
+    result = F.struct("turn", "sent_at", status.alias("status"), F.when(stated.isNull(), count).alias("record_count"))
     results = with_computed_once(
         _parsed_results(messages.where(F.col("tool_call_id").isNotNull())),
         object_count=payloads.object_count(F.col("document")),
@@ -182,8 +179,11 @@ def severe_result_outcomes(messages: DataFrame, turns_per_block: int = TURNS_PER
 
 def ungrounded_mentions(messages: DataFrame) -> DataFrame:
     """The ids that the assistant stated before the user or a lookup had supplied them."""
-    named = messages.select("conv_id", "turn", "role", "author", F.posexplode(account_ids(F.col("text"))).alias("position", "account_id"))
-    supplied = named.where(_has_role("user", "tool")).groupBy("conv_id", "account_id").agg(F.min("turn").alias("supplied_at"))
+    named = messages.select(
+        "conv_id", "turn", "role", "author", F.posexplode(account_ids(F.col("text"))).alias("position", "account_id")
+    )
+    sources = named.where(_has_role("user", "tool"))
+    supplied = sources.groupBy("conv_id", "account_id").agg(F.min("turn").alias("supplied_at"))
     stated = named.where(_has_role("assistant")).distinct()
     return (
         spread_join(stated, supplied, ["conv_id", "account_id"], "left")

@@ -1,7 +1,7 @@
-"""Graph algorithms over a table of `(source, target)` edges.
+"""Components and scores of a graph given as a table of `(source, target)` edges.
 
 Every pass is joins and aggregates that combine before the shuffle, so no node's neighbours are
-ever gathered in one place. Each pass ends in a written table, and none has a cap on its repeats.
+ever gathered in one place. Each pass ends in a written table, and searches run until they are done.
 """
 
 import functools
@@ -15,6 +15,8 @@ from ledgersift.sources.scratch import Snapshot, materialize, snapshot
 
 ENDS = ("source", "target")
 
+_PASSES_PER_SNAPSHOT = 5
+
 
 def with_both_ends(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Attach each column `x` of `nodes` as `source_x` and `target_x`, dropping edges to other nodes."""
@@ -24,48 +26,48 @@ def with_both_ends(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     return edges
 
 
-def _arc(source: str, target: str) -> Column:
-    return F.struct(F.col(source).alias("source"), F.col(target).alias("target"))
+def _there_and_back() -> Column:
+    back = F.struct(F.col("target").alias("source"), F.col("source").alias("target"))
+    return F.array(F.struct(*ENDS), back)
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
     """Each distinct link once in either direction."""
-    return edges.select(F.inline(F.array(_arc(*ENDS), _arc(*reversed(ENDS))))).distinct()
+    return edges.select(F.inline(_there_and_back())).distinct()
 
 
-def _follow(levels: list[DataFrame]) -> DataFrame:
-    """Compose the `(node, group)` maps of successive contractions, from the smallest up."""
+def _move_on(moves: DataFrame, further: DataFrame) -> DataFrame:
+    """Apply one `(node, group)` map to the groups of another. Groups that it lacks stay."""
+    joined = spread_join(moves, further.select("node", "group").toDF("group", "next"), ["group"], "left")
+    return joined.select("node", F.coalesce("next", "group").alias("group"))
 
-    def step_down(upper: DataFrame, lower: DataFrame) -> DataFrame:
-        onward = upper.select(F.col("node").alias("group"), F.col("group").alias("final"))
-        joined = spread_join(lower, onward, ["group"], "left")
-        return joined.select("node", F.coalesce("final", "group").alias("group"))
 
-    return functools.reduce(step_down, reversed(levels)).select("node", "group")
+def final_groups(levels: list[DataFrame]) -> DataFrame:
+    """Compose the `(node, group)` maps of successive contractions, starting with the smallest."""
+    return functools.reduce(lambda upper, lower: _move_on(lower, upper), reversed(levels)).select("node", "group")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """`(node, group)` for every node, ignoring the direction of edges.
 
-    This is randomised contraction (Boegeholz, Brand and Todor, 2020): every node moves to its
-    neighbour of least hash. The graph shrinks by a constant factor per pass, even a long chain.
+    This is randomised contraction (Boegeholz, Brand and Todor, 2020): every node moves, twice, to
+    its neighbour of least hash. The graph shrinks by a constant factor per pass, even a long chain.
     """
     links = snapshot(both_ways(edges))
     levels = []
     for seed in itertools.count():
-        own, other = (F.struct(F.xxhash64(end, F.lit(seed)).alias("lot"), F.col(end).alias("id")) for end in ENDS)
-        moves = links.rows.groupBy(F.col("source").alias("node")).agg(F.min(F.least(own, other))["id"].alias("group"))
-        levels.append(materialize(moves))
+        lots = (F.struct(F.xxhash64(end, F.lit(seed)).alias("lot"), F.col(end).alias("id")) for end in ENDS)
+        moves = links.rows.groupBy("source").agg(F.min(F.least(*lots))["id"]).toDF("node", "group")
+        levels.append(materialize(_move_on(moves, moves)))
         moved = with_both_ends(links.rows, levels[-1]).select("source_group", "target_group").toDF(*ENDS)
         links = links.superseded_by(moved.where(F.col("source") != F.col("target")).distinct(), size=F.count("*"))
         if not links.metrics["size"]:
-            return _follow(levels)
+            return final_groups(levels)
 
 
 def _without_dead_ends(edges: Snapshot) -> Snapshot:
     """Drop nodes that lack an edge in or an edge out, for as long as that shrinks the graph fast."""
-    while edges.metrics["size"]:
-        before = edges.metrics["size"]
+    while before := edges.metrics["size"]:
         ends = edges.rows.select(F.posexplode(F.array(*ENDS)).alias("side", "node"))
         inner = ends.groupBy("node").agg((F.min("side") < F.max("side")).alias("passes_on")).where("passes_on")
         edges = edges.superseded_by(with_both_ends(edges.rows, inner.select("node")), size=F.count("*"))
@@ -74,31 +76,33 @@ def _without_dead_ends(edges: Snapshot) -> Snapshot:
     return edges
 
 
-def _least_reachable(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the highest-ranking node that reaches it (`up`) and that it reaches (`down`).
+def _pass_labels_on(labels: DataFrame, arcs: DataFrame) -> DataFrame:
+    """Offer each changed label to the next nodes, and to all nodes whose label names its holder."""
+    shortcuts = labels.select("way", "label.node", "node")
+    news = labels.where("changed").select("way", "node", "label").toDF("way", "source", "offer")
+    offers = spread_join(arcs.union(shortcuts), news, ["way", "source"]).withColumnRenamed("target", "node")
+    held, offered = F.min("label"), F.min("offer")
+    return (
+        labels.unionByName(offers, allowMissingColumns=True)
+        .groupBy("node", "way")
+        .agg(F.least(held, offered).alias("label"), (offered < held).alias("changed"))
+    )
+
+
+def _landmarks(edges: DataFrame, seed: int) -> DataFrame:
+    """For each node, the first-ranked node that reaches it (`up`) and that it reaches (`down`).
 
-    Labels flow along the edges, and also straight from the node that a label names, which crosses
-    a long chain in few passes. Well-connected nodes rank highest, since they lie in large groups.
+    Well-connected nodes rank first, since they lie in the large groups. Labels also travel by
+    shortcuts, which take them down a long chain in few passes.
     """
-    arcs = edges.select(F.posexplode(F.array(_arc(*ENDS), _arc(*reversed(ENDS)))).alias("way", "arc")).select("way", "arc.*")
+    arcs = edges.select(F.posexplode(_there_and_back()).alias("way", "arc")).select("way", "arc.*")
     rank = F.struct((-F.floor(F.log2("count"))).alias("tier"), F.xxhash64("node", F.lit(seed)).alias("lot"), "node")
-    start = arcs.groupBy(F.col("source").alias("node")).count()
+    nodes = arcs.groupBy(F.col("source").alias("node")).count()
+    own_labels = nodes.select("node", F.explode(F.lit([0, 1])), rank, F.lit(True))
     changed = F.count_if("changed")
-    labels = snapshot(
-        start.select(F.explode(F.lit([0, 1])).alias("way"), "node", rank.alias("label"), F.lit(True).alias("changed")),
-        changed=changed,
-    )
+    labels = snapshot(own_labels.toDF("node", "way", "label", "changed"), changed=changed)
     while labels.metrics["changed"]:
-        shortcuts = labels.rows.select("way", "label.node", "node")
-        news = labels.rows.where("changed").select("way", F.col("node").alias("source"), F.col("label").alias("offer"))
-        offers = spread_join(arcs.union(shortcuts), news, ["way", "source"]).select("way", F.col("target").alias("node"), "offer")
-        held, offered = F.min("label"), F.min("offer")
-        labels = labels.superseded_by(
-            labels.rows.unionByName(offers, allowMissingColumns=True)
-            .groupBy("node", "way")
-            .agg(F.least(held, offered).alias("label"), (offered < held).alias("changed")),
-            changed=changed,
-        )
+        labels = labels.superseded_by(_pass_labels_on(labels.rows, arcs), changed=changed)
     up, down = (F.max(F.when(F.col("way") == way, F.col("label.node"))) for way in (0, 1))
     return labels.superseded_by(labels.rows.groupBy("node").agg(up.alias("up"), down.alias("down"))).rows
 
@@ -106,101 +110,38 @@ def _least_reachable(edges: DataFrame, seed: int) -> DataFrame:
 def strong_components(edges: DataFrame) -> DataFrame:
     """`(node, group)` for all nodes on a directed cycle, and for some that form a group alone.
 
-    Nodes that reach each other agree in both `_least_reachable` labels. Those whose two labels are
-    the same node form that node's group. Edges between nodes that disagree lie on no cycle and are
+    Nodes that reach each other agree in both their `_landmarks`. Those whose two landmarks are the
+    same node form that node's group. Edges between nodes that disagree lie on no cycle and are
     dropped, which splits what remains into ever smaller parts that are all searched at once.
     """
     remaining = _without_dead_ends(snapshot(edges.select(*ENDS), size=F.count("*")))
-    groups = edges.select(F.col("source").alias("node"), F.col("source").alias("group")).limit(0)
+    groups = edges.select(*ENDS).toDF("node", "group").limit(0)
     for seed in itertools.count():
         if not remaining.metrics["size"]:
             return groups
-        labels = _least_reachable(remaining.rows, seed)
+        landmarks = _landmarks(remaining.rows, seed)
         is_settled = F.col("up") == F.col("down")
-        groups = groups.union(labels.where(is_settled).select("node", "up"))
-        agreeing = with_both_ends(remaining.rows, labels.where(~is_settled)).where(
+        groups = groups.union(landmarks.where(is_settled).select("node", "up"))
+        agreeing = with_both_ends(remaining.rows, landmarks.where(~is_settled)).where(
             (F.col("source_up") == F.col("target_up")) & (F.col("source_down") == F.col("target_down"))
         )
         remaining = _without_dead_ends(remaining.superseded_by(agreeing.select(*ENDS), size=F.count("*")))
 
 
-def _merges(links: DataFrame, link_ends: int, seed: int) -> DataFrame:
-    """Where each community that can still gain goes next: `(node, degree, gain, group)`."""
-
-    def gain(weight: Column, degree: Column, other_degree: Column) -> Column:
-        return (weight - degree.cast("double") * other_degree / link_ends) * 2 / link_ends
-
-    link_gain = gain(F.col("weight"), F.col("source_degree"), F.col("target_degree"))
-    lot = F.xxhash64(F.least(*ENDS), F.greatest(*ENDS), F.lit(seed))
-    best = F.max(F.struct(link_gain.alias("gain"), lot.alias("lot"), "target", "weight", "source_degree", "target_degree"))
-    choices = materialize(links.where(link_gain > 0).groupBy("source").agg(best.alias("best")).select("source", "best.*"))
-
-    applies = F.col("side") == 1
-    demand = (
-        choices.select("source", "source_degree", F.posexplode(F.array(*ENDS)).alias("side", "node"))
-        .groupBy("node")
-        .agg(
-            F.count_if(applies).alias("suitors"),
-            F.max(F.when(applies, F.col("source"))).alias("suitor"),
-            F.sum(F.when(applies, F.col("source_degree"))).alias("queue"),
-        )
-    )
-    # A community moves only if no other moves into it. Of two that chose just each other, one stays.
-    is_mutual = (F.col("source_suitors") == 1) & (F.col("source_suitor") == F.col("target"))
-    yields = (F.col("target_suitors") > 1) | (F.col("source") > F.col("target"))
-    is_free = (F.col("source_suitors") == 0) | (is_mutual & yields)
-    # Those ahead in the queue have made the target heavier. Without this a hub would swallow all.
-    place = F.pmod("lot", F.lit(1024)) / 1024
-    grown = F.col("target_degree") + place * (F.col("target_queue") - F.col("source_degree"))
-    moves = is_free & (gain(F.col("weight"), F.col("source_degree"), grown) > 0)
-    return with_both_ends(choices, demand).select(
-        F.col("source").alias("node"),
-        F.col("source_degree").alias("degree"),
-        "gain",
-        F.when(moves, F.col("target")).otherwise(F.col("source")).alias("group"),
-    )
-
-
-def communities(edges: DataFrame, tolerance: float = 0.005) -> DataFrame:
-    """`(node, degree, group)`: connected communities of high modularity, the same on every run.
-
-    In each pass communities merge into the neighbour with which they gain most modularity, and the
-    graph is contracted. It ends when all possible gains together are below `tolerance`.
-    """
-    simple = snapshot(both_ways(edges), size=F.count("*"))
-    link_ends = max(simple.metrics["size"], 1)
-    degrees = materialize(simple.rows.groupBy(F.col("source").alias("node")).agg(F.count("*").alias("degree")))
-    links = simple.superseded_by(with_both_ends(simple.rows, degrees).withColumn("weight", F.lit(1)))
-    levels = []
-    for seed in itertools.count():
-        merges = snapshot(_merges(links.rows, link_ends, seed), gain=F.sum(F.col("gain").cast("decimal(38,30)")))
-        levels.append(merges.rows)
-        if (merges.metrics["gain"] or 0) <= tolerance:
-            return degrees.join(_follow(levels), "node")
-        group_degrees = merges.rows.groupBy("group").agg(F.sum("degree").alias("degree"))
-        moved = with_both_ends(
-            links.rows.select(*ENDS, "weight"), spread_join(merges.rows.select("node", "group"), group_degrees, ["group"])
-        )
-        links = links.superseded_by(
-            moved.where(F.col("source_group") != F.col("target_group"))
-            .groupBy(*(F.col(f"{end}_group").alias(end) for end in ENDS), "source_degree", "target_degree")
-            .agg(F.sum("weight").alias("weight"))
-        )
-
-
 def spread_scores(edges: DataFrame, seeds: DataFrame, damping: float, iterations: int) -> DataFrame:
     """`(node, score)` for the nodes that seeds reach: PageRank that restarts at the seeds, unnormalised.
 
     A node passes its score on in proportion to the `weight` of its edges.
     """
     sent = edges.groupBy("source").agg(F.sum("weight").alias("sent"))
-    shares = materialize(spread_join(edges, sent, ["source"]).select(*ENDS, (F.col("weight") / F.col("sent")).alias("share")))
+    share = (F.col("weight") / F.col("sent")).alias("share")
+    shares = materialize(spread_join(edges, sent, ["source"]).select(*ENDS, share))
     restart = seeds.select("node", F.lit(1 - damping).alias("score"))
     scores = seeds.select("node", F.lit(1.0).alias("score"))
     for done in range(1, iterations + 1):
         received = spread_join(shares, scores.withColumnRenamed("node", "source"), ["source"])
         passed = received.select("target", damping * F.col("score") * F.col("share"))
         scores = restart.union(passed).groupBy("node").agg(F.sum("score").alias("score"))
-        if done % 5 == 0:
+        if done % _PASSES_PER_SNAPSHOT == 0:
             scores = materialize(scores)
     return scores

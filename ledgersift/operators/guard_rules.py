@@ -45,26 +45,27 @@ class Guard:
         self._max_calls, self._max_errors = policy.max_calls, policy.max_errors
         self._window = round(policy.window_seconds * MICROS_PER_SECOND)
         self._timeout = round(policy.timeout_seconds * MICROS_PER_SECOND)
-        self._errors, self._open_until, self.outage_id, admitted = json.loads(saved) if saved else (0, None, None, [])
+        state = json.loads(saved) if saved else (0, None, None, [])
+        self._errors, self._open_until, self._outage_id, admitted = state
         self._admitted = deque(admitted)
         self._used = dict(Counter(account for _, account in admitted)) if admitted else {}
 
     def decide(self, call_id: int, at: int, account: str, fails: bool) -> tuple[str, int | None]:
         """A call's status, and the outage that it opens, falls into or ends, named by its first call."""
-        outage_id = self.outage_id
+        outage_id = self._outage_id
         if self._open_until is not None and at < self._open_until:
             return "CIRCUIT_OPEN", outage_id
         if self._max_calls and not self._take_quota(at, account):
             return "RATE_LIMITED", outage_id
         if not fails:
-            self._errors, self.outage_id = 0, None
+            self._errors, self._outage_id = 0, None
             return "OK", outage_id
         if self._max_errors:
             self._errors = min(self._errors + 1, self._max_errors)
             if self._errors == self._max_errors:
                 self._open_until = at + self._timeout
-                self.outage_id = call_id if outage_id is None else outage_id
-        return "DATABASE_ERROR", self.outage_id
+                self._outage_id = call_id if outage_id is None else outage_id
+        return "DATABASE_ERROR", self._outage_id
 
     def save(self, now: int) -> str | None:
         """All that can still affect calls from `now` on, or None if nothing can. Errors never expire."""
@@ -72,11 +73,7 @@ class Guard:
         if not self._errors and not self._admitted:
             return None
         open_until = self._open_until if self._open_until is not None and now < self._open_until else None
-        return json.dumps([self._errors, open_until, self.outage_id, list(self._admitted)])
-
-    def idle_from(self) -> int | None:
-        """When the last quota in use is released, or None if none is in use."""
-        return self._admitted[-1][0] if self._admitted else None
+        return json.dumps([self._errors, open_until, self._outage_id, list(self._admitted)])
 
     def _take_quota(self, at: int, account: str) -> bool:
         self._release_quota(at)

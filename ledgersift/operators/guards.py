@@ -3,11 +3,10 @@
 A lane is whatever owns one guard state. The log is sorted by lane and time and cut into slices of
 equal size, and all slices are labelled at once, each as if its first lane began there. A lane that
 really began in the slice before is then labelled again from the state in which that slice left
-it, until every hand-over agrees. Guards soon forget, so one repeat is usually enough. At worst the
+it, until every handover agrees. Guards soon forget, so one repeat is usually enough. At worst the
 slices of a lane are taken one after another, and no task ever holds more than a slice.
 """
 
-import functools
 import itertools
 import sys
 from collections.abc import Iterator
@@ -22,8 +21,11 @@ from pyspark.sql.types import StructType
 from ledgersift.operators.guard_rules import DEFAULT_POLICY, Guard, GuardPolicy
 from ledgersift.sources.scratch import Snapshot, materialize, snapshot
 
+# Tasks receive this module's code with their closure, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+CALL_COLUMNS = ("call_id", "scope_id", "account_id", "ts", "is_error")
+
 # A piece is the part of a lane that lies in one slice.
 _PIECE = ["slice", "lane"]
 _CALL_ORDER = ["lane", "at", "call_id"]
@@ -35,8 +37,7 @@ def guarded_account(account_id: Column) -> Column:
     return F.when(account_id != "", account_id).otherwise("unknown")
 
 
-def guard_inputs() -> dict[str, Column]:
-    """The arguments of `Guard.decide` that are not columns of the log as they are."""
+def _guard_inputs() -> dict[str, Column]:
     return {
         "at": F.unix_micros("ts"),
         "account": guarded_account(F.col("account_id")),
@@ -44,101 +45,131 @@ def guard_inputs() -> dict[str, Column]:
     }
 
 
-def _label_pieces(batches: Iterator[pa.RecordBatch], policy: GuardPolicy) -> Iterator[pa.RecordBatch]:
-    """Label sorted calls. Each piece at the edge of a slice also gives a seam: a row without status."""
-    seams, guard, schema = [], None, None
-    slice_no = lane = entry_state = first_call = last_at = None
-    opens_slice = False
+def _in_lanes(calls: DataFrame, policy: GuardPolicy) -> DataFrame:
+    # Without a breaker nothing ties a scope's accounts together, so each is a lane of its own.
+    lane = F.col("scope_id") if policy.max_errors else F.concat_ws(":", "account", "scope_id")
+    return calls.withColumns(_guard_inputs()).withColumns({"lane": lane, "entry_state": F.lit(None).cast("string")})
 
-    def close_piece() -> None:
-        state = {"entry_state": entry_state, "exit_state": guard.save(last_at)}
-        seams.append({"slice": slice_no, "lane": lane, "call_id": first_call, **state})
 
-    for batch in batches:
-        names = (*_PIECE, "entry_state", "call_id", "at", "account", "fails")
-        calls = zip(*(batch[name].to_numpy(zero_copy_only=False).tolist() for name in names))
-        labels = []
-        for call_slice, call_lane, handed_over, call_id, at, account, fails in calls:
-            if call_lane != lane or call_slice != slice_no:
-                if guard and (opens_slice or call_slice != slice_no):
-                    close_piece()
-                opens_slice = call_slice != slice_no
-                slice_no, lane, entry_state, first_call = call_slice, call_lane, handed_over, call_id
-                guard = Guard(policy, handed_over)
-            labels.append(guard.decide(call_id, at, account, fails))
-            last_at = at
-        schema = pa.schema([*(field.with_nullable(True) for field in batch.schema), *_LABELS])
-        statuses, outage_ids = zip(*labels)
-        yield pa.record_batch([*batch.columns, statuses, outage_ids, pa.nulls(len(labels))], schema=schema)
-    if guard:
-        close_piece()
-        yield pa.RecordBatch.from_pylist(seams, schema=schema)
-
-
-def _attempt(pieces: DataFrame, policy: GuardPolicy, number: int) -> DataFrame:
-    schema = StructType([*pieces.schema.toNullable(), *from_arrow_schema(_LABELS)])
-    labelled = pieces.mapInArrow(functools.partial(_label_pieces, policy=policy), schema)
-    return materialize(labelled.drop(*guard_inputs()).withColumn("attempt", F.lit(number)))
+class _Labeller:
+    """Labels sorted pieces inside a task, each from the `entry_state` on its first row.
+
+    It also reports seams, which are rows without a status that hold a piece's entry and exit
+    states: for the pieces at the edges of a slice or, with `all_seams`, for every piece.
+    A row without an account only brings a state in, and is no call.
+    """
 
+    def __init__(self, policy: GuardPolicy, all_seams: bool):
+        self._policy, self._all_seams = policy, all_seams
 
-def _seams_of(labelled: DataFrame) -> DataFrame:
-    seams = labelled.where(F.col("status").isNull())
-    return seams.select(*_PIECE, F.col("call_id").alias("first_call"), "entry_state", "exit_state", "attempt")
+    def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = (*_PIECE, "entry_state", "call_id", "at", "account", "fails")
+        slice_no = lane = guard = seam = last_at = None
+        needs_seam = False
+        for batch in batches:
+            labels, seams = [], []
+            for row in zip(*(batch[name].to_numpy(zero_copy_only=False).tolist() for name in names)):
+                next_slice, next_lane, entry_state, call_id, at, account, fails = row
+                if next_lane != lane or next_slice != slice_no:
+                    if guard and (needs_seam or next_slice != slice_no):
+                        seams.append({**seam, "exit_state": guard.save(last_at)})
+                    needs_seam = self._all_seams or next_slice != slice_no
+                    slice_no, lane, guard = next_slice, next_lane, Guard(self._policy, entry_state)
+                    seam = {"slice": slice_no, "lane": lane, "call_id": call_id, "entry_state": entry_state}
+                labels.append(guard.decide(call_id, at, account, fails) if account else (None, None))
+                last_at = at
+            schema = pa.schema([*(field.with_nullable(True) for field in batch.schema), *_LABELS])
+            labelled = pa.record_batch([*batch.columns, *zip(*labels), pa.nulls(len(labels))], schema=schema)
+            yield labelled.filter(batch["account"].is_valid())
+            yield pa.RecordBatch.from_pylist(seams, schema=schema)
+        if guard:
+            yield pa.RecordBatch.from_pylist([{**seam, "exit_state": guard.save(last_at)}], schema=schema)
+
+
+def _attempt(pieces: DataFrame, labeller: _Labeller, number: int) -> tuple[DataFrame, DataFrame]:
+    """Label sorted pieces once, and return the labelled calls and the seams."""
+    schema = StructType([*pieces.schema.toNullable(), *from_arrow_schema(_LABELS)])
+    labelled = pieces.mapInArrow(labeller, schema).drop(*_guard_inputs())
+    output = materialize(labelled).withColumn("attempt", F.lit(number))
+    is_seam = F.col("status").isNull()
+    seams = output.where(is_seam).withColumnRenamed("call_id", "first_call")
+    return output.where(~is_seam), seams.select(*_PIECE, "first_call", "entry_state", "exit_state", "attempt")
 
 
 def _check_seams(seams: DataFrame, redo_all: bool) -> Snapshot:
-    """Mark the pieces to label again. There are at most two seams per slice, whatever the log's size."""
+    """Mark the stale pieces to label again: all of them, or those whose predecessor is not stale too."""
     along_lane = Window.partitionBy("lane").orderBy("slice")
-    latest = seams.withColumn("latest", F.max("attempt").over(along_lane.rangeBetween(0, 0)))
+    is_stale = F.lag("slice").over(along_lane).isNotNull() & ~F.col("handed_over").eqNullSafe(F.col("entry_state"))
     checked = (
-        latest.where(F.col("attempt") == F.col("latest"))
+        seams.withColumn("latest", F.max("attempt").over(along_lane.rangeBetween(0, 0)))
+        .where(F.col("attempt") == F.col("latest"))
         .withColumn("handed_over", F.lag("exit_state").over(along_lane))
-        .withColumn("is_stale", ~F.col("handed_over").eqNullSafe(F.col("entry_state")))
+        .withColumns({"is_stale": is_stale, "ends_lane": F.lead("slice").over(along_lane).isNull()})
         .withColumn("redo", F.col("is_stale") & (F.lit(redo_all) | ~F.lag("is_stale", 1, False).over(along_lane)))
     )
+    # Only a slice's first piece can be stale, so this list is no longer than the number of slices.
     return snapshot(checked, slices_to_redo=F.collect_list(F.when(F.col("redo"), F.col("slice"))))
 
 
-def label_calls(calls: DataFrame, policy: GuardPolicy = DEFAULT_POLICY, slices: int | None = None) -> DataFrame:
-    """Add `status` and `outage_id` to each distinct call, taken in `(ts, call_id)` order per scope.
-
-    `calls` needs `call_id`, `scope_id`, `account_id`, `ts` and `is_error`. By default there is one
-    slice per shuffle partition.
-    """
-    # Without a breaker nothing ties a scope's accounts together, so each is a lane of its own.
-    lane = F.col("scope_id") if policy.max_errors else F.concat_ws(":", "account", "scope_id")
-    pieces = (
-        calls.distinct()
-        .withColumns(guard_inputs())
-        .withColumn("lane", lane)
-        .repartitionByRange(*([slices] if slices else []), *_CALL_ORDER)
-        .sortWithinPartitions(*_CALL_ORDER)
-        .withColumns({"slice": F.spark_partition_id(), "entry_state": F.lit(None).cast("string")})
+def _stale_pieces(labelled: DataFrame, seams: Snapshot) -> DataFrame:
+    """The calls to label again, sorted, with the handed-over state on the first of each piece."""
+    return (
+        labelled.where(F.col("slice").isin(seams.metrics["slices_to_redo"]))
+        .join(seams.rows.where("redo").select(*_PIECE, "first_call", "handed_over"), _PIECE)
+        .withColumn("entry_state", F.when(F.col("call_id") == F.col("first_call"), F.col("handed_over")))
+        .withColumns(_guard_inputs())
+        .repartition("slice")
+        .sortWithinPartitions("slice", *_CALL_ORDER)
     )
-    first = _attempt(pieces, policy, 0)
-    labelled = first_labels = first.where(F.col("status").isNotNull())
-    seams = _check_seams(_seams_of(first), redo_all=True)
+
+
+def _settle(rows: DataFrame, labeller: _Labeller, slices: int | None) -> tuple[DataFrame, DataFrame]:
+    """The labelled calls and the seams, once all handovers agree."""
+    sliced = rows.repartitionByRange(slices, *_CALL_ORDER) if slices else rows.repartitionByRange(*_CALL_ORDER)
+    pieces = sliced.sortWithinPartitions(*_CALL_ORDER).withColumn("slice", F.spark_partition_id())
+    first_labels, first_seams = _attempt(pieces, labeller, 0)
+    labels, seams = first_labels, _check_seams(first_seams, redo_all=True)
     for number in itertools.count(1):
         if not seams.metrics["slices_to_redo"]:
             break
-        handovers = seams.rows.where("redo").select(*_PIECE, "first_call", "handed_over")
-        again = _attempt(
-            first_labels.where(F.col("slice").isin(seams.metrics["slices_to_redo"]))
-            .join(handovers, _PIECE)
-            .withColumns(guard_inputs())
-            .withColumn("entry_state", F.when(F.col("call_id") == F.col("first_call"), F.col("handed_over")))
-            .select(*pieces.columns)
-            .repartition("slice")
-            .sortWithinPartitions("slice", *_CALL_ORDER),
-            policy,
-            number,
-        )
-        labelled = labelled.union(again.where(F.col("status").isNotNull()))
-        new_seams = _seams_of(again)
+        new_labels, new_seams = _attempt(_stale_pieces(first_labels, seams).select(*pieces.columns), labeller, number)
+        labels = labels.union(new_labels)
         seams = _check_seams(seams.rows.select(*new_seams.columns).union(new_seams), redo_all=False)
-    redone = seams.rows.where(F.col("attempt") > 0).select(*_PIECE, F.col("attempt").alias("final"))
-    final = labelled.join(redone, _PIECE, "left").where(F.col("attempt") == F.coalesce("final", F.lit(0)))
-    return final.select(*calls.columns, "status", "outage_id")
+    if labels is not first_labels:
+        # At most one piece per slice was redone.
+        redone = seams.rows.where(F.col("attempt") > 0).select(*_PIECE, F.col("attempt").alias("final"))
+        labels = labels.join(F.broadcast(redone), _PIECE, "left")
+        labels = labels.where(F.col("attempt") == F.coalesce("final", F.lit(0)))
+    return labels, seams.rows
+
+
+def label_calls(calls: DataFrame, policy: GuardPolicy = DEFAULT_POLICY, slices: int | None = None) -> DataFrame:
+    """Add `status` and `outage_id` to each distinct call, taken in `(ts, call_id)` order per scope.
+
+    `calls` needs the `CALL_COLUMNS`. By default there is one slice per shuffle partition.
+    """
+    labels, _ = _settle(_in_lanes(calls.distinct(), policy), _Labeller(policy, all_seams=False), slices)
+    return labels.select(*calls.columns, "status", "outage_id")
+
+
+def label_next_calls(
+    calls: DataFrame, guards: DataFrame | None, since: int | None, policy: GuardPolicy, slices: int | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Continue a log with distinct calls from the microsecond `since` on. Returns labels and new guards.
+
+    `guards` is the `(lane, state)` table that the part before returned. A lane leaves it once its
+    quota has run out, unless it has errors, which never expire. `since` is None without calls.
+    """
+    rows = _in_lanes(calls, policy)
+    if guards is None:
+        guards = rows.select("lane", F.col("entry_state").alias("state")).limit(0)
+    if since is None:
+        return calls.withColumn("status", F.lit(None).cast("string")), guards
+    openings = guards.toDF("lane", "entry_state").withColumns({"at": F.lit(since - 1), "call_id": F.lit(0)})
+    rows = rows.unionByName(openings, allowMissingColumns=True)
+    labels, seams = _settle(rows, _Labeller(policy, all_seams=True), slices)
+    remaining = seams.where("ends_lane").select("lane", F.col("exit_state").alias("state")).dropna()
+    return labels.select(*calls.columns, "status"), remaining
 
 
 def outages(labelled_calls: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgersift.functions.ledger import newest_first
 from ledgersift.functions.limits import DEFAULT_LIMIT, INVALID_LIMIT_MESSAGE, MAX_LIMIT, clamp_limit, parse_limit
-from ledgersift.functions.money import from_cents, to_cents
+from ledgersift.functions.money import exact
 from ledgersift.functions.payloads import records_json, status_json
 from ledgersift.operators.profiles import MEASURES, PROFILE_COLUMNS
 from ledgersift.operators.skew import spread_join
@@ -151,7 +151,7 @@ def serve_calls(labelled_calls: DataFrame, silver: DataFrame, gold: DataFrame) -
         .groupBy("account_id")
         .agg(
             F.count("*").cast("int").alias("rows_shown"),
-            from_cents(F.sum(to_cents("orig_balance_discrepancy"))).alias("rows_discrepancy"),
+            F.sum(exact("orig_balance_discrepancy")).cast("double").alias("rows_discrepancy"),
         )
     )
     is_found = F.col("total_transactions").isNotNull()

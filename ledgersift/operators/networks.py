@@ -1,26 +1,25 @@
 """Accounts grouped and scored by the transfers between them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgersift.functions.money import to_cents, total_of
+from ledgersift.functions.money import exact, total_of
 from ledgersift.operators import graphs
 from ledgersift.operators.cleanse import transfers_between_accounts
+from ledgersift.operators.communities import find_communities
 from ledgersift.operators.skew import spread_join
 from ledgersift.sources.scratch import materialize
 
 
-def _by_pair(transfers: DataFrame):
-    return transfers.groupBy(F.col("originator_id").alias("source"), F.col("beneficiary_id").alias("target"))
-
-
-def _flows(transactions: DataFrame) -> DataFrame:
-    return materialize(_by_pair(transfers_between_accounts(transactions)).agg(F.sum(to_cents("amount")).alias("cents")))
+def _flows(transactions: DataFrame, weight: Column) -> DataFrame:
+    """One weighted edge per ordered pair of accounts with a transfer between them."""
+    pairs = transfers_between_accounts(transactions).groupBy("originator_id", "beneficiary_id")
+    return materialize(pairs.agg(F.sum(weight)).toDF(*graphs.ENDS, "weight"))
 
 
 def _described(members: DataFrame, inner_flows: DataFrame, *names: str) -> DataFrame:
     """Each member with its group's least account, its size and its volume, under the given names."""
-    described = [F.min("node"), F.count("node"), total_of("cents")]
+    described = [F.min("node"), F.count("node"), total_of("weight")]
     groups = (
         members.unionByName(inner_flows, allowMissingColumns=True)
         .groupBy("group")
@@ -31,20 +30,20 @@ def _described(members: DataFrame, inner_flows: DataFrame, *names: str) -> DataF
 
 def transfer_networks(transactions: DataFrame) -> DataFrame:
     """The sets of accounts that transfers link, in either direction and however indirectly."""
-    flows = _flows(transactions)
+    flows = _flows(transactions, exact("amount"))
     members = materialize(graphs.connected_components(flows))
-    inner = spread_join(flows.withColumnRenamed("source", "node"), members, ["node"]).select("group", "cents")
+    inner = spread_join(flows.withColumnRenamed("source", "node"), members, ["node"]).select("group", "weight")
     return _described(members, inner, "network_id", "network_size", "network_volume")
 
 
 def circular_flow_groups(transactions: DataFrame) -> DataFrame:
     """The sets of two or more accounts in which money can travel from any member to any other."""
-    flows = _flows(transactions)
+    flows = _flows(transactions, exact("amount"))
     members = graphs.strong_components(flows)
     inner = (
         graphs.with_both_ends(flows, members)
         .where(F.col("source_group") == F.col("target_group"))
-        .select(F.col("source_group").alias("group"), "cents")
+        .select(F.col("source_group").alias("group"), "weight")
     )
     return _described(members, inner, "group_id", "group_size", "internal_volume").where(F.col("group_size") > 1)
 
@@ -52,7 +51,7 @@ def circular_flow_groups(transactions: DataFrame) -> DataFrame:
 def transfer_communities(rows: DataFrame) -> DataFrame:
     """Tight communities of the transfer graph. Repeated rows do no harm, since links are unweighted."""
     edges = transfers_between_accounts(rows).select("originator_id", "beneficiary_id").toDF(*graphs.ENDS)
-    members = materialize(graphs.communities(edges))
+    members = materialize(find_communities(edges))
     groups = members.groupBy("group").agg(F.min("node").alias("community_id"), F.count("*").alias("community_size"))
     return spread_join(members, groups, ["group"]).select(
         F.col("node").alias("account_id"), F.col("degree").alias("links"), "community_id", "community_size"
@@ -61,8 +60,7 @@ def transfer_communities(rows: DataFrame) -> DataFrame:
 
 def propagate_risk(silver: DataFrame, damping: float = 0.85, iterations: int = 20) -> DataFrame:
     """Spread risk from flagged accounts along their transfers, in proportion to the amounts."""
-    transfers = transfers_between_accounts(silver).where(F.col("amount") > 0)
-    edges = materialize(_by_pair(transfers).agg(F.sum("amount").alias("weight")))
+    edges = _flows(silver.where(F.col("amount") > 0), F.col("amount"))
     flagged = silver.where(F.col("is_system_flagged") == 1).select("originator_id", F.lit(False))
     nodes = materialize(
         edges.select(F.explode(F.array(*graphs.ENDS)).alias("node"), F.lit(True).alias("is_linked"))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgersift.functions.clock import MICROS_PER_SECOND, micros_between, period_of
-from ledgersift.functions.money import to_cents
+from ledgersift.functions.money import exact
 from ledgersift.functions.screening import classifier_blocks
 from ledgersift.functions.text import account_ids
 from ledgersift.operators.skew import running_sum, spread_join, with_running
@@ -63,9 +63,8 @@ def access_trail(text_requests: DataFrame, lookup_requests: DataFrame, calls: Da
     """How often, when and by how many analysts and processes each account was investigated."""
 
     def accesses(rows: DataFrame, channel: str, event: str, actor: Column, moment: Column) -> DataFrame:
-        return rows.where(F.col("account_id") != "").select(
-            "account_id", F.lit(channel).alias("channel"), F.col(event).alias("event"), actor.alias("actor"), moment.alias("at")
-        )
+        named = rows.where(F.col("account_id") != "").select("account_id", F.lit(channel), event, actor, moment)
+        return named.toDF("account_id", "channel", "event", "actor", "at")
 
     def events(channel: str) -> Column:
         return F.sum(F.when(F.col("channel") == channel, F.col("events")).otherwise(0))
@@ -102,15 +101,15 @@ def review_queue(gold: DataFrame, text_requests: DataFrame, lookup_requests: Dat
     waiting = (
         gold.where(discrepancy > 0)
         .join(reviewed, "account_id", "left_anti")
-        .select("account_id", discrepancy, "has_prior_system_flags", to_cents(discrepancy).alias("cents"))
+        .select("account_id", discrepancy, "has_prior_system_flags", exact(discrepancy).alias("money"))
     )
     queue = with_running(
         waiting,
         [],
         [F.col("has_prior_system_flags").eqNullSafe(1).desc(), discrepancy.desc(), "account_id"],
         queue_position=running_sum(F.lit(1)),
-        cents_so_far=running_sum(F.col("cents")),
+        money_so_far=running_sum(F.col("money")),
     )
-    all_cents = queue.agg(F.sum("cents").cast("double")).scalar()
-    share = (F.col("cents_so_far").cast("double") / all_cents).alias("cumulative_share")
+    all_money = queue.agg(F.sum("money").cast("double")).scalar()
+    share = (F.col("money_so_far").cast("double") / all_money).alias("cumulative_share")
     return queue.select("account_id", "queue_position", discrepancy, "has_prior_system_flags", share)

@@ -5,7 +5,8 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
+from pyspark import inheritable_thread_target
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,9 +49,12 @@ def _moments(features: DataFrame) -> tuple[Scaling, np.ndarray]:
     def per_feature(values: list[Column]) -> Column:
         return F.array(*(F.coalesce(value, F.lit(0.0)) for value in values))
 
+    def factor(name: str) -> Column:
+        return F.when(F.min(name) < F.max(name), F.try_divide(F.lit(1), F.stddev_pop(name)))
+
     means, factors, covariances = features.agg(
         per_feature([F.avg(name) for name in FEATURES]),
-        per_feature([F.when(F.min(name) < F.max(name), F.try_divide(F.lit(1), F.stddev_pop(name))) for name in FEATURES]),
+        per_feature([factor(name) for name in FEATURES]),
         per_feature([F.covar_pop(*sorted(pair)) for pair in itertools.product(FEATURES, repeat=2)]),
     ).first()
     return Scaling(means, factors), np.reshape(covariances, (len(FEATURES), -1)) * np.outer(factors, factors)
@@ -102,8 +106,9 @@ class PeerModel:
     def place(self, gold: DataFrame) -> DataFrame:
         """Put any accounts, such as new ones, into the group whose mean is nearest."""
         distances = F.col("distances")
+        placement = {"peer_group": _nearest(distances), "distance": F.array_min(distances)}
         measured = profile_features(gold).withColumn("distances", _distances(self.scaling, self.group_means))
-        return measured.select("account_id", _nearest(distances).alias("peer_group"), F.array_min(distances).alias("distance"))
+        return measured.withColumns(placement).select("account_id", *placement)
 
 
 def _best_centres(features: DataFrame, scaling: Scaling, groups: int, restarts: int) -> list[Point]:
@@ -111,9 +116,13 @@ def _best_centres(features: DataFrame, scaling: Scaling, groups: int, restarts:
     if not any(scaling.factors):
         return [[0.0] * len(FEATURES)]
     points = features.select(array_to_vector(F.array(*scaling.columns())).alias("features"))
+
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=groups, seed=seed, maxIter=50, tol=0.01).fit(points)
+
     with ThreadPoolExecutor(restarts) as pool:
-        runs = list(pool.map(lambda seed: KMeans(k=groups, seed=seed, maxIter=50, tol=0.01).fit(points), range(restarts)))
-    best = min(runs, key=lambda run: run.summary.trainingCost)
+        runs = [pool.submit(inheritable_thread_target(points.sparkSession)(fit), seed) for seed in range(restarts)]
+    best = min((run.result() for run in runs), key=lambda model: model.summary.trainingCost)
     return [centre.tolist() for centre in best.clusterCenters()]
 
 
@@ -122,14 +131,16 @@ def peer_groups(gold: DataFrame, groups: int = 8, restarts: int = 4) -> tuple[Da
     features = materialize(profile_features(gold))
     scaling, _ = _moments(features)
     centres = _best_centres(features, scaling, groups, restarts)
-    clustered = features.withColumn("distances", _distances(scaling, centres)).withColumn("cluster", _nearest(F.col("distances")))
+    measured = features.withColumn("distances", _distances(scaling, centres))
+    clustered = measured.withColumn("cluster", _nearest(F.col("distances")))
+    mean = F.array(*map(F.avg, scaling.columns()))
     clusters = (
         clustered.groupBy("cluster")
-        .agg(F.count("*").alias("size"), F.min("account_id").alias("least"), F.array(*map(F.avg, scaling.columns())).alias("mean"))
+        .agg(F.count("*").alias("size"), F.min("account_id").alias("least"), mean.alias("mean"))
         .orderBy(F.desc("size"), "least")
         .take(groups)
     )
     model = PeerModel(scaling, [cluster.mean for cluster in clusters] or centres)
     number = F.array_position(F.lit([cluster.cluster for cluster in clusters] or [1]), F.col("cluster")).cast("int")
-    distance = F.element_at(_distances(scaling, model.group_means), F.col("peer_group"))
-    return clustered.withColumn("peer_group", number).select("account_id", "peer_group", distance.alias("distance")), model
+    distance = F.element_at(_distances(scaling, model.group_means), F.col("peer_group")).alias("distance")
+    return clustered.withColumn("peer_group", number).select("account_id", "peer_group", distance), model

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgersift.functions.ledger import day_of, severity_of
-from ledgersift.functions.money import from_cents, mean_cents, to_cents
+from ledgersift.functions.money import exact, mean_of
 from ledgersift.operators.skew import spread_join
 
 MEASURES = (
@@ -20,9 +20,9 @@ PROFILE_COLUMNS = ("account_id", *MEASURES)
 # A profile's exact form, and how to add two of them. Tallies of any split of the rows add up.
 _TALLIES = {
     "tally_count": F.sum,
-    "tally_cents": F.sum,
+    "tally_volume": F.sum,
     "tally_high_risk": F.sum,
-    "tally_discrepancy_cents": F.sum,
+    "tally_discrepancy": F.sum,
     "tally_flag": F.max,
 }
 
@@ -36,9 +36,9 @@ def tallies(silver: DataFrame, *keep: Column | str) -> DataFrame:
         F.col("originator_id").alias("account_id"),
         *keep,
         F.lit(1).alias("tally_count"),
-        to_cents("amount").alias("tally_cents"),
+        exact("amount").alias("tally_volume"),
         F.col("is_high_risk_tx_type").alias("tally_high_risk"),
-        to_cents("orig_balance_discrepancy").alias("tally_discrepancy_cents"),
+        exact("orig_balance_discrepancy").alias("tally_discrepancy"),
         F.col("is_system_flagged").alias("tally_flag"),
     )
 
@@ -54,12 +54,13 @@ def _tallies_over(window: WindowSpec) -> dict[str, Column]:
 
 def measures() -> dict[str, Column]:
     """The six published measures, from a row's tallies."""
+    count, volume = F.col("tally_count"), F.col("tally_volume")
     return {
-        "total_transactions": F.col("tally_count"),
-        "total_volume_moved": from_cents("tally_cents"),
-        "avg_tx_size": from_cents(mean_cents(F.col("tally_cents"), F.col("tally_count"))),
+        "total_transactions": count,
+        "total_volume_moved": volume.cast("double"),
+        "avg_tx_size": mean_of(volume, count),
         "high_risk_tx_count": F.col("tally_high_risk"),
-        "total_discrepancy_amount": from_cents("tally_discrepancy_cents"),
+        "total_discrepancy_amount": F.col("tally_discrepancy").cast("double"),
         "has_prior_system_flags": F.col("tally_flag"),
     }
 
@@ -77,13 +78,12 @@ def with_severity(profiles: DataFrame) -> DataFrame:
 
 def profile_changes(new: DataFrame, old: DataFrame) -> DataFrame:
     """For each new profile: whether it is NEW, CHANGED or UNCHANGED, and its earlier severity."""
-    before = F.col("before")
-    change = (
-        F.when(before.isNull(), "NEW").when(before == F.struct(*MEASURES), "UNCHANGED").otherwise("CHANGED")
+    before, now = F.col("before"), F.struct(*MEASURES)
+    return new.join(old.select("account_id", now.alias("before")), "account_id", "left").select(
+        *PROFILE_COLUMNS,
+        F.when(before.isNull(), "NEW").when(before == now, "UNCHANGED").otherwise("CHANGED").alias("change"),
+        F.when(before.isNotNull(), severity_of(before["total_discrepancy_amount"])).alias("previous_severity"),
     )
-    previous_severity = F.when(before.isNotNull(), severity_of(before["total_discrepancy_amount"]))
-    compared = new.join(old.select("account_id", F.struct(*MEASURES).alias("before")), "account_id", "left")
-    return compared.select(*PROFILE_COLUMNS, change.alias("change"), previous_severity.alias("previous_severity"))
 
 
 def profile_history(silver: DataFrame) -> DataFrame:
@@ -112,32 +112,33 @@ def profiles_as_of(requests: DataFrame, silver: DataFrame) -> DataFrame:
     def moment(step: str) -> Column:
         return F.coalesce(F.col(step).cast("long"), F.lit(_NO_STEP)).alias("moment")
 
-    def severity(count: Column, discrepancy: Column) -> Column:
-        return F.when(count > 0, severity_of(discrepancy))
+    def total(name: str, window: WindowSpec) -> Column:
+        return F.sum(f"tally_{name}").over(window)
+
+    def severity(window: WindowSpec) -> Column:
+        return F.when(total("count", window) > 0, severity_of(total("discrepancy", window)))
 
     asked = requests.select("request_id", "account_id", moment("ledger_step"))
+    probes = asked.select("account_id", "moment", F.lit(True).alias("is_asked"))
     account = Window.partitionBy("account_id")
+    so_far = account.orderBy("moment")
+    known = F.struct(
+        total("count", so_far).alias("known_transactions"),
+        total("volume", so_far).cast("double").alias("known_volume"),
+        total("discrepancy", so_far).cast("double").alias("known_discrepancy"),
+        severity(so_far).alias("severity_then"),
+    )
     timeline = (
         tallies(silver, moment("step"))
-        .unionByName(asked.select("account_id", "moment", F.lit(True).alias("is_asked")), allowMissingColumns=True)
+        .unionByName(probes, allowMissingColumns=True)
         .groupBy("account_id", "moment")
         .agg(*added_tallies(), F.max("is_asked").alias("is_asked"))
-        .withColumn(
-            "severity_now",
-            severity(F.sum("tally_count").over(account), F.sum("tally_discrepancy_cents").over(account)),
-        )
-        .withColumns(_tallies_over(account.orderBy("moment")))
+        .withColumns({"known": F.when(F.col("moment") < _NO_STEP, known), "severity_now": severity(account)})
         .where("is_asked")
-        .withColumns({name: F.when(F.col("moment") < _NO_STEP, F.col(name)) for name in _TALLIES})
     )
-    answers = spread_join(asked.distinct(), timeline, ["account_id", "moment"], "left").select(
-        "request_id",
-        F.col("tally_count").alias("known_transactions"),
-        from_cents("tally_cents").alias("known_volume"),
-        from_cents("tally_discrepancy_cents").alias("known_discrepancy"),
-        severity(F.col("tally_count"), F.col("tally_discrepancy_cents")).alias("severity_then"),
-        "severity_now",
-    )
-    return answers.fillna(
-        {"known_transactions": 0, "known_volume": 0.0, "severity_then": "NOT_FOUND", "severity_now": "NOT_FOUND"}
+    return (
+        spread_join(asked.distinct(), timeline, ["account_id", "moment"], "left")
+        .select("request_id", "known.*", "severity_now")
+        .fillna(0, ["known_transactions", "known_volume"])
+        .fillna("NOT_FOUND", ["severity_then", "severity_now"])
     )

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.functions.ledger import TRANSACTION_KEY
-from ledgersift.functions.money import from_cents, is_finite, to_cents
+from ledgersift.functions.money import exact, is_finite
 from ledgersift.functions.text import ascii_lower
 from ledgersift.operators import cleanse
 from ledgersift.operators.cleanse import DETAIL_COLUMNS, SILVER_NAMES
@@ -16,24 +16,45 @@ from ledgersift.sources.inputs import LEDGER_COLUMNS
 REQUIRED_COLUMNS = ("step", "type", "amount")
 
 
-def _leftmost(conditions: dict[str, Column]) -> Column:
-    return F.coalesce(*(F.when(condition, name) for name, condition in conditions.items()))
+class ReconciliationError(RuntimeError):
+    """A stored layer does not hold what bronze says it should."""
 
 
 def file_summaries(lines: DataFrame) -> DataFrame:
     """Per CSV file: its header's `line_no` and `line`, and the number of `data_lines` after it."""
     line_no = F.when(~csv_files.is_blank(F.col("line")), F.col("line_no"))
-    return (
-        lines.withColumn("line_no", line_no)
-        .groupBy("file_id")
-        .agg(
-            F.min("line_no").alias("line_no"),
-            F.min_by("line", "line_no").alias("line"),
-            F.greatest(F.count("line_no") - 1, F.lit(0)).alias("data_lines"),
-        )
+    return lines.groupBy("file_id").agg(
+        F.min(line_no).alias("line_no"),
+        F.min_by("line", line_no).alias("line"),
+        F.greatest(F.count(line_no) - 1, F.lit(0)).alias("data_lines"),
+    )
+
+
+def _with_cells(lines: DataFrame) -> DataFrame:
+    line = F.col("line")
+    return with_computed_once(
+        lines.where(~csv_files.is_blank(line)),
+        cells=csv_files.split_cells(line),
+        is_complete=csv_files.cell_count(line) == len(LEDGER_COLUMNS),
     )
 
 
+def _first_fault(cells: Column) -> Column:
+    """The `reason` and `column_name` of the first rule that a data line breaks, or null."""
+
+    def fault(condition: Column, reason: str, column: str | None = None) -> Column:
+        found = F.struct(F.lit(reason).alias("reason"), F.lit(column).cast("string").alias("column_name"))
+        return F.when(condition, found)
+
+    unparsed = [
+        fault(cells[name].isNotNull() & csv_files.typed_cell(cells[name], kind).isNull(), "BAD_VALUE", name)
+        for name, kind in LEDGER_COLUMNS.items()
+        if kind != "string"
+    ]
+    missing = [fault(cells[name].isNull(), "MISSING_REQUIRED", name) for name in REQUIRED_COLUMNS]
+    return F.coalesce(fault(~F.col("is_complete"), "CELL_COUNT"), *unparsed, *missing)
+
+
 def offending_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     """The CSV lines that break the ledger schema, each with the first reason that applies.
 
@@ -41,37 +62,16 @@ def offending_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     the offenders are shuffled to take the headers out.
     """
     cells = F.col("cells")
-    unparsed = _leftmost(
-        {
-            name: cells[name].isNotNull() & csv_files.typed_cell(cells[name], kind).isNull()
-            for name, kind in LEDGER_COLUMNS.items()
-            if kind != "string"
-        }
-    )
-    missing = _leftmost({name: cells[name].isNull() for name in REQUIRED_COLUMNS})
-    is_complete = csv_files.cell_count(F.col("line")) == len(LEDGER_COLUMNS)
-    reason = (
-        F.when(~F.col("is_complete"), "CELL_COUNT")
-        .when(F.col("unparsed").isNotNull(), "BAD_VALUE")
-        .when(F.col("missing").isNotNull(), "MISSING_REQUIRED")
-    )
     bad_data = (
-        with_computed_once(lines.where(~csv_files.is_blank(F.col("line"))), cells=csv_files.split_cells(F.col("line")))
-        .withColumns({"is_complete": is_complete, "unparsed": unparsed, "missing": missing})
-        .select(
-            "file_id",
-            "line_no",
-            reason.alias("reason"),
-            F.when(F.col("is_complete"), F.coalesce("unparsed", "missing")).alias("column_name"),
-            "line",
-        )
-        .where(F.col("reason").isNotNull())
+        with_computed_once(_with_cells(lines), fault=_first_fault(cells))
+        .where(F.col("fault").isNotNull())
+        .select("file_id", "line_no", "fault.*", "line")
         .join(files, ["file_id", "line_no"], "left_anti")
     )
     names = F.array(*(ascii_lower(cells[name]) for name in LEDGER_COLUMNS))
     bad_headers = (
-        with_computed_once(files.where(F.col("line_no").isNotNull()), cells=csv_files.split_cells(F.col("line")))
-        .where(~is_complete | (names != F.lit(list(LEDGER_COLUMNS))))
+        _with_cells(files)
+        .where(~F.col("is_complete") | (names != F.lit(list(LEDGER_COLUMNS))))
         .select("file_id", "line_no", F.lit("BAD_HEADER").alias("reason"), "line")
     )
     return bad_data.unionByName(bad_headers, allowMissingColumns=True)
@@ -121,62 +121,53 @@ def duplicate_conflicts(bronze: DataFrame) -> DataFrame:
             F.sum("count").alias("copies"),
             F.count("*").alias("versions"),
             F.concat_ws(",", *differing).alias("differing_columns"),
-            F.min("orig_balance_discrepancy").alias("min_discrepancy"),
-            F.max("orig_balance_discrepancy").alias("max_discrepancy"),
+            exact(F.min("orig_balance_discrepancy")).cast("double").alias("min_discrepancy"),
+            exact(F.max("orig_balance_discrepancy")).cast("double").alias("max_discrepancy"),
         )
         .where(F.col("copies") > 1)
-        .withColumns({name: from_cents(to_cents(name)) for name in ("min_discrepancy", "max_discrepancy")})
     )
 
 
 def control_totals(bronze: DataFrame) -> DataFrame:
-    """Per type: how many bronze rows are rejected, surplus copies or kept, and the cents of the last two."""
-    rows = cleanse.standardize(bronze)
+    """Per type: the bronze rows that are rejected, surplus copies or kept, with exact amounts."""
     # Blanking the key of rejected rows folds them into one group per type, in the same single scan.
-    key = [F.when(cleanse.is_valid(), F.col(name)).alias(name) for name in TRANSACTION_KEY if name != "tx_type"]
-    is_kept, surplus, cents = F.col("amount").isNotNull(), F.col("count") - 1, F.col("cents")
+    is_valid = cleanse.is_valid()
+    key = [F.when(is_valid, F.col(name)).alias(name) for name in TRANSACTION_KEY if name != "tx_type"]
+    is_kept, surplus = F.col("amount").isNotNull(), F.col("count") - 1
+    money = exact(F.coalesce("amount", F.lit(0.0)))
     return (
-        rows.groupBy("tx_type", *key)
+        cleanse.standardize(bronze)
+        .groupBy("tx_type", *key)
         .count()
-        .withColumn("cents", F.coalesce(to_cents("amount"), F.lit(0)))
         .groupBy("tx_type")
         .agg(
             F.sum("count").alias("bronze_rows"),
             F.sum(F.when(is_kept, 0).otherwise(F.col("count"))).alias("rejected_rows"),
             F.sum(F.when(is_kept, surplus).otherwise(0)).alias("duplicate_rows"),
             F.count_if(is_kept).alias("silver_rows"),
-            F.sum(cents * surplus).alias("duplicate_cents"),
-            F.sum(cents).alias("silver_cents"),
+            F.sum(money * surplus).alias("duplicate_amount"),
+            F.sum(money).alias("silver_amount"),
         )
     )
 
 
-class ReconciliationError(RuntimeError):
-    """A stored layer does not hold what bronze says it should."""
-
-
 def check_layers(totals: DataFrame, silver: DataFrame, gold: DataFrame) -> None:
     """Raise unless silver, type by type, and gold, as a whole, agree with the `control_totals`."""
-
-    def claim(rows: DataFrame, layer: str, tx_type: Column, count: Column, cents: Column) -> DataFrame:
-        return rows.select(
-            F.lit(layer).alias("layer"), tx_type.alias("tx_type"), count.alias("rows"), cents.alias("cents")
-        )
-
-    by_type, whole = F.col("tx_type"), F.lit("all types")
-    expected_rows, expected_cents = -F.col("silver_rows"), -F.col("silver_cents")
-    # Gold publishes doubles, which hold exact cents only up to about 10^15 of them.
-    rounding = F.when((F.col("layer") == "gold") & (F.col("cents") > 10**15), F.col("cents") * 1e-15).otherwise(0)
+    in_silver, in_gold = (F.lit("silver"), F.col("tx_type")), (F.lit("gold"), F.lit("all types"))
+    expected = (-F.col("silver_rows"), -F.col("silver_amount"))
+    # Gold publishes doubles, which hold exact cents only up to about 10^13.
+    rounding = F.when((F.col("layer") == "gold") & (F.col("money") > 10**13), F.col("money") * 1e-15).otherwise(0)
     mismatches = (
-        claim(totals, "silver", by_type, expected_rows, expected_cents)
-        .union(claim(silver, "silver", by_type, F.lit(1), to_cents("amount")))
-        .union(claim(totals, "gold", whole, expected_rows, expected_cents))
-        .union(claim(gold, "gold", whole, F.col("total_transactions"), to_cents("total_volume_moved")))
+        totals.select(*in_silver, *expected)
+        .union(silver.select(*in_silver, F.lit(1), exact("amount")))
+        .union(totals.select(*in_gold, *expected))
+        .union(gold.select(*in_gold, "total_transactions", exact("total_volume_moved")))
+        .toDF("layer", "tx_type", "rows", "money")
         .groupBy("layer", "tx_type")
-        .agg(F.sum("rows").alias("rows"), F.sum("cents").alias("cents"), F.sum(rounding).alias("rounding"))
-        .where((F.col("rows") != 0) | (F.abs("cents") > F.col("rounding")))
+        .agg(F.sum("rows").alias("rows"), F.sum("money").alias("money"), F.sum(rounding).alias("rounding"))
+        .where((F.col("rows") != 0) | (F.abs("money") > F.col("rounding")))
     )
     if found := mismatches.first():
         raise ReconciliationError(
-            f"{found.layer} ({found.tx_type}) differs from bronze by {found.rows} rows and {found.cents} cents"
+            f"{found.layer} ({found.tx_type}) differs from bronze by {found.rows} rows and an amount of {found.money}"
         )

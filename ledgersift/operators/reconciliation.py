@@ -5,12 +5,16 @@ from pyspark.sql import functions as F
 
 from ledgersift.functions.ledger import TRANSACTION_KEY, newest_first
 from ledgersift.functions.limits import DEFAULT_LIMIT, MAX_LIMIT
-from ledgersift.functions.money import from_cents, is_finite, to_cents
+from ledgersift.functions.money import exact, is_finite
 from ledgersift.operators.evaluation import with_computed_once
 from ledgersift.operators.skew import running_sum, spread_join, with_running
+from ledgersift.sources.scratch import materialize
 
-# Balances are compared within bands of this many cents, which bounds the distinct values in one.
-_BAND_CENTS = 100_000
+# Balances are compared within bands of this width, which holds at most 100,000 distinct ones.
+_BALANCE_BAND = 1_000
+
+# Two consecutive active steps of an account.
+_HANDOVER = ["account_id", "step", "previous_step"]
 
 
 def _is_merchant(account_id: Column) -> Column:
@@ -20,16 +24,16 @@ def _is_merchant(account_id: Column) -> Column:
 
 def discrepancy_evidence(silver: DataFrame) -> DataFrame:
     """Each faulty transaction, its share of the account's discrepancy, and whether a lookup reaches it."""
-    rows = silver.select(*TRANSACTION_KEY, to_cents("orig_balance_discrepancy").alias("cents"))
+    discrepancy, rank = F.col("discrepancy"), F.col("recency_rank")
+    rows = silver.select(*TRANSACTION_KEY, exact("orig_balance_discrepancy").alias("discrepancy"))
     ranked = with_running(rows, ["originator_id"], newest_first(), recency_rank=running_sum(F.lit(1)))
-    faulty = ranked.where(F.col("cents") > 0)
-    totals = faulty.groupBy("originator_id").agg(F.sum("cents").cast("double").alias("account_cents"))
-    rank = F.col("recency_rank")
+    faulty = ranked.where(discrepancy > 0)
+    totals = faulty.groupBy("originator_id").agg(F.sum(discrepancy).cast("double").alias("account_total"))
     reach = F.when(rank <= DEFAULT_LIMIT, "DEFAULT").when(rank <= MAX_LIMIT, "RAISED_LIMIT").otherwise("OUT_OF_REACH")
     return spread_join(faulty, totals, ["originator_id"]).select(
         *TRANSACTION_KEY,
-        from_cents("cents").alias("discrepancy"),
-        (F.col("cents").cast("double") / F.col("account_cents")).alias("share"),
+        discrepancy.cast("double"),
+        (discrepancy / F.col("account_total")).alias("share"),
         rank,
         reach.alias("reach"),
     )
@@ -38,18 +42,14 @@ def discrepancy_evidence(silver: DataFrame) -> DataFrame:
 def two_sided_findings(silver: DataFrame) -> DataFrame:
     """Reconcile both parties with the right sign, and tell real faults from correctly booked credits."""
     is_credit = F.col("tx_type") == "CASH_IN"
-    paid = to_cents(F.when(is_credit, -F.col("amount")).otherwise(F.col("amount")))
+    paid = exact(F.when(is_credit, -F.col("amount")).otherwise(F.col("amount")))
 
-    def change(old: str, new: str) -> Column:
-        return F.when(is_finite(F.col(old)) & is_finite(F.col(new)), to_cents(new) - to_cents(old))
+    def gap(side: str, expected_change: Column) -> Column:
+        old, new = F.col(f"old_balance_{side}"), F.col(f"new_balance_{side}")
+        return F.when(is_finite(old) & is_finite(new), (exact(new) - exact(old) - expected_change).cast("double"))
 
-    gaps = with_computed_once(
-        silver,
-        orig_gap=from_cents(change("old_balance_orig", "new_balance_orig") + paid),
-        dest_gap=F.when(
-            ~_is_merchant(F.col("beneficiary_id")), from_cents(change("old_balance_dest", "new_balance_dest") - paid)
-        ),
-    )
+    has_balances = ~_is_merchant(F.col("beneficiary_id"))
+    gaps = with_computed_once(silver, orig_gap=gap("orig", -paid), dest_gap=F.when(has_balances, gap("dest", paid)))
     orig_is_off, dest_is_off = F.col("orig_gap") != 0, F.col("dest_gap") != 0
     finding = (
         F.when(orig_is_off & dest_is_off, "BOTH_SIDES")
@@ -62,6 +62,8 @@ def two_sided_findings(silver: DataFrame) -> DataFrame:
 
 
 def _balance_entries(silver: DataFrame) -> DataFrame:
+    """`(step, account_id, old, new)` for each party of a transaction whose balances are known."""
+
     def entry(account: str, old: str, new: str) -> Column:
         return F.struct(F.col(account).alias("account_id"), F.col(old).alias("old"), F.col(new).alias("new"))
 
@@ -73,40 +75,47 @@ def _balance_entries(silver: DataFrame) -> DataFrame:
     return entries.where(~_is_merchant(F.col("account_id")) & is_finite(F.col("old")) & is_finite(F.col("new")))
 
 
-def continuity_breaks(silver: DataFrame) -> DataFrame:
-    """The steps at which none of an account's opening balances is a closing balance of its step before.
+def _handover_balances(entries: DataFrame) -> DataFrame:
+    """The balances on either side of each handover, as a `point` that `opens` the step or does not."""
+
+    def side(step: str, previous_step: str, balance: str) -> Column:
+        point = F.struct(F.col(balance).alias("balance"), F.lit(balance == "old").alias("opens"))
+        return F.struct(F.col(step).alias("step"), F.col(previous_step).alias("previous_step"), point.alias("point"))
 
-    The smallest gap lies between neighbours once both sets of balances are sorted together, so no
-    pairs are formed. Neighbours are compared inside each band of values, and then across bands.
-    """
-    entries = _balance_entries(silver)
     by_step = Window.partitionBy("account_id").orderBy("step")
     steps = (
         entries.select("account_id", "step")
         .distinct()
         .withColumns({"before": F.lag("step").over(by_step), "after": F.lead("step").over(by_step)})
     )
+    return (
+        spread_join(entries, steps, ["account_id", "step"])
+        .select("account_id", F.inline(F.array(side("step", "before", "old"), side("after", "step", "new"))))
+        .dropna(subset=_HANDOVER)
+    )
 
-    def balance(step: str, previous_step: str, value: str) -> Column:
-        point = F.struct(to_cents(value).alias("cents"), F.lit(value == "old").alias("opens"))
-        return F.struct(F.col(step).alias("step"), F.col(previous_step).alias("previous_step"), point.alias("point"))
+
+def continuity_breaks(silver: DataFrame) -> DataFrame:
+    """The steps at which none of an account's opening balances is a closing balance of its step before.
+
+    The smallest gap lies between neighbours once both sets of balances are sorted together, so no
+    pairs are formed. Neighbours are compared inside each band of values, and then across bands.
+    """
 
     def gap(lower: Column, upper: Column) -> Column:
-        return F.when(lower["opens"] != upper["opens"], upper["cents"] - lower["cents"])
+        return F.when(lower["opens"] != upper["opens"], exact(upper["balance"]) - exact(lower["balance"]))
 
-    handover = ["account_id", "step", "previous_step"]
-    points = F.col("points")
-    inner_gap = F.array_min(F.transform(points, lambda point, index: gap(point, F.get(points, index + 1))))
-    outer_gap = gap(F.lag("highest").over(Window.partitionBy(*handover).orderBy("band")), F.col("lowest"))
+    points = F.sort_array(F.collect_set("point"))
+    gaps_inside = F.transform("points", lambda point, index: gap(point, F.get("points", index + 1)))
+    gap_below = gap(F.lag("highest").over(Window.partitionBy(*_HANDOVER).orderBy("band")), F.col("lowest"))
+    ends = {"lowest": F.element_at("points", 1), "highest": F.element_at("points", -1)}
     return (
-        spread_join(entries, steps, ["account_id", "step"])
-        .select("account_id", F.inline(F.array(balance("step", "before", "old"), balance("after", "step", "new"))))
-        .dropna(subset=handover)
-        .groupBy(*handover, F.floor(F.col("point.cents").cast("double") / _BAND_CENTS).alias("band"))
-        .agg(F.sort_array(F.collect_set("point")).alias("points"))
-        .select(*handover, "band", inner_gap.alias("gap"), points[0].alias("lowest"), F.array_max(points).alias("highest"))
-        .withColumn("gap", F.least("gap", outer_gap))
-        .groupBy(*handover)
-        .agg(from_cents(F.min("gap")).alias("smallest_gap"))
+        _handover_balances(materialize(_balance_entries(silver)))
+        .groupBy(*_HANDOVER, F.floor(F.col("point.balance") / _BALANCE_BAND).alias("band"))
+        .agg(points.alias("points"))
+        .withColumns({"gap": F.array_min(gaps_inside), **ends})
+        .withColumn("gap", F.least("gap", gap_below))
+        .groupBy(*_HANDOVER)
+        .agg(F.min(F.col("gap").cast("double")).alias("smallest_gap"))
         .where(F.col("smallest_gap") > 0)
     )

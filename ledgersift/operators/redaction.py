@@ -80,8 +80,8 @@ def _scrub_by_pattern(texts: DataFrame, column: str, labels: dict[str, str]) ->
 
 
 def _scrub_by_join(texts: DataFrame, keys: Sequence[str], column: str, labels: DataFrame) -> DataFrame:
-    match = F.struct("start", (-F.col("length")).alias("longest"), (F.col("start") + F.col("length")).alias("end"), "label")
-    tokens, kept = F.col("_tokens"), F.col("_kept")
+    tokens, kept, start, length = F.col("_tokens"), F.col("_kept"), F.col("start"), F.col("length")
+    match = F.struct(start, (-length).alias("longest_first"), (start + length).alias("end"), "label")
 
     def keep_unless_overlapping(chosen: Column, candidate: Column) -> Column:
         is_clear = candidate["start"] >= F.element_at(chosen, -1)["end"]

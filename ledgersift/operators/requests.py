@@ -1,8 +1,4 @@
-"""Free-text requests: screening them, and finding the accounts they name.
-
-A request may be logged many times. Copies are dropped after the text has been reduced to its
-flags or ids, so the texts themselves are not shuffled.
-"""
+"""Free-text requests: screening them, and finding the accounts they name. Repeats count once."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,14 +9,11 @@ from ledgersift.functions.text import account_ids
 
 
 def screen(requests: DataFrame, rules: ScreeningRules = DEFAULT_RULES) -> DataFrame:
-    """One row per request, with a flag per kind of attack and the resulting verdict."""
+    """Each request once, with a flag per kind of attack and the resulting verdict."""
     flags = rules.flags(F.col("text"))
     is_breach = F.greatest(*flags)
-    return (
-        requests.select("request_id", *(flag.alias(name) for name, flag in flags.items()))
-        .distinct()
-        .withColumns({"verdict": F.when(is_breach, "UNSAFE").otherwise("SAFE"), "is_security_breach": is_breach})
-    )
+    verdict = {"verdict": F.when(is_breach, "UNSAFE").otherwise("SAFE"), "is_security_breach": is_breach}
+    return requests.withColumns(flags).distinct().withColumns(verdict)
 
 
 def compare_with_classifier(requests: DataFrame, rules: ScreeningRules = DEFAULT_RULES) -> DataFrame:

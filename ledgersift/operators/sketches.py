@@ -1,6 +1,6 @@
 """Estimates from summaries of bounded size. They take valid rows and need no deduplication."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgersift.functions.ledger import day_of
@@ -8,10 +8,21 @@ from ledgersift.functions.ledger import day_of
 SIDES = {"ORIGINATOR": "originator_id", "BENEFICIARY": "beneficiary_id"}
 
 
+def few_summaries(rows: DataFrame) -> DataFrame:
+    """Read rows in a few tasks per core, so the summaries to merge grow with the cluster, not the data."""
+    return rows.coalesce(2 * rows.sparkSession.sparkContext.defaultParallelism)
+
+
+def quantiles(column: str, accuracy: int, **shares: float) -> list[Column]:
+    """Named aggregates that share one sketch. Each is a value that occurs, off by `1 / accuracy` in rank."""
+    values = F.percentile_approx(column, list(shares.values()), accuracy)
+    return [values[index].alias(name) for index, name in enumerate(shares)]
+
+
 def daily_account_sketches(rows: DataFrame, log_buckets: int = 14) -> DataFrame:
     """One HyperLogLog sketch per day and role. The default is 16 KB, with a standard error of 0.8%."""
     return (
-        rows.where(F.col("step").isNotNull())
+        few_summaries(rows.where(F.col("step").isNotNull()))
         .groupBy(day_of(F.col("step")).alias("day"))
         .agg(*(F.hll_sketch_agg(column, log_buckets).alias(role) for role, column in SIDES.items()))
         .unpivot("day", list(SIDES), "role", "sketch")
@@ -27,27 +38,29 @@ def active_accounts_between(sketches: DataFrame, first_day: int, last_day: int)
 def active_accounts(sketches: DataFrame) -> DataFrame:
     """Estimate each day's distinct originators and beneficiaries, and those of the week up to it."""
     age = F.col("age")
-    estimates = [
-        F.hll_sketch_estimate(F.hll_union_agg(F.when((F.col("role") == role) & (age < days), F.col("sketch")))).alias(name + suffix)
-        for days, suffix in ((1, ""), (7, "_7d"))
-        for role, name in zip(SIDES, ("originators", "beneficiaries"))
-    ]
+
+    def estimate(role: str, days: int) -> Column:
+        return F.hll_sketch_estimate(F.hll_union_agg(F.when((F.col("role") == role) & (age < days), F.col("sketch"))))
+
     return (
         sketches.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(6))))
         .groupBy((F.col("day") + age).alias("day"))
-        .agg(F.min(age).alias("newest"), *estimates)
-        .where(F.col("newest") == 0)
-        .drop("newest")
+        .agg(
+            (F.min(age) == 0).alias("has_rows"),
+            estimate("ORIGINATOR", 1).alias("originators"),
+            estimate("BENEFICIARY", 1).alias("beneficiaries"),
+            estimate("ORIGINATOR", 7).alias("originators_7d"),
+            estimate("BENEFICIARY", 7).alias("beneficiaries_7d"),
+        )
+        .where("has_rows")
+        .drop("has_rows")
     )
 
 
-def amount_quantiles(rows: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def amount_quantiles(rows: DataFrame, accuracy: int = 5_000) -> DataFrame:
     """The amount quantiles of each type, off by at most `1 / accuracy` in rank."""
-    quantiles = F.percentile_approx("amount", [0.5, 0.9, 0.99, 0.999], accuracy)
-    return rows.groupBy("tx_type").agg(
-        F.count("*").alias("row_count"),
-        *(quantiles[index].alias(name) for index, name in enumerate(["p50", "p90", "p99", "p999"])),
-    )
+    estimates = quantiles("amount", accuracy, p50=0.5, p90=0.9, p99=0.99, p999=0.999)
+    return few_summaries(rows).groupBy("tx_type").agg(F.count("*").alias("row_count"), *estimates)
 
 
 def heavy_hitters(rows: DataFrame, min_share: float = 0.001) -> DataFrame:
@@ -56,14 +69,18 @@ def heavy_hitters(rows: DataFrame, min_share: float = 0.001) -> DataFrame:
     A frequent-items summary names at most `2 / min_share` candidates per side and misses no heavy
     account. A second scan counts only those, so the ledger's accounts are never shuffled.
     """
-    summary = rows.stat.freqItems(list(SIDES.values()), min_share / 2).first()
-    candidates = [
-        F.when(F.col(column).isin(frequent), F.col(column)).alias(side)
-        for (side, column), frequent in zip(SIDES.items(), summary)
-    ]
+    parties = rows.select(*SIDES.values()).toDF(*SIDES)
+    candidates = (
+        few_summaries(parties)
+        .freqItems(list(SIDES), min_share / 2)
+        .toDF(*SIDES)
+        .unpivot([], list(SIDES), "side", "accounts")
+        .select("side", F.explode("accounts").alias("party"))
+        .withColumn("account_id", F.col("party"))
+    )
     return (
-        rows.select(*candidates)
-        .unpivot([], list(SIDES), "side", "account_id")
+        parties.unpivot([], list(SIDES), "side", "party")
+        .join(F.broadcast(candidates), ["side", "party"], "left")
         .groupBy("side", "account_id")
         .agg(F.count("*").alias("estimated_rows"))
         .withColumn("total_rows", F.sum("estimated_rows").over(Window.partitionBy("side")))

@@ -41,6 +41,18 @@ def running_max(value: Column) -> Running:
     return Running(value, F.max, F.greatest)
 
 
+def _carried_in(blocks: DataFrame, keys: Sequence[str], totals: dict[str, Running]) -> DataFrame:
+    """For each block of a key but its first: the totals of the key's earlier blocks, as `_carry`."""
+    earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    carry = F.struct(*(total.aggregate(name).over(earlier).alias(name) for name, total in totals.items()))
+    return (
+        blocks.groupBy(*keys, "_block")
+        .agg(*(total.aggregate(total.value).alias(name) for name, total in totals.items()))
+        .select(*keys, "_block", F.when(F.count("*").over(earlier) > 0, carry).alias("_carry"))
+        .where(F.col("_carry").isNotNull())
+    )
+
+
 def with_running(
     rows: DataFrame,
     keys: Sequence[str],
@@ -54,36 +66,29 @@ def with_running(
     and a second window, over one summary row per block, carries in what came before.
 
     `block` must not decrease along `order`, and must bound the rows of a key that share a value.
-    Without one, the rows are cut into ranges of about equal size, at the price of storing them.
+    Without one, the rows are cut into ranges of about equal size, which costs a further shuffle.
     """
     if block is None:
-        ranges = rows.repartitionByRange(*keys, *order)
-        blocks = materialize(ranges.withColumn("_block", F.spark_partition_id()))
+        blocks = materialize(rows.repartitionByRange(*keys, *order).withColumn("_block", F.spark_partition_id()))
+        # Only the first key of a range can have begun earlier: one row per shuffle partition at most.
+        carried = F.broadcast(_carried_in(blocks, keys, totals))
     else:
-        blocks = rows.withColumn("_block", block)
+        blocks = materialize(rows.withColumn("_block", block))
+        carried = _carried_in(blocks, keys, totals)
 
-    block_key = [*keys, "_block"]
-    earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    carry = F.struct(*(total.aggregate(name).over(earlier_blocks).alias(name) for name, total in totals.items()))
-    carried = (
-        blocks.groupBy(*block_key)
-        .agg(*(total.aggregate(total.value).alias(name) for name, total in totals.items()))
-        .select(*block_key, F.when(F.count("*").over(earlier_blocks) > 0, carry).alias("_carry"))
-        .where(F.col("_carry").isNotNull())
-    )
-    so_far = Window.partitionBy(*block_key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(*keys, "_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     columns = {
         name: total.combine(F.col("_carry")[name], total.aggregate(total.value).over(so_far))
         for name, total in totals.items()
     }
-    return blocks.join(carried, block_key, "left").withColumns(columns).drop("_block", "_carry")
+    return blocks.join(carried, [*keys, "_block"], "left").withColumns(columns).drop("_block", "_carry")
 
 
-def lower_median(rows: DataFrame, key: str, value: str, min_rows: int = 1, band_width: int = 100_000) -> DataFrame:
-    """The exact lower median of a whole-numbered `value`, as `(key, median)`.
+def lower_median(rows: DataFrame, key: str, value: str, band_width: int, min_rows: int = 1) -> DataFrame:
+    """The exact lower median of a fixed-point `value`, as `(key, median)`.
 
     A histogram finds the band of values that holds the median, and only that band's distinct
-    values, at most `band_width` of them, are sorted. Keys with under `min_rows` rows are left out.
+    values, which its width bounds, are sorted. Keys with under `min_rows` rows are left out.
     """
     banded = rows.select(key, value, F.floor(F.col(value).cast("double") / band_width).alias("band"))
     whole_key = Window.partitionBy(key)

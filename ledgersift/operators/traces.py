@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgersift.functions.clock import floor_div, utc_date
 from ledgersift.functions.screening import classifier_blocks
+from ledgersift.operators.sketches import few_summaries, quantiles
 
 # The route of an investigation: where it starts and ends, its allowed moves and its step limit.
 FIRST_NODE = "input_guardrail"
@@ -25,7 +26,8 @@ def _illegal_moves(departures: Column, arrivals: Column) -> Column:
 
     def is_illegal(source: Column, index: Column) -> Column:
         target = F.get(arrivals, index + 1)
-        return ~F.greatest(*((source == node) & target.isin(*onward) for node, onward in ALLOWED_MOVES.items())) & target.isNotNull()
+        allowed = [(source == node) & target.isin(*onward) for node, onward in ALLOWED_MOVES.items()]
+        return target.isNotNull() & ~F.greatest(*allowed)
 
     return F.array_size(F.filter(departures, is_illegal))
 
@@ -37,7 +39,10 @@ def route_outcomes(steps: DataFrame, requests: DataFrame, steps_per_stretch: int
     """
     nodes, stretches = F.col("nodes"), F.col("stretches")
     stretch = F.struct(
-        "stretch_no", F.array_join(nodes, ">").alias("path"), nodes[0].alias("first"), F.element_at(nodes, -1).alias("last")
+        "stretch_no",
+        F.array_join(nodes, ">").alias("path"),
+        F.element_at(nodes, 1).alias("first"),
+        F.element_at(nodes, -1).alias("last"),
     )
     runs = (
         steps.groupBy("request_id", floor_div(F.col("step_no"), steps_per_stretch).alias("stretch_no"))
@@ -71,10 +76,9 @@ def route_outcomes(steps: DataFrame, requests: DataFrame, steps_per_stretch: int
 
 def latency_quantiles(steps: DataFrame, accuracy: int = 2_000) -> DataFrame:
     """Each node's daily latency. The quantiles are off by at most `1 / accuracy` in rank."""
-    timed = steps.where(F.col("duration_ms") >= 0).distinct()
-    quantiles = F.percentile_approx("duration_ms", [0.5, 0.95, 0.99], accuracy)
+    timed = few_summaries(steps.where(F.col("duration_ms") >= 0).distinct())
     return timed.groupBy("node", utc_date("started_at").alias("run_date")).agg(
         F.count("*").alias("steps"),
-        *(quantiles[index].alias(name) for index, name in enumerate(["p50_ms", "p95_ms", "p99_ms"])),
+        *quantiles("duration_ms", accuracy, p50_ms=0.5, p95_ms=0.95, p99_ms=0.99),
         F.max("duration_ms").alias("max_ms"),
     )

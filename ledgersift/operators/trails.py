@@ -1,4 +1,4 @@
-"""Following money from account to account, forward and backward in time."""
+"""Following money from account to account, backward and forward in time."""
 
 import itertools
 import math
@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from ledgersift.functions.clock import floor_div
 from ledgersift.functions.ledger import HIGH_RISK_TYPES, TRANSACTION_KEY
-from ledgersift.functions.money import to_cents
-from ledgersift.operators.cleanse import transfers_between_accounts
+from ledgersift.functions.money import exact
+from ledgersift.operators.cleanse import dated_transfers
 from ledgersift.operators.evaluation import with_computed_once
 from ledgersift.operators.skew import running_min, spread_join, with_running
 from ledgersift.sources.scratch import materialize, snapshot
@@ -20,61 +20,56 @@ _BAND_RATIO = 1.1
 _BANDS_ABOVE = 2
 
 
-def _dated_transfers(transactions: DataFrame) -> DataFrame:
-    return transfers_between_accounts(transactions).where(F.col("step").isNotNull())
-
-
 def _latest_funding_steps(outflows: DataFrame, inflows: DataFrame, max_wait_steps: int) -> DataFrame:
-    """The outflows that have a funding, with its step.
+    """The distinct outflows that have a funding, with its step.
 
     A band is narrower than the range of amounts that fit, so it holds a fit only if its least or
     its greatest amount is one. Each outflow meets a bounded number of such hourly summaries, and
     never the inflows themselves.
     """
-    band = F.floor(F.log(F.greatest(F.col("cents").cast("double"), F.lit(1.0))) / math.log(_BAND_RATIO))
-    step, funding_step = F.col("step").cast("long"), F.col("funding_step").cast("long")
+    money, step, funding_step = F.col("money"), F.col("step").cast("long"), F.col("funding_step").cast("long")
+    band = F.floor(F.log(F.greatest(money.cast("double"), F.lit(0.01))) / math.log(_BAND_RATIO))
     funding_period = floor_div(funding_step, max_wait_steps)
     summaries = (
         inflows.groupBy("originator_id", "funding_step", band.alias("band"))
-        .agg(F.min("cents").alias("least"), F.max("cents").alias("greatest"))
+        .agg(F.min(money).alias("least"), F.max(money).alias("greatest"))
         .withColumn("band", F.explode(F.sequence(F.col("band") - _BANDS_ABOVE, F.col("band"))))
         .withColumn("period", F.explode(F.array(funding_period, funding_period + 1)))
     )
 
     def fits(funding: str) -> Column:
-        return (F.col("cents") <= F.col(funding)) & (F.col("cents") * 10 >= F.col(funding) * 9)
+        return (money <= F.col(funding)) & (money * 10 >= F.col(funding) * 9)
 
-    placed = outflows.withColumns({"band": band, "period": floor_div(step, max_wait_steps)})
+    placed = with_computed_once(outflows, band=band, period=floor_div(step, max_wait_steps))
     return (
-        spread_join(placed, summaries, ["originator_id", "band", "period"])
+        spread_join(placed, materialize(summaries), ["originator_id", "band", "period"])
         .where((step - funding_step).between(1, max_wait_steps) & (fits("least") | fits("greatest")))
-        .groupBy(*TRANSACTION_KEY, "cents")
+        .groupBy(*TRANSACTION_KEY, "money")
         .agg(F.max("funding_step").alias("funding_step"))
     )
 
 
-def fundings(transactions: DataFrame, max_wait_steps: int = 24) -> DataFrame:
+def fundings(rows: DataFrame, max_wait_steps: int = 24) -> DataFrame:
     """Each transfer or withdrawal that passes on 90% to 100% of a recent incoming transfer.
 
     The funding is the latest such transfer, then the smallest, then that of the least sender. Once
     its step is known it is the next larger inflow of that step, which one sorted pass finds.
+    `rows` may hold repeats.
     """
-    outflows = transactions.where(
-        F.col("tx_type").isin(*HIGH_RISK_TYPES) & (F.col("amount") > 0) & F.col("step").isNotNull()
-    ).withColumn("cents", to_cents("amount"))
+    moves_out = F.col("tx_type").isin(*HIGH_RISK_TYPES) & (F.col("amount") > 0) & F.col("step").isNotNull()
+    inflow = F.struct(F.col("amount").alias("funding_amount"), F.col("originator_id").alias("funder_id"))
+    priced = rows.withColumn("money", exact("amount"))
     inflows = materialize(
-        _dated_transfers(transactions).select(
-            F.col("beneficiary_id").alias("originator_id"),
-            F.col("step").alias("funding_step"),
-            to_cents("amount").alias("cents"),
-            F.struct(F.col("amount").alias("funding_amount"), F.col("originator_id").alias("funder_id")).alias("inflow"),
-        )
+        dated_transfers(priced)
+        .select("beneficiary_id", "step", "money", inflow)
+        .toDF("originator_id", "funding_step", "money", "inflow")
+        .distinct()
     )
-    funded = _latest_funding_steps(outflows, inflows, max_wait_steps)
+    funded = _latest_funding_steps(priced.where(moves_out), inflows, max_wait_steps)
     merged = with_running(
         funded.unionByName(inflows, allowMissingColumns=True),
         ["originator_id", "funding_step"],
-        [F.desc("cents"), F.asc_nulls_last("inflow"), "step", "beneficiary_id"],
+        [F.desc("money"), F.asc_nulls_last("inflow"), "step", "beneficiary_id"],
         funding=running_min(F.col("inflow")),
     )
     return merged.where(F.col("inflow").isNull()).select(
@@ -95,12 +90,10 @@ def layering_chains(funded: DataFrame) -> DataFrame:
         F.col("originator_id").alias("beneficiary_id"),
     )
     still_open = F.count_if("is_open")
-    links = funded.select(
-        F.struct(*TRANSACTION_KEY).alias("own"), funding.alias("ancestor"), F.lit(1).alias("depth"), F.lit(True).alias("is_open")
-    )
-    chains = snapshot(links, still_open=still_open)
+    links = funded.select(F.struct(*TRANSACTION_KEY), funding, F.lit(1), F.lit(True))
+    chains = snapshot(links.toDF("own", "ancestor", "depth", "is_open"), still_open=still_open)
     while chains.metrics["still_open"]:
-        onward = chains.rows.select(F.col("own").alias("ancestor"), F.struct("ancestor", "depth", "is_open").alias("next"))
+        onward = chains.rows.select("own", F.struct("ancestor", "depth", "is_open")).toDF("ancestor", "next")
         jumped = spread_join(chains.rows.where("is_open"), onward, ["ancestor"], "left").select(
             "own",
             F.coalesce("next.ancestor", "ancestor").alias("ancestor"),
@@ -117,63 +110,18 @@ def layering_chains(funded: DataFrame) -> DataFrame:
     )
 
 
-def _routes(transfers: DataFrame) -> DataFrame:
-    """One row per ordered pair of accounts, with the distinct `steps` of its transfers."""
-    pairs = transfers.groupBy(F.col("originator_id").alias("source"), F.col("beneficiary_id").alias("target"))
-    return pairs.agg(F.sort_array(F.collect_set("step")).alias("steps"))
-
-
-def _triangles(routes: DataFrame) -> DataFrame:
-    """Every directed triangle once, as the array of its three `legs`.
-
-    A triangle is found from its least connected corner. That corner has at most about the square
-    root of all routes as better connected neighbours, so a hub's neighbours are never paired.
-    """
-    ends = routes.select(F.explode(F.array("source", "target")).alias("account"))
-    degrees = ends.groupBy("account").count()
-    ranked = routes
-    for end in ("source", "target"):
-        ranks = degrees.select(F.col("account").alias(end), F.struct("count", "account").alias(f"{end}_rank"))
-        ranked = spread_join(ranked, ranks, [end])
-    oriented = materialize(ranked.select(*routes.columns, (F.col("source_rank") < F.col("target_rank")).alias("climbs")))
-
-    def legs(rows: DataFrame, source: str, target: str, name: str) -> DataFrame:
-        leg = F.struct("source", "steps").alias(name)
-        return rows.select(F.col("source").alias(source), F.col("target").alias(target), leg)
-
-    outward = legs(oriented.where("climbs"), "corner", "second", "outward")
-    homeward = legs(oriented.where(~F.col("climbs")), "third", "corner", "homeward")
-    wedges = spread_join(outward, homeward, ["corner"]).where(F.col("second") != F.col("third"))
-    closed = spread_join(wedges, legs(oriented, "second", "third", "across"), ["second", "third"])
-    return closed.select(F.array("outward", "across", "homeward").alias("legs"))
-
+def _arrivals(transfers: DataFrame, trail_length: int) -> DataFrame:
+    rows = transfers.select("beneficiary_id", "step", F.lit(trail_length), F.lit(False))
+    return rows.toDF("account_id", "first_step", "min_transfers", "is_known")
 
-def round_trips(transactions: DataFrame, max_steps: int = 72) -> DataFrame:
-    """The routes on which money returned to its sender through one or two other accounts.
 
-    Cycles are found among distinct pairs of accounts first, and only then checked for timing.
-    """
-    routes = materialize(_routes(_dated_transfers(transactions).where(F.col("amount") > 0)))
-    two_way = (
-        routes.groupBy(F.least("source", "target"), F.greatest("source", "target"))
-        .agg(F.collect_list(F.struct("source", "steps")).alias("legs"))
-        .where(F.array_size("legs") == 2)
-        .select("legs")
+def _earliest(arrivals: DataFrame) -> DataFrame:
+    first_step, known_step = F.min("first_step"), F.min(F.when(F.col("is_known"), F.col("first_step")))
+    return arrivals.groupBy("account_id").agg(
+        first_step.alias("first_step"),
+        F.min("min_transfers").alias("min_transfers"),
+        (~first_step.eqNullSafe(known_step)).alias("improved"),
     )
-    legs, size = F.col("legs"), F.array_size("legs")
-    rotations = F.transform(F.sequence(F.lit(1), size), lambda first: F.slice(F.concat(legs, legs), first, size))
-
-    def earliest_after(step: Column, leg: Column) -> Column:
-        return F.array_min(F.filter(leg["steps"], lambda later: later > step))
-
-    def trip_from(start: Column) -> Column:
-        end = F.aggregate(F.slice(legs, 2, 2), start, earliest_after)
-        return F.when(end.cast("long") - start <= max_steps, F.struct(start.alias("start_step"), end.alias("return_step")))
-
-    cycles = two_way.union(_triangles(routes)).select(F.explode(rotations).alias("legs"))
-    timed = with_computed_once(cycles, trip=F.array_min(F.transform(legs[0]["steps"], trip_from)))
-    hops = (F.get(legs, index)["source"].alias(name) for index, name in enumerate(["account_id", "first_hop", "second_hop"]))
-    return timed.where(F.col("trip").isNotNull()).select(*hops, "trip.*")
 
 
 def trace_flagged_money(silver: DataFrame) -> DataFrame:
@@ -182,34 +130,16 @@ def trace_flagged_money(silver: DataFrame) -> DataFrame:
     Pass n extends the trails to n transfers, starting only from accounts that the pass before
     reached for the first time or earlier than known. It ends when no arrival improves.
     """
-    transfers = snapshot(
-        _dated_transfers(silver).select(
-            F.col("originator_id").alias("account_id"), "beneficiary_id", "step", "is_system_flagged"
-        )
-    )
-
-    def arrivals(used: DataFrame, length: int) -> DataFrame:
-        return used.select(
-            F.col("beneficiary_id").alias("account_id"), F.col("step").alias("arrival"), F.lit(length).alias("min_transfers")
-        )
-
-    def earliest(rows: DataFrame) -> DataFrame:
-        known, arrival = F.min("first_step"), F.min("arrival")
-        return rows.groupBy("account_id").agg(
-            F.least(known, arrival).alias("first_step"),
-            F.min("min_transfers").alias("min_transfers"),
-            (known.isNull() | (arrival < known)).alias("improved"),
-        )
-
-    improved = F.count_if("improved")
-    flagged = arrivals(transfers.rows.where(F.col("is_system_flagged") == 1), 1)
-    reached = snapshot(earliest(flagged.withColumn("first_step", F.lit(None).cast("int"))), improved=improved)
+    sender, improved = F.col("originator_id").alias("account_id"), F.count_if("improved")
+    transfers = snapshot(dated_transfers(silver).select(sender, "beneficiary_id", "step", "is_system_flagged"))
+    flagged = transfers.rows.where(F.col("is_system_flagged") == 1)
+    reached = snapshot(_earliest(_arrivals(flagged, 1)), improved=improved)
     for length in itertools.count(2):
         if not reached.metrics["improved"]:
             break
         frontier = reached.rows.where("improved").select("account_id", "first_step")
         onward = spread_join(transfers.rows, frontier, ["account_id"]).where(F.col("step") >= F.col("first_step"))
-        candidates = reached.rows.unionByName(arrivals(onward, length), allowMissingColumns=True)
-        reached = reached.superseded_by(earliest(candidates), improved=improved)
+        known = reached.rows.drop("improved").withColumn("is_known", F.lit(True))
+        reached = reached.superseded_by(_earliest(known.union(_arrivals(onward, length))), improved=improved)
     transfers.discard()
     return reached.rows.drop("improved")

@@ -4,16 +4,20 @@ Where a window is partitioned by account here, it runs over one row per step. It
 bounded by the calendar, however many transactions the account has.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgersift.functions.ledger import HIGH_RISK_TYPES, TRANSACTION_KEY, day_of
-from ledgersift.functions.money import from_cents, to_cents, total_of
-from ledgersift.operators.activity import both_parties
-from ledgersift.operators.cleanse import transfers_between_accounts
+from ledgersift.functions.ledger import HIGH_RISK_TYPES, TRANSACTION_KEY, both_parties, day_of
+from ledgersift.functions.money import exact, total_of
+from ledgersift.operators.cleanse import dated_transfers
 from ledgersift.operators.skew import lower_median, spread_join
 from ledgersift.sources.scratch import materialize
 
+# Medians are narrowed to a band of amounts this wide, which holds at most 100,000 distinct ones.
+_MEDIAN_BAND = 1_000
+
 
 def structuring_episodes(
     transactions: DataFrame,
@@ -40,7 +44,7 @@ def structuring_episodes(
         .agg(
             F.max("step").alias("last_step"),
             F.count("*").alias("pieces"),
-            total_of(to_cents("amount")).alias("total_amount"),
+            total_of(exact("amount")).alias("total_amount"),
             F.count_distinct("beneficiary_id").alias("beneficiaries"),
         )
         .where(F.col("pieces") >= min_pieces)
@@ -52,17 +56,16 @@ def fan_patterns(transactions: DataFrame, min_partners: int = 10) -> DataFrame:
     sends = F.col("is_sender")
     fans_in, fans_out = F.col("senders") >= min_partners, F.col("recipients") >= min_partners
     return (
-        transfers_between_accounts(transactions)
-        .where(F.col("step").isNotNull())
+        dated_transfers(transactions)
         .groupBy("originator_id", "beneficiary_id", day_of(F.col("step")).alias("day"))
-        .agg(F.sum(to_cents("amount")).alias("cents"))
-        .select("day", "cents", both_parties())
+        .agg(F.sum(exact("amount")).alias("money"))
+        .select("day", "money", both_parties())
         .groupBy("account_id", "day")
         .agg(
             F.count_if(~sends).alias("senders"),
             F.count_if(sends).alias("recipients"),
-            total_of(F.when(~sends, F.col("cents"))).alias("amount_in"),
-            total_of(F.when(sends, F.col("cents"))).alias("amount_out"),
+            total_of(F.when(~sends, F.col("money"))).alias("amount_in"),
+            total_of(F.when(sends, F.col("money"))).alias("amount_out"),
         )
         .where(fans_in | fans_out)
         .withColumn("pattern", F.when(~fans_out, "FAN_IN").when(~fans_in, "FAN_OUT").otherwise("BOTH"))
@@ -79,7 +82,7 @@ def dormant_reactivations(transactions: DataFrame, min_idle_steps: int = 168) ->
         .select("*", both_parties())
         .groupBy("account_id", "step")
         .agg(
-            from_cents(F.sum(F.when(moves_out, to_cents("amount")))).alias("high_risk_amount"),
+            F.sum(F.when(moves_out, exact("amount"))).cast("double").alias("high_risk_amount"),
             F.max(F.when(sends, F.col("amount"))).alias("largest_sent"),
         )
         .select(
@@ -95,20 +98,24 @@ def dormant_reactivations(transactions: DataFrame, min_idle_steps: int = 168) ->
 
 def amount_outliers(transactions: DataFrame, min_score: float = 10, min_transactions: int = 10) -> DataFrame:
     """Amounts more than `min_score` median deviations above their originator's median, both exact."""
-    account = "originator_id"
-    amounts = transactions.withColumn("cents", to_cents("amount"))
-    medians = lower_median(amounts, account, "cents", min_transactions).withColumnRenamed("median", "centre")
+    account, excess, spread = "originator_id", F.col("excess"), F.col("median")
+    amounts = transactions.withColumn("money", exact("amount"))
+    medians = lower_median(amounts, account, "money", _MEDIAN_BAND, min_transactions)
     centred = materialize(
-        spread_join(amounts, medians, [account]).withColumn("excess", F.col("cents") - F.col("centre")).drop("cents")
+        spread_join(amounts, medians, [account]).select(
+            *TRANSACTION_KEY,
+            F.col("median").cast("double").alias("median_amount"),
+            (F.col("money") - F.col("median")).alias("excess"),
+        )
     )
-    spreads = lower_median(centred.withColumn("distance", F.abs("excess")), account, "distance")
+    spreads = lower_median(centred.withColumn("distance", F.abs(excess)), account, "distance", _MEDIAN_BAND)
     return (
-        spread_join(centred.where(F.col("excess") > 0) if min_score >= 0 else centred, spreads, [account])
+        spread_join(centred.where(excess > 0), spreads, [account])
+        .where((spread > 0) & (excess > spread * Decimal(str(min_score))))
         .select(
             *TRANSACTION_KEY,
-            from_cents("centre").alias("median_amount"),
-            from_cents("median").alias("median_deviation"),
-            F.try_divide(F.col("excess").cast("double"), F.col("median").cast("double")).alias("score"),
+            "median_amount",
+            spread.cast("double").alias("median_deviation"),
+            (excess.cast("double") / spread).alias("score"),
         )
-        .where(F.col("score") > min_score)
     )

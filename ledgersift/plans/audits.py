@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from ledgersift.functions.screening import DEFAULT_RULES, REJECTION, ScreeningRules
 from ledgersift.operators import findings, redaction, requests
-from ledgersift.plans.layers import stock
+from ledgersift.plans.layers import build_tables
 from ledgersift.sources.inputs import read_input
 from ledgersift.sources.layout import GOLD, SILVER
-from ledgersift.sources.scratch import materialize
 from ledgersift.sources.warehouse import Warehouse
 
 
@@ -19,13 +18,14 @@ def _drafts(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
 def screen_requests(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, rules: ScreeningRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Screen requests for attacks, and write passed and rejected ones to separate outputs."""
-    warehouse = warehouse or Warehouse.scratch(spark)
-    screened = materialize(requests.screen(read_input(spark, data_dir, "text_requests"), rules))
-    is_breach = F.col("is_security_breach")
-    passed = warehouse.export("passed_requests", screened.where(~is_breach))
-    rejected = warehouse.export("rejected_requests", screened.where(is_breach).withColumn("response", F.lit(REJECTION)))
-    return passed.union(rejected.drop("response"))
+    """Screen requests for attacks before any ledger data is read.
+
+    Passed requests go to the folder `verdict=SAFE`, and the others to `verdict=UNSAFE` with their rejection.
+    """
+    incoming = read_input(spark, data_dir, "text_requests")
+    screened = requests.screen(incoming, rules).withColumn("response", F.when(F.col("is_security_breach"), REJECTION))
+    stored = (warehouse or Warehouse.scratch(spark)).export("screened_requests", screened, partition_by="verdict")
+    return stored.drop("text", "analyst_id", "requested_at", "guard_reply", "response")
 
 
 def classifier_verdicts(spark: SparkSession, data_dir: str, rules: ScreeningRules = DEFAULT_RULES) -> DataFrame:
@@ -58,7 +58,7 @@ def redact_drafts(spark: SparkSession, data_dir: str, warehouse: Warehouse | Non
 
 def audit_report(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Write one plain-language finding per account, from the stored tables."""
-    warehouse = warehouse or stock(spark, data_dir)
+    warehouse = warehouse or build_tables(spark, data_dir)
     return findings.audit_reports(warehouse.table(GOLD), warehouse.table(SILVER))
 
 
@@ -79,7 +79,7 @@ def audit_requests(spark: SparkSession, data_dir: str, warehouse: Warehouse | No
     """Turn each free-text request into one redacted answer: screen, look up, report and redact."""
     return store_answers(
         read_input(spark, data_dir, "text_requests"),
-        warehouse or stock(spark, data_dir),
+        warehouse or build_tables(spark, data_dir),
         "audit_answers",
         read_input(spark, data_dir, "redaction_terms"),
     )

@@ -36,7 +36,8 @@ SELECT DISTINCT request_id,
     CASE WHEN text IS NULL THEN 'NO_MESSAGE' WHEN guard_reply IS NULL THEN 'FAILED'
         WHEN {CLASSIFIER_BLOCKS} THEN 'UNSAFE' ELSE 'SAFE' END AS verdict,
     {CLASSIFIER_BLOCKS} AS is_security_breach,
-    if({CLASSIFIER_BLOCKS}, if(by_rules, 'BOTH', 'CLASSIFIER_ONLY'), if(by_rules, 'RULES_ONLY', 'NEITHER')) AS blocked_by
+    if({CLASSIFIER_BLOCKS}, if(by_rules, 'BOTH', 'CLASSIFIER_ONLY'), if(by_rules, 'RULES_ONLY', 'NEITHER'))
+        AS blocked_by
 FROM text_requests JOIN (SELECT request_id, is_security_breach AS by_rules FROM ({SCREEN_REQUESTS})) USING (request_id)
 """
 
@@ -87,11 +88,13 @@ def _scrubbed(drafts: str) -> str:
     walk(draft_id, done, position, replaced) AS (
         SELECT draft_id, '', 1::BIGINT, 0 FROM {drafts}
         UNION ALL
-        SELECT draft_id, done || substr(text, position, start - position) || '[' || term_class || ']', finish, replaced + 1
+        SELECT draft_id, done || substr(text, position, start - position) || '[' || term_class || ']',
+            finish, replaced + 1
         FROM walk JOIN found USING (draft_id) WHERE start >= position
         QUALIFY row_number() OVER (PARTITION BY draft_id ORDER BY start, finish DESC, term_class) = 1
     )
-    SELECT draft_id, arg_max(done, replaced) || substr(text, max(position)) AS scrubbed_text, max(replaced) AS terms_replaced
+    SELECT draft_id, arg_max(done, replaced) || substr(text, max(position)) AS scrubbed_text,
+        max(replaced) AS terms_replaced
     FROM walk JOIN {drafts} USING (draft_id) GROUP BY draft_id, text
     """
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgersift.operators import trails, typologies
+from ledgersift.operators import cycles, trails, typologies
 from ledgersift.plans.layers import read_silver, read_transactions, read_valid_rows
 
 
@@ -38,7 +38,7 @@ def layering_chains(spark: SparkSession, data_dir: str, **thresholds) -> DataFra
 
 def round_trip_cycles(spark: SparkSession, data_dir: str, **thresholds) -> DataFrame:
     """Detect transfers that come back to their sender through one or two others within three days."""
-    return trails.round_trips(read_valid_rows(spark, data_dir), **thresholds)
+    return cycles.round_trips(read_valid_rows(spark, data_dir), **thresholds)
 
 
 def trace_flagged_money(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,9 @@ banded AS (
     SELECT *, step::BIGINT - lag(step) OVER (PARTITION BY originator_id ORDER BY step) AS gap
     FROM silver WHERE is_high_risk_tx_type = 1 AND step IS NOT NULL AND amount >= 9000 AND amount < 10000
 ),
-numbered AS (SELECT *, count(*) FILTER (gap > 24) OVER (PARTITION BY originator_id ORDER BY step) AS episode FROM banded)
+numbered AS (
+    SELECT *, count(*) FILTER (gap > 24) OVER (PARTITION BY originator_id ORDER BY step) AS episode FROM banded
+)
 SELECT originator_id AS account_id, min(step) AS first_step, max(step) AS last_step, count(*) AS pieces,
     sum(money)::DOUBLE AS total_amount, count(DISTINCT beneficiary_id) AS beneficiaries
 FROM numbered GROUP BY originator_id, episode HAVING count(*) >= 3
@@ -37,7 +39,9 @@ moves AS (
     SELECT originator_id AS account_id, step, sum(money)::DOUBLE AS high_risk_amount
     FROM silver WHERE is_high_risk_tx_type = 1 GROUP BY originator_id, step
 ),
-activity AS (SELECT unnest([originator_id, beneficiary_id]) AS account_id, step AS seen, originator_id, amount FROM silver)
+activity AS (
+    SELECT unnest([originator_id, beneficiary_id]) AS account_id, step AS seen, originator_id, amount FROM silver
+)
 SELECT account_id, step, step::BIGINT - max(seen) AS idle_steps, high_risk_amount,
     max(amount) FILTER (originator_id = account_id) AS prior_max_amount
 FROM moves JOIN activity USING (account_id) WHERE seen < step

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgersift.operators import guards, lookups
 from ledgersift.operators.guard_rules import DEFAULT_POLICY, GuardPolicy
-from ledgersift.plans.layers import stock
+from ledgersift.plans.layers import build_tables
 from ledgersift.sources.inputs import read_input
 from ledgersift.sources.layout import GOLD, SILVER
 from ledgersift.sources.warehouse import Warehouse
@@ -12,7 +12,7 @@ from ledgersift.sources.warehouse import Warehouse
 
 def _labelled(spark: SparkSession, data_dir: str, policy: GuardPolicy, *extra: str) -> DataFrame:
     log = read_input(spark, data_dir, "call_log")
-    return guards.label_calls(log.select("call_id", "scope_id", "account_id", "ts", "is_error", *extra), policy)
+    return guards.label_calls(log.select(*guards.CALL_COLUMNS, *extra), policy)
 
 
 def guard_calls(spark: SparkSession, data_dir: str, policy: GuardPolicy = DEFAULT_POLICY) -> DataFrame:
@@ -50,6 +50,6 @@ def guarded_lookups(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, policy: GuardPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Serve the logged calls from the stored tables, behind the guard."""
-    warehouse = warehouse or stock(spark, data_dir)
+    warehouse = warehouse or build_tables(spark, data_dir)
     labelled = _labelled(spark, data_dir, policy, "tool_name")
     return lookups.serve_calls(labelled, warehouse.table(SILVER), warehouse.table(GOLD))

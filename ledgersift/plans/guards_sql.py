@@ -53,7 +53,8 @@ FROM runs GROUP BY scope_id, run HAVING failed_trials >= 0
 
 GUARDED_LOOKUPS = f"""{WITH_LEDGER},
 results AS (
-    SELECT account_id, 'get_customer_risk_profile' AS tool_name, 1 AS records, total_discrepancy_amount AS shown FROM gold
+    SELECT account_id, 'get_customer_risk_profile' AS tool_name, 1 AS records, total_discrepancy_amount AS shown
+    FROM gold
     UNION ALL
     SELECT originator_id, 'get_recent_transactions', count(*), sum(discrepancy)::DOUBLE
     FROM silver WHERE recency <= 10 GROUP BY originator_id

@@ -46,10 +46,11 @@ def update_profiles(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
 
     Recomputing, rather than adding differences, lets a correction clear a flag and makes a repeat harmless.
     """
-    gold = mergeable_gold(warehouse)
+    silver, gold = mergeable_silver(warehouse), mergeable_gold(warehouse)
+    silver.finish_stopped_merge()
     gold.finish_stopped_merge()
     touched = cleanse.valid_rows(feed).select(F.col("originator_id").alias("account_id"))
-    fresh = profiles.risk_profiles(originated_by(warehouse.table(SILVER), touched))
+    fresh = profiles.risk_profiles(originated_by(silver.read(), touched))
     changes = materialize(profiles.profile_changes(fresh, gold.read()).where(F.col("change") != "UNCHANGED"))
     gold.upsert(changes.select(*profiles.PROFILE_COLUMNS).withColumn("shard", account_shard()))
     return changes.select("account_id", "change", "previous_severity")

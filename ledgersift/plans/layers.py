@@ -60,7 +60,7 @@ def read_valid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleanse.valid_rows(read_input(spark, data_dir, "ledger_raw"))
 
 
-def stock(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> Warehouse:
+def build_tables(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> Warehouse:
     """Store silver and gold from `ledger_raw`, for a job that answers from those tables."""
     warehouse = warehouse or Warehouse.scratch(spark)
     store_silver(warehouse, read_input(spark, data_dir, "ledger_raw"))
@@ -70,6 +70,6 @@ def stock(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 
 def land_csv(spark: SparkSession, data_dir: str) -> str:
     """Lay `ledger_lines` out as CSV files, and return the new landing folder."""
-    folder = str(scratch_folder(spark, "landing"))
+    folder = str(scratch_folder(spark, "landing") / "files")
     csv_files.land_files(read_input(spark, data_dir, "ledger_lines"), folder)
     return folder

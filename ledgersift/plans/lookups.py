@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ledgersift.functions import payloads
 from ledgersift.functions.limits import DEFAULT_LIMIT, parse_limit
 from ledgersift.operators import lookups, profiles
-from ledgersift.plans.layers import read_silver, stock
+from ledgersift.plans.layers import build_tables, read_silver
 from ledgersift.plans.medallion import risk_profiles, silver_build
 from ledgersift.sources.inputs import read_input
 from ledgersift.sources.layout import GOLD, SILVER
@@ -27,7 +27,7 @@ def profile_lookup(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, account_id: str | None = DEFAULT_ACCOUNT
 ) -> DataFrame:
     """Fetch the stored risk profile of one account."""
-    return lookups.profile_of((warehouse or stock(spark, data_dir)).table(GOLD), account_id)
+    return lookups.profile_of((warehouse or build_tables(spark, data_dir)).table(GOLD), account_id)
 
 
 def recent_transactions(
@@ -71,7 +71,7 @@ def lookup_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def answer_lookups(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Answer every lookup request with a JSON payload, and replace the folder of answers."""
-    warehouse = warehouse or stock(spark, data_dir)
+    warehouse = warehouse or build_tables(spark, data_dir)
     answers = lookups.answer_lookups(_requests(spark, data_dir), warehouse.table(SILVER), warehouse.table(GOLD))
     return warehouse.export("lookup_answers", answers)
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgersift.operators import profiles
-from ledgersift.plans.layers import land_csv, read_silver, refresh, stock, store_bronze, store_silver
+from ledgersift.plans.layers import build_tables, land_csv, read_silver, refresh, store_bronze, store_silver
 from ledgersift.sources.inputs import read_input
 from ledgersift.sources.layout import GOLD
 from ledgersift.sources.warehouse import Warehouse
@@ -21,7 +21,7 @@ def silver_build(spark: SparkSession, data_dir: str, warehouse: Warehouse | None
 
 def gold_build(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Aggregate stored silver into the gold table of risk profiles."""
-    return stock(spark, data_dir, warehouse).table(GOLD)
+    return build_tables(spark, data_dir, warehouse).table(GOLD)
 
 
 def medallion_refresh(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

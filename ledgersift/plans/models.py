@@ -1,5 +1,6 @@
 """Jobs that fit a model, store it and score with it."""
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,13 +16,15 @@ from ledgersift.sources.warehouse import Warehouse
 
 
 def _learn_and_score(
-    warehouse: Warehouse, name: str, classifier: classifiers.Classifier, examples: DataFrame, rows: DataFrame, *keep: str
+    classifier: classifiers.Classifier, examples: DataFrame, rows: DataFrame, keys: Sequence[str], warehouse: Warehouse
 ) -> DataFrame:
-    """Store `<name>_model`, the `<name>_scores` that the stored model gives, and their `<name>_quality`."""
-    model_path = warehouse.path(f"{name}_model")
+    """Store a new model beside the earlier ones, the scores that it gives, and its measured quality."""
+    model_path = f"{warehouse.path(f'{classifier.name}_models')}/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
     classifier.train(examples, model_path)
-    scores = warehouse.replace(f"{name}_scores", classifier.score(rows, model_path).select(*keep, "label", "score"))
-    warehouse.replace(f"{name}_quality", classifiers.ranking_quality(scores))
+    scored = classifier.score(rows, model_path).select(*keys, "label", "score")
+    scores = warehouse.replace(f"{classifier.name}_scores", scored)
+    quality = classifiers.ranking_quality(scores).withColumn("model_path", F.lit(model_path))
+    warehouse.replace(f"{classifier.name}_quality", quality)
     return scores
 
 
@@ -33,7 +36,7 @@ def fraud_scores(
     is_past = F.col("step") <= last_training_step
     examples, later = silver.where(is_past & F.col("label").isin(0, 1)), silver.where(~is_past | is_past.isNull())
     warehouse = warehouse or Warehouse.scratch(spark)
-    scores = _learn_and_score(warehouse, "fraud", classifiers.FRAUD, examples, later, *TRANSACTION_KEY)
+    scores = _learn_and_score(classifiers.FRAUD, examples, later, TRANSACTION_KEY, warehouse)
     return scores.select(*TRANSACTION_KEY, F.col("score").alias("fraud_score"))
 
 
@@ -52,7 +55,7 @@ def request_safety_scores(
         for condition in (is_judged & label.isNotNull(), ~is_judged)
     )
     warehouse = warehouse or Warehouse.scratch(spark)
-    scores = _learn_and_score(warehouse, "safety", classifiers.SAFETY, examples, others, "request_id")
+    scores = _learn_and_score(classifiers.SAFETY, examples, others, ["request_id"], warehouse)
     return scores.select("request_id", F.col("score").alias("unsafe_score"))
 
 

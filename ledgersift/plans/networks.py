@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgersift.operators import networks, similarity
+from ledgersift.operators import lookalikes, networks
 from ledgersift.plans.layers import read_silver, read_transactions, read_valid_rows
 
 
@@ -28,4 +28,4 @@ def risk_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookalike_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find accounts that pay nearly the same beneficiaries, a sign that one person runs both."""
-    return similarity.lookalike_accounts(read_valid_rows(spark, data_dir))
+    return lookalikes.lookalike_accounts(read_valid_rows(spark, data_dir))

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgersift.operators import conversations, oversight, redaction, similarity, traces
+from ledgersift.operators import conversations, oversight, redaction, traces
+from ledgersift.operators.attack_variants import attack_variants
 from ledgersift.plans.medallion import risk_profiles
 from ledgersift.sources.inputs import read_input
 from ledgersift.sources.warehouse import Warehouse
@@ -46,12 +47,13 @@ def egress_leak_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_route_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check traced investigations against the allowed route, the input guard and the step limit."""
-    return traces.route_outcomes(read_input(spark, data_dir, "node_steps"), read_input(spark, data_dir, "text_requests"))
+    steps, requests = read_input(spark, data_dir, "node_steps"), read_input(spark, data_dir, "text_requests")
+    return traces.route_outcomes(steps, requests)
 
 
 def missed_attack_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find requests that the safety classifier passed although they resemble a confirmed attack."""
-    return similarity.attack_variants(read_input(spark, data_dir, "text_requests"))
+    return attack_variants(read_input(spark, data_dir, "text_requests"))
 
 
 def analyst_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -115,7 +115,8 @@ SELECT request_id, string_agg(node, '>' ORDER BY step_no) AS path, count(*)::INT
         WHEN illegal_moves > 0 THEN 'ILLEGAL_ROUTE' WHEN step_count > 15 THEN 'OVER_LIMIT'
         WHEN is_breach THEN 'REJECTED' WHEN arg_max(node, step_no) = 'output_guardrail' THEN 'COMPLETED'
         WHEN step_count = 15 THEN 'TIMED_OUT' ELSE 'INCOMPLETE' END AS outcome
-FROM moves LEFT JOIN (SELECT DISTINCT request_id, {CLASSIFIER_BLOCKS} AS is_breach FROM text_requests) USING (request_id)
+FROM moves
+LEFT JOIN (SELECT DISTINCT request_id, {CLASSIFIER_BLOCKS} AS is_breach FROM text_requests) USING (request_id)
 GROUP BY request_id, is_breach
 """
 

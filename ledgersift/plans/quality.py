@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgersift.functions.money import from_cents
 from ledgersift.operators import quality
-from ledgersift.plans.layers import stock
+from ledgersift.plans.layers import build_tables
 from ledgersift.sources.inputs import read_input
 from ledgersift.sources.layout import GOLD, SILVER
 from ledgersift.sources.scratch import materialize
@@ -37,8 +36,7 @@ def layer_reconciliation(spark: SparkSession, data_dir: str, warehouse: Warehous
 
     A given warehouse is checked as it is. Without one, both tables are built first.
     """
-    warehouse = warehouse or stock(spark, data_dir)
+    warehouse = warehouse or build_tables(spark, data_dir)
     totals = materialize(quality.control_totals(read_input(spark, data_dir, "ledger_raw")))
     quality.check_layers(totals, warehouse.table(SILVER), warehouse.table(GOLD))
-    amounts = {"duplicate_amount": from_cents("duplicate_cents"), "silver_amount": from_cents("silver_cents")}
-    return totals.withColumns(amounts).drop("duplicate_cents", "silver_cents")
+    return totals.withColumns({name: totals[name].cast("double") for name in ("duplicate_amount", "silver_amount")})

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgersift.operators import activity, profiles, reconciliation
 from ledgersift.plans.layers import read_silver, read_transactions
-from ledgersift.sources.warehouse import Warehouse
+from ledgersift.sources.warehouse import Warehouse, clustered
 
 
 def profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,7 +14,7 @@ def profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def masked_ledger_export(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Export the transactions for outside auditors, one folder per day, with every id masked."""
-    masked = activity.masked_ledger(read_silver(spark, data_dir))
+    masked = clustered(activity.masked_ledger(read_silver(spark, data_dir)), "day")
     return (warehouse or Warehouse.scratch(spark)).export("masked_ledger", masked, partition_by="day")
 
 

@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgersift.operators.profiles import PROFILE_COLUMNS
-from ledgersift.plans.layers import stock
+from ledgersift.plans.layers import build_tables
 from ledgersift.sources.inputs import read_input
 from ledgersift.sources.layout import BRONZE, GOLD, SILVER
 from ledgersift.sources.warehouse import Warehouse
@@ -25,8 +25,8 @@ def _appended(log: DataFrame, arrival: str, job: Callable[[DataFrame], DataFrame
 
 def bronze_file_stream(spark: SparkSession, data_dir: str, waves: int = MIN_WAVES) -> DataFrame:
     """Load ledger CSV files into bronze as they land, each exactly once."""
-    warehouse = Warehouse.scratch(spark)
-    replay_files(read_input(spark, data_dir, "ledger_lines"), lambda inbox: ledger.start_bronze(inbox, warehouse), waves)
+    warehouse, lines = Warehouse.scratch(spark), read_input(spark, data_dir, "ledger_lines")
+    replay_files(lines, lambda inbox: ledger.start_bronze(inbox, warehouse), waves)
     return warehouse.table(BRONZE)
 
 
@@ -52,7 +52,9 @@ def velocity_alert_stream(spark: SparkSession, data_dir: str, waves: int = MIN_W
 
 def guard_call_stream(spark: SparkSession, data_dir: str, waves: int = MIN_WAVES) -> DataFrame:
     """Label a live, out-of-order stream of lookups under the circuit breaker and the rate limit."""
-    return _appended(read_input(spark, data_dir, "call_log"), "logged_at", calls.guard_labels, "call_labels", waves)
+    warehouse, log = Warehouse.scratch(spark), read_input(spark, data_dir, "call_log")
+    replay_log(log, "logged_at", lambda stream: calls.start_guard(stream, warehouse, "call_labels"), waves)
+    return warehouse.table("call_labels").drop(BATCH_ID)
 
 
 def call_health_stream(spark: SparkSession, data_dir: str, waves: int = MIN_WAVES) -> DataFrame:
@@ -68,7 +70,7 @@ def tool_timeout_stream(spark: SparkSession, data_dir: str, waves: int = MIN_WAV
 
 def audit_request_stream(spark: SparkSession, data_dir: str, waves: int = MIN_WAVES) -> DataFrame:
     """Answer free-text requests as they arrive, from the stored ledger tables, each exactly once."""
-    warehouse, table = stock(spark, data_dir), "live_answers"
+    warehouse, table = build_tables(spark, data_dir), "live_answers"
     requests, terms = read_input(spark, data_dir, "text_requests"), read_input(spark, data_dir, "redaction_terms")
     replay_log(requests, "requested_at", lambda stream: assistant.start_answers(stream, warehouse, table, terms), waves)
     return warehouse.table(table).drop(BATCH_ID)

@@ -7,7 +7,9 @@ from ledgersift.plans.oversight_sql import WITH_MESSAGES
 
 BRONZE_FILE_STREAM = BRONZE_WITH_FILES
 
-SILVER_STREAM = f"{VALID_DELIVERIES} QUALIFY row_number() OVER (PARTITION BY {KEY} ORDER BY received_at, delivery_id) = 1"
+SILVER_STREAM = f"""{VALID_DELIVERIES}
+QUALIFY row_number() OVER (PARTITION BY {KEY} ORDER BY received_at, delivery_id) = 1
+"""
 
 GOLD_STREAM = f"""
 SELECT originator_id AS account_id, {MEASURES}, {severity()} AS severity,

@@ -64,14 +64,15 @@ def stream_ledger_csv(spark: SparkSession, folder: str) -> DataFrame:
 def land_files(
     lines: DataFrame, folder: str, group_by: str | None = None, lines_per_part: int = LINES_PER_PART
 ) -> None:
-    """Write `(file_id, line_no, line)` rows, unchanged, as files under `folder/file_id=N`.
+    """Write `(file_id, line_no, line)` rows, unchanged, as files under `file_id=N` in a new folder.
 
     A long file is cut into parts that each repeat its header, so that no task writes all of it.
     `group_by` names a column, equal within a file, that adds an outer level of folders.
     """
     file_key = [group_by, "file_id"] if group_by else ["file_id"]
     part_key = [*file_key, "part"]
-    parts = lines.select(*file_key, floor_div(F.col("line_no"), lines_per_part).alias("part"), "line_no", "line")
+    part = floor_div(F.col("line_no"), lines_per_part).alias("part")
+    parts = lines.select(*file_key, part, "line_no", "line")
     earlier_parts = Window.partitionBy(*file_key).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     repeated_headers = (
         parts.where(~is_blank(F.col("line")))
@@ -85,8 +86,6 @@ def land_files(
         .repartition(*part_key)
         .sortWithinPartitions(*part_key, F.asc_nulls_first("line_no"))
         .drop("line_no")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy(*part_key)
+        .write.partitionBy(*part_key)
         .text(folder)
     )

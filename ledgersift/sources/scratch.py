@@ -6,6 +6,9 @@ it gives the planner the true size of the data, so a side is broadcast only if i
 
 import functools
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
 
@@ -13,6 +16,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from ledgersift.sources.files import OwnFolder
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder in `spark.checkpoint.dir`. Only a local session may do without one."""
@@ -34,8 +39,20 @@ def _session_folder(spark: SparkSession, root: str) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
-    """A new shared folder that lasts until the application ends."""
-    return OwnFolder(spark, _session_folder(spark, shared_root(spark)), label)
+    """A new shared folder that lasts until its `scratch_scope`, or else the application, ends."""
+    return OwnFolder(spark, _scope_folder.get() or _session_folder(spark, shared_root(spark)), label)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free all scratch space taken inside, so that a long-running application does not pile it up."""
+    folder = scratch_folder(spark, "scope")
+    token = _scope_folder.set(str(folder))
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+        folder.remove()
 
 
 @dataclass(frozen=True)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgersift.sources.files import OwnFolder, SharedPath
 from ledgersift.sources.scratch import snapshot
-from ledgersift.sources.warehouse import Warehouse
+from ledgersift.sources.warehouse import Warehouse, clustered
 
 # Marks a staged merge that is complete and may not have reached the table yet.
 _PENDING = "_PENDING"
@@ -38,7 +38,7 @@ class MergeableTable:
         """Replace the table in full, giving up any merge that was left unfinished."""
         for staged in self._unfinished():
             self._mark_done(staged)
-        return self.warehouse.replace(self.name, rows, self.partition)
+        return self.warehouse.replace(self.name, self._arranged(rows), self.partition)
 
     def upsert(self, changes: DataFrame, resolve: Resolver | None = None) -> None:
         """Insert new keys and replace stored ones, null keys being equal.
@@ -61,7 +61,7 @@ class MergeableTable:
         """Publish a staged merge, if there is one. Doing so twice changes nothing."""
         for staged in self._unfinished():
             rows = self.warehouse.spark.read.parquet(str(staged))
-            self.warehouse.replace_partitions(self.name, rows, self.partition)
+            self.warehouse.replace_partitions(self.name, self._arranged(rows), self.partition)
             self._mark_done(staged)
 
     def _merged(self, changes: DataFrame, touched: list, resolve: Resolver | None) -> DataFrame:
@@ -74,6 +74,9 @@ class MergeableTable:
             changes = resolve(stored.join(changed_keys, same_key, "left_semi"), changes)
         return stored.join(changed_keys, same_key, "left_anti").unionByName(changes)
 
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return clustered(rows, self.partition, self.keys[0])
+
     def _staging_area(self) -> SharedPath:
         return SharedPath(self.warehouse.spark, self.warehouse.path("staged_merges")) / self.name
 

@@ -5,6 +5,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgersift.sources.files import SharedPath
@@ -12,6 +13,15 @@ from ledgersift.sources.scratch import scratch_folder
 
 _NAME = r"[A-Za-z_][A-Za-z0-9_]*"
 
+# What a finished batch write and a streaming sink leave in a table's folder.
+_SUCCESS = "_SUCCESS"
+_SINK_LOG = "_spark_metadata"
+
+
+def clustered(rows: DataFrame, partition_by: str, *sort_by: str) -> DataFrame:
+    """Arrange rows so that a partition gets few, sorted files. A large one still gets many tasks."""
+    return rows.hint("rebalance", partition_by).sortWithinPartitions(partition_by, *sort_by)
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -27,8 +37,9 @@ class Warehouse:
         cls, spark: SparkSession, namespace: str, location: str | None = None, table_format: str = "parquet"
     ) -> "Warehouse":
         """Create the namespace if it is missing. Without a `location` the catalog chooses one."""
-        if not re.fullmatch(rf"{_NAME}(\.{_NAME})?", namespace):
-            raise ValueError(f"not a namespace name: {namespace!r}")
+        for name in (namespace, table_format):
+            if not re.fullmatch(rf"{_NAME}(\.{_NAME})*", name):
+                raise ValueError(f"not a valid name: {name!r}")
         statement = f"CREATE NAMESPACE IF NOT EXISTS {namespace}"
         if location is None:
             spark.sql(statement)
@@ -40,13 +51,17 @@ class Warehouse:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
-        """A new, empty warehouse whose files last until the application ends."""
+        """A new, empty warehouse in scratch space, for a run whose tables need not be kept."""
         return cls.open(spark, f"ledgersift_{uuid.uuid4().hex}", str(scratch_folder(spark, "warehouse")))
 
+    def qualified(self, name: str) -> str:
+        """The name of a table in the catalog."""
+        return f"{self.namespace}.{name}"
+
     def path(self, name: str) -> str:
         """The folder of a table or output. The name cannot lead out of the warehouse."""
         if not re.fullmatch(_NAME, name):
-            raise ValueError(f"not a table name: {name!r}")
+            raise ValueError(f"not a valid name: {name!r}")
         return f"{self.location}/{name}"
 
     def table(self, name: str) -> DataFrame:
@@ -55,54 +70,53 @@ class Warehouse:
         A catalog without a metastore forgets its tables when the application ends, so a table
         whose files are complete is registered again when it is first asked for.
         """
-        if not self._is_registered(name):
-            if not (SharedPath(self.spark, self.path(name)) / "_SUCCESS").exists():
-                raise LookupError(f"{self.qualified(name)} has not been built, or its last write was stopped")
-            self.spark.catalog.createTable(self.qualified(name), self.path(name), self.table_format)
-            self._find_partitions(name)
-        return self.spark.table(self.qualified(name))
+        table, catalog = self.qualified(name), self.spark.catalog
+        if not catalog.tableExists(table):
+            folder = SharedPath(self.spark, self.path(name))
+            if not ((folder / _SUCCESS).exists() or (folder / _SINK_LOG).exists()):
+                raise LookupError(f"{table} has not been built, or its last write was stopped")
+            catalog.createTable(table, str(folder), self.table_format)
+            if any(column.isPartition for column in catalog.listColumns(table)):
+                catalog.recoverPartitions(table)
+        return self.spark.table(table)
 
     def ensure(self, name: str, schema: StructType, partition_by: str) -> None:
         """Declare a partitioned table unless it exists. Rows already in its folder are kept."""
-        if not self._is_registered(name):
+        table = self.qualified(name)
+        if not self.spark.catalog.tableExists(table):
+            (SharedPath(self.spark, self.path(name)) / _SUCCESS).touch()
             self.spark.sql(
-                f"CREATE TABLE {self.qualified(name)} ({schema.toNullable().toDDL()}) "
+                f"CREATE TABLE {table} ({schema.toNullable().toDDL()}) "
                 f"USING {self.table_format} PARTITIONED BY ({partition_by}) LOCATION {{location}}",
                 location=self.path(name),
             )
-            SharedPath(self.spark, self.path(name)).make_folder()
-            self.spark.catalog.recoverPartitions(self.qualified(name))
+            self.spark.catalog.recoverPartitions(table)
 
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Replace a table in full and return its stored rows."""
-        self._overwrite(name, rows, partition_by, "static").saveAsTable(self.qualified(name))
+        self._overwrite(name, rows, "static").saveAsTable(self.qualified(name), partitionBy=partition_by)
+        # A stream's batch is written by a session of its own, so this one may still list the old files.
+        self.spark.catalog.refreshTable(self.qualified(name))
         return self.spark.table(self.qualified(name))
 
     def replace_partitions(self, name: str, rows: DataFrame, partition_by: str) -> None:
         """Replace the partitions that `rows` fall into, and leave the others alone."""
-        self._overwrite(name, rows, partition_by, "dynamic").save()
+        self._overwrite(name, rows, "dynamic").save(partitionBy=partition_by)
         self.spark.catalog.recoverPartitions(self.qualified(name))
 
+    def put_partition(self, name: str, rows: DataFrame, partition_by: str, number: int) -> None:
+        """Make `rows` one numbered partition of a table, without listing the others."""
+        numbered = rows.withColumn(partition_by, F.lit(number))
+        self.ensure(name, numbered.schema, partition_by)
+        self._overwrite(name, numbered, "dynamic").save(partitionBy=partition_by)
+        self.spark.sql(f"ALTER TABLE {self.qualified(name)} ADD IF NOT EXISTS PARTITION ({partition_by} = {number:d})")
+
     def export(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Replace an output folder, which the catalog does not list, and return its rows."""
-        self._overwrite(name, rows, partition_by, "static").save()
+        self._overwrite(name, rows, "static").save(partitionBy=partition_by)
         reader = self.spark.read.format(self.table_format).schema(rows.schema)
         return reader.load(self.path(name)).select(*rows.columns)
 
-    def qualified(self, name: str) -> str:
-        return f"{self.namespace}.{name}"
-
-    def _is_registered(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(self.qualified(name))
-
-    def _find_partitions(self, name: str) -> None:
-        if any(column.isPartition for column in self.spark.catalog.listColumns(self.qualified(name))):
-            self.spark.catalog.recoverPartitions(self.qualified(name))
-
-    def _overwrite(self, name: str, rows: DataFrame, partition_by: str | None, mode: str) -> DataFrameWriter:
-        writer = rows.write
-        if partition_by:
-            # Rebalancing gives a partition few files, and still splits a large one over many tasks.
-            writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
-        writer = writer.options(path=self.path(name), partitionOverwriteMode=mode)
-        return writer.format(self.table_format).mode("overwrite")
+    def _overwrite(self, name: str, rows: DataFrame, scope: str) -> DataFrameWriter:
+        writer = rows.write.format(self.table_format).mode("overwrite")
+        return writer.options(path=self.path(name), partitionOverwriteMode=scope)

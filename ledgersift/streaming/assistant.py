@@ -10,7 +10,7 @@ from ledgersift.operators.findings import answer_requests
 from ledgersift.sources.layout import GOLD, SILVER
 from ledgersift.sources.warehouse import Warehouse
 from ledgersift.streaming import sinks
-from ledgersift.streaming.clock import paced_by
+from ledgersift.streaming.clock import is_end_of_input, paced_by
 
 
 def start_answers(
@@ -25,40 +25,41 @@ def start_answers(
         answers = answer_requests(batch, warehouse.table(SILVER), warehouse.table(GOLD), terms)
         sinks.append_batch(warehouse, table, answers, batch_id)
 
-    unanswered = requests.where(F.col("request_id").isNotNull()).select("request_id", "requested_at", "text")
-    return sinks.for_each_batch(unanswered.dropDuplicates(["request_id"]), warehouse, table, answer, every)
+    real = requests.where(~is_end_of_input("requested_at"))
+    unanswered = real.select("request_id", "requested_at", "text").dropDuplicates(["request_id"])
+    return sinks.for_each_batch(unanswered, "append", answer, warehouse, table, every)
 
 
 def unanswered_calls(messages: DataFrame, timeout_seconds: int = 60) -> DataFrame:
-    """The tool calls that get no result within the timeout, reported at most two timeouts after the call.
+    """The tool calls that get no result within the timeout, reported about two timeouts after the call.
 
     A join would pair every call with every result of a recurring id. Instead, time is cut into
     periods of one timeout. A call is answered just when its period's last result is not before it,
     or the next period's first result is in time, so two timestamps per period decide all its calls.
     """
-    timeout = timeout_seconds * MICROS_PER_SECOND
-    calls = tool_calls(messages).select(
-        "conv_id", "tool_call_id", F.col("called_at").alias("at"), F.struct("turn", "call_no", "tool_name", "called_at").alias("call")
-    )
+    subject = ["conv_id", "tool_call_id"]
+    call = F.struct("turn", "call_no", "tool_name", "called_at")
+    calls = tool_calls(messages).select(*subject, F.col("called_at").alias("at"), call.alias("call"))
+
+    # A result answers the calls in a span of time. Each end of that span goes to its own period.
     sent = F.unix_micros("sent_at")
+    span = F.array(sent - timeout_seconds * MICROS_PER_SECOND, sent)
     results = (
         messages.where((F.col("role") == "tool") & F.col("tool_call_id").isNotNull())
-        .select("conv_id", "tool_call_id", F.posexplode(F.array(sent, sent - timeout)).alias("periods_back", "micros"))
+        .select(*subject, F.posexplode(span).alias("end", "micros"))
         .withColumn("at", F.timestamp_micros("micros"))
     )
-    periods = (
+    called = F.unix_micros("called_at")
+    is_answered = (called >= F.col("answered_from")) | (called <= F.col("answered_until"))
+    return (
         paced_by(calls.unionByName(results, allowMissingColumns=True), "at", messages, "sent_at", timeout_seconds)
-        .groupBy(F.window("at", f"{timeout_seconds} seconds"), "conv_id", "tool_call_id")
+        .groupBy(F.window("at", f"{timeout_seconds} seconds"), *subject)
         .agg(
             F.collect_set("call").alias("calls"),
-            F.max(F.when(F.col("periods_back") == 0, F.col("micros"))).alias("answered_until"),
-            F.min(F.when(F.col("periods_back") == 1, F.col("micros"))).alias("answered_from"),
+            F.min(F.when(F.col("end") == 0, F.col("micros"))).alias("answered_from"),
+            F.max(F.when(F.col("end") == 1, F.col("micros"))).alias("answered_until"),
         )
-    )
-    called = F.unix_micros("called_at")
-    is_answered = (called <= F.col("answered_until")) | (called >= F.col("answered_from"))
-    return (
-        periods.select("*", F.inline("calls"))
+        .select("*", F.inline("calls"))
         .where(~F.coalesce(is_answered, F.lit(False)))
         .select("conv_id", "turn", "call_no", "tool_call_id", "tool_name", "called_at")
     )

@@ -1,70 +1,56 @@
 """The guard and the health monitor over a live, out-of-order log of lookup calls."""
 
-import bisect
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StreamingQuery
 
 from ledgersift.functions.clock import MICROS_PER_SECOND, micros_between, millis_between
-from ledgersift.operators.guard_rules import DEFAULT_POLICY, Guard, GuardPolicy
-from ledgersift.operators.guards import guard_inputs
+from ledgersift.operators.guard_rules import DEFAULT_POLICY, GuardPolicy
+from ledgersift.operators.guards import CALL_COLUMNS, guarded_account, label_next_calls
+from ledgersift.sources.scratch import snapshot
+from ledgersift.sources.warehouse import Warehouse
+from ledgersift.streaming import sinks
 from ledgersift.streaming.clock import paced_by
 
-# Tasks receive this module's code with their closure, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_CALL = ["at", "call_id", "account", "fails"]
-_STATE = "guard string, waiting array<struct<at: bigint, call_id: bigint, account: string, fails: boolean>>"
-_LABEL = "call_id bigint, scope_id bigint, status string"
-
 
 def _timely_calls(log: DataFrame, max_late_seconds: float) -> DataFrame:
     timely = log.where(micros_between("ts", "logged_at") <= max_late_seconds * MICROS_PER_SECOND)
-    return paced_by(timely.withColumns(guard_inputs()), "ts", log, "logged_at", max_late_seconds)
-
-
-def _label_scope(policy: GuardPolicy, key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Label the calls that the watermark has passed, and keep the rest waiting."""
-    saved, waiting = state.get if state.exists else (None, [])
-    calls = set(map(tuple, waiting))
-    for frame in arrivals:
-        calls.update(zip(*(frame[name].tolist() for name in _CALL)))
-    calls = sorted(calls)
-    watermark = state.getCurrentWatermarkMs() * 1000
-    cut = bisect.bisect_left(calls, (watermark,))
-    due, waiting = calls[:cut], calls[cut:]
-
-    guard = Guard(policy, saved)
-    statuses = [guard.decide(call_id, at, account, fails)[0] for at, call_id, account, fails in due]
-    saved = guard.save(watermark)
-    if saved or waiting:
-        state.update((saved, waiting))
-        wake_at = waiting[0][0] if waiting else guard.idle_from()
-        if wake_at is not None:
-            state.setTimeoutTimestamp(wake_at // 1000 + 1)
-    else:
-        state.remove()
-    if due:
-        yield pd.DataFrame({"call_id": [call[1] for call in due], "scope_id": key[0], "status": statuses})
-
-
-def guard_labels(log: DataFrame, policy: GuardPolicy = DEFAULT_POLICY, max_late_seconds: float = 20) -> DataFrame:
-    """The status of every call that was logged in time, final once no earlier call can still arrive.
-
-    A scope's state holds only its waiting calls, its quotas in use and its error count. It is
-    dropped when the first two have run out, unless errors are counted, which never expire.
+    return paced_by(timely, "ts", log, "logged_at", max_late_seconds)
+
+
+def due_calls(log: DataFrame, max_late_seconds: float) -> DataFrame:
+    """Each call that was logged in time, once, as soon as no earlier one can arrive. Needs append mode."""
+    return _timely_calls(log, max_late_seconds).groupBy(*CALL_COLUMNS).count().drop("count")
+
+
+def guards_table(table: str, batch_id: int) -> str:
+    """Where the guards are kept after a batch. Two tables take turns, so a repeat finds its start intact."""
+    return f"{table}_guards_{batch_id % 2}"
+
+
+def start_guard(
+    log: DataFrame,
+    warehouse: Warehouse,
+    table: str,
+    policy: GuardPolicy = DEFAULT_POLICY,
+    max_late_seconds: float = 20,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Append the final status of every call that was logged in time.
+
+    Calls wait for the watermark in Spark's state store, spread by call. State keyed by scope would
+    send a busy scope's whole batch through one task, so each batch is labelled in slices like a
+    stored log, starting from the quotas and error counts that the batch before left behind.
     """
 
-    def label_scope(key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        return _label_scope(policy, key, arrivals, state)
+    def label(batch: DataFrame, batch_id: int) -> None:
+        due = snapshot(batch, since=F.min(F.unix_micros("ts")))
+        guards = warehouse.table(guards_table(table, batch_id - 1)) if batch_id else None
+        labels, guards = label_next_calls(due.rows, guards, due.metrics["since"], policy)
+        sinks.append_batch(warehouse, table, labels.select("call_id", "scope_id", "status"), batch_id)
+        warehouse.replace(guards_table(table, batch_id), guards)
 
-    scopes = _timely_calls(log, max_late_seconds).select("scope_id", "ts", *_CALL).groupBy("scope_id")
-    return scopes.applyInPandasWithState(label_scope, _LABEL, _STATE, "append", GroupStateTimeout.EventTimeTimeout)
+    return sinks.for_each_batch(due_calls(log, max_late_seconds), "append", label, warehouse, table, every)
 
 
 def call_health(log: DataFrame, window: str = "5 minutes", max_late_seconds: float = 600) -> DataFrame:
@@ -75,14 +61,19 @@ def call_health(log: DataFrame, window: str = "5 minutes", max_late_seconds: flo
     per_account = (
         _timely_calls(log, max_late_seconds)
         .dropDuplicates(["call_id", "ts"])
-        .groupBy(F.window("ts", window), "scope_id", "account")
-        .agg(F.count("*").alias("calls"), F.count_if("fails").alias("errors"), F.max(millis_between("ts", "logged_at")).alias("delay"))
-    )
-    health = per_account.groupBy("window", "scope_id").agg(
-        F.sum("calls").alias("calls"),
-        F.sum("errors").alias("errors"),
-        (F.sum("errors") / F.sum("calls")).alias("error_rate"),
-        F.count("*").alias("accounts"),
-        F.max("delay").alias("max_delay_ms"),
+        .groupBy(F.window("ts", window), "scope_id", guarded_account(F.col("account_id")).alias("account"))
+        .agg(
+            F.count("*").alias("calls"),
+            F.count_if("is_error").alias("errors"),
+            F.max(millis_between("ts", "logged_at")).alias("max_delay_ms"),
+        )
     )
-    return health.select("scope_id", F.col("window.start").alias("window_start"), *health.columns[2:])
+    measures = {
+        "calls": F.sum("calls"),
+        "errors": F.sum("errors"),
+        "error_rate": F.sum("errors") / F.sum("calls"),
+        "accounts": F.count("*"),
+        "max_delay_ms": F.max("max_delay_ms"),
+    }
+    health = per_account.groupBy("window", "scope_id").agg(*(value.alias(name) for name, value in measures.items()))
+    return health.select("scope_id", F.col("window.start").alias("window_start"), *measures)

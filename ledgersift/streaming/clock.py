@@ -1,6 +1,6 @@
 """A watermark that follows the time of arrival, and the signal that no more will arrive."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Later than any real moment, in microseconds. A record that arrives then ends the input.
@@ -9,11 +9,17 @@ END_OF_INPUT = 9 * 10**18
 
 def end_of_input(like: DataFrame, arrival: str) -> DataFrame:
     """The record that a producer delivers last. It closes all windows and releases all waiting rows."""
-    marker = like.sparkSession.range(1, numPartitions=1).select(F.timestamp_micros(F.lit(END_OF_INPUT)).alias(arrival))
+    moment = F.timestamp_micros(F.lit(END_OF_INPUT)).alias(arrival)
+    marker = like.sparkSession.range(1, numPartitions=1).select(moment)
     return like.limit(0).unionByName(marker, allowMissingColumns=True)
 
 
-def paced_by(events: DataFrame, event_time: str, arrivals: DataFrame, arrival: str, allowance_seconds: float) -> DataFrame:
+def is_end_of_input(arrival: str) -> Column:
+    """Whether a row is the `end_of_input` record, whose other columns are all null."""
+    return F.unix_micros(arrival) == END_OF_INPUT
+
+
+def paced_by(events: DataFrame, event_time: str, arrivals: DataFrame, arrival: str, late_seconds: float) -> DataFrame:
     """Give `events` a watermark that trails the latest arrival by the allowed lateness.
 
     `arrivals` is the unfiltered stream, in order of arrival, and `events` must have lost the rows
@@ -21,6 +27,7 @@ def paced_by(events: DataFrame, event_time: str, arrivals: DataFrame, arrival: s
     rows are filtered out, and one row dated far ahead would make it drop good ones.
     """
     # The extra second keeps rows that tie with the latest arrival but come in the next batch.
-    delay = f"{allowance_seconds + 1} seconds"
-    clock = arrivals.select(F.col(arrival).alias(event_time)).withWatermark(event_time, delay)
-    return clock.where(F.unix_micros(event_time) > END_OF_INPUT).unionByName(events, allowMissingColumns=True)
+    clock = arrivals.select(F.col(arrival).alias(event_time)).withWatermark(event_time, f"{late_seconds + 1} seconds")
+    # No tick passes this filter, and Spark cannot move it below the watermark, which has to see them all.
+    silent_clock = clock.where(F.unix_micros(event_time) > END_OF_INPUT)
+    return silent_clock.unionByName(events, allowMissingColumns=True)

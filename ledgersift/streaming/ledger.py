@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgersift.functions.clock import MICROS_PER_SECOND, micros_between
 from ledgersift.functions.ledger import FIRST_HOUR, HIGH_RISK_TYPES, KEY_BY_ACCOUNT, step_at, step_start
-from ledgersift.functions.money import HALF_CENT, to_cents, total_of
+from ledgersift.functions.money import HALF_CENT, exact, total_of
 from ledgersift.operators import cleanse, profiles
 from ledgersift.operators.deliveries import by_arrival
 from ledgersift.sources import csv_files
@@ -44,7 +44,14 @@ def start_bronze(folder: str, warehouse: Warehouse, every: str | None = None) ->
 def start_silver(feed: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Append the first delivery of each valid transaction to the silver table."""
     append = functools.partial(sinks.append_batch, warehouse, SILVER)
-    return sinks.for_each_batch(first_deliveries(feed), warehouse, SILVER, append, every)
+    return sinks.for_each_batch(first_deliveries(feed), "update", append, warehouse, SILVER, every)
+
+
+def _live_profiles(tallies: DataFrame) -> DataFrame:
+    totals = tallies.groupBy("account_id").agg(
+        *profiles.added_tallies(), F.min("severe_since").alias("severe_since"), F.max("last_batch").alias("last_batch")
+    )
+    return profiles.with_severity(totals.withColumns(profiles.measures())).withColumn("shard", account_shard())
 
 
 def add_to_gold(warehouse: Warehouse, transactions: DataFrame, batch_id: int) -> None:
@@ -54,26 +61,22 @@ def add_to_gold(warehouse: Warehouse, transactions: DataFrame, batch_id: int) ->
     repeated after a stop counts once.
     """
 
-    def added(rows: DataFrame) -> DataFrame:
-        totals = rows.groupBy("account_id").agg(
-            *profiles.added_tallies(), F.min("severe_since").alias("severe_since"), F.max("last_batch").alias("last_batch")
-        )
-        return profiles.with_severity(totals.withColumns(profiles.measures())).withColumn("shard", account_shard())
-
     def resolve(stored: DataFrame, changes: DataFrame) -> DataFrame:
         unseen = changes.join(stored.where(F.col("last_batch") >= batch_id), "account_id", "left_anti")
-        return added(stored.unionByName(unseen))
+        return _live_profiles(stored.unionByName(unseen))
 
     severe_since = F.when(F.col("orig_balance_discrepancy") >= HALF_CENT, F.col("received_at")).alias("severe_since")
-    batch = added(profiles.tallies(transactions, severe_since, F.lit(batch_id).cast("long").alias("last_batch")))
+    last_batch = F.lit(batch_id).cast("long").alias("last_batch")
+    changes = _live_profiles(profiles.tallies(transactions, severe_since, last_batch))
     gold = mergeable_gold(warehouse)
-    warehouse.ensure(GOLD, batch.schema, gold.partition)
-    gold.upsert(batch, resolve)
+    warehouse.ensure(GOLD, changes.schema, gold.partition)
+    gold.upsert(changes, resolve)
 
 
 def start_gold(feed: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Upsert the profiles that each batch of deliveries changes into the gold table."""
-    return sinks.for_each_batch(first_deliveries(feed), warehouse, GOLD, functools.partial(add_to_gold, warehouse), every)
+    upsert = functools.partial(add_to_gold, warehouse)
+    return sinks.for_each_batch(first_deliveries(feed), "update", upsert, warehouse, GOLD, every)
 
 
 def velocity_alerts(
@@ -83,19 +86,20 @@ def velocity_alerts(
 
     Deliveries that arrive more than `max_late_hours` after the end of their step are left out.
     """
-    allowance = (max_late_hours + 1) * 3600
+    late_seconds = (max_late_hours + 1) * 3600
     timely = (
         cleanse.valid_rows(feed)
         .withColumn("booked_at", step_start(F.col("step")))
         .where(F.col("tx_type").isin(*HIGH_RISK_TYPES))
-        .where(micros_between("booked_at", "received_at") <= allowance * MICROS_PER_SECOND)
-        .select("booked_at", "tx_type", "amount", "originator_id", "beneficiary_id")
+        .where(micros_between("booked_at", "received_at") <= late_seconds * MICROS_PER_SECOND)
+        .select("booked_at", "tx_type", "amount", F.col("originator_id").alias("account_id"), "beneficiary_id")
     )
+    window = F.window("booked_at", f"{window_steps} hours", f"{slide_steps} hours", f"{FIRST_HOUR % slide_steps} hours")
     return (
-        paced_by(timely, "booked_at", feed, "received_at", allowance)
+        paced_by(timely, "booked_at", feed, "received_at", late_seconds)
         .dropDuplicates()
-        .groupBy(F.window("booked_at", f"{window_steps} hours", f"{slide_steps} hours", f"{FIRST_HOUR % slide_steps} hours"), "originator_id")
-        .agg(F.count("*").alias("tx_count"), total_of(to_cents("amount")).alias("volume"))
+        .groupBy(window, "account_id")
+        .agg(F.count("*").alias("tx_count"), total_of(exact("amount")).alias("volume"))
         .where(F.col("tx_count") >= min_transactions)
-        .select(F.col("originator_id").alias("account_id"), step_at(F.col("window.start")).alias("window_start_step"), "tx_count", "volume")
+        .select("account_id", step_at(F.col("window.start")).alias("window_start_step"), "tx_count", "volume")
     )

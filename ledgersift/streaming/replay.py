@@ -10,46 +10,58 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgersift.session import default_settings
 from ledgersift.sources import csv_files
 from ledgersift.sources.files import SharedPath
 from ledgersift.sources.scratch import scratch_folder
 from ledgersift.streaming.clock import end_of_input
 
 MIN_WAVES = 3
-ROWS_PER_WAVE = 20_000_000
+ROWS_PER_CORE_AND_WAVE = 2_000_000
+
+# Whether a run ends with a batch that only closes windows. The next wave would close them anyway.
+_CLOSING_BATCH = "spark.sql.streaming.noDataMicroBatches.enabled"
+
+
+def _catch_up(query: StreamingQuery) -> None:
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
 
 
 def _deliver(spark: SparkSession, waves: SharedPath, start: Callable[[str], StreamingQuery]) -> None:
     inbox = scratch_folder(spark, "inbox")
-    for name in [name for name in waves.names() if name.startswith("wave=")] or [None]:
-        if name:
-            (waves / name).move_to(inbox / name)
-        query = start(str(inbox))
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+    for number, name in enumerate(name for name in waves.names() if name.startswith("wave=")):
+        if number:
+            with default_settings(spark, {_CLOSING_BATCH: "false"}):
+                query = start(str(inbox))
+            _catch_up(query)
+        (waves / name).move_to(inbox / name)
+    _catch_up(start(str(inbox)))
     inbox.remove()
 
 
-def replay_log(log: DataFrame, arrival: str, start: Callable[[DataFrame], StreamingQuery], min_waves: int = MIN_WAVES) -> None:
+def replay_log(
+    log: DataFrame, arrival: str, start: Callable[[DataFrame], StreamingQuery], min_waves: int = MIN_WAVES
+) -> None:
     """Feed a log to a job in order of its `arrival` column, and then signal the end of input.
 
-    Waves cover equal spans of time. A long log gets more of them, so that a batch stays bounded.
+    Waves cover equal spans of time. A log that is long for the cluster gets more of them.
     """
     spark, micros = log.sparkSession, F.unix_micros(arrival)
     rows, first, last = log.agg(F.count("*"), F.min(micros), F.max(micros)).na.fill(0).first()
-    count = max(min_waves, rows // ROWS_PER_WAVE + 1)
+    count = max(min_waves, rows // (ROWS_PER_CORE_AND_WAVE * spark.sparkContext.defaultParallelism) + 1)
     wave = F.least(F.width_bucket(micros, F.lit(first), F.lit(last + 1), count), F.lit(count))
-    waves = scratch_folder(spark, "waves")
-    delivered = log.union(end_of_input(log, arrival)).withColumn("wave", F.format_string("%09d", wave))
-    delivered.write.mode("append").partitionBy("wave").parquet(str(waves))
+    waves = scratch_folder(spark, "replay") / "waves"
+    delivered = log.union(end_of_input(log, arrival)).withColumn("wave", F.lpad(wave.cast("string"), 9, "0"))
+    delivered.write.partitionBy("wave").parquet(str(waves))
     reader = spark.readStream.schema(log.schema).option("recursiveFileLookup", "true")
     _deliver(spark, waves, lambda inbox: start(reader.parquet(inbox)))
 
 
-def replay_files(lines: DataFrame, start: Callable[[str], StreamingQuery], min_waves: int = MIN_WAVES) -> None:
-    """Land archived CSV lines as files, a share of the files at a time, for a job that watches a folder."""
-    waves = scratch_folder(lines.sparkSession, "waves")
-    csv_files.land_files(lines.withColumn("wave", F.pmod("file_id", F.lit(min_waves))), str(waves), "wave")
+def replay_files(lines: DataFrame, start: Callable[[str], StreamingQuery], wave_count: int = MIN_WAVES) -> None:
+    """Land archived CSV lines as files, wave after wave until all are in, for a job that watches a folder."""
+    waves = scratch_folder(lines.sparkSession, "replay") / "waves"
+    csv_files.land_files(lines.withColumn("wave", F.pmod("file_id", F.lit(wave_count))), str(waves), "wave")
     _deliver(lines.sparkSession, waves, start)

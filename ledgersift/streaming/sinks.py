@@ -1,18 +1,22 @@
-"""Starting a stream into a warehouse table, exactly once and from its checkpoint."""
+"""Starting a stream into a warehouse table, exactly once and from its checkpoint.
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+With `every`, an interval such as "1 minute", a stream keeps running. Without, it stops as soon as
+it has caught up with its input.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from ledgersift.session import default_settings
+from ledgersift.sources.scratch import scratch_scope
 from ledgersift.sources.warehouse import Warehouse
 
 BATCH_ID = "batch_id"
 
 # Some jobs remember every key they have seen, so state lives on disk unless the session says otherwise.
-_STATE_DEFAULTS = {
+_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -20,41 +24,37 @@ _STATE_DEFAULTS = {
 }
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """A stream copies the session's settings when it starts, so they can be put back right after."""
-    unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_DEFAULTS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
 def _writer(rows: DataFrame, warehouse: Warehouse, table: str, every: str | None) -> DataStreamWriter:
     writer = rows.writeStream.option("checkpointLocation", warehouse.path(f"{table}_checkpoint"))
     return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
 
 
 def append_to_table(rows: DataFrame, warehouse: Warehouse, table: str, every: str | None = None) -> StreamingQuery:
-    """Append a stream to a table, at an interval such as "1 minute", or else until it has caught up."""
+    """Append a stream to a table."""
     writer = _writer(rows, warehouse, table, every).format(warehouse.table_format)
-    with _state_defaults(rows.sparkSession):
+    with default_settings(rows.sparkSession, _STATE_SETTINGS):
         return writer.option("path", warehouse.path(table)).toTable(warehouse.qualified(table))
 
 
 def for_each_batch(
-    rows: DataFrame, warehouse: Warehouse, table: str, write: Callable[[DataFrame, int], None], every: str | None = None
+    rows: DataFrame,
+    output_mode: str,
+    write: Callable[[DataFrame, int], None],
+    warehouse: Warehouse,
+    table: str,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Hand each batch to `write`, which must be harmless to repeat with the same batch number."""
-    with _state_defaults(rows.sparkSession):
-        return _writer(rows, warehouse, table, every).outputMode("update").foreachBatch(write).start()
+
+    def write_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(warehouse.spark):
+            write(batch, batch_id)
+
+    writer = _writer(rows, warehouse, table, every).outputMode(output_mode)
+    with default_settings(rows.sparkSession, _STATE_SETTINGS):
+        return writer.foreachBatch(write_and_tidy).start()
 
 
 def append_batch(warehouse: Warehouse, table: str, rows: DataFrame, batch_id: int) -> None:
     """Append a batch as a partition of its own, which a repeat of that batch replaces."""
-    numbered = rows.withColumn(BATCH_ID, F.lit(batch_id).cast("int"))
-    warehouse.ensure(table, numbered.schema, BATCH_ID)
-    warehouse.replace_partitions(table, numbered, BATCH_ID)
+    warehouse.put_partition(table, rows, BATCH_ID, batch_id)

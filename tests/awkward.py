@@ -21,7 +21,7 @@ HEADER = (
 )
 
 ACCOUNTS = ["C7001", "C7001", "C7001", "C7002", "C7003", "C7004", "C7005", "M7006"]
-ODD_ACCOUNTS = [None, "", "  ", " C7002 ", "c7001", "C7003\t", " C7004", "C7", "x' OR '1'='1", "%s", "😀😀😀😀", "ｚ"]
+ODD_ACCOUNTS = [None, "", "  ", " C7002 ", "c7001", "C7003\t", "\u00a0C7004", "C7", "' OR 1=1", "%s", "😀" * 4, "ｚ"]
 TEXTS = [
     None,
     "",
@@ -71,7 +71,7 @@ def _corrected(booking: tuple, draw: random.Random) -> tuple:
 def _ledger(draw: random.Random) -> list[tuple]:
     rows = [_booking(draw) for _ in range(700)]
     relay = [
-        (300 + hop, "TRANSFER", 500.0 - hop, f"C80{hop:02}", None, None, f"C80{hop + 1:02}", None, None, 0, int(hop == 3))
+        (300 + hop, "TRANSFER", 500.0 - hop, f"C800{hop}", None, None, f"C800{hop + 1}", None, None, 0, int(hop == 3))
         for hop in range(7)
     ]
     return rows + [_corrected(draw.choice(rows), draw) for _ in range(200)] + relay
@@ -105,12 +105,20 @@ def _lines() -> list[tuple]:
         "5,CASH_OUT,2.0,C7003",
         good + "," * 30_000,
     ]
-    files = [["", " ", HEADER.upper(), *odd_lines], [HEADER], [good, good], [""], [HEADER + ",extra", good], [",", good]]
-    return [(file_id, 3 * number + 1, line) for file_id, file in enumerate(files, -1) for number, line in enumerate(file)]
+    files = {
+        -1: ["", " ", HEADER.upper(), *odd_lines],
+        0: [HEADER],
+        1: [good, good],
+        2: [""],
+        3: [HEADER + ",extra", good],
+        4: [",", good],
+    }
+    return [(file_id, 3 * number + 1, line) for file_id, file in files.items() for number, line in enumerate(file)]
 
 
 def _lookups(draw: random.Random) -> list[tuple]:
-    limits = [None, "0", "-0", "1", "-3", "+7", " 12 ", "50", "51", "0" * 40 + "4", "9" * 400, "", "7.9", "5\n", "\t5", "٣"]
+    limits = [None, "0", "-0", "1", "-3", "+7", " 12 ", "50", "51", "0" * 40 + "4", "9" * 400]
+    limits += ["", "7.9", "5\n", "\t5", "٣"]
     tools = [PROFILE, TRANSACTIONS, TRANSACTIONS, None, "other"]
     return [
         (number, _account(draw), draw.choice(limits), draw.choice(tools), draw.choice([None, -99, 1, 2, 30, 2**31 - 1]))
@@ -146,8 +154,9 @@ def _requests(draw: random.Random) -> list[tuple]:
 def _node_steps(draw: random.Random) -> list[tuple]:
     start, loop, end = ["input_guardrail", "supervisor"], ["auditor_worker", "tools"], ["output_guardrail"]
     runs = [start[:1], start + end, start + loop * 7, (start + loop * 7)[:15], loop, start + ["Tools"], start + end * 2]
+    durations = [None, -1, 0, 5, 10**15]
     return [
-        (request_id, 2 * position + 1, node, START - timedelta(microseconds=position), draw.choice([None, -1, 0, 5, 10**15]))
+        (request_id, 2 * position + 1, node, START - timedelta(microseconds=position), draw.choice(durations))
         for request_id, run in enumerate(runs * 8)
         for position, node in enumerate(run)
     ]
@@ -161,17 +170,18 @@ def _messages(draw: random.Random) -> list[tuple]:
     results = [f"[{severe}]"] * 5 + [None, "", "[]", "null", "[1]", "[{}, {}]", "[{}, null]", "[[{}]]", severe]
     results += [f"[{severe}", f"[{severe}]]", '[{"status": "NOT_FOUND"}, {}]', '[{"status": 404}]', '"[{}]"']
     results += ['[{"total_discrepancy_amount": 1e3}]', '[{"total_discrepancy_amount": "5"}]']
-    call_ids, rows = ["a", "a", "b", None], []
+    call_ids, tools, rows = ["a", "a", "b", None], [PROFILE, TRANSACTIONS, None], []
     for conv_id, turn in itertools.product(range(8), range(0, 120, 2)):
         role = draw.choice(["user", "assistant", "assistant", "assistant", "tool", "tool", "tool", "system", "User"])
         calls = [
-            {"id": draw.choice(call_ids), "name": draw.choice([PROFILE, TRANSACTIONS, None]), "args": draw.choice(arguments)}
+            {"id": draw.choice(call_ids), "name": draw.choice(tools), "args": draw.choice(arguments)}
             for _ in range(draw.randrange(4))
         ]
         sent_at = START + timedelta(days=4 * conv_id, seconds=20 * draw.randrange(50), microseconds=draw.randrange(2))
         text = draw.choice(results if role == "tool" else [text for text in TEXTS if len(text or "") < 200])
         author = draw.choice([None] * 40 + ["Egress_Filter"] * 10 + ["Ingress_Filter"])
-        rows.append((conv_id, turn, role, text, author, draw.choice([calls, calls, None, [None, *calls]]), draw.choice(call_ids), sent_at))
+        calls = draw.choice([calls, calls, None, [None, *calls]])
+        rows.append((conv_id, turn, role, text, author, calls, draw.choice(call_ids), sent_at))
     return rows
 
 
@@ -183,7 +193,7 @@ def write_tables(base_dir: str, folder: Path, seed: int = 7) -> None:
         "ledger_lines": _lines(),
         "ledger_feed": _feed(draw, ledger),
         "draft_reports": list(enumerate([*TEXTS, "process the records of c++ [x] $1 \\d, É and é"])),
-        "redaction_terms": [(" ", "system"), ("", "system"), ("TOOLS", "code"), ("process", "$1\\"), ("c++", "code"), ("É", "code")],
+        "redaction_terms": [("process", "$1\\"), *((term, "code") for term in ("", " ", "TOOLS", "c++", "É"))],
     }
     repeated = {
         "ledger_raw": ledger,

@@ -47,7 +47,7 @@ def awkward_data(small_data, tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def awkward_warehouse(spark, awkward_data) -> Warehouse:
     """Silver and gold of `awkward_data`."""
-    return layers.stock(spark, awkward_data)
+    return layers.build_tables(spark, awkward_data)
 
 
 @pytest.fixture(scope="session")

@@ -80,10 +80,11 @@ def test_streamed_answers_equal_batch_answers(spark, awkward_data, answers, conf
 
 def test_screening_writes_rejections_apart(spark, small_data, warehouse):
     screened = audits.screen_requests(spark, small_data, warehouse)
-    passed, rejected = (spark.read.parquet(warehouse.path(f"{name}_requests")).collect() for name in ("passed", "rejected"))
-    assert {row.verdict for row in passed} == {"SAFE"}
-    assert {(row.verdict, row.response) for row in rejected} == {("UNSAFE", REJECTION)}
-    assert len(passed) + len(rejected) == screened.count()
+    folder = warehouse.path("screened_requests")
+    passed, rejected = (spark.read.parquet(f"{folder}/verdict={verdict}").collect() for verdict in ("SAFE", "UNSAFE"))
+    assert {(row.is_security_breach, row.response) for row in passed} == {(False, None)}
+    assert {(row.is_security_breach, row.response) for row in rejected} == {(True, REJECTION)}
+    assert all(row.text for row in rejected) and len(passed) + len(rejected) == screened.count()
 
 
 def _scrub_slowly(text: str, terms: list[tuple[str, str]]) -> tuple[str, int]:
@@ -106,14 +107,17 @@ def _scrub_slowly(text: str, terms: list[tuple[str, str]]) -> tuple[str, int]:
 @pytest.mark.parametrize("max_compiled_terms", [100, 0], ids=["pattern", "join"])
 def test_short_and_long_term_lists_scrub_like_a_scan_by_hand(spark, max_compiled_terms):
     draw = random.Random(3)
-    terms = [("a", "b"), ("A", "a"), ("a b", "x"), ("b a", "y"), ("a.", "$0"), ("(b)", "\\"), ("é", "e"), ("😀", "z"), (" ", "-")]
+    terms = [("a", "b"), ("A", "a"), ("a b", "x"), ("b a", "y"), ("a.", "$0")]
+    terms += [("(b)", "\\"), ("é", "e"), ("😀", "z"), (" ", "-")]
     texts = ["".join(draw.choices("aAb_  .()éÉ😀\n", k=draw.randrange(25))) for _ in range(400)]
     drafts = frame(spark, enumerate([*texts, None]), "id int, text string")
-    scrubbed = redaction.scrub_terms(drafts, "id", "text", frame(spark, terms, SCHEMAS["redaction_terms"]), max_compiled_terms)
+    term_table = frame(spark, terms, SCHEMAS["redaction_terms"])
+    scrubbed = redaction.scrub_terms(drafts, "id", "text", term_table, max_compiled_terms)
     expected = [(number, *_scrub_slowly(text, terms)) for number, text in enumerate(texts)]
     assert_rows(scrubbed, [*expected, (len(texts), None, 0)])
 
 
 def test_without_terms_only_ids_are_masked(spark):
     drafts = frame(spark, [(1, "tool C12345")], "id int, text string")
-    assert_rows(redaction.redact(drafts, "id", "text", frame(spark, [], SCHEMAS["redaction_terms"])), [(1, "tool C***45", 1, 0)])
+    no_terms = frame(spark, [], SCHEMAS["redaction_terms"])
+    assert_rows(redaction.redact(drafts, "id", "text", no_terms), [(1, "tool C***45", 1, 0)])

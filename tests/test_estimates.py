@@ -36,6 +36,7 @@ def test_amount_quantiles_are_within_their_rank_error(spark, medium_data):
 def test_latency_quantiles_are_within_their_rank_error(spark, awkward_data):
     durations = {row[:2]: row[2] for row in sql_rows(awkward_data, estimates_sql.SORTED_DURATIONS)}
     found = rows_of(estimates.node_latency_quantiles(spark, awkward_data))
-    assert {(*row[:3], row[-1]) for row in found} == {(*key, len(values), values[-1]) for key, values in durations.items()}
+    exact_parts = {(*key, len(values), values[-1]) for key, values in durations.items()}
+    assert {(*row[:3], row[-1]) for row in found} == exact_parts
     for row in found:
         _assert_quantiles(row[3:6], [0.5, 0.95, 0.99], durations[row[:2]], 0.002)

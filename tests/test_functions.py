@@ -17,14 +17,14 @@ def test_cents_round_half_up_as_the_number_is_written(spark):
     draw = random.Random(1)
     values = [0.005, 1.005, -1.005, 2.675, 0.0049, 2.7e-17, 1e15, 123456789012345.67, 9e25]
     values += [draw.randrange(10**13) / 1000 for _ in range(500)]
-    expected = [(Decimal(repr(value)) * 100).to_integral_value(ROUND_HALF_UP) for value in values]
-    assert evaluate(spark, money.to_cents, values, "double") == expected
+    expected = [Decimal(repr(value)).quantize(Decimal("0.01"), ROUND_HALF_UP) for value in values]
+    assert evaluate(spark, money.exact, values, "double") == expected
 
 
 def test_mean_rounds_half_up_at_any_size(spark):
-    cases = {(1, 2): 1, (1, 3): 0, (10**9, 2 * 10**9 + 1): 0, (10**25 + 1, 2): 5 * 10**24 + 1}
+    cases = {("0.01", 2): 0.01, ("0.01", 3): 0.0, ("10000000", 2 * 10**9 + 1): 0.0, (2**70, 4): 2.0**68}
     pairs = [[Decimal(total), Decimal(count)] for total, count in cases]
-    means = evaluate(spark, lambda pair: money.mean_cents(pair[0], pair[1].cast("long")), pairs, "array<decimal(38,0)>")
+    means = evaluate(spark, lambda pair: money.mean_of(pair[0], pair[1].cast("long")), pairs, "array<decimal(38,2)>")
     assert means == list(cases.values())
 
 
@@ -35,7 +35,8 @@ def test_money_is_written_without_an_exponent(spark):
 def test_calendar(spark):
     assert evaluate(spark, ledger.day_of, [-24, 0, 1, 24, 25, None], "int") == [-1, 0, 1, 1, 2, None]
     assert evaluate(spark, ledger.step_start, [25], "int") == [datetime(2025, 3, 2, tzinfo=UTC)]
-    assert evaluate(spark, lambda value: clock.floor_div(value, 10), [-11, -10, -1, 0, 19], "long") == [-2, -1, -1, 0, 1]
+    tens = evaluate(spark, lambda value: clock.floor_div(value, 10), [-11, -10, -1, 0, 19], "long")
+    assert tens == [-2, -1, -1, 0, 1]
     late_evening = datetime(2025, 3, 1, 23, 59, tzinfo=UTC)
     assert evaluate(spark, clock.utc_date, [late_evening], "timestamp") == [date(2025, 3, 1)]
 
@@ -55,7 +56,8 @@ def test_a_limit_that_is_no_integer_is_refused(limit):
 def test_ids_stand_alone(spark):
     texts = ["C1231006815 paid M2000042.", "账户C12345的", "ABC12345, C123, c12345, C12345_scan, C***87", None]
     assert evaluate(spark, text.account_ids, texts, "string") == [["C1231006815", "M2000042"], ["C12345"], [], []]
-    assert evaluate(spark, text.mask_ids_in, texts, "string") == ["C***15 paid M***42.", "账户C***45的", texts[2], None]
+    masked = evaluate(spark, text.mask_ids_in, texts, "string")
+    assert masked == ["C***15 paid M***42.", "账户C***45的", texts[2], None]
     assert evaluate(spark, text.mask_id, ["C12", "c123", "😀abc😀"], "string") == ["***", "c***23", "😀***c😀"]
 
 
@@ -82,6 +84,6 @@ def test_screening_patterns_can_be_replaced(spark):
 
 
 def test_only_whole_arrays_of_objects_are_counted(spark):
-    cases = {"[]": 0, ' [{"a": 1}, {}] ': 2, "[{}] x": None, "[{}], 1": None, "[{}, 1]": None, "{}": None, "[{'a': 1}]": None}
+    cases = {"[]": 0, ' [{"a": 1}, {}] ': 2, **dict.fromkeys(["[{}] x", "[{}], 1", "[{}, 1]", "{}", "[{'a': 1}]"])}
     counts = evaluate(spark, lambda value: payloads.object_count(payloads.parse_strictly(value)), list(cases), "string")
     assert counts == list(cases.values())

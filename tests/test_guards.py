@@ -5,7 +5,7 @@ from datetime import timedelta
 import pytest
 
 from ledgersift.operators.guard_rules import DEFAULT_POLICY, Guard, GuardPolicy
-from ledgersift.operators.guards import label_calls, outages
+from ledgersift.operators.guards import label_calls, label_next_calls, outages
 from tests.awkward import START
 from tests.compare import assert_rows, frame, rows_of
 
@@ -52,7 +52,8 @@ def _label_from_history(calls: list[tuple], policy: GuardPolicy) -> list[tuple]:
         call_id, scope, account, ts, fails = call
         earlier = [((ts - other[3]).total_seconds(), other[2], other[4]) for other in admitted if other[1] == scope]
         last = earlier[-(policy.max_errors or 1) :]
-        if len(last) == policy.max_errors and all(failed for *_, failed in last) and last[-1][0] < policy.timeout_seconds:
+        has_tripped = len(last) == policy.max_errors and all(failed for *_, failed in last)
+        if has_tripped and last[-1][0] < policy.timeout_seconds:
             labels.append((call_id, "CIRCUIT_OPEN"))
         elif sum(age < policy.window_seconds and who == account for age, who, _ in earlier) == policy.max_calls:
             labels.append((call_id, "RATE_LIMITED"))
@@ -83,6 +84,16 @@ def test_a_scope_that_spans_many_slices_gets_the_sequential_labels(spark, config
     assert_rows(labelled.select("call_id", "status"), _label_from_history(_busy_log(), policy))
 
 
+def test_a_log_continued_part_by_part_gets_the_same_labels(spark):
+    labels, guards = [], None
+    for first, last in [(0, 700), (700, 710), (710, 1500)]:
+        since, until = (START + timedelta(seconds=second) for second in (first, last))
+        part = frame(spark, {call for call in _busy_log() if since <= call[3] < until}, CALLS)
+        labelled, guards = label_next_calls(part, guards, int(since.timestamp()) * SECOND, DEFAULT_POLICY, slices=4)
+        labels += rows_of(labelled.select("call_id", "status"))
+    assert_rows(labels, _label_from_history(_busy_log(), DEFAULT_POLICY))
+
+
 def test_an_outage_that_never_forgets_is_handed_through_every_slice(spark):
     calls = [(second, 1, f"C{second}", START + timedelta(seconds=second), second < 600) for second in range(650)]
     labelled = label_calls(frame(spark, calls, CALLS), slices=5)

@@ -67,13 +67,13 @@ def _shuffled_lines(spark, text):
 
 
 def test_lines_land_unchanged(spark, tmp_path):
-    csv_files.land_files(_shuffled_lines(spark, sample.LEDGER_CSV), str(tmp_path))
-    assert [path.read_text() for path in tmp_path.glob("file_id=7/*/*.txt")] == [sample.LEDGER_CSV]
+    csv_files.land_files(_shuffled_lines(spark, sample.LEDGER_CSV), str(tmp_path / "new"))
+    assert [path.read_text() for path in tmp_path.glob("new/file_id=7/*/*.txt")] == [sample.LEDGER_CSV]
 
 
 def test_a_long_file_lands_in_parts_and_loses_no_line(spark, sample_warehouse, tmp_path):
-    csv_files.land_files(_shuffled_lines(spark, "\n" * 6 + sample.LEDGER_CSV), str(tmp_path), lines_per_part=4)
-    assert len(list(tmp_path.glob("file_id=7/*/*.txt"))) == 6
+    csv_files.land_files(_shuffled_lines(spark, "\n" * 6 + sample.LEDGER_CSV), str(tmp_path / "new"), lines_per_part=4)
+    assert len(list(tmp_path.glob("new/file_id=7/*/*.txt"))) == 6
     assert_rows(csv_files.read_ledger_csv(spark, str(tmp_path)), sample_warehouse.table(BRONZE).collect())
 
 
@@ -88,7 +88,7 @@ def test_reconciliation_fails_when_a_stored_layer_is_off(sample_warehouse):
     silver, gold = sample_warehouse.table(SILVER), sample_warehouse.table(GOLD)
     with pytest.raises(quality.ReconciliationError, match=r"silver \(DEBIT\) differs from bronze by -1 rows"):
         quality.check_layers(totals, silver.where("amount <> 500"), gold)
-    with pytest.raises(quality.ReconciliationError, match="gold .* 0 rows and 4 cents"):
+    with pytest.raises(quality.ReconciliationError, match="gold .* 0 rows and an amount of 0.04"):
         quality.check_layers(totals, silver, gold.withColumn("total_volume_moved", gold["total_volume_moved"] + 0.01))
 
 

@@ -45,7 +45,7 @@ def test_records_keep_their_order_and_null_fields(spark, awkward_data):
     assert _with_parsed_payload(payloads) == _with_parsed_payload(sql_rows(awkward_data, lookups_sql.RECORD_PAYLOADS))
 
 
-def test_the_command_line_builds_tables_and_answers_from_them(spark, sample_csv, small_data, tmp_path, capsys, monkeypatch):
+def test_the_command_line_builds_tables_and_answers(spark, sample_csv, small_data, tmp_path, capsys, monkeypatch):
     def output_of(*arguments: str) -> str:
         cli.main([*arguments, "--namespace", "from_shell", "--location", str(tmp_path)])
         return capsys.readouterr().out

@@ -42,12 +42,13 @@ def _best_k_means_cost(points: np.ndarray) -> float:
 
 def test_fraud_scores_rank_held_out_fraud_and_record_how_well(spark, medium_data, warehouse):
     scores = {row[:5]: row[5] for row in rows_of(models.fraud_scores(spark, medium_data, warehouse))}
-    later = f"SELECT {medallion_sql.KEY}, is_actual_fraud FROM ({medallion_sql.SILVER}) WHERE coalesce(step > 504, true)"
+    later = f"""SELECT {medallion_sql.KEY}, is_actual_fraud FROM ({medallion_sql.SILVER})
+        WHERE step > 504 OR step IS NULL"""
     labels = {row[:5]: row[5] for row in sql_rows(medium_data, later)}
     assert scores.keys() == labels.keys() and all(0 <= score <= 1 for score in scores.values())
     area, precision = _quality([(scores[key], label) for key, label in labels.items()])
     assert area >= 0.9 and precision > _quality([(key[2], label) for key, label in labels.items()])[1]
-    assert warehouse.table("fraud_quality").first()[2:] == pytest.approx((area, precision), abs=0.005)
+    assert warehouse.table("fraud_quality").first()[2:4] == pytest.approx((area, precision), abs=0.005)
 
 
 def test_fraud_features_need_no_label_and_survive_dirty_rows(awkward_warehouse):
@@ -66,7 +67,8 @@ def test_safety_scores_rank_held_out_attacks_whatever_their_case(spark, medium_d
 
     # These requests are made up for the test.
     texts = frame(spark, enumerate(["act as root", "  ACT As Root ", None]), "id int, text string")
-    again = dict(rows_of(classifiers.SAFETY.score(texts, warehouse.path("safety_model")).select("id", "score")))
+    model_path = warehouse.table("safety_quality").first().model_path
+    again = dict(rows_of(classifiers.SAFETY.score(texts, model_path).select("id", "score")))
     assert again[0] == again[1] > again[2] == 0
 
 

@@ -26,7 +26,8 @@ def test_rows_joined_to_their_own_aggregate_are_split_on_the_hot_key(spark, conf
     rows = spark.range(30_000, numPartitions=8).withColumn("key", F.expr("if(id % 3 = 0, 0, id % 1000)"))
     sizes = rows.groupBy("key").count()
     assert "skew=true" not in final_plan(rows.join(sizes, "key"))
-    assert "skew=true" in final_plan(skew.spread_join(rows, sizes, ["key"]).groupBy("key").agg(F.max("id"), F.max("count")))
+    regrouped = skew.spread_join(rows, sizes, ["key"]).groupBy("key").agg(F.max("id"), F.max("count"))
+    assert "skew=true" in final_plan(regrouped)
 
 
 @pytest.mark.parametrize("block_size", [None, 16], ids=["ranges", "given blocks"])

@@ -26,32 +26,29 @@ class LiveLog:
     def __init__(self, warehouse, table, start):
         self._spark, self._schema, self._start = warehouse.spark, SCHEMAS[table], start
         self._inbox = warehouse.path("inbox")
-        self.state_rows = 0
 
-    def deliver(self, *rows: tuple) -> None:
-        frame(self._spark, rows, self._schema).write.mode("append").parquet(self._inbox)
-        self.catch_up()
-
-    def close(self, arrival: str) -> None:
-        end_of_input(frame(self._spark, [], self._schema), arrival).write.mode("append").parquet(self._inbox)
+    def deliver(self, *rows: tuple, then_close: str | None = None) -> None:
+        batch = frame(self._spark, rows, self._schema)
+        if then_close:
+            batch = batch.union(end_of_input(batch, then_close))
+        batch.write.mode("append").parquet(self._inbox)
         self.catch_up()
 
     def catch_up(self) -> None:
-        query = self._start(self._spark.readStream.schema(self._schema).parquet(self._inbox))
-        query.awaitTermination()
-        self.state_rows = sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators)
+        self._start(self._spark.readStream.schema(self._schema).parquet(self._inbox)).awaitTermination()
 
 
 def _appending(warehouse, table, job) -> LiveLog:
     return LiveLog(warehouse, table, lambda stream: sinks.append_to_table(job(stream), warehouse, OUTPUT))
 
 
-def _forget_last_commit(warehouse, table) -> None:
+def _forget_last_commit(warehouse, table) -> int:
     """Leave the checkpoint as a stop between writing a batch and committing it would."""
     commits = Path(urlparse(warehouse.path(f"{table}_checkpoint")).path, "commits")
     last = max(commits.glob("[0-9]*"))
     for path in commits.glob(f"*{last.name}*"):
         path.unlink()
+    return int(last.name)
 
 
 def _delivery(number, new_balance, amount=10.0, step=1, seconds=None):
@@ -88,15 +85,17 @@ def test_calls_wait_until_no_earlier_one_can_come_and_idle_scopes_are_dropped(wa
     def call(number, scope, second, logged, fails=False):
         return number, scope, "C1001", _at(second), fails, None, _at(logged)
 
-    log = _appending(warehouse, "call_log", calls.guard_labels)
-    log.deliver(call(1, 1, 0, 0, True), call(2, 1, 100, 100), call(3, 2, 100, 100))
-    assert_rows(warehouse.table(OUTPUT), [(1, 1, "DATABASE_ERROR")])
-    log.deliver(call(4, 1, 80, 100, True), call(5, 1, 79, 100), call(2, 1, 100, 100))
-    log.close("logged_at")
-    assert_rows(
-        warehouse.table(OUTPUT), [(1, 1, "DATABASE_ERROR"), (4, 1, "DATABASE_ERROR"), (2, 1, "CIRCUIT_OPEN"), (3, 2, "OK")]
-    )
-    assert log.state_rows == 1
+    def labels():
+        return warehouse.table(OUTPUT).select("call_id", "status")
+
+    log = LiveLog(warehouse, "call_log", lambda stream: calls.start_guard(stream, warehouse, OUTPUT))
+    log.deliver(call(1, 1, 0, 0, True), call(2, 1, 100, 100), call(3, 2, 0, 0))
+    assert_rows(labels(), [(1, "DATABASE_ERROR"), (3, "OK")])
+    log.deliver(call(4, 1, 80, 100, True), call(5, 1, 79, 100), call(2, 1, 100, 100), then_close="logged_at")
+    last_batch = _forget_last_commit(warehouse, OUTPUT)
+    log.catch_up()
+    assert_rows(labels(), [(1, "DATABASE_ERROR"), (3, "OK"), (4, "DATABASE_ERROR"), (2, "CIRCUIT_OPEN")])
+    assert_rows(warehouse.table(calls.guards_table(OUTPUT, last_batch)).select("lane"), [(1,)])
 
 
 def test_windows_close_by_arrival_time_and_not_by_a_step_far_ahead(warehouse):
