@@ -77,10 +77,14 @@ def _without_dead_ends(edges: Snapshot) -> Snapshot:
 
 
 def _pass_labels_on(labels: DataFrame, arcs: DataFrame) -> DataFrame:
-    """Offer each changed label to the next nodes, and to all nodes whose label names its holder."""
-    shortcuts = labels.select("way", "label.node", "node")
-    news = labels.where("changed").select("way", "node", "label").toDF("way", "source", "offer")
-    offers = spread_join(arcs.union(shortcuts), news, ["way", "source"]).withColumnRenamed("target", "node")
+    """Offer each node the changed labels of the nodes before it, and the label of the node its own names."""
+
+    def offers_along(paths: DataFrame, holders: DataFrame) -> DataFrame:
+        sent = holders.select("way", "node", "label").toDF("way", "source", "offer")
+        return spread_join(paths, sent, ["way", "source"]).withColumnRenamed("target", "node")
+
+    shortcuts = labels.select("way", "label.node", "node").toDF(*arcs.columns)
+    offers = offers_along(arcs, labels.where("changed")).union(offers_along(shortcuts, labels))
     held, offered = F.min("label"), F.min("offer")
     return (
         labels.unionByName(offers, allowMissingColumns=True)

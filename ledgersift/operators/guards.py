@@ -153,13 +153,14 @@ def label_calls(calls: DataFrame, policy: GuardPolicy = DEFAULT_POLICY, slices:
 
 
 def label_next_calls(
-    calls: DataFrame, guards: DataFrame | None, since: int | None, policy: GuardPolicy, slices: int | None = None
+    calls: DataFrame, guards: DataFrame | None, policy: GuardPolicy = DEFAULT_POLICY, slices: int | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """Continue a log with distinct calls from the microsecond `since` on. Returns labels and new guards.
+    """Continue a log with distinct, later calls. Returns them with their `status`, and the new guards.
 
     `guards` is the `(lane, state)` table that the part before returned. A lane leaves it once its
-    quota has run out, unless it has errors, which never expire. `since` is None without calls.
+    quota has run out, unless it has errors, which never expire.
     """
+    since = calls.agg(F.min(F.unix_micros("ts"))).first()[0]
     rows = _in_lanes(calls, policy)
     if guards is None:
         guards = rows.select("lane", F.col("entry_state").alias("state")).limit(0)

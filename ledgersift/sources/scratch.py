@@ -14,6 +14,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from ledgersift.session import is_local
 from ledgersift.sources.files import OwnFolder
 
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
@@ -25,7 +26,7 @@ def shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="ledgersift-"))
     return context.getCheckpointDir()

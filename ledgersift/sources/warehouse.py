@@ -95,8 +95,6 @@ class Warehouse:
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Replace a table in full and return its stored rows."""
         self._overwrite(name, rows, "static").saveAsTable(self.qualified(name), partitionBy=partition_by)
-        # A stream's batch is written by a session of its own, so this one may still list the old files.
-        self.spark.catalog.refreshTable(self.qualified(name))
         return self.spark.table(self.qualified(name))
 
     def replace_partitions(self, name: str, rows: DataFrame, partition_by: str) -> None:

@@ -7,7 +7,6 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgersift.functions.clock import MICROS_PER_SECOND, micros_between, millis_between
 from ledgersift.operators.guard_rules import DEFAULT_POLICY, GuardPolicy
 from ledgersift.operators.guards import CALL_COLUMNS, guarded_account, label_next_calls
-from ledgersift.sources.scratch import snapshot
 from ledgersift.sources.warehouse import Warehouse
 from ledgersift.streaming import sinks
 from ledgersift.streaming.clock import paced_by
@@ -44,9 +43,8 @@ def start_guard(
     """
 
     def label(batch: DataFrame, batch_id: int) -> None:
-        due = snapshot(batch, since=F.min(F.unix_micros("ts")))
         guards = warehouse.table(guards_table(table, batch_id - 1)) if batch_id else None
-        labels, guards = label_next_calls(due.rows, guards, due.metrics["since"], policy)
+        labels, guards = label_next_calls(batch, guards, policy)
         sinks.append_batch(warehouse, table, labels.select("call_id", "scope_id", "status"), batch_id)
         warehouse.replace(guards_table(table, batch_id), guards)
 

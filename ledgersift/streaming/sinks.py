@@ -6,22 +6,28 @@ it has caught up with its input.
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from ledgersift.session import default_settings
-from ledgersift.sources.scratch import scratch_scope
+from ledgersift.session import default_settings, is_local
+from ledgersift.sources.scratch import scratch_scope, snapshot
 from ledgersift.sources.warehouse import Warehouse
 
 BATCH_ID = "batch_id"
 
-# Some jobs remember every key they have seen, so state lives on disk unless the session says otherwise.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """Some jobs remember every key they have seen, so state lives on disk and not on the heap."""
+    settings = {
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+    if is_local(spark):
+        # Every shuffle partition commits a store of its own, and Spark's default is 200 of them.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return settings
 
 
 def _writer(rows: DataFrame, warehouse: Warehouse, table: str, every: str | None) -> DataStreamWriter:
@@ -32,7 +38,7 @@ def _writer(rows: DataFrame, warehouse: Warehouse, table: str, every: str | None
 def append_to_table(rows: DataFrame, warehouse: Warehouse, table: str, every: str | None = None) -> StreamingQuery:
     """Append a stream to a table."""
     writer = _writer(rows, warehouse, table, every).format(warehouse.table_format)
-    with default_settings(rows.sparkSession, _STATE_SETTINGS):
+    with default_settings(rows.sparkSession, _state_settings(rows.sparkSession)):
         return writer.option("path", warehouse.path(table)).toTable(warehouse.qualified(table))
 
 
@@ -44,14 +50,19 @@ def for_each_batch(
     table: str,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Hand each batch to `write`, which must be harmless to repeat with the same batch number."""
+    """Hand each batch to `write`, which must be harmless to repeat with the same batch number.
+
+    The batch is stored and read back by the warehouse's session. It can then be used many times,
+    and its joins get adaptive execution, which Spark turns off in a stateful stream's own session.
+    """
 
     def write_and_tidy(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(warehouse.spark):
-            write(batch, batch_id)
+            stored = str(snapshot(batch).folder)
+            write(warehouse.spark.read.schema(batch.schema).parquet(stored), batch_id)
 
     writer = _writer(rows, warehouse, table, every).outputMode(output_mode)
-    with default_settings(rows.sparkSession, _STATE_SETTINGS):
+    with default_settings(rows.sparkSession, _state_settings(rows.sparkSession)):
         return writer.foreachBatch(write_and_tidy).start()
 
 

@@ -1,6 +1,7 @@
 import itertools
 import random
 from collections import Counter, defaultdict
+from unittest import mock
 
 from ledgersift.operators import graphs, lookalikes
 from ledgersift.operators.attack_variants import attack_variants
@@ -58,7 +59,14 @@ def test_components_of_a_long_chain_a_hub_and_scattered_links(spark):
     assert _groups(rows_of(graphs.connected_components(_edges(spark, pairs)))) == set(map(frozenset, expected.values()))
 
 
-def test_strong_components_of_a_long_ring_and_a_chain_of_cycles(spark):
+def test_a_long_ring_is_found_in_few_passes(spark):
+    ring = _edges(spark, [(node, (node + 1) % 200) for node in range(200)])
+    with mock.patch.object(graphs, "_pass_labels_on", wraps=graphs._pass_labels_on) as passes:
+        assert [len(group) for group in _groups(rows_of(graphs.strong_components(ring)))] == [200]
+    assert passes.call_count < 30
+
+
+def test_strong_components_of_a_ring_and_a_chain_of_cycles(spark):
     ring = [(node, (node + 1) % 40) for node in range(40)]
     cycles = [pair for node in range(40, 60, 2) for pair in ((node - 1, node), (node, node + 1), (node + 1, node))]
     pairs = [*ring, *cycles, (70, 0), (3, 71), (71, 72), (72, 50), (59, 73)]

@@ -89,7 +89,7 @@ def test_a_log_continued_part_by_part_gets_the_same_labels(spark):
     for first, last in [(0, 700), (700, 710), (710, 1500)]:
         since, until = (START + timedelta(seconds=second) for second in (first, last))
         part = frame(spark, {call for call in _busy_log() if since <= call[3] < until}, CALLS)
-        labelled, guards = label_next_calls(part, guards, int(since.timestamp()) * SECOND, DEFAULT_POLICY, slices=4)
+        labelled, guards = label_next_calls(part, guards, slices=4)
         labels += rows_of(labelled.select("call_id", "status"))
     assert_rows(labels, _label_from_history(_busy_log(), DEFAULT_POLICY))
 
