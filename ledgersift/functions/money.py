@@ -31,7 +31,7 @@ def total_of(money: Column | str) -> Column:
 def mean_of(total: Column, count: Column) -> Column:
     """A non-negative exact total divided by a count, rounded half up to cents, as a double.
 
-    Decimal division rounds to six places first, which can tip a mean just under half a cent. So
+    A decimal quotient keeps only six places, which can tip a mean just under half a cent. So
     the division here is of integers, and of 64-bit ones unless the total is too large for them.
     """
     padded, divisor = total * 200 + count, count * 2

@@ -36,29 +36,35 @@ def both_ways(edges: DataFrame) -> DataFrame:
     return edges.select(F.inline(_there_and_back())).distinct()
 
 
-def _move_on(moves: DataFrame, further: DataFrame) -> DataFrame:
-    """Apply one `(node, group)` map to the groups of another. Groups that it lacks stay."""
-    joined = spread_join(moves, further.select("node", "group").toDF("group", "next"), ["group"], "left")
-    return joined.select("node", F.coalesce("next", "group").alias("group"))
-
-
 def final_groups(levels: list[DataFrame]) -> DataFrame:
     """Compose the `(node, group)` maps of successive contractions, starting with the smallest."""
-    return functools.reduce(lambda upper, lower: _move_on(lower, upper), reversed(levels)).select("node", "group")
+
+    def step_down(upper: DataFrame, lower: DataFrame) -> DataFrame:
+        joined = spread_join(lower, upper.select("node", "group").toDF("group", "final"), ["group"], "left")
+        return joined.select("node", F.coalesce("final", "group").alias("group"))
+
+    return functools.reduce(step_down, reversed(levels)).select("node", "group")
+
+
+def _nearby_groups(links: DataFrame, seed: int) -> DataFrame:
+    """Every node picks its neighbour of least hash, and moves to the lesser of that and that one's pick."""
+    lot = F.struct(F.xxhash64("target", F.lit(seed)).alias("lot"), "target")
+    picks = links.groupBy("source").agg(F.min(lot).alias("pick"))
+    onward = picks.toDF("target", "next_pick")
+    both = spread_join(picks.withColumn("target", F.col("pick.target")), onward, ["target"])
+    return both.select("source", F.least("pick", "next_pick")["target"]).toDF("node", "group")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """`(node, group)` for every node, ignoring the direction of edges.
 
-    This is randomised contraction (Boegeholz, Brand and Todor, 2020): every node moves, twice, to
-    its neighbour of least hash. The graph shrinks by a constant factor per pass, even a long chain.
+    This is randomised contraction, after Boegeholz, Brand and Todor (2020). A hub's leaves collapse
+    in one pass, and even a long chain shrinks by a constant factor in each.
     """
     links = snapshot(both_ways(edges))
     levels = []
     for seed in itertools.count():
-        lots = (F.struct(F.xxhash64(end, F.lit(seed)).alias("lot"), F.col(end).alias("id")) for end in ENDS)
-        moves = links.rows.groupBy("source").agg(F.min(F.least(*lots))["id"]).toDF("node", "group")
-        levels.append(materialize(_move_on(moves, moves)))
+        levels.append(materialize(_nearby_groups(links.rows, seed)))
         moved = with_both_ends(links.rows, levels[-1]).select("source_group", "target_group").toDF(*ENDS)
         links = links.superseded_by(moved.where(F.col("source") != F.col("target")).distinct(), size=F.count("*"))
         if not links.metrics["size"]:

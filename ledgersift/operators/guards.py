@@ -113,12 +113,13 @@ def _check_seams(seams: DataFrame, redo_all: bool) -> Snapshot:
 
 def _stale_pieces(labelled: DataFrame, seams: Snapshot) -> DataFrame:
     """The calls to label again, sorted, with the handed-over state on the first of each piece."""
+    slices = seams.metrics["slices_to_redo"]
     return (
-        labelled.where(F.col("slice").isin(seams.metrics["slices_to_redo"]))
+        labelled.where(F.col("slice").isin(slices))
         .join(seams.rows.where("redo").select(*_PIECE, "first_call", "handed_over"), _PIECE)
         .withColumn("entry_state", F.when(F.col("call_id") == F.col("first_call"), F.col("handed_over")))
         .withColumns(_guard_inputs())
-        .repartition("slice")
+        .repartitionById(len(slices), F.array_position(F.lit(slices), F.col("slice")).cast("int"))
         .sortWithinPartitions("slice", *_CALL_ORDER)
     )
 

@@ -10,6 +10,7 @@ from ledgersift.functions.ledger import newest_first
 from ledgersift.functions.limits import DEFAULT_LIMIT, INVALID_LIMIT_MESSAGE, MAX_LIMIT, clamp_limit, parse_limit
 from ledgersift.functions.money import exact
 from ledgersift.functions.payloads import records_json, status_json
+from ledgersift.operators.guards import guarded_account
 from ledgersift.operators.profiles import MEASURES, PROFILE_COLUMNS
 from ledgersift.operators.skew import spread_join
 
@@ -22,6 +23,11 @@ NO_PROFILE = "No risk profile found for account %s."
 NO_TRANSACTIONS = "No recent transactions found for account %s."
 NO_SUCH_TOOL = "No such lookup."
 
+# What a call is told when the guard refuses it, or when it fails.
+CIRCUIT_OPEN = "CRITICAL: Database offline. Halt investigation and report failure."
+RATE_LIMITED = "Action blocked: You have queried %s too many times. Move on."
+DATABASE_ERROR = "Execution failed."
+
 # The columns of a transaction that a lookup shows.
 RECORD_COLUMNS = ("step", "tx_type", "amount", "beneficiary_id", "is_high_risk_tx_type", "orig_balance_discrepancy")
 
@@ -167,3 +173,17 @@ def serve_calls(labelled_calls: DataFrame, silver: DataFrame, gold: DataFrame) -
     )
     blocked = labelled_calls.where(F.col("status") != "OK").select("call_id", "status")
     return served.unionByName(blocked, allowMissingColumns=True).fillna(0, ["record_count"])
+
+
+def answer_calls(labelled_calls: DataFrame, silver: DataFrame, gold: DataFrame) -> DataFrame:
+    """The JSON payload of every labelled call: its lookup's answer if admitted, else why it got none."""
+    status = F.col("status")
+    admitted = labelled_calls.where(status == "OK").withColumnRenamed("call_id", "request_id")
+    answers = answer_lookups(admitted.withColumn("raw_limit", F.lit(str(DEFAULT_LIMIT))), silver, gold)
+    message = (
+        F.when(status == "CIRCUIT_OPEN", CIRCUIT_OPEN)
+        .when(status == "RATE_LIMITED", F.format_string(RATE_LIMITED, guarded_account(F.col("account_id"))))
+        .otherwise(DATABASE_ERROR)
+    )
+    refusals = labelled_calls.where(status != "OK").select("call_id", status, F.lit(0), status_json(status, message))
+    return answers.withColumnRenamed("request_id", "call_id").union(refusals)

@@ -61,14 +61,9 @@ def transfer_communities(rows: DataFrame) -> DataFrame:
 def propagate_risk(silver: DataFrame, damping: float = 0.85, iterations: int = 20) -> DataFrame:
     """Spread risk from flagged accounts along their transfers, in proportion to the amounts."""
     edges = _flows(silver.where(F.col("amount") > 0), F.col("amount"))
-    flagged = silver.where(F.col("is_system_flagged") == 1).select("originator_id", F.lit(False))
-    nodes = materialize(
-        edges.select(F.explode(F.array(*graphs.ENDS)).alias("node"), F.lit(True).alias("is_linked"))
-        .union(flagged)
-        .groupBy("node")
-        .agg(F.max("is_linked").alias("is_linked"), (~F.min("is_linked")).alias("is_seed"))
-        .where("is_linked")
-    )
+    linked = edges.select(F.explode(F.array(*graphs.ENDS)).alias("node")).distinct()
+    flagged = silver.where(F.col("is_system_flagged") == 1).select("originator_id", F.lit(True)).distinct()
+    nodes = materialize(linked.join(flagged.toDF("node", "is_seed"), "node", "left").fillna(False))
     scores = graphs.spread_scores(edges, nodes.where("is_seed"), damping, iterations)
     return nodes.join(scores, "node", "left").select(
         F.col("node").alias("account_id"), "is_seed", F.coalesce("score", F.lit(0.0)).alias("risk_score")

@@ -59,6 +59,7 @@ def _term_matches(texts: DataFrame, keys: Sequence[str], column: str, phrases: D
 
 
 def _scrub_by_pattern(texts: DataFrame, column: str, labels: dict[str, str]) -> DataFrame:
+    """Cut each text into its terms and the gaps around them, and put it together again with the labels."""
     if not labels:
         return texts.withColumn("terms_replaced", F.lit(0))
     longest_first = sorted(labels, key=lambda phrase: (-len(phrase), phrase))
@@ -70,7 +71,8 @@ def _scrub_by_pattern(texts: DataFrame, column: str, labels: dict[str, str]) ->
     def with_label(gap: Column, term: Column) -> Column:
         return F.concat_ws("", gap, F.try_element_at(label_of, ascii_lower(term)))
 
-    scrubbed = F.array_join(F.zip_with(F.split(text, pattern), found, with_label), "")
+    gaps = F.regexp_extract_all(text, F.lit(rf"(?s)(.*?)(?:{pattern}|\z)"), 1)
+    scrubbed = F.array_join(F.zip_with(gaps, found, with_label), "")
     count = F.coalesce(F.array_size(found), F.lit(0))
     return (
         with_computed_once(texts, _found=F.regexp_extract_all(text, F.lit(pattern), 0))
@@ -80,6 +82,7 @@ def _scrub_by_pattern(texts: DataFrame, column: str, labels: dict[str, str]) ->
 
 
 def _scrub_by_join(texts: DataFrame, keys: Sequence[str], column: str, labels: DataFrame) -> DataFrame:
+    """Find all of a text's matches by a join, and keep from the left those that overlap no earlier one."""
     tokens, kept, start, length = F.col("_tokens"), F.col("_kept"), F.col("start"), F.col("length")
     match = F.struct(start, (-length).alias("longest_first"), (start + length).alias("end"), "label")
 

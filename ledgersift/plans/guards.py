@@ -53,3 +53,12 @@ def guarded_lookups(
     warehouse = warehouse or build_tables(spark, data_dir)
     labelled = _labelled(spark, data_dir, policy, "tool_name")
     return lookups.serve_calls(labelled, warehouse.table(SILVER), warehouse.table(GOLD))
+
+
+def guarded_payloads(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, policy: GuardPolicy = DEFAULT_POLICY
+) -> DataFrame:
+    """Show exactly what each logged call was told: its records as JSON, or the guard's refusal."""
+    warehouse = warehouse or build_tables(spark, data_dir)
+    labelled = _labelled(spark, data_dir, policy, "tool_name")
+    return lookups.answer_calls(labelled, warehouse.table(SILVER), warehouse.table(GOLD))

@@ -1,4 +1,4 @@
-"""Jobs that build the ledger tables and judge every account."""
+"""Jobs that build the ledger tables and assess every account."""
 
 from pyspark.sql import DataFrame, SparkSession
 

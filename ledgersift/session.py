@@ -1,5 +1,6 @@
 """A Spark session with the settings that the jobs are tuned for."""
 
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -14,6 +15,8 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_settings_lock = threading.RLock()
+
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Leave `master` unset under `spark-submit`."""
@@ -30,12 +33,16 @@ def is_local(spark: SparkSession) -> bool:
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for a while, those of the settings that the session has not chosen itself."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
+    """Apply, for a while, those of the settings that the session has not chosen itself.
+
+    Threads take turns, so that a stream never starts with the settings meant for another.
+    """
+    with _settings_lock:
+        unset = [key for key in settings if spark.conf.get(key, None) is None]
         for key in unset:
-            spark.conf.unset(key)
+            spark.conf.set(key, settings[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)

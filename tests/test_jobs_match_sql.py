@@ -3,9 +3,11 @@
 import importlib
 import importlib.util
 
+import pyarrow.parquet as pq
 import pytest
 
 from ledgersift.plans.catalog import all_jobs
+from ledgersift.sources.inputs import SCHEMAS
 from tests.compare import assert_matches_sql
 
 
@@ -22,3 +24,13 @@ def test_job_matches_its_sql(spark, awkward_data, configure, name):
     if name.endswith("_stream"):
         configure({"spark.sql.shuffle.partitions": "2"})
     assert_matches_sql(job(spark, awkward_data), awkward_data, _sql_for(job))
+
+
+@pytest.mark.parametrize(
+    "name", ["medallion_refresh", "daily_risk_summary", "flag_effectiveness", "guard_calls", "transfer_networks"]
+)
+def test_job_matches_its_sql_on_empty_tables(spark, small_data, tmp_path, name):
+    for table in SCHEMAS:
+        pq.write_table(pq.read_schema(f"{small_data}/{table}.parquet").empty_table(), tmp_path / f"{table}.parquet")
+    job = all_jobs()[name]
+    assert_matches_sql(job(spark, str(tmp_path)), str(tmp_path), _sql_for(job))

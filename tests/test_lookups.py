@@ -4,11 +4,11 @@ import pytest
 
 from ledgersift import cli
 from ledgersift.operators import lookups
+from ledgersift.plans import guards, guards_sql, lookups_sql
 from ledgersift.plans import lookups as lookup_jobs
-from ledgersift.plans import lookups_sql
 from ledgersift.sources.layout import GOLD, SILVER
 from tests import sample
-from tests.compare import assert_rows, final_plan, rows_of, sql_rows
+from tests.compare import final_plan, rows_of, sql_rows
 
 
 def _with_parsed_payload(rows: list[tuple]) -> list[tuple]:
@@ -40,6 +40,18 @@ def test_every_request_gets_its_payload(spark, awkward_data, awkward_warehouse):
     assert _with_parsed_payload(answers) == _with_parsed_payload(sql_rows(awkward_data, lookups_sql.LOOKUP_PAYLOADS))
 
 
+def test_only_admitted_calls_are_told_ledger_data(spark, awkward_data, awkward_warehouse):
+    answers = rows_of(guards.guarded_payloads(spark, awkward_data, awkward_warehouse))
+    expected = sql_rows(awkward_data, guards_sql.GUARDED_LOOKUPS)
+    assert sorted(row[:3] for row in answers) == sorted(row[:3] for row in expected)
+    messages = set()
+    for _, status, record_count, payload in answers:
+        records = json.loads(payload)
+        assert [record.get("status", "OK") for record in records] == [status] * max(record_count, 1)
+        messages.add(records[0].get("message"))
+    assert {lookups.CIRCUIT_OPEN, lookups.RATE_LIMITED % "unknown", lookups.DATABASE_ERROR} <= messages
+
+
 def test_records_keep_their_order_and_null_fields(spark, awkward_data):
     payloads = rows_of(lookup_jobs.records_json(spark, awkward_data))
     assert _with_parsed_payload(payloads) == _with_parsed_payload(sql_rows(awkward_data, lookups_sql.RECORD_PAYLOADS))
