@@ -20,8 +20,8 @@ def _two_leg_cycles(routes: DataFrame) -> DataFrame:
     return legs.where(F.array_size("legs") == 2)
 
 
-def _three_leg_cycles(routes: DataFrame) -> DataFrame:
-    """Every directed triangle once.
+def _three_leg_cycles(routes: DataFrame, max_steps: int) -> DataFrame:
+    """Every directed triangle once, except some whose legs lie too far apart in time.
 
     A triangle is found from its least connected corner. An account has at most about the square
     root of all routes as better connected neighbours, so a hub's neighbours are never paired.
@@ -30,12 +30,19 @@ def _three_leg_cycles(routes: DataFrame) -> DataFrame:
     def legs(rows: DataFrame, source: str, target: str, name: str) -> DataFrame:
         return rows.select(*ENDS, F.struct("source", "steps")).toDF(source, target, name)
 
+    def begins_in_time(leg: str, other: str) -> Column:
+        return F.array_min(f"{leg}.steps").cast("long") - F.array_max(f"{other}.steps") <= max_steps
+
     degrees = routes.select(F.explode(F.array(*ENDS)).alias("node")).groupBy("node").count()
     ranked = with_both_ends(routes, degrees.select("node", F.struct("count", "node").alias("rank")))
     oriented = materialize(ranked.select(*routes.columns, (F.col("source_rank") < F.col("target_rank")).alias("up")))
     outward = legs(oriented.where("up"), "corner", "second", "outward")
     homeward = legs(oriented.where(~F.col("up")), "third", "corner", "homeward")
-    wedges = spread_join(outward, homeward, ["corner"]).where(F.col("second") != F.col("third"))
+    wedges = spread_join(outward, homeward, ["corner"]).where(
+        (F.col("second") != F.col("third"))
+        & begins_in_time("outward", "homeward")
+        & begins_in_time("homeward", "outward")
+    )
     closed = spread_join(wedges, legs(oriented, "second", "third", "across"), ["second", "third"])
     return closed.select(F.array("outward", "across", "homeward").alias("legs"))
 
@@ -64,8 +71,9 @@ def round_trips(rows: DataFrame, max_steps: int = 72) -> DataFrame:
     )
     legs, size = F.col("legs"), F.array_size("legs")
     rotations = F.transform(legs, lambda _, index: F.slice(F.concat(legs, legs), index + 1, size))
-    cycles = _two_leg_cycles(routes).union(_three_leg_cycles(routes)).select(F.explode(rotations).alias("legs"))
-    timed = with_computed_once(cycles, trip=_first_trip(legs, max_steps)).where(F.col("trip").isNotNull())
+    cycles = _two_leg_cycles(routes).union(_three_leg_cycles(routes, max_steps))
+    rotated = cycles.select(F.explode(rotations).alias("legs"))
+    timed = with_computed_once(rotated, trip=_first_trip(legs, max_steps)).where(F.col("trip").isNotNull())
     return timed.select(
         legs[0]["source"].alias("account_id"),
         legs[1]["source"].alias("first_hop"),

@@ -10,6 +10,7 @@ slices of a lane are taken one after another, and no task ever holds more than a
 import itertools
 import sys
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -26,7 +27,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 CALL_COLUMNS = ("call_id", "scope_id", "account_id", "ts", "is_error")
 
-# A piece is the part of a lane that lies in one slice.
 _PIECE = ["slice", "lane"]
 _CALL_ORDER = ["lane", "at", "call_id"]
 _LABELS = pa.schema([("status", pa.string()), ("outage_id", pa.int64()), ("exit_state", pa.string())])
@@ -51,39 +51,56 @@ def _in_lanes(calls: DataFrame, policy: GuardPolicy) -> DataFrame:
     return calls.withColumns(_guard_inputs()).withColumns({"lane": lane, "entry_state": F.lit(None).cast("string")})
 
 
+@dataclass
+class _Piece:
+    """The part of a lane that lies in one slice, while a task labels it."""
+
+    slice: int
+    lane: int | str
+    first_call: int
+    entry_state: str | None
+    guard: Guard
+    needs_seam: bool
+    last_at: int = 0
+
+    def seam(self) -> dict:
+        """An output row without a status, which reports the piece's entry and exit states."""
+        states = {"entry_state": self.entry_state, "exit_state": self.guard.save(self.last_at)}
+        return {"slice": self.slice, "lane": self.lane, "call_id": self.first_call, **states}
+
+
+@dataclass(frozen=True)
 class _Labeller:
     """Labels sorted pieces inside a task, each from the `entry_state` on its first row.
 
-    It also reports seams, which are rows without a status that hold a piece's entry and exit
-    states: for the pieces at the edges of a slice or, with `all_seams`, for every piece.
+    The pieces at the edges of a slice also give their seams, and with `all_seams` every piece does.
     A row without an account only brings a state in, and is no call.
     """
 
-    def __init__(self, policy: GuardPolicy, all_seams: bool):
-        self._policy, self._all_seams = policy, all_seams
+    policy: GuardPolicy
+    all_seams: bool
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = (*_PIECE, "entry_state", "call_id", "at", "account", "fails")
-        slice_no = lane = guard = seam = last_at = None
-        needs_seam = False
+        piece = None
         for batch in batches:
+            columns = (batch[name].to_numpy(zero_copy_only=False).tolist() for name in names)
             labels, seams = [], []
-            for row in zip(*(batch[name].to_numpy(zero_copy_only=False).tolist() for name in names)):
-                next_slice, next_lane, entry_state, call_id, at, account, fails = row
-                if next_lane != lane or next_slice != slice_no:
-                    if guard and (needs_seam or next_slice != slice_no):
-                        seams.append({**seam, "exit_state": guard.save(last_at)})
-                    needs_seam = self._all_seams or next_slice != slice_no
-                    slice_no, lane, guard = next_slice, next_lane, Guard(self._policy, entry_state)
-                    seam = {"slice": slice_no, "lane": lane, "call_id": call_id, "entry_state": entry_state}
-                labels.append(guard.decide(call_id, at, account, fails) if account else (None, None))
-                last_at = at
+            for slice_no, lane, entry_state, call_id, at, account, fails in zip(*columns):
+                at_edge = piece is None or slice_no != piece.slice
+                if at_edge or lane != piece.lane:
+                    if piece and (at_edge or piece.needs_seam):
+                        seams.append(piece.seam())
+                    guard = Guard(self.policy, entry_state)
+                    piece = _Piece(slice_no, lane, call_id, entry_state, guard, at_edge or self.all_seams)
+                labels.append(piece.guard.decide(call_id, at, account, fails) if account else (None, None))
+                piece.last_at = at
             schema = pa.schema([*(field.with_nullable(True) for field in batch.schema), *_LABELS])
             labelled = pa.record_batch([*batch.columns, *zip(*labels), pa.nulls(len(labels))], schema=schema)
             yield labelled.filter(batch["account"].is_valid())
             yield pa.RecordBatch.from_pylist(seams, schema=schema)
-        if guard:
-            yield pa.RecordBatch.from_pylist([{**seam, "exit_state": guard.save(last_at)}], schema=schema)
+        if piece:
+            yield pa.RecordBatch.from_pylist([piece.seam()], schema=schema)
 
 
 def _attempt(pieces: DataFrame, labeller: _Labeller, number: int) -> tuple[DataFrame, DataFrame]:

@@ -55,7 +55,7 @@ def two_sided_findings(silver: DataFrame) -> DataFrame:
         F.when(orig_is_off & dest_is_off, "BOTH_SIDES")
         .when(orig_is_off, "ORIGINATOR")
         .when(dest_is_off, "BENEFICIARY")
-        .when(is_credit & (F.col("amount") > 0) & ~orig_is_off, "CORRECT_CREDIT")
+        .when(is_credit & (exact("amount") > 0) & ~orig_is_off, "CORRECT_CREDIT")
     )
     findings = gaps.select(*TRANSACTION_KEY, "orig_gap", "dest_gap", finding.alias("finding"))
     return findings.where(F.col("finding").isNotNull())

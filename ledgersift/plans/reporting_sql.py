@@ -36,7 +36,7 @@ SELECT {KEY}, (new_balance_orig - old_balance_orig - expected)::DOUBLE AS orig_g
     if(beneficiary_id LIKE 'M%', NULL, new_balance_dest - old_balance_dest + expected)::DOUBLE AS dest_gap,
     CASE WHEN orig_gap <> 0 AND dest_gap <> 0 THEN 'BOTH_SIDES' WHEN orig_gap <> 0 THEN 'ORIGINATOR'
         WHEN dest_gap <> 0 THEN 'BENEFICIARY'
-        WHEN tx_type = 'CASH_IN' AND amount > 0 AND orig_gap = 0 THEN 'CORRECT_CREDIT' END AS finding
+        WHEN tx_type = 'CASH_IN' AND expected > 0 AND orig_gap = 0 THEN 'CORRECT_CREDIT' END AS finding
 FROM exact WHERE finding IS NOT NULL
 """
 

@@ -6,7 +6,7 @@ checkpoint and stops once it has caught up, just as a scheduled incremental run
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -23,6 +23,15 @@ ROWS_PER_CORE_AND_WAVE = 2_000_000
 _CLOSING_BATCH = "spark.sql.streaming.noDataMicroBatches.enabled"
 
 
+def _wave(rows: DataFrame, position: Column, min_waves: int) -> Column:
+    """A name for each row's wave, by equal spans of `position`. A log that is long for the cluster gets more."""
+    size, first, last = rows.agg(F.count("*"), F.min(position), F.max(position)).fillna(0).first()
+    rows_per_wave = ROWS_PER_CORE_AND_WAVE * rows.sparkSession.sparkContext.defaultParallelism
+    count = max(min_waves, size // rows_per_wave + 1)
+    number = F.least(F.width_bucket(position, F.lit(first), F.lit(last), count), F.lit(count))
+    return F.lpad(number.cast("string"), len(str(count)), "0")
+
+
 def _catch_up(query: StreamingQuery) -> None:
     try:
         query.awaitTermination()
@@ -45,23 +54,17 @@ def _deliver(spark: SparkSession, waves: SharedPath, start: Callable[[str], Stre
 def replay_log(
     log: DataFrame, arrival: str, start: Callable[[DataFrame], StreamingQuery], min_waves: int = MIN_WAVES
 ) -> None:
-    """Feed a log to a job in order of its `arrival` column, and then signal the end of input.
-
-    Waves cover equal spans of time. A log that is long for the cluster gets more of them.
-    """
-    spark, micros = log.sparkSession, F.unix_micros(arrival)
-    rows, first, last = log.agg(F.count("*"), F.min(micros), F.max(micros)).na.fill(0).first()
-    count = max(min_waves, rows // (ROWS_PER_CORE_AND_WAVE * spark.sparkContext.defaultParallelism) + 1)
-    wave = F.least(F.width_bucket(micros, F.lit(first), F.lit(last + 1), count), F.lit(count))
+    """Feed a log to a job in order of its `arrival` column, and then signal the end of input."""
+    spark, wave = log.sparkSession, _wave(log, F.unix_micros(arrival), min_waves)
     waves = scratch_folder(spark, "replay") / "waves"
-    delivered = log.union(end_of_input(log, arrival)).withColumn("wave", F.lpad(wave.cast("string"), 9, "0"))
+    delivered = log.union(end_of_input(log, arrival)).withColumn("wave", wave)
     delivered.write.partitionBy("wave").parquet(str(waves))
     reader = spark.readStream.schema(log.schema).option("recursiveFileLookup", "true")
     _deliver(spark, waves, lambda inbox: start(reader.parquet(inbox)))
 
 
-def replay_files(lines: DataFrame, start: Callable[[str], StreamingQuery], wave_count: int = MIN_WAVES) -> None:
+def replay_files(lines: DataFrame, start: Callable[[str], StreamingQuery], min_waves: int = MIN_WAVES) -> None:
     """Land archived CSV lines as files, wave after wave until all are in, for a job that watches a folder."""
     waves = scratch_folder(lines.sparkSession, "replay") / "waves"
-    csv_files.land_files(lines.withColumn("wave", F.pmod("file_id", F.lit(wave_count))), str(waves), "wave")
+    csv_files.land_files(lines.withColumn("wave", _wave(lines, F.col("file_id"), min_waves)), str(waves), "wave")
     _deliver(lines.sparkSession, waves, start)
