@@ -23,6 +23,11 @@ def exact(value: Column | str) -> Column:
     return (F.col(value) if isinstance(value, str) else value).cast(MONEY)
 
 
+def rounded(value: Column | str) -> Column:
+    """The `exact` value as a double. Such doubles compare like the exact values, and much faster."""
+    return exact(value).cast("double")
+
+
 def total_of(money: Column | str) -> Column:
     """Aggregate exact values into a double. An empty sum is 0."""
     return F.coalesce(F.sum(money).cast("double"), F.lit(0.0))

@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgersift.functions.ledger import TRANSACTION_KEY
 from ledgersift.functions.money import exact, total_of
 from ledgersift.operators import graphs
-from ledgersift.operators.cleanse import transfers_between_accounts
+from ledgersift.operators.cleanse import deduplicate, transfers_between_accounts
 from ledgersift.operators.communities import find_communities
 from ledgersift.operators.skew import spread_join
 from ledgersift.sources.scratch import materialize
@@ -58,11 +59,19 @@ def transfer_communities(rows: DataFrame) -> DataFrame:
     )
 
 
-def propagate_risk(silver: DataFrame, damping: float = 0.85, iterations: int = 20) -> DataFrame:
-    """Spread risk from flagged accounts along their transfers, in proportion to the amounts."""
-    edges = _flows(silver.where(F.col("amount") > 0), F.col("amount"))
+def _flagged_transactions(rows: DataFrame) -> DataFrame:
+    """The transactions whose surviving copy is flagged. Only those with some flagged copy are deduplicated."""
+    is_flagged = F.col("is_system_flagged") == 1
+    hashed = rows.withColumn("transaction", F.xxhash64(*TRANSACTION_KEY))
+    suspects = materialize(hashed.where(is_flagged).select("transaction").distinct())
+    return deduplicate(spread_join(hashed, suspects, ["transaction"], "left_semi")).where(is_flagged)
+
+
+def propagate_risk(rows: DataFrame, damping: float = 0.85, iterations: int = 20) -> DataFrame:
+    """Spread risk from flagged accounts along their transfers, by amount. `rows` may hold repeats."""
+    edges = _flows(rows.where(F.col("amount") > 0).select(*TRANSACTION_KEY).distinct(), F.col("amount"))
     linked = edges.select(F.explode(F.array(*graphs.ENDS)).alias("node")).distinct()
-    flagged = silver.where(F.col("is_system_flagged") == 1).select("originator_id", F.lit(True)).distinct()
+    flagged = _flagged_transactions(rows).select("originator_id", F.lit(True)).distinct()
     nodes = materialize(linked.join(flagged.toDF("node", "is_seed"), "node", "left").fillna(False))
     scores = graphs.spread_scores(edges, nodes.where("is_seed"), damping, iterations)
     return nodes.join(scores, "node", "left").select(

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.functions.ledger import TRANSACTION_KEY
-from ledgersift.functions.money import exact, is_finite
+from ledgersift.functions.money import exact, is_finite, rounded
 from ledgersift.functions.text import ascii_lower
 from ledgersift.operators import cleanse
 from ledgersift.operators.cleanse import DETAIL_COLUMNS, SILVER_NAMES
@@ -121,8 +121,8 @@ def duplicate_conflicts(bronze: DataFrame) -> DataFrame:
             F.sum("count").alias("copies"),
             F.count("*").alias("versions"),
             F.concat_ws(",", *differing).alias("differing_columns"),
-            exact(F.min("orig_balance_discrepancy")).cast("double").alias("min_discrepancy"),
-            exact(F.max("orig_balance_discrepancy")).cast("double").alias("max_discrepancy"),
+            rounded(F.min("orig_balance_discrepancy")).alias("min_discrepancy"),
+            rounded(F.max("orig_balance_discrepancy")).alias("max_discrepancy"),
         )
         .where(F.col("copies") > 1)
     )

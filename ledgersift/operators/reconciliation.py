@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgersift.functions.ledger import TRANSACTION_KEY, newest_first
 from ledgersift.functions.limits import DEFAULT_LIMIT, MAX_LIMIT
-from ledgersift.functions.money import exact, is_finite
+from ledgersift.functions.money import exact, is_finite, rounded
 from ledgersift.operators.evaluation import with_computed_once
 from ledgersift.operators.skew import running_sum, spread_join, with_running
 from ledgersift.sources.scratch import materialize
@@ -72,50 +72,73 @@ def _balance_entries(silver: DataFrame) -> DataFrame:
         entry("beneficiary_id", "old_balance_dest", "new_balance_dest"),
     )
     entries = silver.where(F.col("step").isNotNull()).select("step", F.inline(sides))
-    return entries.where(~_is_merchant(F.col("account_id")) & is_finite(F.col("old")) & is_finite(F.col("new")))
+    known = entries.where(~_is_merchant(F.col("account_id")) & is_finite(F.col("old")) & is_finite(F.col("new")))
+    return known.withColumns({"old": rounded("old"), "new": rounded("new")})
 
 
-def _handover_balances(entries: DataFrame) -> DataFrame:
-    """The balances on either side of each handover, as a `point` that `opens` the step or does not."""
-
-    def side(step: str, previous_step: str, balance: str) -> Column:
-        point = F.struct(F.col(balance).alias("balance"), F.lit(balance == "old").alias("opens"))
-        return F.struct(F.col(step).alias("step"), F.col(previous_step).alias("previous_step"), point.alias("point"))
+def _handovers(entries: DataFrame) -> DataFrame:
+    """Each handover with the least `gap` between its extreme balances, and whether that `is_final`.
 
+    It is when neither step has any other balances, or when their ranges lie apart.
+    """
     by_step = Window.partitionBy("account_id").orderBy("step")
-    steps = (
-        entries.select("account_id", "step")
-        .distinct()
-        .withColumns({"before": F.lag("step").over(by_step), "after": F.lead("step").over(by_step)})
-    )
+    opening = [F.col("least_old"), F.col("greatest_old")]
+    closing = [F.col("least_new"), F.col("greatest_new")]
+    gap = F.least(*(F.abs(old - new) for old in opening for new in closing))
+    lie_apart = (opening[0] > closing[1]) | (opening[1] < closing[0])
     return (
-        spread_join(entries, steps, ["account_id", "step"])
-        .select("account_id", F.inline(F.array(side("step", "before", "old"), side("after", "step", "new"))))
-        .dropna(subset=_HANDOVER)
+        entries.groupBy("account_id", "step")
+        .agg(
+            (F.count("*") > 2).alias("is_busy"),
+            *(F.min(side).alias(f"least_{side}") for side in ("old", "new")),
+            *(F.max(side).alias(f"greatest_{side}") for side in ("old", "new")),
+        )
+        .withColumns(
+            {
+                "previous_step": F.lag("step").over(by_step),
+                "least_new": F.lag("least_new").over(by_step),
+                "greatest_new": F.lag("greatest_new").over(by_step),
+                "is_busy": F.lag("is_busy").over(by_step) | F.col("is_busy"),
+            }
+        )
+        .where(F.col("previous_step").isNotNull())
+        .select(*_HANDOVER, gap.alias("gap"), (~F.col("is_busy") | lie_apart).alias("is_final"))
     )
 
 
-def continuity_breaks(silver: DataFrame) -> DataFrame:
-    """The steps at which none of an account's opening balances is a closing balance of its step before.
+def _smallest_gaps(entries: DataFrame, handovers: DataFrame) -> DataFrame:
+    """The least `gap` between any opening and any closing balance of each handover.
 
-    The smallest gap lies between neighbours once both sets of balances are sorted together, so no
-    pairs are formed. Neighbours are compared inside each band of values, and then across bands.
+    It lies between neighbours once both sets of balances are sorted together, so no pairs are
+    formed. Neighbours are compared inside each band of values, and then across bands.
     """
 
     def gap(lower: Column, upper: Column) -> Column:
-        return F.when(lower["opens"] != upper["opens"], exact(upper["balance"]) - exact(lower["balance"]))
+        return F.when(lower["side"] != upper["side"], upper["balance"] - lower["balance"])
 
-    points = F.sort_array(F.collect_set("point"))
+    sides = handovers.select(*_HANDOVER, F.posexplode(F.array("step", "previous_step")).alias("side", "entry_step"))
     gaps_inside = F.transform("points", lambda point, index: gap(point, F.get("points", index + 1)))
     gap_below = gap(F.lag("highest").over(Window.partitionBy(*_HANDOVER).orderBy("band")), F.col("lowest"))
     ends = {"lowest": F.element_at("points", 1), "highest": F.element_at("points", -1)}
     return (
-        _handover_balances(materialize(_balance_entries(silver)))
-        .groupBy(*_HANDOVER, F.floor(F.col("point.balance") / _BALANCE_BAND).alias("band"))
-        .agg(points.alias("points"))
+        spread_join(entries.withColumnRenamed("step", "entry_step"), sides, ["account_id", "entry_step"])
+        .withColumn("balance", F.array("old", "new")[F.col("side")])
+        .groupBy(*_HANDOVER, F.floor(F.col("balance") / _BALANCE_BAND).alias("band"))
+        .agg(F.sort_array(F.collect_set(F.struct("balance", "side"))).alias("points"))
         .withColumns({"gap": F.array_min(gaps_inside), **ends})
         .withColumn("gap", F.least("gap", gap_below))
         .groupBy(*_HANDOVER)
-        .agg(F.min(F.col("gap").cast("double")).alias("smallest_gap"))
-        .where(F.col("smallest_gap") > 0)
+        .agg(F.min("gap").alias("gap"))
     )
+
+
+def continuity_breaks(silver: DataFrame) -> DataFrame:
+    """The steps at which none of an account's opening balances is a closing balance of its step before.
+
+    The extremes of each step decide most handovers. Only the others have all their balances compared.
+    """
+    entries = materialize(_balance_entries(silver))
+    suspects = materialize(_handovers(entries).where(F.col("gap") > 0))
+    decided, undecided = suspects.where("is_final").drop("is_final"), suspects.where(~F.col("is_final"))
+    breaks = decided.union(_smallest_gaps(entries, undecided)).where(F.col("gap") > 0)
+    return breaks.select(*_HANDOVER, rounded("gap").alias("smallest_gap"))

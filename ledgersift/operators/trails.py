@@ -2,13 +2,14 @@
 
 import itertools
 import math
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.functions.clock import floor_div
 from ledgersift.functions.ledger import HIGH_RISK_TYPES, TRANSACTION_KEY
-from ledgersift.functions.money import exact
+from ledgersift.functions.money import exact, rounded
 from ledgersift.operators.cleanse import dated_transfers
 from ledgersift.operators.evaluation import with_computed_once
 from ledgersift.operators.skew import running_min, spread_join, with_running
@@ -16,6 +17,7 @@ from ledgersift.sources.scratch import materialize, snapshot
 
 # An outflow is 90% to 100% of its funding, so fundings span a ratio of 10/9. Bands of amounts are
 # a little narrower than that, and a funding lies in the outflow's own band or one of the next two.
+_LEAST_SHARE = Decimal("0.9")
 _BAND_RATIO = 1.1
 _BANDS_ABOVE = 2
 
@@ -28,18 +30,22 @@ def _latest_funding_steps(outflows: DataFrame, inflows: DataFrame, max_wait_step
     never the inflows themselves.
     """
     money, step, funding_step = F.col("money"), F.col("step").cast("long"), F.col("funding_step").cast("long")
-    band = F.floor(F.log(F.greatest(money.cast("double"), F.lit(0.01))) / math.log(_BAND_RATIO))
+    band = F.floor(F.log(F.greatest(money, F.lit(0.01))) / math.log(_BAND_RATIO))
     funding_period = floor_div(funding_step, max_wait_steps)
+
+    def fundable(funding: Column) -> Column:
+        least = F.ceil(exact(funding) * _LEAST_SHARE, 2).cast("double")
+        return F.struct(least.alias("from"), funding.alias("to"))
+
+    def fits(outflow_range: str) -> Column:
+        return money.between(F.col(outflow_range)["from"], F.col(outflow_range)["to"])
+
     summaries = (
         inflows.groupBy("originator_id", "funding_step", band.alias("band"))
-        .agg(F.min(money).alias("least"), F.max(money).alias("greatest"))
+        .agg(fundable(F.min(money)).alias("least"), fundable(F.max(money)).alias("greatest"))
         .withColumn("band", F.explode(F.sequence(F.col("band") - _BANDS_ABOVE, F.col("band"))))
         .withColumn("period", F.explode(F.array(funding_period, funding_period + 1)))
     )
-
-    def fits(funding: str) -> Column:
-        return (money <= F.col(funding)) & (money * 10 >= F.col(funding) * 9)
-
     placed = with_computed_once(outflows, band=band, period=floor_div(step, max_wait_steps))
     return (
         spread_join(placed, materialize(summaries), ["originator_id", "band", "period"])
@@ -58,7 +64,7 @@ def fundings(rows: DataFrame, max_wait_steps: int = 24) -> DataFrame:
     """
     moves_out = F.col("tx_type").isin(*HIGH_RISK_TYPES) & (F.col("amount") > 0) & F.col("step").isNotNull()
     inflow = F.struct(F.col("amount").alias("funding_amount"), F.col("originator_id").alias("funder_id"))
-    priced = rows.withColumn("money", exact("amount"))
+    priced = rows.withColumn("money", rounded("amount"))
     inflows = materialize(
         dated_transfers(priced)
         .select("beneficiary_id", "step", "money", inflow)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgersift.operators import lookalikes, networks
-from ledgersift.plans.layers import read_silver, read_transactions, read_valid_rows
+from ledgersift.plans.layers import read_transactions, read_valid_rows
 
 
 def transfer_networks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +23,7 @@ def transfer_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score accounts that were never flagged by the money they receive from flagged ones."""
-    return networks.propagate_risk(read_silver(spark, data_dir))
+    return networks.propagate_risk(read_valid_rows(spark, data_dir))
 
 
 def lookalike_accounts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ledgersift.session import default_settings, is_local
+from ledgersift.sources.files import SharedPath
 from ledgersift.sources.scratch import scratch_scope, snapshot
 from ledgersift.sources.warehouse import Warehouse
 
@@ -37,6 +38,7 @@ def _writer(rows: DataFrame, warehouse: Warehouse, table: str, every: str | None
 
 def append_to_table(rows: DataFrame, warehouse: Warehouse, table: str, every: str | None = None) -> StreamingQuery:
     """Append a stream to a table."""
+    SharedPath(warehouse.spark, warehouse.path(table)).make_folder()
     writer = _writer(rows, warehouse, table, every).format(warehouse.table_format)
     with default_settings(rows.sparkSession, _state_settings(rows.sparkSession)):
         return writer.option("path", warehouse.path(table)).toTable(warehouse.qualified(table))
