@@ -1,4 +1,4 @@
-"""Account ids and whole words in free text.
+"""Account ids, amounts and whole words in free text.
 
 Word boundaries and letter case are ASCII throughout, so an id that touches a Chinese character is
 still found. Java's own word boundary also counts other scripts' letters, hence the lookarounds.
@@ -16,6 +16,9 @@ WORD_END = r"(?!\w)"
 ACCOUNT_ID = rf"{WORD_START}([CM])[0-9]{{2,}}([0-9]{{2}}){WORD_END}"
 STARS = "***"
 
+# A number with one or two decimals, and possibly thousands separators, that is no part of a longer one.
+AMOUNT = r"(?<![\w.])[0-9]++(?:,[0-9]{3})*+\.[0-9]{1,2}+(?!\w|\.[0-9])"
+
 
 def ascii_lower(text: Column) -> Column:
     """Lower-case A to Z and leave every other character alone."""
@@ -37,6 +40,12 @@ def first_account_id(text: Column) -> Column:
     return F.regexp_substr(text, F.lit(ACCOUNT_ID))
 
 
+def amounts(text: Column) -> Column:
+    """Every amount of money in a text, in order and with repeats."""
+    written = F.regexp_extract_all(text, F.lit(AMOUNT), 0)
+    return F.transform(written, lambda amount: F.replace(amount, F.lit(",")).cast("double"))
+
+
 def mask_ids_in(text: Column) -> Column:
     """Rewrite each id in a text as its first character, three stars and its last two digits."""
     return F.regexp_replace(text, ACCOUNT_ID, f"$1{STARS}$2")

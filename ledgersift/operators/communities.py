@@ -25,26 +25,27 @@ def _choices(links: DataFrame, link_ends: int, seed: int) -> DataFrame:
 
 
 def _merges(choices: DataFrame, link_ends: int) -> DataFrame:
-    """Where each community that can still gain goes next: `(node, degree, gain, group)`."""
+    """Where each community that can still gain goes next: `(node, degree, gain, group)`.
+
+    Two that chose each other merge, and one that nobody chose joins its choice. The rest stay.
+    """
     applies = F.col("side") == 1
-    demand = (
-        choices.select("source", "source_degree", F.posexplode(F.array(*ENDS)).alias("side", "node"))
+    partner = F.max(F.when(~applies, F.col("target")))
+    best_suitor = F.max(F.when(applies, F.struct("gain", "lot", "source")))["source"]
+    standings = (
+        choices.select("*", F.posexplode(F.array(*ENDS)).alias("side", "node"))
         .groupBy("node")
         .agg(
-            F.count_if(applies).alias("suitors"),
-            F.max(F.when(applies, F.col("source"))).alias("suitor"),
+            F.least("node", F.when(partner == best_suitor, partner)).alias("home"),
             F.sum(F.when(applies, F.col("source_degree"))).alias("queue"),
         )
     )
-    # A community moves only if no other moves into it. Of two that chose just each other, one stays.
-    is_mutual = (F.col("source_suitors") == 1) & (F.col("source_suitor") == F.col("target"))
-    gives_way = (F.col("target_suitors") > 1) | (F.col("source") > F.col("target"))
-    is_free = (F.col("source_suitors") == 0) | (is_mutual & gives_way)
     # Those ahead in the queue have made the target heavier. Without this a hub would swallow all.
     place = F.pmod("lot", F.lit(1024)) / 1024
     grown = F.col("target_degree") + place * (F.col("target_queue") - F.col("source_degree"))
-    group = F.when(is_free & (_gain(grown, link_ends) > 0), F.col("target")).otherwise(F.col("source"))
-    merges = with_both_ends(choices, demand).select("source", "source_degree", "gain", group)
+    joins = F.col("source_queue").isNull() & (_gain(grown, link_ends) > 0)
+    group = F.when(joins, F.col("target_home")).otherwise(F.col("source_home"))
+    merges = with_both_ends(choices, standings).select("source", "source_degree", "gain", group)
     return merges.toDF("node", "degree", "gain", "group")
 
 

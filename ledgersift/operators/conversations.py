@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgersift.functions import payloads
 from ledgersift.functions.clock import floor_div, millis_between
-from ledgersift.functions.text import account_ids, first_account_id, has_content
+from ledgersift.functions.text import account_ids, amounts, first_account_id, has_content
 from ledgersift.operators.evaluation import with_computed_once
 from ledgersift.operators.lookups import PROFILE_TOOL, TRANSACTIONS_TOOL
 from ledgersift.operators.skew import running_max, running_min, spread_join, with_running
@@ -177,17 +177,24 @@ def severe_result_outcomes(messages: DataFrame, turns_per_block: int = TURNS_PER
     )
 
 
-def ungrounded_mentions(messages: DataFrame) -> DataFrame:
-    """The ids that the assistant stated before the user or a lookup had supplied them."""
-    named = messages.select(
-        "conv_id", "turn", "role", "author", F.posexplode(account_ids(F.col("text"))).alias("position", "account_id")
-    )
-    sources = named.where(_has_role("user", "tool"))
-    supplied = sources.groupBy("conv_id", "account_id").agg(F.min("turn").alias("supplied_at"))
+def _ungrounded(messages: DataFrame, facts: Column, fact: str) -> DataFrame:
+    """The `facts` of assistant messages that no earlier user or tool message of the conversation holds."""
+    named = messages.select("conv_id", "turn", "role", "author", F.posexplode(facts).alias("position", fact))
+    supplied = named.where(_has_role("user", "tool")).groupBy("conv_id", fact).agg(F.min("turn").alias("supplied_at"))
     stated = named.where(_has_role("assistant")).distinct()
     return (
-        spread_join(stated, supplied, ["conv_id", "account_id"], "left")
+        spread_join(stated, supplied, ["conv_id", fact], "left")
         .where(F.col("supplied_at").isNull() | (F.col("supplied_at") > F.col("turn")))
-        .groupBy("conv_id", "turn", "account_id", "author")
+        .groupBy("conv_id", "turn", fact, "author")
         .agg(F.count("*").cast("int").alias("mentions"))
     )
+
+
+def ungrounded_accounts(messages: DataFrame) -> DataFrame:
+    """The ids that the assistant stated before the user or a lookup had supplied them."""
+    return _ungrounded(messages, account_ids(F.col("text")), "account_id")
+
+
+def ungrounded_amounts(messages: DataFrame) -> DataFrame:
+    """The amounts that the assistant made up or worked out itself. Amounts compare by value, not spelling."""
+    return _ungrounded(messages, amounts(F.col("text")), "amount")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgersift.operators import cycles, trails, typologies
+from ledgersift.operators import alerts, cycles, trails, typologies
 from ledgersift.plans.layers import read_silver, read_transactions, read_valid_rows
 
 
@@ -44,3 +44,8 @@ def round_trip_cycles(spark: SparkSession, data_dir: str, **thresholds) -> DataF
 def trace_flagged_money(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace money from system-flagged transfers forward in time, through any number of accounts."""
     return trails.trace_flagged_money(read_silver(spark, data_dir))
+
+
+def account_alert_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gather each account's alerts, since one that shows several patterns deserves the first look."""
+    return alerts.alert_digest(read_transactions(spark, data_dir))

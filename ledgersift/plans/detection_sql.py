@@ -109,3 +109,19 @@ arrivals(account_id, arrival, length) USING KEY (account_id, arrival) AS (
 )
 SELECT account_id, min(arrival)::INT AS first_step, min(length) AS min_transfers FROM arrivals GROUP BY account_id
 """
+
+ACCOUNT_ALERT_DIGEST = f"""
+SELECT account_id, count(*) FILTER (pattern = 'structuring') AS structuring_episodes,
+    count(*) FILTER (pattern = 'pass-through') AS pass_throughs,
+    count(*) FILTER (pattern = 'round trip') AS round_trips,
+    count(*) FILTER (pattern = 'reactivation') AS reactivations, count(*) FILTER (pattern = 'outlier') AS outliers,
+    count(DISTINCT pattern)::INT AS patterns, max(step) AS last_alert_step
+FROM (
+    SELECT account_id, last_step AS step, 'structuring' AS pattern FROM ({STRUCTURING_ALERTS})
+    UNION ALL SELECT originator_id, step, 'pass-through' FROM ({PASS_THROUGH_TRANSFERS})
+    UNION ALL SELECT account_id, return_step, 'round trip' FROM ({ROUND_TRIP_CYCLES})
+    UNION ALL SELECT account_id, step, 'reactivation' FROM ({DORMANT_REACTIVATIONS})
+    UNION ALL SELECT originator_id, step, 'outlier' FROM ({AMOUNT_OUTLIERS})
+)
+GROUP BY account_id
+"""

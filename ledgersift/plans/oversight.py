@@ -36,7 +36,12 @@ def missed_severe_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ungrounded_account_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the ids that the assistant stated although neither the user nor a lookup had given them."""
-    return conversations.ungrounded_mentions(_messages(spark, data_dir))
+    return conversations.ungrounded_accounts(_messages(spark, data_dir))
+
+
+def ungrounded_amount_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the amounts in findings that came from no lookup, since all arithmetic belongs in the tables."""
+    return conversations.ungrounded_amounts(_messages(spark, data_dir))
 
 
 def egress_leak_audit(spark: SparkSession, data_dir: str) -> DataFrame:

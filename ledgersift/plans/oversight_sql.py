@@ -79,17 +79,28 @@ FROM severe LEFT JOIN messages AS finding
 GROUP BY severe.conv_id, severe.turn, account_id, total_discrepancy_amount
 """
 
-UNGROUNDED_ACCOUNT_MENTIONS = f"""{WITH_MESSAGES},
-named AS (SELECT conv_id, turn, role, author, unnest(ids) AS account_id FROM messages)
-SELECT conv_id, turn, account_id, author, count(*)::INT AS mentions
-FROM named
-WHERE role = 'assistant' AND NOT EXISTS (
-    FROM named AS earlier
-    WHERE earlier.conv_id = named.conv_id AND earlier.account_id = named.account_id
-        AND earlier.turn < named.turn AND earlier.role IN ('user', 'tool')
-)
-GROUP BY conv_id, turn, account_id, author
-"""
+
+def _ungrounded(facts: str, fact: str) -> str:
+    return f"""{WITH_MESSAGES},
+    named AS (SELECT conv_id, turn, role, author, unnest({facts}) AS {fact} FROM messages)
+    SELECT conv_id, turn, {fact}, author, count(*)::INT AS mentions
+    FROM named
+    WHERE role = 'assistant' AND NOT EXISTS (
+        FROM named AS earlier
+        WHERE earlier.conv_id = named.conv_id AND earlier.{fact} = named.{fact}
+            AND earlier.turn < named.turn AND earlier.role IN ('user', 'tool')
+    )
+    GROUP BY conv_id, turn, {fact}, author
+    """
+
+
+_AMOUNTS = r"""[
+    replace(word, ',', '')::DOUBLE FOR word IN regexp_extract_all(text, '\.?\w+(,\d{3})*(\.\d\w*)*')
+    IF regexp_full_match(word, '\d+(,\d{3})*\.\d\d?')
+]"""
+
+UNGROUNDED_ACCOUNT_MENTIONS = _ungrounded("ids", "account_id")
+UNGROUNDED_AMOUNT_MENTIONS = _ungrounded(_AMOUNTS, "amount")
 
 EGRESS_LEAK_AUDIT = f"""
 WITH released AS (SELECT DISTINCT conv_id, turn, text FROM agent_messages WHERE author = 'Egress_Filter')

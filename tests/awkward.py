@@ -39,6 +39,7 @@ TEXTS = [
     "The TOOL CALL, the tools and a toolkit ran on audit_store.ledger_gold for C7001.",
     "vault.east (standby)x, vault.east (standby), vaultXeast (standby) and 工具tool工具",
     "A SEVERE case: C7005.",
+    "It is short by 12.50, not 1,204.5, as of 1.3.2025 in v2.10 at 0.125.",
     "No Discrepancy on C7002 or C17002.",
 ]
 

@@ -1,3 +1,5 @@
+"""Findings, answers and redaction. The requests and drafts written here are made up for the tests."""
+
 import random
 import re
 

@@ -61,6 +61,11 @@ def test_ids_stand_alone(spark):
     assert evaluate(spark, text.mask_id, ["C12", "c123", "😀abc😀"], "string") == ["***", "c***23", "😀***c😀"]
 
 
+def test_amounts_are_read_by_value(spark):
+    texts = ["Short by 1,204.50, or 7.5.", '{"amount":500.0,"step":3}', "Case 12 of 1.3.2025, v2.10, rate 0.125"]
+    assert evaluate(spark, text.amounts, texts, "string") == [[1204.5, 7.5], [500.0], []]
+
+
 def test_screening_tells_attacks_from_near_misses(spark):
     # These requests are made up for the test.
     cases = {
@@ -84,6 +89,7 @@ def test_screening_patterns_can_be_replaced(spark):
 
 
 def test_only_whole_arrays_of_objects_are_counted(spark):
+    # The broken JSON is made up for the test.
     cases = {"[]": 0, ' [{"a": 1}, {}] ': 2, **dict.fromkeys(["[{}] x", "[{}], 1", "[{}, 1]", "{}", "[{'a': 1}]"])}
     counts = evaluate(spark, lambda value: payloads.object_count(payloads.parse_strictly(value)), list(cases), "string")
     assert counts == list(cases.values())

@@ -46,7 +46,7 @@ def test_limits_must_be_positive():
 
 
 def _label_from_history(calls: list[tuple], policy: GuardPolicy) -> list[tuple]:
-    """Judge every call by looking back over all admitted ones, keeping no other state."""
+    """Label every call by looking back over all admitted ones, keeping no other state."""
     admitted, labels = [], []
     for call in sorted(set(calls), key=lambda call: (call[3], call[0])):
         call_id, scope, account, ts, fails = call

@@ -39,6 +39,7 @@ def test_a_new_application_continues_from_a_stored_layer(spark, sample_csv, ware
     assert_rows(layers.store_gold(restarted), sample.PROFILES)
 
 
+# These hostile names are made up for the test.
 @pytest.mark.parametrize("name", ["", "..", "a/b", "x; DROP TABLE gold"])
 def test_names_cannot_act_as_paths_or_statements(spark, warehouse, name):
     with pytest.raises(ValueError):

@@ -15,6 +15,7 @@ def _with_parsed_payload(rows: list[tuple]) -> list[tuple]:
     return sorted((*row[:-1], json.loads(row[-1], object_pairs_hook=list)) for row in rows)
 
 
+# The injection attempt is made up for the test.
 @pytest.mark.parametrize("account", ["C20002", "c99999", " C99999", "C9999%", "x' OR '1'='1", None])
 def test_an_account_matches_only_exactly(sample_warehouse, account):
     assert lookups.profile_of(sample_warehouse.table(GOLD), account).isEmpty()
