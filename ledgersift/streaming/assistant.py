@@ -18,16 +18,19 @@ def start_answers(
 ) -> StreamingQuery:
     """Answer each request once from the stored silver and gold tables, and append the redacted answer.
 
-    A repeat can be any amount late, so the ids of all answered requests stay in the state.
+    A repeat can be any amount late, so the table of answers, and no expiring state, says what is new.
     """
 
     def answer(batch: DataFrame, batch_id: int) -> None:
-        answers = answer_requests(batch, warehouse.table(SILVER), warehouse.table(GOLD), terms)
+        unanswered = batch.distinct()
+        if batch_id:
+            earlier = warehouse.table(table).where(F.col(sinks.BATCH_ID) < batch_id)
+            unanswered = unanswered.join(earlier, "request_id", "left_anti")
+        answers = answer_requests(unanswered, warehouse.table(SILVER), warehouse.table(GOLD), terms)
         sinks.append_batch(warehouse, table, answers, batch_id)
 
-    real = requests.where(~is_end_of_input("requested_at"))
-    unanswered = real.select("request_id", "requested_at", "text").dropDuplicates(["request_id"])
-    return sinks.for_each_batch(unanswered, "append", answer, warehouse, table, every)
+    asked = requests.where(~is_end_of_input("requested_at")).select("request_id", "requested_at", "text")
+    return sinks.for_each_batch(asked, "append", answer, warehouse, table, every)
 
 
 def unanswered_calls(messages: DataFrame, timeout_seconds: int = 60) -> DataFrame:

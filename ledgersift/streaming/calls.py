@@ -9,17 +9,14 @@ from ledgersift.operators.guard_rules import DEFAULT_POLICY, GuardPolicy
 from ledgersift.operators.guards import CALL_COLUMNS, guarded_account, label_next_calls
 from ledgersift.sources.warehouse import Warehouse
 from ledgersift.streaming import sinks
-from ledgersift.streaming.clock import paced_by
-
-
-def _timely_calls(log: DataFrame, max_late_seconds: float) -> DataFrame:
-    timely = log.where(micros_between("ts", "logged_at") <= max_late_seconds * MICROS_PER_SECOND)
-    return paced_by(timely, "ts", log, "logged_at", max_late_seconds)
+from ledgersift.streaming.clock import distinct_when_due, paced_by
 
 
 def due_calls(log: DataFrame, max_late_seconds: float) -> DataFrame:
-    """Each call that was logged in time, once, as soon as no earlier one can arrive. Needs append mode."""
-    return _timely_calls(log, max_late_seconds).groupBy(*CALL_COLUMNS).count().drop("count")
+    """Each call that was logged in time, once, as soon as no earlier one can arrive."""
+    is_timely = micros_between("ts", "logged_at") <= max_late_seconds * MICROS_PER_SECOND
+    timely = log.where(is_timely).select(*CALL_COLUMNS, "logged_at")
+    return distinct_when_due(paced_by(timely, "ts", log, "logged_at", max_late_seconds))
 
 
 def guards_table(table: str, batch_id: int) -> str:
@@ -57,8 +54,7 @@ def call_health(log: DataFrame, window: str = "5 minutes", max_late_seconds: flo
     A stream has no exact distinct count, so calls are totalled per account first.
     """
     per_account = (
-        _timely_calls(log, max_late_seconds)
-        .dropDuplicates(["call_id", "ts"])
+        due_calls(log, max_late_seconds)
         .groupBy(F.window("ts", window), "scope_id", guarded_account(F.col("account_id")).alias("account"))
         .agg(
             F.count("*").alias("calls"),

@@ -31,3 +31,12 @@ def paced_by(events: DataFrame, event_time: str, arrivals: DataFrame, arrival: s
     # No tick passes this filter, and Spark cannot move it below the watermark, which has to see them all.
     silent_clock = clock.where(F.unix_micros(event_time) > END_OF_INPUT)
     return silent_clock.unionByName(events, allowMissingColumns=True)
+
+
+def distinct_when_due(events: DataFrame) -> DataFrame:
+    """Each distinct row once, when the watermark passes it. Needs append mode.
+
+    Unlike streaming `dropDuplicates` this combines copies before the shuffle, so a flood of them
+    does not land in one task.
+    """
+    return events.groupBy(*events.columns).count().drop("count")

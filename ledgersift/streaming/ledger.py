@@ -15,7 +15,7 @@ from ledgersift.sources import csv_files
 from ledgersift.sources.layout import BRONZE, GOLD, SILVER, account_shard, mergeable_gold
 from ledgersift.sources.warehouse import Warehouse
 from ledgersift.streaming import sinks
-from ledgersift.streaming.clock import paced_by
+from ledgersift.streaming.clock import distinct_when_due, paced_by
 
 
 def first_deliveries(feed: DataFrame) -> DataFrame:
@@ -96,8 +96,7 @@ def velocity_alerts(
     )
     window = F.window("booked_at", f"{window_steps} hours", f"{slide_steps} hours", f"{FIRST_HOUR % slide_steps} hours")
     return (
-        paced_by(timely, "booked_at", feed, "received_at", late_seconds)
-        .dropDuplicates()
+        distinct_when_due(paced_by(timely, "booked_at", feed, "received_at", late_seconds))
         .groupBy(window, "account_id")
         .agg(F.count("*").alias("tx_count"), total_of(exact("amount")).alias("volume"))
         .where(F.col("tx_count") >= min_transactions)

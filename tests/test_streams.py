@@ -6,12 +6,15 @@ from urllib.parse import urlparse
 
 import pytest
 
+from ledgersift.plans import streams, streams_sql
 from ledgersift.sources.inputs import SCHEMAS
-from ledgersift.sources.layout import GOLD, SILVER
+from ledgersift.sources.layout import BRONZE, GOLD, SILVER
+from ledgersift.sources.warehouse import Warehouse
 from ledgersift.streaming import assistant, calls, ledger, sinks
 from ledgersift.streaming.clock import end_of_input
 from tests.awkward import START
-from tests.compare import assert_rows, frame
+from tests.compare import assert_matches_sql, assert_rows, frame
+from tests.sample import LEDGER_CSV
 
 OUTPUT = "output"
 
@@ -81,6 +84,34 @@ def test_gold_counts_a_repeated_batch_once(warehouse):
     assert_rows(profile, [(2, 80.0, _at(3))])
 
 
+def test_a_request_is_answered_once_however_often_it_or_its_batch_comes(spark, sample_warehouse):
+    terms = frame(spark, [], SCHEMAS["redaction_terms"])
+    requests = LiveLog(
+        sample_warehouse, "text_requests", lambda log: assistant.start_answers(log, sample_warehouse, OUTPUT, terms)
+    )
+    # The requests are made up for the test.
+    requests.deliver((1, "Audit C99999.", 1, _at(0)))
+    requests.deliver((1, "Audit C99999.", 1, _at(0)), (2, "Hello.", 1, _at(1)), (2, "Hello.", 1, _at(1)))
+    _forget_last_commit(sample_warehouse, OUTPUT)
+    requests.catch_up()
+    assert_rows(sample_warehouse.table(OUTPUT).select("request_id", "status"), [(1, "OK"), (2, "NO_ACCOUNT")])
+
+
+def test_a_new_application_loads_only_the_files_that_are_new(spark, warehouse, tmp_path):
+    (tmp_path / "monday.csv").write_text(LEDGER_CSV)
+    ledger.start_bronze(str(tmp_path), warehouse).awaitTermination()
+    (tmp_path / "tuesday.csv").write_text(LEDGER_CSV)
+    restarted, reader = (Warehouse.open(spark, warehouse.namespace + suffix, warehouse.location) for suffix in "12")
+    ledger.start_bronze(str(tmp_path), restarted).awaitTermination()
+    assert reader.table(BRONZE).count() == 26
+
+
+@pytest.mark.parametrize(("name", "waves"), [("guard_call_stream", 1), ("call_health_stream", 8)])
+def test_the_cut_into_batches_makes_no_difference(spark, awkward_data, name, waves):
+    result = getattr(streams, name)(spark, awkward_data, waves)
+    assert_matches_sql(result, awkward_data, getattr(streams_sql, name.upper()))
+
+
 def test_calls_wait_until_no_earlier_one_can_come_and_idle_scopes_are_dropped(warehouse):
     def call(number, scope, second, logged, fails=False):
         return number, scope, "C1001", _at(second), fails, None, _at(logged)
