@@ -3,11 +3,11 @@
 A lane is whatever owns one guard state. The log is sorted by lane and time and cut into slices of
 equal size, and all slices are labelled at once, each as if its first lane began there. A lane that
 really began in the slice before is then labelled again from the state in which that slice left
-it, until every handover agrees. Guards soon forget, so one repeat is usually enough. At worst the
-slices of a lane are taken one after another, and no task ever holds more than a slice.
+it, until every handover agrees. A guard forgets its past in any lull, so one repeat is usually
+enough. A lane that is over its limit without pause is taken slice after slice, but even then no
+task holds more than one.
 """
 
-import itertools
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from ledgersift.operators.guard_rules import DEFAULT_POLICY, Guard, GuardPolicy
-from ledgersift.sources.scratch import Snapshot, materialize, snapshot
+from ledgersift.sources.scratch import Snapshot, read_together, snapshot
 
 # Tasks receive this module's code with their closure, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -103,14 +103,15 @@ class _Labeller:
             yield pa.RecordBatch.from_pylist([piece.seam()], schema=schema)
 
 
-def _attempt(pieces: DataFrame, labeller: _Labeller, number: int) -> tuple[DataFrame, DataFrame]:
-    """Label sorted pieces once, and return the labelled calls and the seams."""
+def _attempt(pieces: DataFrame, labeller: _Labeller, number: int) -> Snapshot:
+    """Label sorted pieces once, and store their calls and seams."""
     schema = StructType([*pieces.schema.toNullable(), *from_arrow_schema(_LABELS)])
-    labelled = pieces.mapInArrow(labeller, schema).drop(*_guard_inputs())
-    output = materialize(labelled).withColumn("attempt", F.lit(number))
-    is_seam = F.col("status").isNull()
-    seams = output.where(is_seam).withColumnRenamed("call_id", "first_call")
-    return output.where(~is_seam), seams.select(*_PIECE, "first_call", "entry_state", "exit_state", "attempt")
+    return snapshot(pieces.mapInArrow(labeller, schema).drop(*_guard_inputs()).withColumn("attempt", F.lit(number)))
+
+
+def _seams_of(attempt: Snapshot) -> DataFrame:
+    seams = attempt.rows.where(F.col("status").isNull())
+    return seams.select(*_PIECE, F.col("call_id").alias("first_call"), "entry_state", "exit_state", "attempt")
 
 
 def _check_seams(seams: DataFrame, redo_all: bool) -> Snapshot:
@@ -128,11 +129,11 @@ def _check_seams(seams: DataFrame, redo_all: bool) -> Snapshot:
     return snapshot(checked, slices_to_redo=F.collect_list(F.when(F.col("redo"), F.col("slice"))))
 
 
-def _stale_pieces(labelled: DataFrame, seams: Snapshot) -> DataFrame:
+def _stale_pieces(first_attempt: Snapshot, seams: Snapshot) -> DataFrame:
     """The calls to label again, sorted, with the handed-over state on the first of each piece."""
     slices = seams.metrics["slices_to_redo"]
     return (
-        labelled.where(F.col("slice").isin(slices))
+        first_attempt.rows.where(F.col("slice").isin(slices) & F.col("status").isNotNull())
         .join(seams.rows.where("redo").select(*_PIECE, "first_call", "handed_over"), _PIECE)
         .withColumn("entry_state", F.when(F.col("call_id") == F.col("first_call"), F.col("handed_over")))
         .withColumns(_guard_inputs())
@@ -145,15 +146,14 @@ def _settle(rows: DataFrame, labeller: _Labeller, slices: int | None) -> tuple[D
     """The labelled calls and the seams, once all handovers agree."""
     sliced = rows.repartitionByRange(slices, *_CALL_ORDER) if slices else rows.repartitionByRange(*_CALL_ORDER)
     pieces = sliced.sortWithinPartitions(*_CALL_ORDER).withColumn("slice", F.spark_partition_id())
-    first_labels, first_seams = _attempt(pieces, labeller, 0)
-    labels, seams = first_labels, _check_seams(first_seams, redo_all=True)
-    for number in itertools.count(1):
-        if not seams.metrics["slices_to_redo"]:
-            break
-        new_labels, new_seams = _attempt(_stale_pieces(first_labels, seams).select(*pieces.columns), labeller, number)
-        labels = labels.union(new_labels)
+    attempts = [_attempt(pieces, labeller, 0)]
+    seams = _check_seams(_seams_of(attempts[0]), redo_all=True)
+    while seams.metrics["slices_to_redo"]:
+        attempts.append(_attempt(_stale_pieces(attempts[0], seams).select(*pieces.columns), labeller, len(attempts)))
+        new_seams = _seams_of(attempts[-1])
         seams = _check_seams(seams.rows.select(*new_seams.columns).union(new_seams), redo_all=False)
-    if labels is not first_labels:
+    labels = read_together(attempts).where(F.col("status").isNotNull())
+    if len(attempts) > 1:
         # At most one piece per slice was redone.
         redone = seams.rows.where(F.col("attempt") > 0).select(*_PIECE, F.col("attempt").alias("final"))
         labels = labels.join(F.broadcast(redone), _PIECE, "left")

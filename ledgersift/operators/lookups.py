@@ -113,8 +113,8 @@ def _transactions_outcome(row_count: Column) -> tuple[Column, Column]:
     return status, message
 
 
-def _rows_returned() -> Column:
-    return F.least(F.coalesce("total_transactions", F.lit(0)), F.coalesce("k", F.lit(0))).cast("int")
+def _rows_returned(available: Column) -> Column:
+    return F.least(F.coalesce(available, F.lit(0)), F.coalesce("k", F.lit(0))).cast("int")
 
 
 def lookup_statuses(requests: DataFrame, gold: DataFrame) -> DataFrame:
@@ -122,7 +122,7 @@ def lookup_statuses(requests: DataFrame, gold: DataFrame) -> DataFrame:
     status, message = _transactions_outcome(F.col("row_count"))
     return (
         spread_join(with_limits(requests, "account_id"), gold, ["account_id"], "left")
-        .withColumn("row_count", _rows_returned())
+        .withColumn("row_count", _rows_returned(F.col("total_transactions")))
         .select("request_id", "k", "row_count", status.alias("status"), message.alias("message"))
     )
 
@@ -136,13 +136,13 @@ def answer_lookups(requests: DataFrame, silver: DataFrame, gold: DataFrame) -> D
     def by_tool(profile: Column, transactions: Column, unknown: int | str | None = None) -> Column:
         return F.when(wants_profile, profile).when(wants_records, transactions).otherwise(unknown)
 
-    count, status = F.col("record_count"), F.col("status")
+    count, status, has_profile = F.col("record_count"), F.col("status"), F.col("total_transactions").isNotNull()
     records_status, records_message = _transactions_outcome(count)
     found = by_tool(records_json(F.array(F.struct(*PROFILE_COLUMNS))), records_json(F.slice("records", 1, count)))
     refusal = status_json(status, by_tool(not_found(NO_PROFILE), records_message, NO_SUCH_TOOL))
     return (
         spread_join(with_limits(requests, "account_id", "tool_name"), accounts, ["account_id"], "left")
-        .withColumn("record_count", by_tool(F.col("total_transactions").isNotNull().cast("int"), _rows_returned(), 0))
+        .withColumn("record_count", by_tool(has_profile.cast("int"), _rows_returned(F.array_size("records")), 0))
         .withColumn("status", by_tool(F.when(count > 0, "OK").otherwise("NOT_FOUND"), records_status, "UNKNOWN_TOOL"))
         .select("request_id", status, count, F.when(count > 0, found).otherwise(refusal).alias("payload"))
     )

@@ -6,7 +6,7 @@ it gives the planner the true size of the data, so a side is broadcast only if i
 
 import functools
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
@@ -90,3 +90,9 @@ def snapshot(rows: DataFrame, **metrics: Column) -> Snapshot:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, for a plan that reads them several times."""
     return snapshot(rows).rows
+
+
+def read_together(parts: Sequence[Snapshot]) -> DataFrame:
+    """The rows of snapshots with one schema, as a single scan however many there are."""
+    first = parts[0].rows
+    return first.sparkSession.read.schema(first.schema).parquet(*(str(part.folder) for part in parts))

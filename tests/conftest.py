@@ -10,9 +10,11 @@ from ledgersift.sources.warehouse import Warehouse
 from tests import awkward, sample
 
 # Tests run many small queries once each, so time spent on compiling them well is never won back.
+_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 _SETTINGS = {
-    "spark.sql.shuffle.partitions": "8",
     "spark.sql.codegen.wholeStage": "false",
+    "spark.sql.shuffle.partitions": "8",
+    "spark.stage.maxConsecutiveAttempts": "50",
     # Far from UTC and not a whole number of hours from it, to show that no result depends on it.
     "spark.sql.session.timeZone": "Asia/Kathmandu",
 }
@@ -20,7 +22,7 @@ _SETTINGS = {
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    os.environ.setdefault("SPARK_SUBMIT_OPTS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+    os.environ.setdefault("SPARK_SUBMIT_OPTS", _JVM_OPTIONS)
     session = get_session("local[*]", _SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session

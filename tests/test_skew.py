@@ -1,6 +1,5 @@
 """One key may hold a third of all rows. These tests show that its work is split and stays exact."""
 
-import itertools
 import random
 import statistics
 
@@ -77,7 +76,7 @@ def test_latest_transactions_are_cut_before_the_shuffle(sample_warehouse):
         (conversations.profile_first_outcomes, oversight_sql.PROFILE_FIRST_AUDIT),
         (conversations.severe_result_outcomes, oversight_sql.MISSED_SEVERE_FINDINGS),
     ],
-    ids=itertools.count(),
+    ids=["call results", "profile first", "severe results"],
 )
 def test_conversations_cut_into_blocks_give_the_same_result(spark, awkward_data, check, sql):
     assert_matches_sql(check(read_input(spark, awkward_data, "agent_messages"), turns_per_block=5), awkward_data, sql)
