@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgersift.operators import findings, lookups
-from ledgersift.plans import layers
+from ledgersift.plans import incremental, layers
 from ledgersift.plans.catalog import all_jobs
 from ledgersift.session import get_session
 from ledgersift.sources.inputs import SCHEMAS, read_input
@@ -35,9 +35,18 @@ def _refresh(args: argparse.Namespace) -> None:
     warehouse = _warehouse(get_session(args.master), args)
     if args.start == BRONZE:
         layers.store_bronze(warehouse, args.csv)
+    store_silver = incremental.store_mergeable_silver if args.mergeable else layers.store_silver
+    store_gold = incremental.store_mergeable_gold if args.mergeable else layers.store_gold
     if args.start != GOLD:
-        layers.store_silver(warehouse)
-    print(f"{layers.store_gold(warehouse).count()} profiles in {warehouse.qualified(GOLD)}")
+        store_silver(warehouse, warehouse.table(BRONZE))
+    print(f"{store_gold(warehouse).count()} profiles in {warehouse.qualified(GOLD)}")
+
+
+def _merge(args: argparse.Namespace) -> None:
+    spark = get_session(args.master)
+    warehouse, feed = _warehouse(spark, args), read_input(spark, args.data, "ledger_feed")
+    incremental.merge_deliveries(warehouse, feed)
+    print(f"{incremental.update_profiles(warehouse, feed).count()} profiles are new or changed")
 
 
 def _look_up(args: argparse.Namespace) -> None:
@@ -96,6 +105,10 @@ def _parser() -> argparse.ArgumentParser:
     refresh = command("refresh", "rebuild bronze, silver and gold", handle=_refresh)
     refresh.add_argument("--csv", help="a ledger CSV file, glob or folder")
     refresh.add_argument("--start", choices=[BRONZE, SILVER, GOLD], default=BRONZE, help="the first layer to rebuild")
+    refresh.add_argument("--mergeable", action="store_true", help="partition silver and gold for the merge command")
+
+    merge = command("merge", "apply deliveries to silver and gold", handle=_merge)
+    merge.add_argument("--data", required=True, help="the folder that holds ledger_feed.parquet")
 
     profile = command("profile", "print an account's profile", handle=_look_up, tool=lookups.PROFILE_TOOL, limit=None)
     profile.add_argument("account")

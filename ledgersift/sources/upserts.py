@@ -32,7 +32,11 @@ class MergeableTable:
     partition: str
 
     def read(self) -> DataFrame:
-        return self.warehouse.table(self.name)
+        """The stored rows. Raises ValueError if the table was built in another layout."""
+        stored = self.warehouse.table(self.name)
+        if self.partition not in stored.columns:
+            raise ValueError(f"{self.name} cannot be merged into: it is not partitioned by {self.partition}")
+        return stored
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Replace the table in full, giving up any merge that was left unfinished."""

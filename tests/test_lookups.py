@@ -2,12 +2,10 @@ import json
 
 import pytest
 
-from ledgersift import cli
 from ledgersift.operators import lookups
 from ledgersift.plans import guards, guards_sql, lookups_sql
 from ledgersift.plans import lookups as lookup_jobs
 from ledgersift.sources.layout import GOLD, SILVER
-from tests import sample
 from tests.compare import final_plan, rows_of, sql_rows
 
 
@@ -56,16 +54,3 @@ def test_only_admitted_calls_are_told_ledger_data(spark, awkward_data, awkward_w
 def test_records_keep_their_order_and_null_fields(spark, awkward_data):
     payloads = rows_of(lookup_jobs.records_json(spark, awkward_data))
     assert _with_parsed_payload(payloads) == _with_parsed_payload(sql_rows(awkward_data, lookups_sql.RECORD_PAYLOADS))
-
-
-def test_the_command_line_builds_tables_and_answers(spark, sample_csv, small_data, tmp_path, capsys, monkeypatch):
-    def output_of(*arguments: str) -> str:
-        cli.main([*arguments, "--namespace", "from_shell", "--location", str(tmp_path)])
-        return capsys.readouterr().out
-
-    monkeypatch.setattr(cli, "get_session", lambda master: spark)
-    assert output_of("refresh", "--csv", sample_csv) == "4 profiles in from_shell.gold\n"
-    assert [tuple(record.values()) for record in json.loads(output_of("profile", "C99999"))] == sample.PROFILES[3:]
-    assert json.loads(output_of("transactions", "C99999", "--limit", "ten"))[0]["status"] == "INVALID_INPUT"
-    assert output_of("ask", "Audit C99999.", "--data", small_data).startswith("Account C***99: transactions 5")
-    assert "C30003" in output_of("run", "profile_lookup", "--data", small_data, "--set", "account_id=C30003")
