@@ -12,20 +12,33 @@ from pyspark.sql import functions as F
 MONEY = "decimal(28,2)"
 HALF_CENT = 0.005
 
+# The largest value that is summed exactly. Only a corrupt cell is larger, and it must not stop a job.
+CEILING = 1e25
+
 
 def is_finite(value: Column) -> Column:
     """False for NaN and the infinities, null for null."""
     return F.abs(value) < math.inf
 
 
+def _column(value: Column | str) -> Column:
+    return F.col(value) if isinstance(value, str) else value
+
+
 def exact(value: Column | str) -> Column:
-    """Round half up to cents. A value of 10^26 or more does not fit and is an error."""
-    return (F.col(value) if isinstance(value, str) else value).cast(MONEY)
+    """Round half up to cents. A value beyond the `CEILING` counts as that."""
+    value = _column(value)
+    return F.when(F.abs(value) <= CEILING, value).otherwise(F.signum(value) * CEILING).cast(MONEY)
+
+
+def beyond_ceiling(value: Column | str) -> Column:
+    """The part of a non-negative value that `exact` leaves out."""
+    return F.greatest(_column(value) - CEILING, F.lit(0.0))
 
 
 def rounded(value: Column | str) -> Column:
-    """The `exact` value as a double. Such doubles compare like the exact values, and much faster."""
-    return exact(value).cast("double")
+    """Round half up to cents, as a double. Such doubles compare like the exact values, and much faster."""
+    return F.round(value, 2)
 
 
 def total_of(money: Column | str) -> Column:
@@ -47,4 +60,4 @@ def mean_of(total: Column, count: Column) -> Column:
 
 def money_text(value: Column) -> Column:
     """Two decimals and never an exponent."""
-    return value.cast("decimal(38,2)").cast("string")
+    return F.when(F.abs(value) > CEILING, F.format_string("%.2f", value)).otherwise(value.cast(MONEY).cast("string"))

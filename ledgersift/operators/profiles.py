@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgersift.functions.ledger import day_of, severity_of
-from ledgersift.functions.money import exact, mean_of
+from ledgersift.functions.money import beyond_ceiling, exact, mean_of
 from ledgersift.operators.skew import spread_join
 
 MEASURES = (
@@ -24,6 +24,8 @@ _TALLIES = {
     "tally_high_risk": F.sum,
     "tally_discrepancy": F.sum,
     "tally_flag": F.max,
+    "tally_volume_overflow": F.sum,
+    "tally_discrepancy_overflow": F.sum,
 }
 
 # Stands for a missing step, and sorts after every real one.
@@ -40,6 +42,8 @@ def tallies(silver: DataFrame, *keep: Column | str) -> DataFrame:
         F.col("is_high_risk_tx_type").alias("tally_high_risk"),
         exact("orig_balance_discrepancy").alias("tally_discrepancy"),
         F.col("is_system_flagged").alias("tally_flag"),
+        beyond_ceiling("amount").alias("tally_volume_overflow"),
+        beyond_ceiling("orig_balance_discrepancy").alias("tally_discrepancy_overflow"),
     )
 
 
@@ -54,13 +58,13 @@ def _tallies_over(window: WindowSpec) -> dict[str, Column]:
 
 def measures() -> dict[str, Column]:
     """The six published measures, from a row's tallies."""
-    count, volume = F.col("tally_count"), F.col("tally_volume")
+    count, volume, overflow = F.col("tally_count"), F.col("tally_volume"), F.col("tally_volume_overflow")
     return {
         "total_transactions": count,
-        "total_volume_moved": volume.cast("double"),
-        "avg_tx_size": mean_of(volume, count),
+        "total_volume_moved": volume.cast("double") + overflow,
+        "avg_tx_size": mean_of(volume, count) + overflow / count,
         "high_risk_tx_count": F.col("tally_high_risk"),
-        "total_discrepancy_amount": F.col("tally_discrepancy").cast("double"),
+        "total_discrepancy_amount": F.col("tally_discrepancy").cast("double") + F.col("tally_discrepancy_overflow"),
         "has_prior_system_flags": F.col("tally_flag"),
     }
 
@@ -115,6 +119,9 @@ def profiles_as_of(requests: DataFrame, silver: DataFrame) -> DataFrame:
     def total(name: str, window: WindowSpec) -> Column:
         return F.sum(f"tally_{name}").over(window)
 
+    def money(name: str, window: WindowSpec) -> Column:
+        return total(name, window).cast("double") + total(f"{name}_overflow", window)
+
     def severity(window: WindowSpec) -> Column:
         return F.when(total("count", window) > 0, severity_of(total("discrepancy", window)))
 
@@ -124,8 +131,8 @@ def profiles_as_of(requests: DataFrame, silver: DataFrame) -> DataFrame:
     so_far = account.orderBy("moment")
     known = F.struct(
         total("count", so_far).alias("known_transactions"),
-        total("volume", so_far).cast("double").alias("known_volume"),
-        total("discrepancy", so_far).cast("double").alias("known_discrepancy"),
+        money("volume", so_far).alias("known_volume"),
+        money("discrepancy", so_far).alias("known_discrepancy"),
         severity(so_far).alias("severity_then"),
     )
     timeline = (

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.functions.ledger import TRANSACTION_KEY
-from ledgersift.functions.money import exact, is_finite, rounded
+from ledgersift.functions.money import beyond_ceiling, exact, is_finite, rounded
 from ledgersift.functions.text import ascii_lower
 from ledgersift.operators import cleanse
 from ledgersift.operators.cleanse import DETAIL_COLUMNS, SILVER_NAMES
@@ -154,17 +154,18 @@ def control_totals(bronze: DataFrame) -> DataFrame:
 def check_layers(totals: DataFrame, silver: DataFrame, gold: DataFrame) -> None:
     """Raise unless silver, type by type, and gold, as a whole, agree with the `control_totals`."""
     in_silver, in_gold = (F.lit("silver"), F.col("tx_type")), (F.lit("gold"), F.lit("all types"))
-    expected = (-F.col("silver_rows"), -F.col("silver_amount"))
+    expected, no_rounding = (-F.col("silver_rows"), -F.col("silver_amount")), F.lit(0.0)
     # Gold publishes doubles, which hold exact cents only up to about 10^13.
-    rounding = F.when((F.col("layer") == "gold") & (F.col("money") > 10**13), F.col("money") * 1e-15).otherwise(0)
+    volume = F.col("total_volume_moved")
+    rounding = F.when(volume > 1e13, volume * 1e-15 + beyond_ceiling(volume)).otherwise(no_rounding)
     mismatches = (
-        totals.select(*in_silver, *expected)
-        .union(silver.select(*in_silver, F.lit(1), exact("amount")))
-        .union(totals.select(*in_gold, *expected))
-        .union(gold.select(*in_gold, "total_transactions", exact("total_volume_moved")))
-        .toDF("layer", "tx_type", "rows", "money")
+        totals.select(*in_silver, *expected, no_rounding)
+        .union(silver.select(*in_silver, F.lit(1), exact("amount"), no_rounding))
+        .union(totals.select(*in_gold, *expected, no_rounding))
+        .union(gold.select(*in_gold, "total_transactions", exact(volume), rounding))
+        .toDF("layer", "tx_type", "rows", "money", "rounding")
         .groupBy("layer", "tx_type")
-        .agg(F.sum("rows").alias("rows"), F.sum("money").alias("money"), F.sum(rounding).alias("rounding"))
+        .agg(F.sum("rows").alias("rows"), F.sum("money").alias("money"), F.sum("rounding").alias("rounding"))
         .where((F.col("rows") != 0) | (F.abs("money") > F.col("rounding")))
     )
     if found := mismatches.first():

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgersift.functions.clock import floor_div
 from ledgersift.functions.ledger import HIGH_RISK_TYPES, TRANSACTION_KEY
-from ledgersift.functions.money import exact, rounded
+from ledgersift.functions.money import beyond_ceiling, exact, rounded
 from ledgersift.operators.cleanse import dated_transfers
 from ledgersift.operators.evaluation import with_computed_once
 from ledgersift.operators.skew import running_min, spread_join, with_running
@@ -34,7 +34,7 @@ def _latest_funding_steps(outflows: DataFrame, inflows: DataFrame, max_wait_step
     funding_period = floor_div(funding_step, max_wait_steps)
 
     def fundable(funding: Column) -> Column:
-        least = F.ceil(exact(funding) * _LEAST_SHARE, 2).cast("double")
+        least = F.ceil(exact(funding) * _LEAST_SHARE, 2).cast("double") + beyond_ceiling(funding) * _LEAST_SHARE
         return F.struct(least.alias("from"), funding.alias("to"))
 
     def fits(outflow_range: str) -> Column:

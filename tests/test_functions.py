@@ -15,12 +15,17 @@ BAD_LIMITS = ["", "abc", "7.9", "1e2", "5\n", "1_0", "٣", "5; --"]
 
 def test_cents_round_half_up_as_the_number_is_written(spark):
     draw = random.Random(1)
-    values = [0.005, 1.005, -1.005, 2.675, 0.0049, 2.7e-17, 1e15, 123456789012345.67, 9e25]
+    values = [0.005, 1.005, -1.005, 2.675, 0.0049, 2.7e-17, 1e15, 123456789012345.67, money.CEILING]
     values += [draw.randrange(10**13) / 1000 for _ in range(500)]
     expected = [Decimal(repr(value)).quantize(Decimal("0.01"), ROUND_HALF_UP) for value in values]
     assert evaluate(spark, money.exact, values, "double") == expected
 
 
+def test_values_beyond_the_ceiling_stop_at_it(spark):
+    values = [9e25, -1e300, float("inf"), float("nan"), None]
+    assert evaluate(spark, money.exact, values, "double") == [10**25, -(10**25), 10**25, None, None]
+
+
 def test_mean_rounds_half_up_at_any_size(spark):
     cases = {("0.01", 2): 0.01, ("0.01", 3): 0.0, ("10000000", 2 * 10**9 + 1): 0.0, (2**70, 4): 2.0**68}
     pairs = [[Decimal(total), Decimal(count)] for total, count in cases]

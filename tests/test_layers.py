@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from ledgersift.operators import quality
+from ledgersift.operators import cleanse, findings, profiles, quality
 from ledgersift.plans import layers, medallion, medallion_sql, reporting, stages, stages_sql
 from ledgersift.plans import quality as quality_jobs
 from ledgersift.sources import csv_files
@@ -56,6 +56,14 @@ def test_silver_is_stamped_with_the_one_time_of_its_run(spark, awkward_data):
     assert_matches_sql(silver.drop("ingested_at"), awkward_data, medallion_sql.SILVER)
 
 
+def test_an_absurd_amount_shows_in_its_own_profile_and_stops_nothing(spark):
+    rows = [(1, "DEBIT", 1e300, "C1001", 1.0, 1.0, "C9"), (2, "DEBIT", 0.1, "C1001", 0.3, 0.2, "C9")]
+    silver = cleanse.to_silver(frame(spark, [*rows, (1, "DEBIT", 0.1, "C1002", 0.3, 0.2, "C9")], SCHEMAS["ledger_raw"]))
+    gold = profiles.risk_profiles(silver)
+    assert_rows(gold, [("C1001", 2, 1e300, 5e299, 0, 1e300, None), ("C1002", 1, 0.1, 0.1, 0, 0.0, None)])
+    assert f"total volume 1{'0' * 300}.00" in min(findings.audit_reports(gold, silver).collect()).report
+
+
 def test_the_stamp_can_be_fixed(spark, small_data):
     stamped = stages.ingest_stamp(spark, small_data, datetime(2025, 4, 1, tzinfo=UTC))
     expected = f"SELECT *, TIMESTAMPTZ '2025-04-01' AS ingested_at FROM ({stages_sql.INTEGRITY_FILTER})"
