@@ -19,29 +19,32 @@ from ledgersift.sources.scratch import materialize
 TEXT_FEATURES = 2**16
 _SCORE_BINS = 100_000
 
+# About 1.2 million. Beyond it a few mistyped amounts would outweigh all others.
+_MAX_LOG_AMOUNT = 14.0
+
 
 def with_transaction_features(silver: DataFrame) -> DataFrame:
     """Add `features`, from a transaction's own booking alone. Neither fraud label is read."""
     amount, before = F.col("amount"), F.col("old_balance_orig")
-    size = F.least(F.log1p(F.coalesce(amount, F.lit(0.0))), F.lit(14.0))
+    size = F.least(F.log1p(F.coalesce(amount, F.lit(0.0))), F.lit(_MAX_LOG_AMOUNT))
     drained = F.when(is_finite(before) & (before > 0), F.least(amount / before, F.lit(1.0)))
     received = F.col("new_balance_dest") - F.col("old_balance_dest")
     # These mean something only when money leaves by transfer or withdrawal.
-    signs = [
-        F.lit(1),
-        F.col("tx_type") == "TRANSFER",
-        size,
-        drained,
-        F.sqrt(drained),
-        drained.isNull(),
-        F.col("new_balance_orig") == 0,
-        F.col("orig_balance_discrepancy") >= HALF_CENT,
-        F.col("old_balance_dest") == 0,
-        F.abs(received - amount) >= HALF_CENT,
-        amount % 100 == 0,
-        F.pmod(F.col("step"), F.lit(STEPS_PER_DAY)) <= 6,
-    ]
-    values = [F.coalesce(sign.cast("double") * F.col("is_high_risk_tx_type"), F.lit(0.0)) for sign in signs]
+    signs = {
+        "money leaves": F.lit(1),
+        "by transfer": F.col("tx_type") == "TRANSFER",
+        "size": size,
+        "share of the balance": drained,
+        "root of that share": F.sqrt(drained),
+        "balance unknown": drained.isNull(),
+        "account emptied": F.col("new_balance_orig") == 0,
+        "originator off": F.col("orig_balance_discrepancy") >= HALF_CENT,
+        "beneficiary was empty": F.col("old_balance_dest") == 0,
+        "beneficiary off": F.abs(received - amount) >= HALF_CENT,
+        "whole hundreds": amount % 100 == 0,
+        "at night": F.pmod(F.col("step"), F.lit(STEPS_PER_DAY)) <= 6,
+    }
+    values = [F.coalesce(sign.cast("double") * F.col("is_high_risk_tx_type"), F.lit(0.0)) for sign in signs.values()]
     return silver.withColumn("features", array_to_vector(F.array(size, *values)))
 
 

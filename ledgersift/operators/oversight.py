@@ -11,6 +11,23 @@ from ledgersift.operators.skew import running_sum, spread_join, with_running
 from ledgersift.sources.scratch import materialize
 
 
+def _sessions_by_period(facts: DataFrame, gap_seconds: int) -> DataFrame:
+    """For each period in which an analyst was active: its session's `started_at` and `first_breach`."""
+    by_period = Window.partitionBy("analyst_id").orderBy("period")
+    continues = micros_between(F.lag("last_at").over(by_period), "first_at") <= gap_seconds * MICROS_PER_SECOND
+    return (
+        facts.groupBy("analyst_id", "period")
+        .agg(
+            F.min("requested_at").alias("first_at"),
+            F.max("requested_at").alias("last_at"),
+            F.min(F.when(F.col("is_breach"), F.col("position"))).alias("first_breach"),
+        )
+        .withColumn("starts_at", F.when(continues, None).otherwise(F.col("first_at")))
+        .withColumn("started_at", F.max("starts_at").over(by_period))
+        .withColumn("first_breach", F.min("first_breach").over(Window.partitionBy("analyst_id", "started_at")))
+    )
+
+
 def analyst_sessions(requests: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """Each analyst's sessions, with the signs of probing the guard or trawling through accounts.
 
@@ -28,25 +45,12 @@ def analyst_sessions(requests: DataFrame, gap_seconds: int = 1800) -> DataFrame:
             F.array_distinct(account_ids(F.col("text"))).alias("ids"),
         )
         .distinct()
-    )
-    position, is_breach = F.struct("requested_at", "request_id"), F.col("is_breach")
-    by_period = Window.partitionBy("analyst_id").orderBy("period")
-    continues = micros_between(F.lag("last_at").over(by_period), "first_at") <= gap_seconds * MICROS_PER_SECOND
-    periods = (
-        facts.groupBy("analyst_id", "period")
-        .agg(
-            F.min("requested_at").alias("first_at"),
-            F.max("requested_at").alias("last_at"),
-            F.min(F.when(is_breach, position)).alias("first_breach"),
-        )
-        .withColumn("starts_at", F.when(continues, None).otherwise(F.col("first_at")))
-        .withColumn("started_at", F.max("starts_at").over(by_period))
-        .withColumn("first_breach", F.min("first_breach").over(Window.partitionBy("analyst_id", "started_at")))
-    )
+    ).withColumn("position", F.struct("requested_at", "request_id"))
+    position, is_breach = F.col("position"), F.col("is_breach")
     # A request has one row per id it names, and is counted on the first of them.
     once = F.coalesce("id_no", F.lit(0)) == 0
     return (
-        spread_join(facts, periods, ["analyst_id", "period"])
+        spread_join(facts, _sessions_by_period(facts, gap_seconds), ["analyst_id", "period"])
         .select("*", F.posexplode_outer("ids").alias("id_no", "account_id"))
         .groupBy("analyst_id", "started_at")
         .agg(
