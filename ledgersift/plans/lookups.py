@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from ledgersift.functions import payloads
 from ledgersift.functions.limits import DEFAULT_LIMIT, parse_limit
-from ledgersift.operators import lookups, profiles
-from ledgersift.plans.layers import build_tables, read_silver
-from ledgersift.plans.medallion import risk_profiles, silver_build
+from ledgersift.operators import cleanse, lookups, profiles
+from ledgersift.plans.layers import build_tables, read_silver, read_valid_rows
+from ledgersift.plans.medallion import silver_build
 from ledgersift.sources.inputs import read_input
 from ledgersift.sources.layout import GOLD, SILVER
 from ledgersift.sources.warehouse import Warehouse
@@ -23,6 +23,12 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "lookup_requests")
 
 
+def _requested_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver for the accounts that some request names. The others are left out before deduplication."""
+    rows = lookups.originated_by(read_valid_rows(spark, data_dir), _requests(spark, data_dir))
+    return cleanse.with_audit_columns(cleanse.deduplicate(rows))
+
+
 def profile_lookup(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, account_id: str | None = DEFAULT_ACCOUNT
 ) -> DataFrame:
@@ -56,17 +62,19 @@ def limit_clamp(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_profile_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach the account's risk profile to every lookup request."""
-    return lookups.attach_profiles(_requests(spark, data_dir), risk_profiles(spark, data_dir))
+    gold = profiles.risk_profiles(_requested_silver(spark, data_dir))
+    return lookups.attach_profiles(_requests(spark, data_dir), gold)
 
 
 def batch_recent_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the latest transactions for every lookup request, each with its own limit."""
-    return lookups.attach_recent_transactions(_requests(spark, data_dir), read_silver(spark, data_dir))
+    return lookups.attach_recent_transactions(_requests(spark, data_dir), _requested_silver(spark, data_dir))
 
 
 def lookup_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every request a status and message instead of an empty result or an error."""
-    return lookups.lookup_statuses(_requests(spark, data_dir), risk_profiles(spark, data_dir))
+    gold = profiles.risk_profiles(_requested_silver(spark, data_dir))
+    return lookups.lookup_statuses(_requests(spark, data_dir), gold)
 
 
 def answer_lookups(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -78,4 +86,4 @@ def answer_lookups(spark: SparkSession, data_dir: str, warehouse: Warehouse | No
 
 def profile_as_of_request(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what the ledger said when each lookup was made, and whether it turned severe later."""
-    return profiles.profiles_as_of(_requests(spark, data_dir), read_silver(spark, data_dir))
+    return profiles.profiles_as_of(_requests(spark, data_dir), _requested_silver(spark, data_dir))
