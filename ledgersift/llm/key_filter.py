@@ -1,0 +1,50 @@
+"""A Bloom filter of fixed size over 64-bit hashes, for thinning out a large table before a join.
+
+However many keys it is given, it has at most `SLOTS` words, so it can always be broadcast. Too many
+keys only let more rows through to the join, which decides exactly.
+"""
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+SLOTS = 1 << 20
+
+# A key sets three bits of one word. Each is chosen by six bits of the key, from these positions on.
+_SHIFTS = (32, 40, 48)
+
+
+def _slot(key: Column) -> Column:
+    return key.bitwiseAND(SLOTS - 1)
+
+
+def _bits(key: Column) -> Column:
+    first, second, third = (
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(key, shift).bitwiseAND(63).cast("int"))
+        for shift in _SHIFTS
+    )
+    return first.bitwiseOR(second).bitwiseOR(third)
+
+
+def build(rows: DataFrame, key: Column) -> DataFrame:
+    """The filter as a table of its non-empty words."""
+    return rows.groupBy(_slot(key).alias("_slot")).agg(F.bit_or(_bits(key)).alias("_word"))
+
+
+def thin_out(rows: DataFrame, key: Column, words: DataFrame) -> DataFrame:
+    """The rows whose key is in the filter, and a few others, without a shuffle."""
+    is_set = (_slot(key) == F.col("_slot")) & (F.col("_word").bitwiseAND(_bits(key)) == _bits(key))
+    return rows.join(F.broadcast(words), is_set, "left_semi")
+
+
+def as_array(words: DataFrame) -> np.ndarray:
+    """The filter for use in a kernel: 8 MiB."""
+    table, array = words.toArrow(), np.zeros(SLOTS, np.int64)
+    array[table["_slot"].to_numpy()] = table["_word"].to_numpy()
+    return array
+
+
+def may_hold(array: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    words = array[keys & (SLOTS - 1)]
+    first, second, third = (words >> ((keys >> shift) & 63) for shift in _SHIFTS)
+    return (first & second & third & 1).astype(bool)
