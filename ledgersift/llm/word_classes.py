@@ -34,14 +34,15 @@ def exchange_gains(transitions: np.ndarray, own: int, before: np.ndarray, after:
     `before` and `after` count the other words next to it, by class, and `loops` how often it follows
     itself.
     """
-    rest = transitions.astype(np.float64)
+    rest, sizes, count = transitions.astype(np.float64), transitions.sum(axis=1), after.sum() + loops
+    sizes[own] -= count
     rest[own] -= after
     rest[:, own] -= before
     rest[own, own] -= loops
-    sizes, held = rest.sum(axis=1), _x_log_x(rest)
+    held = _x_log_x(rest)
     changes = _x_log_x(rest + after) - held + _x_log_x(rest.T + before) - held.T
     np.fill_diagonal(changes, _x_log_x(rest.diagonal() + before + after + loops) - held.diagonal())
-    return changes.sum(axis=1) - 2 * (_x_log_x(sizes + after.sum() + loops) - _x_log_x(sizes))
+    return changes.sum(axis=1) - 2 * (_x_log_x(sizes + count) - _x_log_x(sizes))
 
 
 def _neighbours(bigrams: DataFrame) -> DataFrame:
@@ -102,7 +103,8 @@ def exchange(bigrams: DataFrame, words: int, n_classes: int, rounds: int) -> tup
     parts = 2
     for number in range(rounds):
         lot = F.pmod(F.xxhash64("word", F.lit(number // parts)), F.lit(parts))
-        moved = _after_moves(neighbours.rows.where(lot == number % parts), classes, transitions)
+        movers = neighbours.rows.where((lot == number % parts) & (F.col("word") != BOUNDARY))
+        moved = _after_moves(movers, classes, transitions)
         if np.array_equal(moved, classes):
             continue
         counted = _transitions(neighbours.rows, moved, n_classes + 1)
