@@ -196,7 +196,7 @@ def fit(docs: DataFrame, training: Training = Training()) -> LanguageModel:
         return {SOURCE_ROWS: rows, "subwords": Ragged(picks.ravel(), offsets).as_lists()}
 
     def first_by_lot(rows: DataFrame, count: int) -> pa.Table:
-        return rows.orderBy("lot", "lang").limit(count).toArrow()
+        return rows.orderBy("lot", *rows.drop("lot").columns).limit(count).toArrow()
 
     sample = snapshot(_sample(docs, training.max_rows))
     # A language's first few lots always go to training, so that even a rare one is learned.
@@ -213,8 +213,11 @@ def fit(docs: DataFrame, training: Training = Training()) -> LanguageModel:
         logits, counts = model.logits(texts)
         return {"logits": list(logits), "count": counts}
 
-    unseen = map_slices(sample.rows.where(set_aside), scored, ["text"], "logits array<double>, count bigint", carry)
-    unseen = first_by_lot(unseen.where("count > 0"), spare)
+    # Whole texts are seldom in doubt. A short excerpt beside each shows what little evidence is worth.
+    excerpt = F.substring("text", (F.length("text") / 2).cast("int"), 3 + F.pmod(F.length("text"), F.lit(24)))
+    unseen = sample.rows.where(set_aside).withColumn("text", F.explode(F.array("text", excerpt)))
+    unseen = map_slices(unseen, scored, ["text"], "logits array<double>, count bigint", carry)
+    unseen = first_by_lot(unseen.where("count > 0"), 2 * spare)
     sample.discard()
     return _calibrated(model, unseen, training)
 
