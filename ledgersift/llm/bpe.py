@@ -169,26 +169,40 @@ def encode_shard(texts: Ragged, vocabulary: Vocabulary) -> Ragged:
     return Ragged.of(ids.as_lists().take(rows)).joined(np.searchsorted(pieces.offsets, texts.offsets))
 
 
+def decode_ids(ids: Ragged, vocabulary: Vocabulary) -> pa.Array:
+    """The bytes of each row of ids, or null if one of them is not in the vocabulary."""
+    in_range = (ids.values >= 0) & (ids.values < len(vocabulary.tokens))
+    tokens = vocabulary.tokens.take(pa.array(np.where(in_range, ids.values, 0).astype(np.int32), mask=~in_range))
+    faulty = ids.sums(tokens.is_null().to_numpy(zero_copy_only=False)) > 0
+    return Ragged.of(tokens).joined(ids.offsets).as_bytes().take(pa.array(np.arange(len(ids)), mask=faulty))
+
+
 def encode(
     docs: DataFrame,
     vocabulary: Vocabulary,
     carry: Sequence[str] = ("doc_id",),
     packed: bool = False,
+    round_trip: bool = False,
     shard_bytes: int = SHARD_BYTES,
 ) -> DataFrame:
     """The `carry` columns, `n_tokens` and the `token_ids` of each row's whole `text`.
 
     The ids are an array or, if `packed`, the bytes of little-endian unsigned 32-bit integers, as
-    training files hold them. There are no special tokens. A null or empty text has no ids. Every
-    row gives one row, repeated ones too, and other columns are not read.
+    training files hold them. `round_trip` adds what `decode` would give, within the same pass.
+
+    There are no special tokens. A null or empty text has no ids. Every row gives one row, repeated
+    ones too, and other columns are not read.
     """
 
     def kernel(texts: pa.Array) -> Columns:
         ids = encode_shard(Ragged.of(texts), vocabulary)
-        stored = ids.holding(ids.values.astype("<u4")).as_bytes() if packed else ids.as_lists()
-        return {"n_tokens": ids.sizes(), "token_ids": stored}
+        return {
+            "n_tokens": ids.sizes(),
+            "token_ids": ids.holding(ids.values.astype("<u4")).as_bytes() if packed else ids.as_lists(),
+            "decoded": decode_ids(ids, vocabulary) if round_trip else None,
+        }
 
-    schema = f"n_tokens bigint, token_ids {'binary' if packed else 'array<int>'}"
+    schema = f"n_tokens bigint, token_ids {'binary' if packed else 'array<int>'}" + ", decoded binary" * round_trip
     return map_slices(docs, kernel, [valid_text()], schema, carry, shard_bytes)
 
 
@@ -209,11 +223,6 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, carry: Sequence[str] = ("doc
     """
 
     def kernel(column: pa.Array) -> Columns:
-        ids = _unpack_ids(column)
-        in_range = (ids.values >= 0) & (ids.values < len(vocabulary.tokens))
-        tokens = vocabulary.tokens.take(pa.array(np.where(in_range, ids.values, 0).astype(np.int32), mask=~in_range))
-        faulty = ids.sums(tokens.is_null().to_numpy(zero_copy_only=False)) > 0
-        texts = Ragged.of(tokens).joined(ids.offsets).as_bytes()
-        return {"decoded": texts.take(pa.array(np.arange(len(ids)), mask=faulty))}
+        return {"decoded": decode_ids(_unpack_ids(column), vocabulary)}
 
     return map_slices(rows, kernel, ["token_ids"], "decoded binary", carry)

@@ -99,8 +99,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoded_with_digests(docs: DataFrame, vocabulary: bpe.Vocabulary) -> DataFrame:
     """Each document's packed `token_ids`, with checksums of them and of the bytes that they decode to."""
-    encoded = bpe.encode(docs, vocabulary, packed=True)
-    return bpe.decode(encoded, vocabulary, carry=encoded.columns).select(
+    return bpe.encode(docs, vocabulary, packed=True, round_trip=True).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),
