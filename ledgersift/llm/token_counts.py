@@ -16,6 +16,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgersift.llm.bpe import SHARD_BYTES, Vocabulary, encode_distinct, split_pieces
 from ledgersift.llm.documents import valid_text
@@ -164,34 +165,43 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, carry: Sequence[str] =
     return map_slices(docs, kernel, [valid_text()], f"n_tokens bigint, tree {TREE_TYPE}", carry, SHARD_BYTES)
 
 
-def apply_edits(counted: DataFrame, vocabulary: Vocabulary, carry: Sequence[str] = ("doc_id",)) -> DataFrame:
+def _usable_trees(texts: list[str], stored: pa.Array, vocabulary: Vocabulary) -> list[_Tree]:
+    """The stored trees, and new ones in the place of those that are null or not as long as their text."""
+    trees = [_Tree(chars.tolist(), tokens.tolist()) for chars, tokens in zip(*map(Ragged.of, stored.flatten()))]
+    missing = [row for row, tree in enumerate(trees) if tree.chars[1:2] != [len(texts[row])]]
+    for row, leaves in zip(missing, _leaves(pa.array([texts[row] for row in missing], pa.string()), vocabulary)):
+        trees[row] = _Tree.over(leaves)
+    return trees
+
+
+def apply_edits(docs: DataFrame, vocabulary: Vocabulary, carry: Sequence[str] = ("doc_id",)) -> DataFrame:
     """Apply each row's `edits` to its `text` and `tree`, which `count_tokens` or this function gave.
 
-    Returns the `carry` columns, the new `text`, `n_tokens` and `tree`, and `n_recoded_chars`, the
-    size of the regions that were encoded again.
+    Returns the `carry` columns, `n_tokens_before`, the new `text`, `n_tokens` and `tree`, and
+    `n_recoded_chars`, the size of the regions that the edits caused to be encoded again. A document
+    whose tree is null, or not as long as its text, is counted first, so new documents can come along.
 
     An edit of `EDITS_TYPE` replaces `length` characters from `start`, counted from 0 in the text
     before any of the row's edits. Edits apply in the order of start, length and replacement, repeated
     ones each time, and are cut to what lies inside the text and was not yet replaced. A null text or
-    replacement is empty and a null length is 0. A null list, edit or start changes nothing. A tree
-    that is null, or not as long as its text, is built anew.
+    replacement is empty and a null length is 0. A null list, edit or start changes nothing.
     """
 
-    def kernel(texts: pa.Array, trees: pa.Array, edit_lists: pa.Array) -> Columns:
-        new_texts, work = [], []
-        sums = zip(*(Ragged.of(column) for column in trees.flatten()))
-        for text, (chars, tokens), edits in zip(texts.fill_null("").to_pylist(), sums, edit_lists.to_pylist()):
-            edits, tree = _in_order(edits, len(text)), _Tree(chars.tolist(), tokens.tolist())
-            new_texts.append(_edited(text, edits, 0, len(text)))
-            if tree.chars[1:2] == [len(text)]:
-                work.append((tree, _touched_regions(text, tree, edits)))
-            else:
-                work.append((_Tree.over(_Leaves([], [])), [_Region(1, 1, new_texts[-1])]))
-
-        recoded = _leaves(pa.array([region.text for _, regions in work for region in regions], pa.string()), vocabulary)
-        updated = [_updated(tree, [(region, next(recoded)) for region in regions]) for tree, regions in work]
-        effort = [sum(len(region.text) for region in regions) for _, regions in work]
-        return {"text": new_texts, **_tree_columns(updated), "n_recoded_chars": effort}
-
-    schema = f"text string, n_tokens bigint, tree {TREE_TYPE}, n_recoded_chars bigint"
-    return map_slices(counted, kernel, [valid_text(), "tree", "edits"], schema, carry, SHARD_BYTES)
+    def kernel(column: pa.Array, stored: pa.Array, edit_lists: pa.Array) -> Columns:
+        texts = column.fill_null("").to_pylist()
+        trees = _usable_trees(texts, stored, vocabulary)
+        before = [tree.tokens[1] for tree in trees]
+        edits = [_in_order(given, len(text)) for given, text in zip(edit_lists.to_pylist(), texts)]
+        touched = list(map(_touched_regions, texts, trees, edits))
+        recoded = _leaves(pa.array([region.text for regions in touched for region in regions], pa.string()), vocabulary)
+        changes = [[(region, next(recoded)) for region in regions] for regions in touched]
+        return {
+            "n_tokens_before": before,
+            "text": [_edited(text, ordered, 0, len(text)) for text, ordered in zip(texts, edits)],
+            **_tree_columns(list(map(_updated, trees, changes))),
+            "n_recoded_chars": [sum(len(region.text) for region in regions) for regions in touched],
+        }
+
+    inputs = [valid_text(), F.col("tree").cast(TREE_TYPE), "edits"]
+    schema = f"n_tokens_before bigint, text string, n_tokens bigint, tree {TREE_TYPE}, n_recoded_chars bigint"
+    return map_slices(docs, kernel, inputs, schema, carry, SHARD_BYTES)
