@@ -37,6 +37,11 @@ def thin_out(rows: DataFrame, key: Column, words: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(words), is_set, "left_semi")
 
 
+def join_few(few: DataFrame, many: DataFrame, key: str) -> DataFrame:
+    """An inner join on a column of hashes, for which most rows of `many` that have no match skip the shuffle."""
+    return few.join(thin_out(many, F.col(key), build(few, F.col(key))), key)
+
+
 def as_array(words: DataFrame) -> np.ndarray:
     """The filter for use in a kernel: 8 MiB."""
     table, array = words.toArrow(), np.zeros(SLOTS, np.int64)

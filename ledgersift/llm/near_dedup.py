@@ -18,8 +18,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgersift.llm import key_filter
 from ledgersift.llm.documents import KEY, keyed, unpacked, with_texts
 from ledgersift.llm.kernels import Columns, map_slices
+from ledgersift.llm.key_filter import join_few, thin_out
 from ledgersift.llm.probminhash import shingles_of, signatures, similarity, similarity_bound, weighted
 from ledgersift.llm.ragged import Ragged
 from ledgersift.llm.texts import hash_rows, mix
@@ -71,21 +73,22 @@ def _contents(signed: DataFrame) -> DataFrame:
 
 
 def _families(contents: DataFrame) -> Snapshot:
-    """`(pivot, reach, content)` for every member of a family, its pivot included.
+    """`(pivot, content)` for every member of a family, its pivot included.
 
     A content's `reach` is the total size of its shared buckets. In a group of edited copies the
     original has the largest, and it is also the member to which most others are close.
     """
     entries = contents.select("content", F.explode("buckets").alias("bucket"))
     sizes = snapshot(entries.groupBy("bucket").count().where("count > 1"))
-    shared = sizes.superseded_by(entries.join(sizes.rows, "bucket"))
+    shared = sizes.superseded_by(join_few(sizes.rows, entries, "bucket"))
     members = (
         shared.rows.groupBy("content")
         .agg(F.sum("count").alias("reach"), F.collect_list("bucket").alias("buckets"))
         .select("content", "reach", F.explode("buckets").alias("bucket"))
     )
     pivots = members.groupBy("bucket").agg(F.max(F.struct("reach", F.col("content").alias("pivot"))).alias("best"))
-    return shared.superseded_by(spread_join(shared.rows, pivots, ["bucket"]).select("best.*", "content").distinct())
+    families = spread_join(shared.rows, pivots, ["bucket"]).select("best.pivot", "content")
+    return shared.superseded_by(families.distinct())
 
 
 def _shingled(docs: DataFrame, contents: DataFrame, families: DataFrame, width: int) -> Snapshot:
@@ -107,25 +110,30 @@ def _against_pivots(families: DataFrame, shingled: DataFrame, threshold: float)
         pairs = zip(*weighted(shingles), *weighted(Ragged.of(pivots)))
         return {"size": shingles.sizes(), "close": [similarity(*pair) >= threshold for pair in pairs]}
 
-    members = families.where(F.col("content") != F.col("pivot")).join(shingled, "content")
-    pairs = members.join(shingled.toDF("pivot", "pivot_shingles"), "pivot")
+    members, pivot = families.where(F.col("content") != F.col("pivot")), F.col("pivot")
+    pivots = thin_out(shingled.toDF("pivot", "pivot_shingles"), pivot, key_filter.build(members, pivot))
+    pairs = join_few(members, shingled, "content").join(pivots, "pivot")
     return map_slices(pairs, kernel, ["shingles", "pivot_shingles"], "size int, close boolean", families.columns)
 
 
-def _loners(members: DataFrame, shingled: DataFrame, threshold: float) -> DataFrame:
+def _loners(members: DataFrame, shingled: DataFrame, nearness: Nearness) -> DataFrame:
     """The members with too much weight on shingles of their own to be close to any other member.
 
-    These are the documents that share only a template or a passage, however many they are.
+    These are the documents that share only a template or a passage, however many they are. A family
+    that fits in one block is not searched, since that would cost more than its tiles.
     """
-    shingles = members.join(shingled, "content").select("pivot", "content", "size", F.explode("shingles"))
+    is_large = (F.count("*") > nearness.block_texts) | (F.sum("size") > nearness.block_shingles)
+    crowded = members.groupBy("pivot").agg((is_large & ~F.min("close")).alias("crowded")).where("crowded")
+    searched = join_few(spread_join(members, crowded, ["pivot"]), shingled, "content")
+    shingles = searched.select("pivot", "content", "size", F.explode("shingles").alias("shingle"))
     holders = F.min("content").alias("content"), F.max("content").alias("last")
     return (
-        shingles.groupBy("pivot", "col")
+        shingles.groupBy("pivot", "shingle")
         .agg(*holders, F.sum(1 / F.col("size")).alias("share"))
         .where(F.col("content") == F.col("last"))
         .groupBy("pivot", "content")
         .agg(F.sum("share").alias("share"))
-        .where(1 - F.col("share") < threshold)
+        .where(1 - F.col("share") < nearness.threshold - _ROUNDING)
     )
 
 
@@ -191,14 +199,12 @@ def _links(docs: DataFrame, contents: DataFrame, nearness: Nearness) -> Snapshot
     shingled = _shingled(docs, contents, families.rows, nearness.shingle_words)
     members = families.superseded_by(_against_pivots(families.rows, shingled.rows, threshold))
 
-    # In a small family, the bound would cost more than the tile that it saves.
-    crowded = members.rows.where(F.col("reach") > nearness.block_texts)
-    remaining = members.rows.join(_loners(crowded, shingled.rows, threshold), ["pivot", "content"], "left_anti")
-    remaining = snapshot(remaining)
-    tiles = _tiled(remaining.rows, nearness).join(shingled.rows, "content").groupBy("pivot", "low", "high")
+    loners = _loners(members.rows, shingled.rows, nearness)
+    tiled = snapshot(_tiled(members.rows.join(materialize(loners), ["pivot", "content"], "left_anti"), nearness))
+    tiles = join_few(tiled.rows, shingled.rows, "content").groupBy("pivot", "low", "high")
     found = tiles.applyInArrow(lambda tile: _links_in_tile(tile, threshold), "source bigint, target bigint")
     links = members.superseded_by(found.union(members.rows.where("close").select("pivot", "content")))
-    remaining.discard()
+    tiled.discard()
     shingled.discard()
     return links
 
