@@ -1,8 +1,9 @@
 """Exchange clustering: moving words between classes to raise the likelihood of a class bigram model.
 
-The moves are weighed on the executors. As in Uszkoreit and Brants (2008), only a part of the words
-moves in each round, all against the same class counts, which are then made exact again. The result
-therefore does not depend on how the bigrams are partitioned.
+As in Uszkoreit and Brants (2008), only a part of the words may move in each round, and the class
+counts are made exact again after it. Executors count each word's neighbours by class and find the
+words that would gain by moving. Only those, at one row of class counts each, are then moved in turn, so
+the result does not depend on how the bigrams are partitioned.
 
 Words are numbered from 1, and so are classes. Word 0 is the boundary between texts, alone in class 0.
 """
@@ -73,21 +74,29 @@ def _after_moves(movers: DataFrame, classes: np.ndarray, transitions: np.ndarray
     """The classes once each of these words has moved to the one that suits it best."""
     width = len(transitions)
 
-    def by_class(word: int, others: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        return np.bincount(classes[others], counts * (others != word), width)
+    def best_class(counts: np.ndarray, word: int, context: np.ndarray) -> int:
+        return 1 + exchange_gains(counts, classes[word], context[:width], context[width:-1], context[-1])[1:].argmax()
 
     def kernel(*columns: pa.Array) -> Columns:
-        chosen = []
-        for word, *lists in zip(columns[-1].to_numpy(), *map(Ragged.of, columns[:-1])):
-            before, after = by_class(word, *lists[:2]), by_class(word, *lists[2:])
-            gains = exchange_gains(transitions, classes[word], before, after, lists[3].sum() - after.sum())
-            chosen.append(1 + gains[1:].argmax())
-        return {"chosen": np.array(chosen)}
+        restless = {}
+        for word, *lists in zip(columns[-1].to_pylist(), *map(Ragged.of, columns[:-1])):
+            sides = zip(lists[::2], lists[1::2])
+            before, after = (np.bincount(classes[others], counts * (others != word), width) for others, counts in sides)
+            context = np.concatenate([before, after, [lists[3].sum() - after.sum()]])
+            if best_class(transitions, word, context) != classes[word]:
+                restless[word] = context
+        return {"word": list(restless), "context": list(restless.values())}
 
     inputs = ["before.other", "before.count", "after.other", "after.count", "word"]
-    moves = map_slices(movers, kernel, inputs, "chosen int", carry=["word"]).toArrow()
-    moved = classes.copy()
-    moved[moves["word"].to_numpy()] = moves["chosen"].to_numpy()
+    found = map_slices(movers, kernel, inputs, "word int, context array<double>").toArrow().sort_by("word")
+    # Moving all at once would send unlike words into the same small class. Each sees the moves before it.
+    moved, counts = classes.copy(), transitions.copy()
+    for word, context in zip(found["word"].to_numpy(), Ragged.of(found["context"].combine_chunks())):
+        moved[word] = best_class(counts, word, context)
+        for place, sign in ((classes[word], -1), (moved[word], 1)):
+            counts[:, place] += sign * context[:width]
+            counts[place] += sign * context[width:-1]
+            counts[place, place] += sign * context[-1]
     return moved
 
 
