@@ -158,7 +158,7 @@ def _aligned(passages: pa.Array, items: pa.Array, firsts: pa.Array) -> Columns:
 
 
 def _copies(docs: DataFrame, benchmark: DataFrame, search: Search) -> DataFrame:
-    """The best alignment of each document and item that is a copy, by document key. It is stored."""
+    """A stored table of the documents that hold a copy: of how many `items`, and the `closest` one."""
     items = snapshot(_split_items(benchmark, search.seed_words).withColumn("length", F.size("words")))
     item_grams = items.rows.select("item", "length", F.posexplode("grams").alias("offset", "gram"))
     hits = snapshot(_hits(docs, item_grams, search.seed_words))
@@ -185,11 +185,14 @@ def _copies(docs: DataFrame, benchmark: DataFrame, search: Search) -> DataFrame:
     needed = F.least(F.greatest(search.min_similarity * length, F.lit(search.min_words)), F.lit(search.enough_words))
     similarity = (F.col("score") / (MATCH * length)).alias("similarity")
     best = F.max(F.struct(similarity, -F.col("start_word"), -F.col("end_word"), "start_word", "end_word"))
+    closest = F.min(F.struct(-F.col("similarity"), "item_id", "start_word", "end_word", "similarity"))
     copies = bounds.superseded_by(
         alignments.where(F.col("score") >= MATCH * F.least(needed, length))
         .groupBy(*KEY, "item", "item_id")
         .agg(best.alias("best"))
         .select(*KEY, "item_id", "best.similarity", "best.start_word", "best.end_word")
+        .groupBy(*KEY)
+        .agg(F.count("*").alias("items"), closest.alias("closest"))
     )
     items.discard()
     return copies.rows
@@ -206,10 +209,8 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, search: Search = Se
     seed is never found. Every row stays, repeated ones too, and the results replace input columns
     of the same names.
     """
-    closest = F.min(F.struct(-F.col("similarity"), "item_id", "start_word", "end_word", "similarity"))
-    findings = _copies(docs, benchmark, search).groupBy(*KEY).agg(F.count("*").alias("items"), closest.alias("closest"))
     return unpacked(
-        with_findings(docs, findings),
+        with_findings(keyed(docs), _copies(docs, benchmark, search)),
         contaminated=F.col("items").isNotNull(),
         n_items=F.coalesce("items", F.lit(0)),
         item_id=F.col("closest.item_id"),
@@ -221,4 +222,4 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, search: Search = Se
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
     """The rows, unchanged, in which `flag_contaminated` finds no item."""
-    return unpacked(spread_join(keyed(docs), _copies(docs, benchmark, search).select(*KEY), KEY, "left_anti"))
+    return unpacked(with_findings(keyed(docs), _copies(docs, benchmark, search)).where(F.col("items").isNull()))

@@ -6,6 +6,8 @@ the text. The input's own columns travel inside one struct, where no name can cl
 column.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,9 +51,23 @@ def with_texts(wanted: DataFrame, docs: DataFrame) -> DataFrame:
     return likely.dropDuplicates(list(KEY)).join(wanted, list(KEY))
 
 
-def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
-    """Every `keyed` row, with the columns of its one row of `findings`, or nulls if it has none."""
-    return spread_join(keyed(docs), findings, KEY, "left")
+def set_apart(rows: DataFrame, findings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Divide `keyed` rows into those that a stored table of `findings` may concern, and the rest.
+
+    The rest can then skip the join, which is cheaper than shuffling their texts although it reads the
+    input twice. With more findings than the filter can tell apart, there is no rest.
+    """
+    if findings.count() > key_filter.CAPACITY:
+        return rows, rows.limit(0)
+    key = F.xxhash64(*KEY)
+    words = key_filter.build(findings, key)
+    return key_filter.thin_out(rows, key, words), key_filter.ruled_out(rows, key, words)
+
+
+def with_findings(rows: DataFrame, findings: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
+    """Every `keyed` row, with the columns of its one row of the stored `findings`, or nulls if it has none."""
+    concerned, rest = set_apart(rows, findings)
+    return spread_join(concerned, findings, keys, "left").unionByName(rest, allowMissingColumns=True)
 
 
 def without_lines(text: Column, numbers: Column) -> Column:

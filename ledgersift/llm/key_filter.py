@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SLOTS = 1 << 20
+# With this many keys, the filter lets about half of all other rows through.
+CAPACITY = 32 * SLOTS
 
 # A key sets three bits of one word. Each is chosen by six bits of the key, from these positions on.
 _SHIFTS = (32, 40, 48)
@@ -31,10 +33,18 @@ def build(rows: DataFrame, key: Column) -> DataFrame:
     return rows.groupBy(_slot(key).alias("_slot")).agg(F.bit_or(_bits(key)).alias("_word"))
 
 
+def _is_set(key: Column) -> Column:
+    return (_slot(key) == F.col("_slot")) & (F.col("_word").bitwiseAND(_bits(key)) == _bits(key))
+
+
 def thin_out(rows: DataFrame, key: Column, words: DataFrame) -> DataFrame:
     """The rows whose key is in the filter, and a few others, without a shuffle."""
-    is_set = (_slot(key) == F.col("_slot")) & (F.col("_word").bitwiseAND(_bits(key)) == _bits(key))
-    return rows.join(F.broadcast(words), is_set, "left_semi")
+    return rows.join(F.broadcast(words), _is_set(key), "left_semi")
+
+
+def ruled_out(rows: DataFrame, key: Column, words: DataFrame) -> DataFrame:
+    """The rows that `thin_out` leaves out."""
+    return rows.join(F.broadcast(words), _is_set(key), "left_anti")
 
 
 def join_few(few: DataFrame, many: DataFrame, key: str) -> DataFrame:

@@ -88,7 +88,7 @@ def remove_repeated_runs(docs: DataFrame, min_run: int = 3, gram_lines: int = 2)
     removals = lines.superseded_by(_later_lines(_fingerprints(lines.rows, min_run, gram_lines), min_run)).rows
     removed = F.coalesce("numbers", F.array())
     return unpacked(
-        with_findings(docs, removals),
+        with_findings(keyed(docs), removals),
         text=without_lines(F.col("row.text"), F.col("numbers")),
         removed_lines=removed,
         n_removed_lines=F.size(removed).cast("long"),

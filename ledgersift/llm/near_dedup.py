@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.llm import key_filter
-from ledgersift.llm.documents import KEY, keyed, unpacked, with_texts
+from ledgersift.llm.documents import KEY, keyed, set_apart, unpacked, with_texts
 from ledgersift.llm.kernels import Columns, map_slices
 from ledgersift.llm.key_filter import join_few, thin_out
 from ledgersift.llm.probminhash import shingles_of, signatures, similarity, similarity_bound, weighted
@@ -251,6 +251,8 @@ def duplicate_classes(docs: DataFrame, nearness: Nearness = Nearness()) -> DataF
 
 def drop_near_duplicates(docs: DataFrame, nearness: Nearness = Nearness()) -> DataFrame:
     """One row, unchanged, for the first document of each of the `duplicate_classes`."""
-    duplicates = materialize(_classified(docs, nearness).where(~_is_first()).select(*KEY).distinct())
-    documents = keyed(docs).select(*KEY, "row").dropDuplicates(list(KEY))
-    return unpacked(documents.join(duplicates, list(KEY), "left_anti"))
+    documents = _classified(docs, nearness).groupBy(*KEY, _is_first().alias("is_first")).count()
+    surplus = materialize(documents.where("not is_first or count > 1"))
+    concerned, rest = set_apart(keyed(docs).select(*KEY, "row"), surplus)
+    firsts = concerned.dropDuplicates(list(KEY)).join(surplus.where("not is_first"), list(KEY), "left_anti")
+    return unpacked(firsts.unionByName(rest))

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgersift.llm.documents import KEY, keyed, unpacked, without_lines
+from ledgersift.llm.documents import KEY, keyed, unpacked, with_findings, without_lines
 from ledgersift.llm.kernels import Columns, map_slices
 from ledgersift.llm.ragged import Ragged
 from ledgersift.llm.texts import (
@@ -161,6 +161,6 @@ def keep_good(docs: DataFrame, rules: QualityRules = QualityRules(), host: str =
     """The rows that `assess` keeps, with all their columns and the boilerplate taken out of `text`."""
     changed = _verdicts(docs, rules, host).where(~F.col("kept") | (F.col("n_removed_words") > 0))
     changes = materialize(changed.select(*_HOSTED_KEY, "kept", "removed_lines").distinct())
-    judged = spread_join(keyed(docs, host=F.xxhash64(host)), changes, _HOSTED_KEY, "left")
+    judged = with_findings(keyed(docs, host=F.xxhash64(host)), changes, _HOSTED_KEY)
     kept = judged.where(F.coalesce("kept", F.lit(True)))
     return unpacked(kept, text=without_lines(F.col("row.text"), F.col("removed_lines")))

@@ -12,6 +12,7 @@ from ledgersift.llm.documents import KEY, keyed, unpacked, with_findings
 from ledgersift.llm.kernels import SOURCE_ROWS, Columns, map_slices
 from ledgersift.llm.ragged import Ragged, Spans
 from ledgersift.llm.texts import NEWLINE, begins_char, bytes_at, hash_spans, is_any_of, is_space, mix
+from ledgersift.sources.scratch import materialize
 
 _STOPS, _CLOSERS = b".!?", b"\"')]"
 # Chinese and Japanese stops, three bytes each, end a sentence without a space after them.
@@ -145,7 +146,7 @@ def remove_repeated_spans(docs: DataFrame, size: SpanSize = SpanSize()) -> DataF
         combine=_settled_in_task,
     )
     is_later = F.col("is_later") | (F.rank().over(Window.partitionBy("span").orderBy(*KEY, "start")) > 1)
-    removals = (
+    removals = materialize(
         spans.withColumn("is_later", is_later)
         .where("is_later")
         .groupBy(*KEY)
@@ -157,7 +158,7 @@ def remove_repeated_spans(docs: DataFrame, size: SpanSize = SpanSize()) -> DataF
     # Only the texts that lose something are handed to Python.
     touched = F.when(F.col("spans").isNotNull(), F.make_valid_utf8("row.text"))
     return unpacked(
-        with_findings(docs, removals),
+        with_findings(keyed(docs), removals),
         text=F.coalesce(F.udf(_cut_out, "string", useArrow=True)(touched, "spans"), "row.text"),
         removed_spans=removed,
         n_removed_chars=F.aggregate(removed, F.lit(0).cast("long"), lambda total, span: total + span.end - span.start),
