@@ -27,19 +27,21 @@ def _hashed_lines(docs: DataFrame) -> DataFrame:
 
 def _fingerprints(lines: DataFrame, min_run: int, gram_lines: int) -> DataFrame:
     """The least gram of every window of `min_run` lines, with the lines that such a window can reach."""
-    reach = min_run - gram_lines
+    reach, last = min_run - gram_lines, F.size("hashes") - 1
 
+    # Lines are fetched one by one, since `slice` would copy a long document's whole array each time.
     def gram(at: Column) -> Column:
-        return F.struct(F.xxhash64(F.slice("hashes", at, gram_lines)).alias("fingerprint"), at.alias("at"))
-
-    windows = F.sequence(F.lit(1), F.size("hashes") - min_run + 1)
-    minima = F.transform(windows, lambda start: F.array_min(F.array(*(gram(start + n) for n in range(reach + 1)))).at)
+        fingerprint = F.xxhash64(*(F.get("hashes", at + n) for n in range(gram_lines)))
+        return F.struct(fingerprint.alias("fingerprint"), at.alias("at"))
 
     def with_context(at: Column) -> Column:
-        first = F.greatest(at - reach, F.lit(1))
-        context = (F.slice(name, first, at - first + min_run).alias(name) for name in ("hashes", "numbers"))
-        return F.struct(gram(at).fingerprint.alias("fingerprint"), *context)
+        around = F.sequence(F.greatest(at - reach, F.lit(0)), F.least(at + min_run - 1, last))
+        hashes = F.transform(around, lambda line: F.get("hashes", line)).alias("hashes")
+        numbers = F.transform(around, lambda line: F.get("numbers", line)).alias("numbers")
+        return F.struct(gram(at).fingerprint.alias("fingerprint"), hashes, numbers)
 
+    windows = F.sequence(F.lit(0), last - min_run + 1)
+    minima = F.transform(windows, lambda start: F.array_min(F.array(*(gram(start + n) for n in range(reach + 1)))).at)
     chosen = F.transform(F.array_distinct(minima), with_context)
     return lines.where(F.size("hashes") >= min_run).select(*KEY, F.inline(chosen))
 
