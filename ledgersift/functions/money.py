@@ -2,18 +2,28 @@
 
 The ledger stores doubles, whose sums depend on the order of addition. Every total is therefore
 taken over decimals in whole cents, and only the result becomes a double again.
+
+A double can be far larger than any decimal, so money is a pair of `cents`, the decimal, and `vast`, a
+double. Each value goes whole into one of the two and nothing is cut off. A vast value has no cents
+to lose, and a total that holds one is as precise as the double in which it is reported.
 """
 
+import functools
 import math
+import operator
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 MONEY = "decimal(28,2)"
 HALF_CENT = 0.005
+PARTS = ("cents", "vast")
+
+# Values above this are vast. The decimals then have room to add up 10^11 of the largest others.
+VAST = 1e25
 
-# The largest value that is summed exactly. Only a corrupt cell is larger, and it must not stop a job.
-CEILING = 1e25
+# What rounding can leave, relative to the largest of them, when a few doubles cancel.
+_RESIDUE = 2.0**-51
 
 
 def is_finite(value: Column) -> Column:
@@ -25,15 +35,19 @@ def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def money_of(cents: Column, vast: Column) -> Column:
+    return F.struct(cents.alias("cents"), vast.alias("vast"))
+
+
 def exact(value: Column | str) -> Column:
-    """Round half up to cents. A value beyond the `CEILING` counts as that."""
+    """A double as money, rounded half up to cents. Null has null cents."""
     value = _column(value)
-    return F.when(F.abs(value) <= CEILING, value).otherwise(F.signum(value) * CEILING).cast(MONEY)
+    is_vast = F.abs(value) > VAST
+    return money_of(F.when(is_vast, 0.0).otherwise(value).cast(MONEY), F.when(is_vast, value).otherwise(0.0))
 
 
-def beyond_ceiling(value: Column | str) -> Column:
-    """The part of a non-negative value that `exact` leaves out."""
-    return F.greatest(_column(value) - CEILING, F.lit(0.0))
+def as_double(money: Column | str) -> Column:
+    return _column(money)["cents"].cast("double") + _column(money)["vast"]
 
 
 def rounded(value: Column | str) -> Column:
@@ -41,23 +55,43 @@ def rounded(value: Column | str) -> Column:
     return F.round(value, 2)
 
 
-def total_of(money: Column | str) -> Column:
-    """Aggregate exact values into a double. An empty sum is 0."""
-    return F.coalesce(F.sum(money).cast("double"), F.lit(0.0))
+def sum_of(money: Column | str, where: Column | None = None, over: WindowSpec | None = None) -> Column:
+    """Aggregate money into money, which has null cents if there was none."""
+    parts = (_column(money)[part] for part in PARTS)
+    sums = (F.sum(part if where is None else F.when(where, part)) for part in parts)
+    return money_of(*(total if over is None else total.over(over) for total in sums))
+
+
+def total_of(money: Column | str, where: Column | None = None) -> Column:
+    """Aggregate money into a double. An empty sum is 0."""
+    return F.coalesce(as_double(sum_of(money, where)), F.lit(0.0))
+
+
+def times(money: Column | str, factor: Column | int) -> Column:
+    return money_of(*(_column(money)[part] * factor for part in PARTS))
+
+
+def net(*values: Column) -> Column:
+    """The sum of a few doubles, each first rounded to cents. Vast ones that cancel as written give 0."""
+    cents, vast = ([exact(value)[part] for value in values] for part in PARTS)
+    small, large = functools.reduce(operator.add, cents).cast("double"), functools.reduce(operator.add, vast)
+    residue = F.greatest(*map(F.abs, vast)) * _RESIDUE
+    return F.when(F.abs(large) <= residue, small).when(F.abs(small + large) <= residue, 0.0).otherwise(small + large)
 
 
 def mean_of(total: Column, count: Column) -> Column:
-    """A non-negative exact total divided by a count, rounded half up to cents, as a double.
+    """Non-negative money divided by a count, rounded half up to cents, as a double.
 
     A decimal quotient keeps only six places, which can tip a mean just under half a cent. So
     the division here is of integers, and of 64-bit ones unless the total is too large for them.
     """
-    padded, divisor = total * 200 + count, count * 2
+    padded, divisor = total["cents"] * 200 + count, count * 2
     narrow = F.call_function("div", padded.cast("long"), divisor)
     wide = (padded - padded % divisor) / divisor
-    return F.when(total < 10**16, narrow.cast("double")).otherwise(wide.cast("double")) / 100
+    cents = F.when(total["cents"] < 10**16, narrow.cast("double")).otherwise(wide.cast("double"))
+    return cents / 100 + total["vast"] / count
 
 
 def money_text(value: Column) -> Column:
     """Two decimals and never an exponent."""
-    return F.when(F.abs(value) > CEILING, F.format_string("%.2f", value)).otherwise(value.cast(MONEY).cast("string"))
+    return F.when(F.abs(value) > VAST, F.format_string("%.2f", value)).otherwise(value.cast(MONEY).cast("string"))

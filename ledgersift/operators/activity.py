@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgersift.functions.ledger import HIGH_RISK_TYPES, STEPS_PER_DAY, both_parties, day_of
-from ledgersift.functions.money import HALF_CENT, exact, is_finite, total_of
+from ledgersift.functions.money import HALF_CENT, as_double, exact, is_finite, sum_of, times, total_of
 from ledgersift.functions.text import mask_id
+from ledgersift.sources.scratch import materialize
 
 STEPS_PER_WEEK = 7 * STEPS_PER_DAY
 
@@ -17,13 +18,13 @@ def flow_profiles(transactions: DataFrame) -> DataFrame:
     def side(role: Column, count: str, amount: str, partners: str) -> list[Column]:
         return [
             F.sum(F.when(role, F.col("tx_count")).otherwise(0)).alias(count),
-            total_of(F.when(role, money)).alias(amount),
+            total_of(money, where=role).alias(amount),
             F.count_if(role).alias(partners),
         ]
 
     pairs = transactions.groupBy("originator_id", "beneficiary_id").agg(
         F.count("*").alias("tx_count"),
-        F.sum(exact("amount")).alias("money"),
+        sum_of(exact("amount")).alias("money"),
         F.min("step").alias("first_step"),
         F.max("step").alias("last_step"),
     )
@@ -33,7 +34,7 @@ def flow_profiles(transactions: DataFrame) -> DataFrame:
         .agg(
             *side(sends, "sent_count", "sent_amount", "beneficiaries"),
             *side(~sends, "received_count", "received_amount", "originators"),
-            total_of(F.when(sends, -money).otherwise(money)).alias("net_amount"),
+            total_of(times(money, F.when(sends, -1).otherwise(1))).alias("net_amount"),
             F.min("first_step").alias("first_step"),
             F.max("last_step").alias("last_step"),
         )
@@ -46,12 +47,15 @@ def top_counterparties(transactions: DataFrame, count: int = 5) -> DataFrame:
     An account's subtotal is ranked along with its beneficiaries and always comes first, which
     saves a join. Spark cuts the ranking before the shuffle, so no account is sorted whole.
     """
-    pair, money = ["originator_id", "beneficiary_id"], F.col("money")
-    by_volume = Window.partitionBy("originator_id").orderBy(money.desc(), F.asc_nulls_first("beneficiary_id"))
+    pair, volume, beneficiary = ["originator_id", "beneficiary_id"], F.col("volume"), F.col("beneficiary_id")
+    by_volume = Window.partitionBy("originator_id").orderBy(
+        beneficiary.isNotNull(), volume.desc(), F.desc("money.vast"), F.desc("money.cents"), beneficiary
+    )
     return (
         transactions.select(*pair, exact("amount").alias("money"))
         .groupingSets([pair, ["originator_id"]], *pair)
-        .agg(F.count("*").alias("tx_count"), F.sum(money).alias("money"))
+        .agg(F.count("*").alias("tx_count"), sum_of("money").alias("money"))
+        .withColumn("volume", as_double("money"))
         .withColumn("place", F.row_number().over(by_volume))
         .where(F.col("place") <= count + 1)
         .select(
@@ -59,34 +63,40 @@ def top_counterparties(transactions: DataFrame, count: int = 5) -> DataFrame:
             (F.col("place") - 1).alias("volume_rank"),
             "beneficiary_id",
             "tx_count",
-            money.cast("double").alias("volume"),
-            F.try_divide(money.cast("double"), F.first(money).over(by_volume)).alias("share"),
+            volume,
+            F.try_divide(volume, F.max(volume).over(Window.partitionBy("originator_id"))).alias("share"),
         )
         .where(F.col("volume_rank") > 0)
     )
 
 
 def daily_summary(silver: DataFrame) -> DataFrame:
-    """Volume, active accounts, flags and faults by day and type, with all subtotals."""
-    rows = silver.select(
-        day_of(F.col("step")).alias("day"),
-        "tx_type",
-        "originator_id",
-        "is_system_flagged",
-        exact("amount").alias("money"),
-        exact("orig_balance_discrepancy").alias("discrepancy"),
+    """Volume, active accounts, flags and faults by day and type, with all subtotals.
+
+    The cube copies each row four times, so it runs over totals per originator and not over transactions.
+    """
+    rows = silver.groupBy(day_of(F.col("step")).alias("day"), "tx_type", "originator_id").agg(
+        F.count("*").alias("tx_count"),
+        sum_of(exact("amount")).alias("money"),
+        F.count_if(F.col("is_system_flagged") == 1).alias("flagged_count"),
+        F.count_if(F.col("orig_balance_discrepancy") >= HALF_CENT).alias("faulty_count"),
+        sum_of(exact("orig_balance_discrepancy")).alias("discrepancy"),
     )
+
+    def added(count: str) -> Column:
+        return F.coalesce(F.sum(count), F.lit(0)).alias(count)
+
     # Spark's cube of no rows has no grand total. A blank row, which counts for nothing, keeps it.
     blank = silver.sparkSession.range(1, numPartitions=1).select()
     summary = (
         rows.unionByName(blank, allowMissingColumns=True)
         .cube("day", "tx_type")
         .agg(
-            F.count("originator_id").alias("tx_count"),
+            added("tx_count"),
             F.count_distinct("originator_id").alias("accounts"),
             total_of("money").alias("volume"),
-            F.count_if(F.col("is_system_flagged") == 1).alias("flagged_count"),
-            F.count_if(F.col("discrepancy") > 0).alias("faulty_count"),
+            added("flagged_count"),
+            added("faulty_count"),
             total_of("discrepancy").alias("discrepancy_amount"),
             F.lit(["DAY_TYPE", "DAY", "TYPE", "ALL"])[F.grouping_id()].alias("level"),
         )
@@ -139,14 +149,15 @@ def _hourly_activity(transactions: DataFrame) -> DataFrame:
         dated.groupBy(F.col("originator_id").alias("account_id"), "beneficiary_id", "step")
         .agg(
             F.count("*").alias("tx_count"),
-            F.sum(exact("amount")).alias("money"),
+            sum_of(exact("amount")).alias("money"),
             F.count_if(F.col("tx_type").isin(*HIGH_RISK_TYPES)).alias("high_risk"),
         )
         .withColumn("until", F.least(F.col("step") + STEPS_PER_DAY, next_payment))
         .select("*", F.posexplode(F.array("step", "until")).alias("edge", "hour"))
         .groupBy("account_id", "hour")
         .agg(
-            *(F.sum(F.when(is_payment, F.col(name))).alias(name) for name in ("tx_count", "money", "high_risk")),
+            *(F.sum(F.when(is_payment, F.col(name))).alias(name) for name in ("tx_count", "high_risk")),
+            sum_of("money", where=is_payment).alias("money"),
             F.sum(F.when(is_payment, 1).otherwise(-1)).alias("beneficiary_change"),
         )
     )
@@ -161,11 +172,11 @@ def velocity_windows(transactions: DataFrame) -> DataFrame:
     day, week = so_far.rangeBetween(1 - STEPS_PER_DAY, 0), so_far.rangeBetween(1 - STEPS_PER_WEEK, 0)
     measures = {
         "tx_count_24": F.sum("tx_count").over(day),
-        "volume_24": F.sum("money").over(day).cast("double"),
+        "volume_24": as_double(sum_of("money", over=day)),
         "high_risk_count_24": F.sum("high_risk").over(day),
         "beneficiaries_24": F.sum("beneficiary_change").over(so_far),
         "tx_count_168": F.sum("tx_count").over(week),
-        "volume_168": F.sum("money").over(week).cast("double"),
+        "volume_168": as_double(sum_of("money", over=week)),
     }
     active = _hourly_activity(transactions).withColumns(measures).where(F.col("tx_count").isNotNull())
     return active.select("account_id", F.col("hour").cast("int").alias("step"), *measures)
@@ -183,3 +194,21 @@ def masked_ledger(silver: DataFrame) -> DataFrame:
         "is_high_risk_tx_type",
         "orig_balance_discrepancy",
     )
+
+
+def mask_anonymity(transactions: DataFrame) -> DataFrame:
+    """Per day and mask of the `masked_ledger`: how many accounts it hides, that day and in all."""
+    same_mask = mask_id(F.col("originator_id")) == mask_id(F.col("beneficiary_id"))
+    shown = materialize(
+        transactions.select(day_of(F.col("step")).alias("day"), same_mask.alias("same_mask"), both_parties())
+        .groupBy("day", "account_id")
+        .agg(F.count_if(F.col("is_sender") | ~F.col("same_mask")).alias("transactions"))
+        .withColumn("mask", mask_id(F.col("account_id")))
+    )
+    daily = shown.groupBy("day", "mask").agg(
+        F.count("*").alias("accounts"),
+        F.sum("transactions").alias("transactions"),
+        (F.count("*") == 1).alias("is_identifying"),
+    )
+    overall = shown.groupBy("mask").agg(F.count_distinct("account_id").alias("accounts_all_days"))
+    return daily.join(overall, "mask").select(*daily.columns, "accounts_all_days")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgersift.functions.ledger import newest_first
 from ledgersift.functions.limits import DEFAULT_LIMIT, INVALID_LIMIT_MESSAGE, MAX_LIMIT, clamp_limit, parse_limit
-from ledgersift.functions.money import exact
+from ledgersift.functions.money import as_double, exact, sum_of
 from ledgersift.functions.payloads import records_json, status_json
 from ledgersift.operators.guards import guarded_account
 from ledgersift.operators.profiles import MEASURES, PROFILE_COLUMNS
@@ -63,6 +63,11 @@ def originated_by(silver: DataFrame, accounts: DataFrame) -> DataFrame:
     return spread_join(silver, wanted, ["originator_id"], "left_semi")
 
 
+def profiles_of(gold: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The profiles of the accounts in the column `account_id`, which may repeat."""
+    return gold.join(accounts.select("account_id").distinct(), "account_id", "left_semi").select(*PROFILE_COLUMNS)
+
+
 def latest_transactions(silver: DataFrame, limit: int) -> DataFrame:
     """Each account's latest `limit` transactions, with their `recency_rank`.
 
@@ -96,9 +101,9 @@ def attach_profiles(requests: DataFrame, gold: DataFrame) -> DataFrame:
 
 
 def attach_recent_transactions(requests: DataFrame, silver: DataFrame) -> DataFrame:
-    """The latest transactions for each request, up to the request's own limit."""
+    """The latest transactions for each request, up to its own limit. Narrow `silver` by `originated_by` first."""
     asked = with_limits(requests, "account_id").where(F.col("k") > 0)
-    records = latest_records(originated_by(silver, requests), MAX_LIMIT)
+    records = latest_records(silver, MAX_LIMIT)
     return (
         spread_join(asked, records, ["account_id"])
         .select("request_id", F.posexplode(F.slice("records", 1, F.col("k"))).alias("position", "record"))
@@ -131,7 +136,7 @@ def answer_lookups(requests: DataFrame, silver: DataFrame, gold: DataFrame) -> D
     """One JSON payload per request: its records, or a status object. No request fails the run."""
     wants_profile, wants_records = F.col("tool_name") == PROFILE_TOOL, F.col("tool_name") == TRANSACTIONS_TOOL
     records = latest_records(originated_by(silver, requests.where(wants_records)), MAX_LIMIT)
-    accounts = gold.select(*PROFILE_COLUMNS).join(records, "account_id", "left")
+    accounts = profiles_of(gold, requests).join(records, "account_id", "left")
 
     def by_tool(profile: Column, transactions: Column, unknown: int | str | None = None) -> Column:
         return F.when(wants_profile, profile).when(wants_records, transactions).otherwise(unknown)
@@ -157,11 +162,12 @@ def serve_calls(labelled_calls: DataFrame, silver: DataFrame, gold: DataFrame) -
         .groupBy("account_id")
         .agg(
             F.count("*").cast("int").alias("rows_shown"),
-            F.sum(exact("orig_balance_discrepancy")).cast("double").alias("rows_discrepancy"),
+            as_double(sum_of(exact("orig_balance_discrepancy"))).alias("rows_discrepancy"),
         )
     )
     is_found = F.col("total_transactions").isNotNull()
-    served = spread_join(admitted, gold.join(shown, "account_id", "left"), ["account_id"], "left").select(
+    accounts = profiles_of(gold, admitted).join(shown, "account_id", "left")
+    served = spread_join(admitted, accounts, ["account_id"], "left").select(
         "call_id",
         F.when(wants_profile | wants_records, F.when(is_found, "OK").otherwise("NOT_FOUND"))
         .otherwise("UNKNOWN_TOOL")

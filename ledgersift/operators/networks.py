@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.functions.ledger import TRANSACTION_KEY
-from ledgersift.functions.money import exact, total_of
+from ledgersift.functions.money import exact, sum_of, total_of
 from ledgersift.operators import graphs
 from ledgersift.operators.cleanse import deduplicate, transfers_between_accounts
 from ledgersift.operators.communities import find_communities
@@ -13,9 +13,9 @@ from ledgersift.sources.scratch import materialize
 
 
 def _flows(transactions: DataFrame, weight: Column) -> DataFrame:
-    """One weighted edge per ordered pair of accounts with a transfer between them."""
+    """One edge per ordered pair of accounts with a transfer between them, weighted by an aggregate."""
     pairs = transfers_between_accounts(transactions).groupBy("originator_id", "beneficiary_id")
-    return materialize(pairs.agg(F.sum(weight)).toDF(*graphs.ENDS, "weight"))
+    return materialize(pairs.agg(weight).toDF(*graphs.ENDS, "weight"))
 
 
 def _described(members: DataFrame, inner_flows: DataFrame, *names: str) -> DataFrame:
@@ -31,7 +31,7 @@ def _described(members: DataFrame, inner_flows: DataFrame, *names: str) -> DataF
 
 def transfer_networks(transactions: DataFrame) -> DataFrame:
     """The sets of accounts that transfers link, in either direction and however indirectly."""
-    flows = _flows(transactions, exact("amount"))
+    flows = _flows(transactions, sum_of(exact("amount")))
     members = materialize(graphs.connected_components(flows))
     inner = spread_join(flows.withColumnRenamed("source", "node"), members, ["node"]).select("group", "weight")
     return _described(members, inner, "network_id", "network_size", "network_volume")
@@ -39,7 +39,7 @@ def transfer_networks(transactions: DataFrame) -> DataFrame:
 
 def circular_flow_groups(transactions: DataFrame) -> DataFrame:
     """The sets of two or more accounts in which money can travel from any member to any other."""
-    flows = _flows(transactions, exact("amount"))
+    flows = _flows(transactions, sum_of(exact("amount")))
     members = graphs.strong_components(flows)
     inner = (
         graphs.with_both_ends(flows, members)
@@ -69,7 +69,7 @@ def _flagged_transactions(rows: DataFrame) -> DataFrame:
 
 def propagate_risk(rows: DataFrame, damping: float = 0.85, iterations: int = 20) -> DataFrame:
     """Spread risk from flagged accounts along their transfers, by amount. `rows` may hold repeats."""
-    edges = _flows(rows.where(F.col("amount") > 0).select(*TRANSACTION_KEY).distinct(), F.col("amount"))
+    edges = _flows(rows.where(F.col("amount") > 0).select(*TRANSACTION_KEY).distinct(), F.sum("amount"))
     linked = edges.select(F.explode(F.array(*graphs.ENDS)).alias("node")).distinct()
     flagged = _flagged_transactions(rows).select("originator_id", F.lit(True)).distinct()
     nodes = materialize(linked.join(flagged.toDF("node", "is_seed"), "node", "left").fillna(False))

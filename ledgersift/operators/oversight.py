@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgersift.functions.clock import MICROS_PER_SECOND, micros_between, period_of
-from ledgersift.functions.money import exact
+from ledgersift.functions.money import PARTS, as_double, exact, total_of
 from ledgersift.functions.screening import classifier_blocks
 from ledgersift.functions.text import account_ids
 from ledgersift.operators.skew import running_sum, spread_join, with_running
@@ -112,8 +112,7 @@ def review_queue(gold: DataFrame, text_requests: DataFrame, lookup_requests: Dat
         [],
         [F.col("has_prior_system_flags").eqNullSafe(1).desc(), discrepancy.desc(), "account_id"],
         queue_position=running_sum(F.lit(1)),
-        money_so_far=running_sum(F.col("money")),
+        **{part: running_sum(F.col("money")[part]) for part in PARTS},
     )
-    all_money = queue.agg(F.sum("money").cast("double")).scalar()
-    share = (F.col("money_so_far").cast("double") / all_money).alias("cumulative_share")
+    share = (as_double(F.struct(*PARTS)) / queue.agg(total_of("money")).scalar()).alias("cumulative_share")
     return queue.select("account_id", "queue_position", discrepancy, "has_prior_system_flags", share)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgersift.functions.ledger import day_of, severity_of
-from ledgersift.functions.money import beyond_ceiling, exact, mean_of
+from ledgersift.functions.money import as_double, exact, mean_of, sum_of
 from ledgersift.operators.skew import spread_join
 
 MEASURES = (
@@ -20,13 +20,10 @@ PROFILE_COLUMNS = ("account_id", *MEASURES)
 # A profile's exact form, and how to add two of them. Tallies of any split of the rows add up.
 _TALLIES = {
     "tally_count": F.sum,
-    "tally_volume": F.sum,
     "tally_high_risk": F.sum,
-    "tally_discrepancy": F.sum,
     "tally_flag": F.max,
-    "tally_volume_overflow": F.sum,
-    "tally_discrepancy_overflow": F.sum,
 }
+_MONEY_TALLIES = ("tally_volume", "tally_discrepancy")
 
 # Stands for a missing step, and sorts after every real one.
 _NO_STEP = 2**31
@@ -42,29 +39,28 @@ def tallies(silver: DataFrame, *keep: Column | str) -> DataFrame:
         F.col("is_high_risk_tx_type").alias("tally_high_risk"),
         exact("orig_balance_discrepancy").alias("tally_discrepancy"),
         F.col("is_system_flagged").alias("tally_flag"),
-        beyond_ceiling("amount").alias("tally_volume_overflow"),
-        beyond_ceiling("orig_balance_discrepancy").alias("tally_discrepancy_overflow"),
     )
 
 
 def added_tallies() -> list[Column]:
     """The aggregates that add up a group's tallies."""
-    return [add(name).alias(name) for name, add in _TALLIES.items()]
+    return [add(name).alias(name) for name, add in (_TALLIES | dict.fromkeys(_MONEY_TALLIES, sum_of)).items()]
 
 
 def _tallies_over(window: WindowSpec) -> dict[str, Column]:
-    return {name: add(name).over(window) for name, add in _TALLIES.items()}
+    counts = {name: add(name).over(window) for name, add in _TALLIES.items()}
+    return counts | {name: sum_of(name, over=window) for name in _MONEY_TALLIES}
 
 
 def measures() -> dict[str, Column]:
     """The six published measures, from a row's tallies."""
-    count, volume, overflow = F.col("tally_count"), F.col("tally_volume"), F.col("tally_volume_overflow")
+    count, volume = F.col("tally_count"), F.col("tally_volume")
     return {
         "total_transactions": count,
-        "total_volume_moved": volume.cast("double") + overflow,
-        "avg_tx_size": mean_of(volume, count) + overflow / count,
+        "total_volume_moved": as_double(volume),
+        "avg_tx_size": mean_of(volume, count),
         "high_risk_tx_count": F.col("tally_high_risk"),
-        "total_discrepancy_amount": F.col("tally_discrepancy").cast("double") + F.col("tally_discrepancy_overflow"),
+        "total_discrepancy_amount": as_double("tally_discrepancy"),
         "has_prior_system_flags": F.col("tally_flag"),
     }
 
@@ -116,21 +112,21 @@ def profiles_as_of(requests: DataFrame, silver: DataFrame) -> DataFrame:
     def moment(step: str) -> Column:
         return F.coalesce(F.col(step).cast("long"), F.lit(_NO_STEP)).alias("moment")
 
-    def total(name: str, window: WindowSpec) -> Column:
-        return F.sum(f"tally_{name}").over(window)
+    def count(window: WindowSpec) -> Column:
+        return F.sum("tally_count").over(window)
 
     def money(name: str, window: WindowSpec) -> Column:
-        return total(name, window).cast("double") + total(f"{name}_overflow", window)
+        return as_double(sum_of(f"tally_{name}", over=window))
 
     def severity(window: WindowSpec) -> Column:
-        return F.when(total("count", window) > 0, severity_of(total("discrepancy", window)))
+        return F.when(count(window) > 0, severity_of(money("discrepancy", window)))
 
     asked = requests.select("request_id", "account_id", moment("ledger_step"))
     probes = asked.select("account_id", "moment", F.lit(True).alias("is_asked"))
     account = Window.partitionBy("account_id")
     so_far = account.orderBy("moment")
     known = F.struct(
-        total("count", so_far).alias("known_transactions"),
+        count(so_far).alias("known_transactions"),
         money("volume", so_far).alias("known_volume"),
         money("discrepancy", so_far).alias("known_discrepancy"),
         severity(so_far).alias("severity_then"),

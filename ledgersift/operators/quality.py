@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.functions.ledger import TRANSACTION_KEY
-from ledgersift.functions.money import beyond_ceiling, exact, is_finite, rounded
+from ledgersift.functions.money import VAST, exact, is_finite, rounded, sum_of, times, total_of
 from ledgersift.functions.text import ascii_lower
 from ledgersift.operators import cleanse
 from ledgersift.operators.cleanse import DETAIL_COLUMNS, SILVER_NAMES
@@ -32,14 +32,11 @@ def file_summaries(lines: DataFrame) -> DataFrame:
 
 def _with_cells(lines: DataFrame) -> DataFrame:
     line = F.col("line")
-    return with_computed_once(
-        lines.where(~csv_files.is_blank(line)),
-        cells=csv_files.split_cells(line),
-        is_complete=csv_files.cell_count(line) == len(LEDGER_COLUMNS),
-    )
+    split = with_computed_once(lines.where(~csv_files.is_blank(line)), cells=csv_files.split_cells(line))
+    return split.withColumn("is_complete", F.size("cells") == len(LEDGER_COLUMNS))
 
 
-def _first_fault(cells: Column) -> Column:
+def _first_fault(cells: dict[str, Column]) -> Column:
     """The `reason` and `column_name` of the first rule that a data line breaks, or null."""
 
     def fault(condition: Column, reason: str, column: str | None = None) -> Column:
@@ -61,7 +58,7 @@ def offending_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     `files` are the lines' `file_summaries`. All lines are judged as data where they lie, so only
     the offenders are shuffled to take the headers out.
     """
-    cells = F.col("cells")
+    cells = csv_files.named_cells(F.col("cells"))
     bad_data = (
         with_computed_once(_with_cells(lines), fault=_first_fault(cells))
         .where(F.col("fault").isNotNull())
@@ -145,8 +142,8 @@ def control_totals(bronze: DataFrame) -> DataFrame:
             F.sum(F.when(is_kept, 0).otherwise(F.col("count"))).alias("rejected_rows"),
             F.sum(F.when(is_kept, surplus).otherwise(0)).alias("duplicate_rows"),
             F.count_if(is_kept).alias("silver_rows"),
-            F.sum(money * surplus).alias("duplicate_amount"),
-            F.sum(money).alias("silver_amount"),
+            sum_of(times(money, surplus)).alias("duplicate_amount"),
+            sum_of(money).alias("silver_amount"),
         )
     )
 
@@ -154,19 +151,20 @@ def control_totals(bronze: DataFrame) -> DataFrame:
 def check_layers(totals: DataFrame, silver: DataFrame, gold: DataFrame) -> None:
     """Raise unless silver, type by type, and gold, as a whole, agree with the `control_totals`."""
     in_silver, in_gold = (F.lit("silver"), F.col("tx_type")), (F.lit("gold"), F.lit("all types"))
-    expected, no_rounding = (-F.col("silver_rows"), -F.col("silver_amount")), F.lit(0.0)
-    # Gold publishes doubles, which hold exact cents only up to about 10^13.
-    volume = F.col("total_volume_moved")
-    rounding = F.when(volume > 1e13, volume * 1e-15 + beyond_ceiling(volume)).otherwise(no_rounding)
+    expected, no_rounding = (-F.col("silver_rows"), times("silver_amount", -1)), F.lit(0.0)
+    amount, volume = F.col("amount"), F.col("total_volume_moved")
+    # Vast amounts are added as doubles. Gold also publishes doubles, which hold exact cents up to about 10^13.
+    silver_rounding = F.when(amount > VAST, amount * 1e-13).otherwise(no_rounding)
+    gold_rounding = F.when(volume > VAST, volume * 1e-13).when(volume > 1e13, volume * 1e-15).otherwise(no_rounding)
     mismatches = (
         totals.select(*in_silver, *expected, no_rounding)
-        .union(silver.select(*in_silver, F.lit(1), exact("amount"), no_rounding))
+        .union(silver.select(*in_silver, F.lit(1), exact(amount), silver_rounding))
         .union(totals.select(*in_gold, *expected, no_rounding))
-        .union(gold.select(*in_gold, "total_transactions", exact(volume), rounding))
+        .union(gold.select(*in_gold, "total_transactions", exact(volume), gold_rounding))
         .toDF("layer", "tx_type", "rows", "money", "rounding")
         .groupBy("layer", "tx_type")
-        .agg(F.sum("rows").alias("rows"), F.sum("money").alias("money"), F.sum("rounding").alias("rounding"))
-        .where((F.col("rows") != 0) | (F.abs("money") > F.col("rounding")))
+        .agg(F.sum("rows").alias("rows"), total_of("money").alias("money"), F.sum("rounding").alias("rounding"))
+        .where((F.col("rows") != 0) | (F.nanvl(F.abs("money"), no_rounding) > F.col("rounding")))
     )
     if found := mismatches.first():
         raise ReconciliationError(

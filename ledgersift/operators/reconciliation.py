@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgersift.functions.ledger import TRANSACTION_KEY, newest_first
 from ledgersift.functions.limits import DEFAULT_LIMIT, MAX_LIMIT
-from ledgersift.functions.money import exact, is_finite, rounded
+from ledgersift.functions.money import HALF_CENT, exact, is_finite, net, rounded, total_of
 from ledgersift.operators.evaluation import with_computed_once
 from ledgersift.operators.skew import running_sum, spread_join, with_running
 from ledgersift.sources.scratch import materialize
@@ -25,14 +25,14 @@ def _is_merchant(account_id: Column) -> Column:
 def discrepancy_evidence(silver: DataFrame) -> DataFrame:
     """Each faulty transaction, its share of the account's discrepancy, and whether a lookup reaches it."""
     discrepancy, rank = F.col("discrepancy"), F.col("recency_rank")
-    rows = silver.select(*TRANSACTION_KEY, exact("orig_balance_discrepancy").alias("discrepancy"))
+    rows = silver.select(*TRANSACTION_KEY, rounded("orig_balance_discrepancy").alias("discrepancy"))
     ranked = with_running(rows, ["originator_id"], newest_first(), recency_rank=running_sum(F.lit(1)))
     faulty = ranked.where(discrepancy > 0)
-    totals = faulty.groupBy("originator_id").agg(F.sum(discrepancy).cast("double").alias("account_total"))
+    totals = faulty.groupBy("originator_id").agg(total_of(exact(discrepancy)).alias("account_total"))
     reach = F.when(rank <= DEFAULT_LIMIT, "DEFAULT").when(rank <= MAX_LIMIT, "RAISED_LIMIT").otherwise("OUT_OF_REACH")
     return spread_join(faulty, totals, ["originator_id"]).select(
         *TRANSACTION_KEY,
-        discrepancy.cast("double"),
+        discrepancy,
         (discrepancy / F.col("account_total")).alias("share"),
         rank,
         reach.alias("reach"),
@@ -42,11 +42,11 @@ def discrepancy_evidence(silver: DataFrame) -> DataFrame:
 def two_sided_findings(silver: DataFrame) -> DataFrame:
     """Reconcile both parties with the right sign, and tell real faults from correctly booked credits."""
     is_credit = F.col("tx_type") == "CASH_IN"
-    paid = exact(F.when(is_credit, -F.col("amount")).otherwise(F.col("amount")))
+    paid = F.when(is_credit, -F.col("amount")).otherwise(F.col("amount"))
 
     def gap(side: str, expected_change: Column) -> Column:
         old, new = F.col(f"old_balance_{side}"), F.col(f"new_balance_{side}")
-        return F.when(is_finite(old) & is_finite(new), (exact(new) - exact(old) - expected_change).cast("double"))
+        return F.when(is_finite(old) & is_finite(new), net(new, -old, -expected_change))
 
     has_balances = ~_is_merchant(F.col("beneficiary_id"))
     gaps = with_computed_once(silver, orig_gap=gap("orig", -paid), dest_gap=F.when(has_balances, gap("dest", paid)))
@@ -55,7 +55,7 @@ def two_sided_findings(silver: DataFrame) -> DataFrame:
         F.when(orig_is_off & dest_is_off, "BOTH_SIDES")
         .when(orig_is_off, "ORIGINATOR")
         .when(dest_is_off, "BENEFICIARY")
-        .when(is_credit & (exact("amount") > 0) & ~orig_is_off, "CORRECT_CREDIT")
+        .when(is_credit & (F.col("amount") >= HALF_CENT) & ~orig_is_off, "CORRECT_CREDIT")
     )
     findings = gaps.select(*TRANSACTION_KEY, "orig_gap", "dest_gap", finding.alias("finding"))
     return findings.where(F.col("finding").isNotNull())

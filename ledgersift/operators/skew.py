@@ -85,7 +85,7 @@ def with_running(
 
 
 def lower_median(rows: DataFrame, key: str, value: str, band_width: int, min_rows: int = 1) -> DataFrame:
-    """The exact lower median of a fixed-point `value`, as `(key, median)`.
+    """The exact lower median of a `value` in whole cents, as `(key, median)`.
 
     A histogram finds the band of values that holds the median, and only that band's distinct
     values, which its width bounds, are sorted. Keys with under `min_rows` rows are left out.

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgersift.functions.ledger import HIGH_RISK_TYPES, TRANSACTION_KEY, both_parties, day_of
-from ledgersift.functions.money import exact, total_of
+from ledgersift.functions.money import VAST, as_double, exact, net, rounded, sum_of, total_of
 from ledgersift.operators.cleanse import dated_transfers
+from ledgersift.operators.evaluation import with_computed_once
 from ledgersift.operators.skew import lower_median, spread_join
 from ledgersift.sources.scratch import materialize
 
@@ -58,14 +59,14 @@ def fan_patterns(transactions: DataFrame, min_partners: int = 10) -> DataFrame:
     return (
         dated_transfers(transactions)
         .groupBy("originator_id", "beneficiary_id", day_of(F.col("step")).alias("day"))
-        .agg(F.sum(exact("amount")).alias("money"))
+        .agg(sum_of(exact("amount")).alias("money"))
         .select("day", "money", both_parties())
         .groupBy("account_id", "day")
         .agg(
             F.count_if(~sends).alias("senders"),
             F.count_if(sends).alias("recipients"),
-            total_of(F.when(~sends, F.col("money"))).alias("amount_in"),
-            total_of(F.when(sends, F.col("money"))).alias("amount_out"),
+            total_of("money", where=~sends).alias("amount_in"),
+            total_of("money", where=sends).alias("amount_out"),
         )
         .where(fans_in | fans_out)
         .withColumn("pattern", F.when(~fans_out, "FAN_IN").when(~fans_in, "FAN_OUT").otherwise("BOTH"))
@@ -82,7 +83,7 @@ def dormant_reactivations(transactions: DataFrame, min_idle_steps: int = 168) ->
         .select("*", both_parties())
         .groupBy("account_id", "step")
         .agg(
-            F.sum(F.when(moves_out, exact("amount"))).cast("double").alias("high_risk_amount"),
+            as_double(sum_of(exact("amount"), where=moves_out)).alias("high_risk_amount"),
             F.max(F.when(sends, F.col("amount"))).alias("largest_sent"),
         )
         .select(
@@ -99,23 +100,20 @@ def dormant_reactivations(transactions: DataFrame, min_idle_steps: int = 168) ->
 def amount_outliers(transactions: DataFrame, min_score: float = 10, min_transactions: int = 10) -> DataFrame:
     """Amounts more than `min_score` median deviations above their originator's median, both exact."""
     account, excess, spread = "originator_id", F.col("excess"), F.col("median")
-    amounts = transactions.withColumn("money", exact("amount"))
+    amounts = with_computed_once(transactions, money=rounded("amount"))
     medians = lower_median(amounts, account, "money", _MEDIAN_BAND, min_transactions)
     centred = materialize(
         spread_join(amounts, medians, [account]).select(
             *TRANSACTION_KEY,
-            F.col("median").cast("double").alias("median_amount"),
-            (F.col("money") - F.col("median")).alias("excess"),
+            F.col("median").alias("median_amount"),
+            net(F.col("money"), -F.col("median")).alias("excess"),
         )
     )
     spreads = lower_median(centred.withColumn("distance", F.abs(excess)), account, "distance", _MEDIAN_BAND)
+    exceeds_in_cents = exact(excess)["cents"] > exact(spread)["cents"] * Decimal(str(min_score))
+    exceeds = F.when(F.greatest(excess, spread) > VAST, excess / spread > min_score).otherwise(exceeds_in_cents)
     return (
-        spread_join(centred.where(excess > 0), spreads, [account])
-        .where((spread > 0) & (excess > spread * Decimal(str(min_score))))
-        .select(
-            *TRANSACTION_KEY,
-            "median_amount",
-            spread.cast("double").alias("median_deviation"),
-            (excess.cast("double") / spread).alias("score"),
-        )
+        spread_join(centred.where(excess > 0), spreads.where(spread > 0), [account])
+        .where(exceeds)
+        .select(*TRANSACTION_KEY, "median_amount", spread.alias("median_deviation"), (excess / spread).alias("score"))
     )

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgersift.functions.money import as_double
 from ledgersift.operators import quality
 from ledgersift.plans.layers import build_tables
 from ledgersift.sources.inputs import read_input
@@ -39,4 +40,4 @@ def layer_reconciliation(spark: SparkSession, data_dir: str, warehouse: Warehous
     warehouse = warehouse or build_tables(spark, data_dir)
     totals = materialize(quality.control_totals(read_input(spark, data_dir, "ledger_raw")))
     quality.check_layers(totals, warehouse.table(SILVER), warehouse.table(GOLD))
-    return totals.withColumns({name: totals[name].cast("double") for name in ("duplicate_amount", "silver_amount")})
+    return totals.withColumns({name: as_double(name) for name in ("duplicate_amount", "silver_amount")})

@@ -56,3 +56,8 @@ def flag_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
 def velocity_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add what profiles lack: each account's activity over the trailing day and week."""
     return activity.velocity_windows(read_transactions(spark, data_dir))
+
+
+def mask_anonymity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the accounts behind each mask on each day of the masked export, to show where it still names one."""
+    return activity.mask_anonymity(read_transactions(spark, data_dir))

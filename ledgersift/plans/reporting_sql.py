@@ -117,3 +117,14 @@ SELECT account_id, step, count(*) FILTER (age < 24) AS tx_count_24, (sum(money)
     count(*) AS tx_count_168, sum(money)::DOUBLE AS volume_168
 FROM pairs WHERE age BETWEEN 0 AND 167 GROUP BY account_id, step
 """
+
+MASK_ANONYMITY = f"""{WITH_LEDGER},
+shown AS (
+    SELECT *, if(length(id) > 3, left(id, 1) || '***' || right(id, 2), '***') AS mask
+    FROM (SELECT day, ({KEY}) AS booking, unnest([originator_id, beneficiary_id]) AS id FROM silver)
+)
+SELECT day, mask, count(DISTINCT id) AS accounts, count(DISTINCT booking) AS transactions,
+    accounts = 1 AS is_identifying,
+    (SELECT count(DISTINCT id) FROM shown AS ever WHERE ever.mask = shown.mask) AS accounts_all_days
+FROM shown GROUP BY day, mask
+"""

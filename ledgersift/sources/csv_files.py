@@ -8,9 +8,13 @@ from ledgersift.sources.inputs import LEDGER_COLUMNS
 
 LINES_PER_PART = 1_000_000
 
-_CELLS = ", ".join(f"{name} string" for name in LEDGER_COLUMNS)
-_DIALECT = {"escape": '"', "maxColumns": "1000000"}
-_FILE_OPTIONS = {**_DIALECT, "header": "true", "recursiveFileLookup": "true"}
+# The CSV reader finds lines and skips headers, but fails on a line with too many cells. It is given a
+# separator and a quote that no line can hold, so that it hands each line over whole.
+_WHOLE_LINES = {"sep": "\r", "quote": "\n", "escape": "\n", "header": "true", "recursiveFileLookup": "true"}
+
+# A cell and the comma after it. Quotes count only where they enclose the whole cell.
+_QUOTED = '"(?:[^"]++|"")*+"'
+_CELL = f"({_QUOTED}|[^,]*+),"
 
 # What a numeric cell may hold. The JVM alone would also read "12d" and "0x1p3" as amounts.
 _NUMBER_FORMATS = {
@@ -25,13 +29,20 @@ def is_blank(line: Column) -> Column:
 
 
 def split_cells(line: Column) -> Column:
-    """A line's first eleven cells as a struct of strings. Missing and empty cells are null."""
-    return F.from_csv(line, _CELLS, _DIALECT)
+    """A line's cells without their quotes. Beyond the ledger's eleven, it gives only one more."""
+
+    def unquoted(cell: Column) -> Column:
+        inside = F.replace(F.substring(cell, 2, F.length(cell) - 2), F.lit('""'), F.lit('"'))
+        return F.when(cell.rlike(rf"\A{_QUOTED}\z"), inside).otherwise(cell)
+
+    wanted = len(LEDGER_COLUMNS) + 1
+    quoted = F.slice(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CELL)), 1, wanted)
+    return F.when(line.contains('"'), F.transform(quoted, unquoted)).otherwise(F.split(line, ",", wanted))
 
 
-def cell_count(line: Column) -> Column:
-    """The number of cells in a line. A comma between double quotes separates nothing."""
-    return F.length(F.regexp_replace(line, '"[^"]*+"|[^,"]++|"', "")) + 1
+def named_cells(cells: Column) -> dict[str, Column]:
+    """The ledger's columns from `split_cells`, as strings. Missing and empty cells are null."""
+    return {name: F.nullif(F.get(cells, position), F.lit("")) for position, name in enumerate(LEDGER_COLUMNS)}
 
 
 def typed_cell(cell: Column, kind: str) -> Column:
@@ -41,8 +52,11 @@ def typed_cell(cell: Column, kind: str) -> Column:
     return F.when(cell.rlike(_NUMBER_FORMATS[kind]), cell.try_cast(kind))
 
 
-def _typed_columns() -> list[Column]:
-    return [typed_cell(F.col(name), kind).alias(name) for name, kind in LEDGER_COLUMNS.items()]
+def _typed_rows(lines: DataFrame, *keep: str) -> DataFrame:
+    # As a generator's output, a line is split once however many filters and columns use its cells.
+    split = lines.select(*keep, F.explode(F.array(split_cells(F.col("line")))).alias("cells"))
+    cells = named_cells(F.col("cells"))
+    return split.select(*keep, *(typed_cell(cells[name], kind).alias(name) for name, kind in LEDGER_COLUMNS.items()))
 
 
 def read_ledger_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -51,14 +65,14 @@ def read_ledger_csv(spark: SparkSession, path: str) -> DataFrame:
     Each file's header is skipped whatever it says, and cells bind by position. A bad cell becomes
     null and leaves the rest of its line intact, so no data line is dropped.
     """
-    return spark.read.schema(_CELLS).options(**_FILE_OPTIONS).csv(path).select(*_typed_columns())
+    return _typed_rows(spark.read.schema("line string").options(**_WHOLE_LINES).csv(path))
 
 
 def stream_ledger_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Like `read_ledger_csv`, as files land. A parent folder `file_id=N` gives a file its id."""
     file_id = F.regexp_extract("_metadata.file_path", r".*/file_id=(-?[0-9]+)/", 1).try_cast("long")
-    cells = spark.readStream.schema(_CELLS).options(**_FILE_OPTIONS).csv(folder)
-    return cells.select(file_id.alias("file_id"), *_typed_columns())
+    lines = spark.readStream.schema("line string").options(**_WHOLE_LINES).csv(folder)
+    return _typed_rows(lines.withColumn("file_id", file_id), "file_id")
 
 
 def land_files(
