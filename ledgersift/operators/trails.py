@@ -1,19 +1,18 @@
 """Following money from account to account, backward and forward in time."""
 
-import itertools
 import math
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgersift.functions.clock import floor_div
 from ledgersift.functions.ledger import HIGH_RISK_TYPES, TRANSACTION_KEY
-from ledgersift.functions.money import beyond_ceiling, exact, rounded
+from ledgersift.functions.money import exact, rounded
 from ledgersift.operators.cleanse import dated_transfers
 from ledgersift.operators.evaluation import with_computed_once
 from ledgersift.operators.skew import running_min, spread_join, with_running
-from ledgersift.sources.scratch import materialize, snapshot
+from ledgersift.sources.scratch import Snapshot, materialize, read_together, snapshot
 
 # An outflow is 90% to 100% of its funding, so fundings span a ratio of 10/9. Bands of amounts are
 # a little narrower than that, and a funding lies in the outflow's own band or one of the next two.
@@ -21,6 +20,12 @@ _LEAST_SHARE = Decimal("0.9")
 _BAND_RATIO = 1.1
 _BANDS_ABOVE = 2
 
+# A way for money to travel: one transfer, or a shortcut over several.
+_LEG = ("account_id", "departs", "beneficiary_id", "arrives", "hops")
+
+# Most trails end within this many passes, before shortcuts would pay for themselves.
+_PASSES_WITHOUT_SHORTCUTS = 8
+
 
 def _latest_funding_steps(outflows: DataFrame, inflows: DataFrame, max_wait_steps: int) -> DataFrame:
     """The distinct outflows that have a funding, with its step.
@@ -34,7 +39,7 @@ def _latest_funding_steps(outflows: DataFrame, inflows: DataFrame, max_wait_step
     funding_period = floor_div(funding_step, max_wait_steps)
 
     def fundable(funding: Column) -> Column:
-        least = F.ceil(exact(funding) * _LEAST_SHARE, 2).cast("double") + beyond_ceiling(funding) * _LEAST_SHARE
+        least = F.ceil(exact(funding)["cents"] * _LEAST_SHARE, 2).cast("double") + exact(funding)["vast"] * _LEAST_SHARE
         return F.struct(least.alias("from"), funding.alias("to"))
 
     def fits(outflow_range: str) -> Column:
@@ -116,36 +121,70 @@ def layering_chains(funded: DataFrame) -> DataFrame:
     )
 
 
-def _arrivals(transfers: DataFrame, trail_length: int) -> DataFrame:
-    rows = transfers.select("beneficiary_id", "step", F.lit(trail_length), F.lit(False))
-    return rows.toDF("account_id", "first_step", "min_transfers", "is_known")
+def _first_shortcuts(transfers: DataFrame) -> DataFrame:
+    """For each account and step, one transfer whose money can go on, and the step at which it first can."""
+    last_departures = transfers.groupBy("account_id").agg(F.max("departs")).toDF("beneficiary_id", "last")
+    relays = spread_join(transfers, last_departures, ["beneficiary_id"]).where(F.col("arrives") <= F.col("last"))
+    from_then_on = Window.partitionBy("beneficiary_id").orderBy(F.desc("arrives"))
+    connections = (
+        relays.select("beneficiary_id", "arrives", F.lit(None).alias("goes_on"))
+        .union(relays.select("account_id", "departs", "departs"))
+        .groupBy("beneficiary_id", "arrives")
+        .agg(F.min("goes_on").alias("goes_on"))
+        .withColumn("goes_on", F.min("goes_on").over(from_then_on))
+        .dropna()
+    )
+    return (
+        spread_join(relays, connections, ["beneficiary_id", "arrives"])
+        .groupBy("account_id", "departs")
+        .agg(F.min(F.struct("goes_on", *_LEG[2:])).alias("leg"))
+        .select("account_id", "departs", "leg.*")
+    )
+
+
+def _doubled(shortcuts: DataFrame) -> DataFrame:
+    """Each shortcut followed by the one that it connects to."""
+    first = shortcuts.select("account_id", "departs", F.struct("beneficiary_id", "goes_on").alias("via"))
+    via = F.struct(F.col("account_id").alias("beneficiary_id"), F.col("departs").alias("goes_on"))
+    second = shortcuts.withColumns({"via": via, "hops": 2 * F.col("hops")}).drop("account_id", "departs")
+    return spread_join(first, second, ["via"]).select(*shortcuts.columns)
 
 
-def _earliest(arrivals: DataFrame) -> DataFrame:
-    first_step, known_step = F.min("first_step"), F.min(F.when(F.col("is_known"), F.col("first_step")))
-    return arrivals.groupBy("account_id").agg(
-        first_step.alias("first_step"),
-        F.min("min_transfers").alias("min_transfers"),
-        (~first_step.eqNullSafe(known_step)).alias("improved"),
-    )
+def _improvements(legs: DataFrame, known: list[Snapshot]) -> Snapshot:
+    """The new arrivals `(account_id, step, length)` for which no other is both as early and as short."""
+    offers = legs.groupBy("beneficiary_id", "arrives").agg(F.min("hops")).toDF("account_id", "step", "length")
+    held = read_together(known).join(offers, "account_id", "left_semi") if known else offers.limit(0)
+    arrivals = offers.withColumn("is_new", F.lit(True)).union(held.withColumn("is_new", F.lit(False)))
+    by_step = Window.partitionBy("account_id").orderBy("step", "length", "is_new")
+    shortest_before = F.min("length").over(by_step.rowsBetween(Window.unboundedPreceding, -1))
+    judged = arrivals.withColumn("is_new", F.col("is_new") & F.coalesce(F.col("length") < shortest_before, F.lit(True)))
+    return snapshot(judged.where("is_new").drop("is_new"), earliest=F.min("step"))
 
 
 def trace_flagged_money(silver: DataFrame) -> DataFrame:
     """The accounts that money from flagged transfers can reach, how early, and in how few transfers.
 
-    Pass n extends the trails to n transfers, starting only from accounts that the pass before
-    reached for the first time or earlier than known. It ends when no arrival improves.
+    Each pass goes on from the arrivals that the one before improved, and writes only its own
+    improvements. If trails prove long, each pass also adds shortcuts twice as long as the last,
+    which carry their number of transfers, so the passes grow with the logarithm of a chain's length.
     """
-    sender, improved = F.col("originator_id").alias("account_id"), F.count_if("improved")
-    transfers = snapshot(dated_transfers(silver).select(sender, "beneficiary_id", "step", "is_system_flagged"))
-    flagged = transfers.rows.where(F.col("is_system_flagged") == 1)
-    reached = snapshot(_earliest(_arrivals(flagged, 1)), improved=improved)
-    for length in itertools.count(2):
-        if not reached.metrics["improved"]:
-            break
-        frontier = reached.rows.where("improved").select("account_id", "first_step")
-        onward = spread_join(transfers.rows, frontier, ["account_id"]).where(F.col("step") >= F.col("first_step"))
-        known = reached.rows.drop("improved").withColumn("is_known", F.lit(True))
-        reached = reached.superseded_by(_earliest(known.union(_arrivals(onward, length))), improved=improved)
-    transfers.discard()
-    return reached.rows.drop("improved")
+    one_hop = F.lit(1).cast("long")
+    dated = dated_transfers(silver).select("originator_id", "step", "beneficiary_id", "step", one_hop, "is_system_flagged")
+    transfers = snapshot(dated.toDF(*_LEG, "flag"), size=F.count("*"))
+    arrivals, shortcuts = [_improvements(transfers.rows.where("flag = 1"), [])], []
+    while (earliest := arrivals[-1].metrics["earliest"]) is not None:
+        legs = transfers.rows.select(*_LEG)
+        if len(arrivals) == _PASSES_WITHOUT_SHORTCUTS:
+            shortcuts.append(snapshot(_first_shortcuts(legs.where(F.col("departs") >= earliest)), size=F.count("*")))
+        # A shortcut over more transfers than there are could only go round in a circle.
+        if shortcuts and shortcuts[-1].metrics["size"] and 2 ** len(shortcuts) <= transfers.metrics["size"]:
+            shortcuts.append(snapshot(_doubled(shortcuts[-1].rows), size=F.count("*")))
+        if len(shortcuts) > 1:
+            legs = legs.union(read_together(shortcuts[1:]).select(*_LEG))
+        onward = spread_join(legs.where(F.col("departs") >= earliest), arrivals[-1].rows, ["account_id"])
+        onward = onward.where(F.col("departs") >= F.col("step")).withColumn("hops", F.col("hops") + F.col("length"))
+        arrivals.append(_improvements(onward, arrivals))
+    for used in (transfers, *shortcuts):
+        used.discard()
+    best = F.min("step").alias("first_step"), F.min("length").cast("int").alias("min_transfers")
+    return read_together(arrivals).groupBy("account_id").agg(*best)
