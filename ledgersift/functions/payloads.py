@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_END_MARK = "end of document"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def records_json(records: Column) -> Column:
@@ -16,34 +16,41 @@ def status_json(status: Column, message: Column) -> Column:
     return records_json(F.array(F.struct(status.alias("status"), message.alias("message"))))
 
 
-def parse_strictly(text: Column) -> Column:
-    """A text as a variant, or null unless all of it is one valid JSON value."""
-    # Spark stops reading after the first value. A mark behind it shows that nothing else followed.
-    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+def valid_json(text: Column) -> Column:
+    """The text if all of it is one valid JSON value, else null. An object may repeat a key."""
+    # Spark stops reading after the first value. A mark behind it shows that nothing else followed,
+    # and the text cannot forge that mark, which is its own hash.
+    mark = F.sha2(text, 256)
+    items = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')), "array<string>", _STRICT)
+    return F.when(F.get(items, 1) == mark, text)
 
-    def unframe(frame: Column) -> Column:
-        is_whole = F.try_variant_get(frame, "$[1]", "string") == _END_MARK
-        return F.when(is_whole, F.try_variant_get(frame, "$[0]", "variant"))
 
-    return F.transform(F.array(framed), unframe)[0]
+def first_object(document: Column) -> Column:
+    """For reading with `field`: the first item of a valid JSON array, if that is an object."""
+    return F.when(document.rlike(r"\A\s*\[\s*\{"), F.substr(document, F.instr(document, "{")))
 
 
-def _type_at(document: Column, path: str) -> Column:
-    return F.schema_of_variant(F.try_variant_get(document, path, "variant"))
+def field(document: Column, name: str) -> Column:
+    """A field of a valid JSON object, as a variant. Of a repeated key the last counts."""
+    return F.when(document.rlike(r"\A\s*\{"), F.from_json(document, f"{name} variant", _STRICT)[name])
 
 
-def string_at(document: Column, path: str) -> Column:
-    """The value at a path if it is a JSON string, else null."""
-    return F.when(_type_at(document, path) == "STRING", F.try_variant_get(document, path, "string"))
+def as_text(value: Column) -> Column:
+    """A field of any type as text."""
+    return F.try_variant_get(value, "$", "string")
 
 
-def number_at(document: Column, path: str) -> Column:
-    """The value at a path if it is a JSON number, else null."""
-    is_number = _type_at(document, path).rlike("^(BIGINT|DECIMAL|DOUBLE)")
-    return F.when(is_number, F.try_variant_get(document, path, "double"))
+def if_string(value: Column) -> Column:
+    """A field's value if it is a JSON string, else null."""
+    return F.when(F.schema_of_variant(value) == "STRING", as_text(value))
+
+
+def if_number(value: Column) -> Column:
+    """A field's value if it is a JSON number, else null."""
+    return F.when(F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)"), F.try_variant_get(value, "$", "double"))
 
 
 def object_count(document: Column) -> Column:
-    """The length of a JSON array that holds only objects. Null for any other value."""
-    objects = F.try_variant_get(document, "$", "array<map<string,variant>>")
-    return F.when(F.forall(objects, lambda item: item.isNotNull()), F.array_size(objects))
+    """The length of a valid JSON array that holds only objects. Null for any other value."""
+    objects = F.when(document.rlike(r"\A\s*\["), F.from_json(document, "array<struct<unread: string>>", _STRICT))
+    return F.aggregate(objects, F.lit(0), lambda count, item: F.when(item.isNotNull(), count + 1))

@@ -9,6 +9,8 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ledgersift.functions.money import rounded
+
 WORD_START = r"(?<!\w)"
 WORD_END = r"(?!\w)"
 
@@ -16,8 +18,13 @@ WORD_END = r"(?!\w)"
 ACCOUNT_ID = rf"{WORD_START}([CM])[0-9]{{2,}}([0-9]{{2}}){WORD_END}"
 STARS = "***"
 
-# A number with one or two decimals, and possibly thousands separators, that is no part of a longer one.
-AMOUNT = r"(?<![\w.])[0-9]++(?:,[0-9]{3})*+\.[0-9]{1,2}+(?!\w|\.[0-9])"
+# A number that is no part of a word or of a longer number. It may have thousands separators.
+_DIGITS = r"[0-9]++(?:,[0-9]{3}(?![0-9]))*+"
+NUMBER = rf"(?<![\w.]){_DIGITS}(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+
+# A number that reads as money: it follows a currency sign, or has a separator, or one or two decimals.
+_LOOKS_LIKE_MONEY = r"(?:(?<=\p{Sc})|(?<=\p{Sc} )|(?=[0-9]{1,3},[0-9]{3}(?![0-9])|[0-9]++\.[0-9]))"
+AMOUNT = rf"(?<![\w.])(?=[0-9]){_LOOKS_LIKE_MONEY}{_DIGITS}(?:\.[0-9]{{1,2}}+)?+(?!\w|\.[0-9])"
 
 
 def ascii_lower(text: Column) -> Column:
@@ -40,10 +47,19 @@ def first_account_id(text: Column) -> Column:
     return F.regexp_substr(text, F.lit(ACCOUNT_ID))
 
 
+def _in_cents(text: Column, pattern: str) -> Column:
+    written = F.regexp_extract_all(text, F.lit(pattern), 0)
+    return F.transform(written, lambda number: rounded(F.replace(number, F.lit(",")).cast("double")))
+
+
 def amounts(text: Column) -> Column:
     """Every amount of money in a text, in order and with repeats."""
-    written = F.regexp_extract_all(text, F.lit(AMOUNT), 0)
-    return F.transform(written, lambda amount: F.replace(amount, F.lit(",")).cast("double"))
+    return _in_cents(text, AMOUNT)
+
+
+def numbers(text: Column) -> Column:
+    """Every number in a text, without its sign and rounded half up to cents."""
+    return _in_cents(text, NUMBER)
 
 
 def mask_ids_in(text: Column) -> Column:

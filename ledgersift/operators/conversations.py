@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgersift.functions import payloads
 from ledgersift.functions.clock import floor_div, millis_between
-from ledgersift.functions.text import account_ids, amounts, first_account_id, has_content
+from ledgersift.functions.text import account_ids, amounts, first_account_id, has_content, numbers
 from ledgersift.operators.evaluation import with_computed_once
 from ledgersift.operators.lookups import PROFILE_TOOL, TRANSACTIONS_TOOL
 from ledgersift.operators.skew import running_max, running_min, spread_join, with_running
@@ -75,13 +75,13 @@ def tool_calls(messages: DataFrame) -> DataFrame:
 
 
 def _with_account(calls: DataFrame) -> DataFrame:
-    parsed = with_computed_once(calls, document=payloads.parse_strictly(F.col("args")))
-    account_id = payloads.string_at(F.col("document"), "$.account_id")
+    parsed = with_computed_once(calls, document=payloads.valid_json(F.col("args")))
+    account_id = payloads.if_string(payloads.field(F.col("document"), "account_id"))
     return parsed.withColumn("account_id", account_id).drop("args", "document")
 
 
 def _parsed_results(messages: DataFrame) -> DataFrame:
-    return with_computed_once(messages.where(_has_role("tool")), document=payloads.parse_strictly(F.col("text")))
+    return with_computed_once(messages.where(_has_role("tool")), document=payloads.valid_json(F.col("text")))
 
 
 def call_results(messages: DataFrame, turns_per_block: int = TURNS_PER_BLOCK) -> DataFrame:
@@ -92,7 +92,7 @@ def call_results(messages: DataFrame, turns_per_block: int = TURNS_PER_BLOCK) ->
     results = with_computed_once(
         _parsed_results(messages.where(F.col("tool_call_id").isNotNull())),
         object_count=payloads.object_count(F.col("document")),
-        stated_status=payloads.string_at(F.col("document"), "$[0].status"),
+        stated_status=payloads.if_string(payloads.field(payloads.first_object(F.col("document")), "status")),
     ).select("conv_id", "turn", "tool_call_id", result.alias("result"))
     events = _with_account(tool_calls(messages)).unionByName(results, allowMissingColumns=True).distinct()
     answered = with_running(
@@ -146,14 +146,14 @@ def profile_first_outcomes(messages: DataFrame, turns_per_block: int = TURNS_PER
 
 def severe_result_outcomes(messages: DataFrame, turns_per_block: int = TURNS_PER_BLOCK) -> DataFrame:
     """For each looked-up profile with a discrepancy: whether the exchange's next finding reported it."""
-    text, document = F.col("text"), F.col("document")
+    text, profile = F.col("text"), payloads.first_object(F.col("document"))
     severe = (
         _parsed_results(messages)
         .select(
             "conv_id",
             "turn",
-            F.try_variant_get(document, "$[0].account_id", "string").alias("account_id"),
-            payloads.number_at(document, "$[0].total_discrepancy_amount").alias("total_discrepancy_amount"),
+            payloads.as_text(payloads.field(profile, "account_id")).alias("account_id"),
+            payloads.if_number(payloads.field(profile, "total_discrepancy_amount")).alias("total_discrepancy_amount"),
         )
         .where(F.col("total_discrepancy_amount") > 0)
     )
@@ -196,5 +196,9 @@ def ungrounded_accounts(messages: DataFrame) -> DataFrame:
 
 
 def ungrounded_amounts(messages: DataFrame) -> DataFrame:
-    """The amounts that the assistant made up or worked out itself. Amounts compare by value, not spelling."""
-    return _ungrounded(messages, amounts(F.col("text")), "amount")
+    """The amounts that the assistant made up or worked out itself.
+
+    Any number from a user or a lookup supplies an amount, however it is spelled. They compare in cents.
+    """
+    text = F.col("text")
+    return _ungrounded(messages, F.when(_has_role("assistant"), amounts(text)).otherwise(numbers(text)), "amount")

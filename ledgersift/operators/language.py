@@ -27,7 +27,7 @@ PROMPTS_PER_CALL = 16
 MAX_LOOKUPS = 5
 
 # What is released in place of a text that could not be rewritten.
-BLOCKED = "System Error: Response blocked by Data Loss Prevention rules."
+BLOCKED = "This finding is withheld, because it could not be prepared for release."
 UNFINISHED = "The investigation could not be completed."
 
 CLASSIFY = (
@@ -84,11 +84,11 @@ def rewrite_drafts(drafts: DataFrame, terms: DataFrame, load_model: ModelLoader)
 def _with_lookup_results(asking: DataFrame, silver: DataFrame, gold: DataFrame) -> DataFrame:
     """Serve the lookups that the replies ask for, all at once, and add them to each `transcript`."""
     call = F.col("call")
-    lookups = asking.withColumn("call", payloads.parse_strictly(F.col("reply"))).select(
+    lookups = asking.withColumn("call", payloads.valid_json(F.col("reply"))).select(
         "request_id",
-        payloads.string_at(call, "$.name").alias("tool_name"),
-        payloads.string_at(call, "$.account_id").alias("account_id"),
-        F.try_variant_get(call, "$.limit", "string").alias("raw_limit"),
+        payloads.if_string(payloads.field(call, "name")).alias("tool_name"),
+        payloads.if_string(payloads.field(call, "account_id")).alias("account_id"),
+        payloads.as_text(payloads.field(call, "limit")).alias("raw_limit"),
     )
     transcript = F.concat("transcript", F.lit("\nLookup: "), "reply", F.lit("\nResult: "), "payload")
     served = asking.join(answer_lookups(lookups, silver, gold), "request_id")

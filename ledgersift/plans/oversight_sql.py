@@ -94,10 +94,15 @@ def _ungrounded(facts: str, fact: str) -> str:
     """
 
 
-_AMOUNTS = r"""[
-    replace(word, ',', '')::DOUBLE FOR word IN regexp_extract_all(text, '\.?\w+(,\d{3})*(\.\d\w*)*')
-    IF regexp_full_match(word, '\d+(,\d{3})*\.\d\d?')
-]"""
+_AMOUNTS = r"""CASE WHEN role = 'assistant' THEN [
+    regexp_replace(word, '[^\d.]', '', 'g')::DOUBLE
+    FOR word IN regexp_extract_all(text, '(\p{Sc} ?)?\.?\w+(,\d{3}\b)*(\.\d\w*)*')
+    IF regexp_full_match(word, '(\p{Sc} ?\d+|\d{1,3},\d{3})(,\d{3})*(\.\d\d?)?|\d+\.\d\d?')
+] ELSE [
+    round(replace(regexp_extract(word, '^\d+(,\d{3})*(\.\d+)?([eE][+-]?\d+)?'), ',', '')::DOUBLE, 2)
+    FOR word IN regexp_extract_all(text, '\.?\w+(,\d{3}\b)*(\.\d+([eE][+-]\d)?\w*)*')
+    IF regexp_matches(word, '^\d')
+] END"""
 
 UNGROUNDED_ACCOUNT_MENTIONS = _ungrounded("ids", "account_id")
 UNGROUNDED_AMOUNT_MENTIONS = _ungrounded(_AMOUNTS, "amount")

@@ -61,3 +61,25 @@ def test_a_careful_and_a_careless_audit_are_told_apart(spark):
     assert_rows(results, [("OK", 1000), ("NO_RESULT", None)])
     assert_rows(conversations.ungrounded_accounts(messages), [(1, 4, "C77777", None, 1)])
     assert_rows(conversations.ungrounded_amounts(messages), [(1, 4, 20.5, None, 1)])
+
+
+def test_amounts_are_supplied_by_any_spelling_and_whole_ones_are_caught(spark):
+    messages = _messages(
+        spark,
+        [("tool", '[{"amount": 1.23456785E7}]'), ("assistant", "It moved 12,345,678.50.")],
+        [("tool", '[{"amount": 499.99999999999994}]'), ("assistant", "It is short by 500.00.")],
+        [("user", "Anything above 5000?"), ("assistant", "Nothing is above 5,000.00 or € 5000.")],
+        [("user", "And C12345?"), ("assistant", "In 3 of its 1200 transfers it sent $9,000,000, 7,500 and $40.")],
+    )
+    found = conversations.ungrounded_amounts(messages).select("conv_id", "amount")
+    assert_rows(found, [(3, 9_000_000.0), (3, 7_500.0), (3, 40.0)])
+
+
+def test_a_repeated_key_is_valid_json_and_a_forged_end_is_not(spark):
+    call = "assistant", "", [{"id": "a", "name": TRANSACTIONS, "args": '{"account_id": "C12345", "x": 1, "x": 2}'}]
+    repeated = '[{"total_discrepancy_amount": 5.0, "note": 1, "note": 2}]'
+    forged = '[{"total_discrepancy_amount":5.0}],"end of document"] junk'
+    messages = _messages(spark, [call, ("tool", repeated, None, "a")], [call, ("tool", forged, None, "a")])
+    results = conversations.call_results(messages).select("conv_id", "account_id", "status", "record_count")
+    assert_rows(results, [(0, "C12345", "OK", 1), (1, "C12345", "MALFORMED", 0)])
+    assert_rows(conversations.severe_result_outcomes(messages), [(0, 1, None, 5.0, None, "NO_FINDING")])

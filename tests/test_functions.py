@@ -15,22 +15,31 @@ BAD_LIMITS = ["", "abc", "7.9", "1e2", "5\n", "1_0", "٣", "5; --"]
 
 def test_cents_round_half_up_as_the_number_is_written(spark):
     draw = random.Random(1)
-    values = [0.005, 1.005, -1.005, 2.675, 0.0049, 2.7e-17, 1e15, 123456789012345.67, money.CEILING]
+    values = [0.005, 1.005, -1.005, 2.675, 0.0049, 2.7e-17, 1e15, 123456789012345.67, money.VAST]
     values += [draw.randrange(10**13) / 1000 for _ in range(500)]
     expected = [Decimal(repr(value)).quantize(Decimal("0.01"), ROUND_HALF_UP) for value in values]
-    assert evaluate(spark, money.exact, values, "double") == expected
+    assert evaluate(spark, lambda value: money.exact(value)["cents"], values, "double") == expected
 
 
-def test_values_beyond_the_ceiling_stop_at_it(spark):
-    values = [9e25, -1e300, float("inf"), float("nan"), None]
-    assert evaluate(spark, money.exact, values, "double") == [10**25, -(10**25), 10**25, None, None]
+def test_money_holds_any_double(spark):
+    values = [9e25, -1e300, float("inf"), 0.1, None]
+    assert evaluate(spark, lambda value: money.as_double(money.exact(value)), values, "double") == values
+
+
+def test_vast_values_cancel_as_written_and_keep_the_cents_beside_them(spark):
+    cases = {(1e26, -8e25, -2e25): 0, (1.5e25, -1e25, -5e24): 0, (1e300, 0.015, -1e300): 0.02, (0.3, -0.1, -0.2): 0}
+    sums = evaluate(spark, lambda row: money.net(row[0], row[1], row[2]), list(map(list, cases)), "array<double>")
+    assert sums == list(cases.values())
 
 
 def test_mean_rounds_half_up_at_any_size(spark):
     cases = {("0.01", 2): 0.01, ("0.01", 3): 0.0, ("10000000", 2 * 10**9 + 1): 0.0, (2**70, 4): 2.0**68}
     pairs = [[Decimal(total), Decimal(count)] for total, count in cases]
-    means = evaluate(spark, lambda pair: money.mean_of(pair[0], pair[1].cast("long")), pairs, "array<decimal(38,2)>")
-    assert means == list(cases.values())
+
+    def mean(pair):
+        return money.mean_of(money.money_of(pair[0], F.lit(0.0)), pair[1].cast("long"))
+
+    assert evaluate(spark, mean, pairs, "array<decimal(38,2)>") == list(cases.values())
 
 
 def test_money_is_written_without_an_exponent(spark):
@@ -96,5 +105,7 @@ def test_screening_patterns_can_be_replaced(spark):
 def test_only_whole_arrays_of_objects_are_counted(spark):
     # The broken JSON is made up for the test.
     cases = {"[]": 0, ' [{"a": 1}, {}] ': 2, **dict.fromkeys(["[{}] x", "[{}], 1", "[{}, 1]", "{}", "[{'a': 1}]"])}
-    counts = evaluate(spark, lambda value: payloads.object_count(payloads.parse_strictly(value)), list(cases), "string")
+    cases |= {'[{"a": 1, "a": {"b": 1, "b": 2}}]': 1, '[{"unread": [1]}]': 1}
+    cases |= dict.fromkeys(['[{}],"end of document"] junk', '["{}"]', '[""]', "[null]", "[[]]", '[{"a": NaN}]', "", None])
+    counts = evaluate(spark, lambda value: payloads.object_count(payloads.valid_json(value)), list(cases), "string")
     assert counts == list(cases.values())
