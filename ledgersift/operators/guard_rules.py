@@ -1,13 +1,16 @@
 """The rate limit and circuit breaker that stand in front of the ledger lookups.
 
 Only admitted calls use quota, so each label depends on earlier labels and no window count can
-state the rule. This is the one step that batch and stream both take call by call.
+state the rule. Batch and stream both go from one admitted call to the next, and skip runs of refused ones.
 """
 
 import json
 import sys
+from bisect import bisect_left
 from collections import Counter, deque
+from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark import cloudpickle
 
@@ -34,19 +37,57 @@ class GuardPolicy:
         if any(limit is not None and limit <= 0 for limit in limits):
             raise ValueError(f"limits must be positive: {self}")
 
+    @property
+    def window_micros(self) -> int:
+        return round(self.window_seconds * MICROS_PER_SECOND)
+
+    @property
+    def timeout_micros(self) -> int:
+        return round(self.timeout_seconds * MICROS_PER_SECOND)
+
 
 DEFAULT_POLICY = GuardPolicy()
 
 
+class Calls(NamedTuple):
+    """Columns of calls in time order. `run_ends` says for each where the next call for another account is."""
+
+    ids: list[int]
+    times: list[int]
+    accounts: list[str | None]
+    fails: list[bool]
+    run_ends: list[int]
+
+
+class State(NamedTuple):
+    """What a guard remembers. Each of the `holds` is a used quota: when it is free again, and whose it is."""
+
+    errors: int = 0
+    open_until: int | None = None
+    outage_id: int | None = None
+    holds: tuple[tuple[int, str], ...] = ()
+
+    @classmethod
+    def load(cls, saved: str | None) -> "State":
+        if not saved:
+            return cls()
+        *breaker, holds = json.loads(saved)
+        return cls(*breaker, tuple(map(tuple, holds)))
+
+    def save(self, now: int) -> str | None:
+        """All that can still affect calls from `now` on, or None if nothing can. Equal states give equal texts."""
+        open_until = self.open_until if self.open_until is not None and now < self.open_until else None
+        holds = sorted(hold for hold in self.holds if hold[0] > (now if open_until is None else open_until))
+        return json.dumps([self.errors, open_until, self.outage_id, holds]) if self.errors or holds else None
+
+
 class Guard:
     """The state of one scope. Times are microseconds, and calls must come in time order."""
 
     def __init__(self, policy: GuardPolicy, saved: str | None = None):
         self._max_calls, self._max_errors = policy.max_calls, policy.max_errors
-        self._window = round(policy.window_seconds * MICROS_PER_SECOND)
-        self._timeout = round(policy.timeout_seconds * MICROS_PER_SECOND)
-        state = json.loads(saved) if saved else (0, None, None, [])
-        self._errors, self._open_until, self._outage_id, admitted = state
+        self._window, self._timeout = policy.window_micros, policy.timeout_micros
+        self._errors, self._open_until, self._outage_id, admitted = State.load(saved)
         self._admitted = deque(admitted)
         self._used = dict(Counter(account for _, account in admitted)) if admitted else {}
 
@@ -67,13 +108,24 @@ class Guard:
                 self._outage_id = call_id if outage_id is None else outage_id
         return "DATABASE_ERROR", self._outage_id
 
+    def decide_runs(self, calls: Calls, row: int, end: int) -> Iterator[tuple[int, str | None, int | None]]:
+        """`(count, status, outage_id)` for the rows up to `end`. A row without an account gets no status."""
+        ids, times, accounts, fails, run_ends = calls
+        while row < end:
+            account = accounts[row]
+            status, outage_id = self.decide(ids[row], times[row], account, fails[row]) if account else (None, None)
+            if status == "CIRCUIT_OPEN":
+                following = bisect_left(times, self._open_until, row, end)
+            elif status == "RATE_LIMITED":
+                following = bisect_left(times, self._admitted[0][0], row, min(end, run_ends[row]))
+            else:
+                following = row + 1
+            yield following - row, status, outage_id
+            row = following
+
     def save(self, now: int) -> str | None:
-        """All that can still affect calls from `now` on, or None if nothing can. Errors never expire."""
-        self._release_quota(now)
-        if not self._errors and not self._admitted:
-            return None
-        open_until = self._open_until if self._open_until is not None and now < self._open_until else None
-        return json.dumps([self._errors, open_until, self._outage_id, list(self._admitted)])
+        """The saved `State`. Quotas expire, but errors never do."""
+        return State(self._errors, self._open_until, self._outage_id, tuple(self._admitted)).save(now)
 
     def _take_quota(self, at: int, account: str) -> bool:
         self._release_quota(at)

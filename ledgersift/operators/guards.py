@@ -4,14 +4,16 @@ A lane is whatever owns one guard state. The log is sorted by lane and time and
 equal size, and all slices are labelled at once, each as if its first lane began there. A lane that
 really began in the slice before is then labelled again from the state in which that slice left
 it, until every handover agrees. A guard forgets its past in any lull, so one repeat is usually
-enough. A lane that is over its limit without pause is taken slice after slice, but even then no
-task holds more than one.
+enough. For a lane without a lull, `guard_forecast` works out the handovers of many slices at once, so
+the passes grow with the logarithm of its slices. No task ever holds more than one slice's calls.
 """
 
+import itertools
 import sys
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
@@ -19,7 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from ledgersift.operators.guard_rules import DEFAULT_POLICY, Guard, GuardPolicy
+from ledgersift.operators.guard_forecast import entries_to_try, tabulate
+from ledgersift.operators.guard_rules import DEFAULT_POLICY, Calls, Guard, GuardPolicy
 from ledgersift.sources.scratch import Snapshot, read_together, snapshot
 
 # Tasks receive this module's code with their closure, so executors need no copy of the package.
@@ -29,7 +32,7 @@ CALL_COLUMNS = ("call_id", "scope_id", "account_id", "ts", "is_error")
 
 _PIECE = ["slice", "lane"]
 _CALL_ORDER = ["lane", "at", "call_id"]
-_LABELS = pa.schema([("status", pa.string()), ("outage_id", pa.int64()), ("exit_state", pa.string())])
+_LABELS = pa.schema({"status": pa.string(), "outage_id": pa.int64(), "exit_state": pa.string(), "tables": pa.string()})
 
 
 def guarded_account(account_id: Column) -> Column:
@@ -62,11 +65,19 @@ class _Piece:
     guard: Guard
     needs_seam: bool
     last_at: int = 0
+    labelled: list[pa.RecordBatch] = field(default_factory=list)
 
-    def seam(self) -> dict:
+    def seam(self, policy: GuardPolicy) -> dict:
         """An output row without a status, which reports the piece's entry and exit states."""
         states = {"entry_state": self.entry_state, "exit_state": self.guard.save(self.last_at)}
-        return {"slice": self.slice, "lane": self.lane, "call_id": self.first_call, **states}
+        tables = tabulate(pa.Table.from_batches(self.labelled).to_pandas(), policy) if self.labelled else None
+        return {"slice": self.slice, "lane": self.lane, "call_id": self.first_call, **states, "tables": tables}
+
+
+def _run_bounds(*columns: np.ndarray) -> np.ndarray:
+    """Where each run of equal rows begins, and where the last one ends."""
+    changes = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
+    return np.flatnonzero(np.concatenate([[True], changes, [True]]))
 
 
 @dataclass(frozen=True)
@@ -79,28 +90,40 @@ class _Labeller:
 
     policy: GuardPolicy
     all_seams: bool
+    with_tables: bool = False
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = (*_PIECE, "entry_state", "call_id", "at", "account", "fails")
         piece = None
         for batch in batches:
-            columns = (batch[name].to_numpy(zero_copy_only=False).tolist() for name in names)
-            labels, seams = [], []
-            for slice_no, lane, entry_state, call_id, at, account, fails in zip(*columns):
+            names = (*_PIECE, "entry_state", "call_id", "at", "account", "fails")
+            slices, lanes, entry_states, *columns = (batch[name].to_numpy(zero_copy_only=False) for name in names)
+            accounts = _run_bounds(columns[2])
+            calls = Calls(*(column.tolist() for column in (*columns, np.repeat(accounts[1:], np.diff(accounts)))))
+            runs, parts, ended = [], [], []
+            for start, end in itertools.pairwise(_run_bounds(slices, lanes).tolist()):
+                slice_no, lane, entry_state = slices.item(start), lanes.item(start), entry_states[start]
                 at_edge = piece is None or slice_no != piece.slice
                 if at_edge or lane != piece.lane:
                     if piece and (at_edge or piece.needs_seam):
-                        seams.append(piece.seam())
+                        ended.append(piece)
                     guard = Guard(self.policy, entry_state)
-                    piece = _Piece(slice_no, lane, call_id, entry_state, guard, at_edge or self.all_seams)
-                labels.append(piece.guard.decide(call_id, at, account, fails) if account else (None, None))
-                piece.last_at = at
-            schema = pa.schema([*(field.with_nullable(True) for field in batch.schema), *_LABELS])
-            labelled = pa.record_batch([*batch.columns, *zip(*labels), pa.nulls(len(labels))], schema=schema)
+                    piece = _Piece(slice_no, lane, calls.ids[start], entry_state, guard, at_edge or self.all_seams)
+                runs += piece.guard.decide_runs(calls, start, end)
+                piece.last_at = calls.times[end - 1]
+                if self.with_tables:
+                    parts.append((piece, start, end))
+
+            counts, *labels = zip(*runs)
+            spread = np.repeat(np.arange(len(runs)), counts)
+            labels = [pa.array(values, kind).take(spread) for values, kind in zip(labels, _LABELS.types)]
+            schema = pa.schema([*(column.with_nullable(True) for column in batch.schema), *_LABELS])
+            labelled = pa.record_batch([*batch.columns, *labels, *[pa.nulls(len(batch))] * 2], schema=schema)
+            for owner, start, end in parts:
+                owner.labelled.append(labelled.select(["at", "account", "status"])[start:end])
             yield labelled.filter(batch["account"].is_valid())
-            yield pa.RecordBatch.from_pylist(seams, schema=schema)
+            yield pa.RecordBatch.from_pylist([done.seam(self.policy) for done in ended], schema=schema)
         if piece:
-            yield pa.RecordBatch.from_pylist([piece.seam()], schema=schema)
+            yield pa.RecordBatch.from_pylist([piece.seam(self.policy)], schema=schema)
 
 
 def _attempt(pieces: DataFrame, labeller: _Labeller, number: int) -> Snapshot:
@@ -111,22 +134,31 @@ def _attempt(pieces: DataFrame, labeller: _Labeller, number: int) -> Snapshot:
 
 def _seams_of(attempt: Snapshot) -> DataFrame:
     seams = attempt.rows.where(F.col("status").isNull())
-    return seams.select(*_PIECE, F.col("call_id").alias("first_call"), "entry_state", "exit_state", "attempt")
+    return seams.select(*_PIECE, F.col("call_id").alias("first_call"), "entry_state", "exit_state", "tables", "attempt")
 
 
-def _check_seams(seams: DataFrame, redo_all: bool) -> Snapshot:
-    """Mark the stale pieces to label again: all of them, or those whose predecessor is not stale too."""
+def _checked(seams: DataFrame) -> DataFrame:
+    """Each piece's latest seam, with the state that is `handed_over` to it and whether that makes it stale."""
     along_lane = Window.partitionBy("lane").orderBy("slice")
     is_stale = F.lag("slice").over(along_lane).isNotNull() & ~F.col("handed_over").eqNullSafe(F.col("entry_state"))
-    checked = (
+    return (
         seams.withColumn("latest", F.max("attempt").over(along_lane.rangeBetween(0, 0)))
         .where(F.col("attempt") == F.col("latest"))
         .withColumn("handed_over", F.lag("exit_state").over(along_lane))
-        .withColumns({"is_stale": is_stale, "ends_lane": F.lead("slice").over(along_lane).isNull()})
-        .withColumn("redo", F.col("is_stale") & (F.lit(redo_all) | ~F.lag("is_stale", 1, False).over(along_lane)))
+        .withColumns({"is_stale": is_stale, "redo": is_stale, "ends_lane": F.lead("slice").over(along_lane).isNull()})
+    )
+
+
+def _with_forecasts(seams: DataFrame, policy: GuardPolicy) -> DataFrame:
+    """In lanes that are still stale, hand over the forecast states in the place of those from stale pieces."""
+    unsettled = seams.join(seams.where("is_stale").select("lane"), "lane", "left_semi").groupBy("lane")
+    schema = seams.select(*_PIECE, F.col("exit_state").alias("forecast")).schema
+    forecasts = unsettled.applyInArrow(lambda lane: entries_to_try(lane, policy), schema)
+    return (
+        seams.drop("redo", "handed_over")
+        .join(forecasts.withColumn("redo", F.lit(True)), _PIECE, "left")
+        .withColumnRenamed("forecast", "handed_over")
     )
-    # Only a slice's first piece can be stale, so this list is no longer than the number of slices.
-    return snapshot(checked, slices_to_redo=F.collect_list(F.when(F.col("redo"), F.col("slice"))))
 
 
 def _stale_pieces(first_attempt: Snapshot, seams: Snapshot) -> DataFrame:
@@ -147,11 +179,16 @@ def _settle(rows: DataFrame, labeller: _Labeller, slices: int | None) -> tuple[D
     sliced = rows.repartitionByRange(slices, *_CALL_ORDER) if slices else rows.repartitionByRange(*_CALL_ORDER)
     pieces = sliced.sortWithinPartitions(*_CALL_ORDER).withColumn("slice", F.spark_partition_id())
     attempts = [_attempt(pieces, labeller, 0)]
-    seams = _check_seams(_seams_of(attempts[0]), redo_all=True)
+    # Only a slice's first piece can be stale, so this list is no longer than the number of slices.
+    to_redo = F.collect_list(F.when(F.col("redo"), F.col("slice")))
+    seams = snapshot(_checked(_seams_of(attempts[0])), slices_to_redo=to_redo)
     while seams.metrics["slices_to_redo"]:
-        attempts.append(_attempt(_stale_pieces(attempts[0], seams).select(*pieces.columns), labeller, len(attempts)))
-        new_seams = _seams_of(attempts[-1])
-        seams = _check_seams(seams.rows.select(*new_seams.columns).union(new_seams), redo_all=False)
+        stale = _stale_pieces(attempts[0], seams).select(*pieces.columns)
+        attempts.append(_attempt(stale, replace(labeller, with_tables=True), len(attempts)))
+        new = _seams_of(attempts[-1])
+        seams = seams.superseded_by(_checked(seams.rows.select(*new.columns).union(new)), slices_to_redo=to_redo)
+        if seams.metrics["slices_to_redo"]:
+            seams = seams.superseded_by(_with_forecasts(seams.rows, labeller.policy), slices_to_redo=to_redo)
     labels = read_together(attempts).where(F.col("status").isNotNull())
     if len(attempts) > 1:
         # At most one piece per slice was redone.

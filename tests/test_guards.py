@@ -1,9 +1,13 @@
 import random
 import re
 from datetime import timedelta
+from unittest import mock
 
+import numpy as np
 import pytest
 
+from ledgersift.operators import guards as slicing
+from ledgersift.operators.guard_forecast import _Courses
 from ledgersift.operators.guard_rules import DEFAULT_POLICY, Guard, GuardPolicy
 from ledgersift.operators.guards import label_calls, label_next_calls, outages
 from tests.awkward import START
@@ -99,3 +103,34 @@ def test_an_outage_that_never_forgets_is_handed_through_every_slice(spark):
     labelled = label_calls(frame(spark, calls, CALLS), slices=5)
     assert_rows(labelled.select("call_id", "status"), _label_from_history(calls, DEFAULT_POLICY))
     assert rows_of(outages(labelled)) == [(1, 1, calls[1][3], calls[601][3], 9, 590, 590)]
+
+
+def test_a_table_of_fresh_courses_gives_the_course_from_any_state():
+    draw = random.Random(8)
+    for _ in range(2000):
+        places, hold = draw.randint(1, 4), draw.randint(1, 12)
+        times = sorted(draw.choices(range(draw.randint(1, 90)), k=draw.randint(1, 70)))
+        before = sorted(draw.choices(range(hold + 1), k=draw.randint(0, places)))
+        freed = list(before)
+        for moment in times:
+            if sum(free > moment for free in freed) < places:
+                freed.append(moment + hold)
+        forecast = _Courses.over(np.array(times), places, hold).freed_after(before, places, hold)
+        assert [free for free in forecast if free > times[-1]] == [free for free in freed if free > times[-1]]
+
+
+@pytest.mark.parametrize(
+    ("accounts", "fails", "jitter"),
+    [(1, False, 0), (3, False, 0.6), (5, True, 0)],
+    ids=["runaway loop", "three uneven loops", "endless outage"],
+)
+def test_passes_grow_far_more_slowly_than_slices_where_there_is_no_lull(spark, accounts, fails, jitter):
+    draw, guard = random.Random(2), Guard(DEFAULT_POLICY)
+    micros = [round((0.7 * number + jitter * draw.random()) * SECOND) for number in range(20_000)]
+    calls = [(n, 1, f"C{n % accounts}", START + timedelta(microseconds=at), fails) for n, at in enumerate(micros)]
+    sequential = [(call[0], *guard.decide(call[0], at, call[2], fails)) for call, at in zip(calls, micros)]
+    for slices, most_passes in ((4, 3), (64, 4)):
+        with mock.patch.object(slicing, "snapshot", wraps=slicing.snapshot) as written:
+            labelled = label_calls(frame(spark, calls, CALLS), slices=slices)
+        assert sum("status" in call.args[0].columns for call in written.call_args_list) <= most_passes
+        assert_rows(labelled.select("call_id", "status", "outage_id"), sequential)
