@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from ledgersift.functions.limits import DEFAULT_LIMIT
 from ledgersift.functions.money import HALF_CENT, money_text
-from ledgersift.functions.screening import DEFAULT_RULES, REJECTION, ScreeningRules
+from ledgersift.functions.screening import DEFAULT_RULES, REJECTION, ScreeningRules, classifier_blocks
 from ledgersift.functions.text import account_ids
 from ledgersift.operators import lookups
+from ledgersift.operators.guard_rules import GuardPolicy
+from ledgersift.operators.guards import label_calls
 from ledgersift.operators.profiles import with_severity
 from ledgersift.operators.redaction import redact
 from ledgersift.operators.skew import spread_join
@@ -15,8 +17,6 @@ from ledgersift.sources.scratch import materialize
 
 ASK_FOR_ACCOUNT = "Please name the account to audit by its full account ID."
 
-ANSWER_COLUMNS = ("status", "accounts_named", "accounts_found", "accounts_severe", "response")
-
 
 def _sentence(*parts: str | Column) -> Column:
     """Join fixed wording and values, naming a missing value as unknown."""
@@ -48,15 +48,24 @@ def _evidence(silver: DataFrame, limit: int) -> DataFrame:
     )
 
 
+def _profile() -> Column:
+    return F.concat_ws(
+        ", ",
+        _sentence("Account ", F.col("account_id"), ": transactions ", F.col("total_transactions")),
+        _sentence("total volume ", _money("total_volume_moved")),
+        _sentence("average amount ", _money("avg_tx_size")),
+        _sentence("high-risk transactions ", F.col("high_risk_tx_count")),
+        _sentence("total discrepancy ", _money("total_discrepancy_amount")),
+        _sentence("prior system flag ", F.col("has_prior_system_flags")),
+    )
+
+
 def _verdict() -> Column:
     severity = F.col("severity")
     violation = _sentence(
         "This is a ledger violation: the balances differ from the booked amounts by a total discrepancy of ",
         _money("total_discrepancy_amount"),
-        ". ",
-        F.when(F.col("faulty_count") > 0, "The transactions marked above contribute to it.").otherwise(
-            "No listed transaction shows the discrepancy; it lies further back."
-        ),
+        ".",
     )
     reason = (
         F.when(severity == "SEVERE", violation)
@@ -68,16 +77,11 @@ def _verdict() -> Column:
 
 def audit_reports(gold: DataFrame, silver: DataFrame, limit: int = DEFAULT_LIMIT) -> DataFrame:
     """One finding per account in `silver`: its profile, its latest transactions, and the verdict."""
-    profile = F.concat_ws(
-        ", ",
-        _sentence("Account ", F.col("account_id"), ": transactions ", F.col("total_transactions")),
-        _sentence("total volume ", _money("total_volume_moved")),
-        _sentence("average amount ", _money("avg_tx_size")),
-        _sentence("high-risk transactions ", F.col("high_risk_tx_count")),
-        _sentence("total discrepancy ", _money("total_discrepancy_amount")),
-        _sentence("prior system flag ", F.col("has_prior_system_flags")),
+    pointer = F.when(F.col("faulty_count") > 0, "The transactions marked above contribute to it.").otherwise(
+        "No listed transaction shows the discrepancy; it lies further back."
     )
-    report = F.concat_ws("\n", profile, F.lit("Latest transactions:"), "evidence", _verdict())
+    verdict = F.concat_ws(" ", _verdict(), F.when(F.col("severity") == "SEVERE", pointer))
+    report = F.concat_ws("\n", _profile(), F.lit("Latest transactions:"), "evidence", verdict)
     return (
         with_severity(gold)
         .join(_evidence(silver, limit), "account_id")
@@ -85,44 +89,115 @@ def audit_reports(gold: DataFrame, silver: DataFrame, limit: int = DEFAULT_LIMIT
     )
 
 
+def _reports_for(asked: DataFrame, silver: DataFrame, gold: DataFrame) -> DataFrame:
+    return audit_reports(lookups.profiles_of(gold, asked), lookups.originated_by(silver, asked))
+
+
+def _named_accounts(requests: DataFrame, is_rejected: Column, *keep: str) -> DataFrame:
+    ids = F.when(~F.col("is_rejected"), F.array_distinct(account_ids(F.col("text"))))
+    judged = requests.withColumn("is_rejected", is_rejected)
+    return materialize(judged.select(*keep, "is_rejected", F.explode_outer(ids).alias("account_id")).distinct())
+
+
+def screened_accounts(requests: DataFrame, rules: ScreeningRules = DEFAULT_RULES) -> DataFrame:
+    """One row per request and `account_id` that it names, or one without, in the place of its `text`.
+
+    A request that `is_rejected` loses its accounts here, so no ledger data can reach it.
+    """
+    return _named_accounts(requests, rules.is_breach(F.col("text")), *requests.drop("text").columns)
+
+
+def _assembled(sections: DataFrame, keep: list[str], outcome: Column, terms: DataFrame, **counts: Column) -> DataFrame:
+    """Join each request's `section` texts in account order, and redact the whole response last."""
+    is_rejected, no_account = F.col("is_rejected"), F.col("sections")[0]["account_id"].isNull()
+    status = F.when(is_rejected, "REJECTED").when(no_account, "NO_ACCOUNT").otherwise(outcome)
+    text = F.array_join(F.col("sections.section"), "\n")
+    response = F.when(is_rejected, REJECTION).when(no_account, ASK_FOR_ACCOUNT).otherwise(text)
+    answers = sections.groupBy(*keep, "is_rejected").agg(
+        *(count.cast("int").alias(name) for name, count in counts.items()),
+        F.sort_array(F.collect_list(F.struct("account_id", "section"))).alias("sections"),
+    )
+    answers = answers.select(*keep, status.alias("status"), *counts, response.alias("response"))
+    return redact(answers, "request_id", "response", terms).select(*answers.columns)
+
+
+def answer_from_reports(asked: DataFrame, reports: DataFrame, terms: DataFrame) -> DataFrame:
+    """One redacted answer per request of `screened_accounts`, from the `audit_reports` of its accounts."""
+    section = F.coalesce("report", lookups.not_found(lookups.NO_PROFILE))
+    return _assembled(
+        spread_join(asked, reports, ["account_id"], "left").withColumn("section", section),
+        asked.drop("is_rejected", "account_id").columns,
+        F.when(F.col("accounts_found") == 0, "NOT_FOUND").otherwise("OK"),
+        terms,
+        accounts_named=F.count("account_id"),
+        accounts_found=F.count("severity"),
+        accounts_severe=F.count_if(F.col("severity") == "SEVERE"),
+    )
+
+
 def answer_requests(
     requests: DataFrame, silver: DataFrame, gold: DataFrame, terms: DataFrame, rules: ScreeningRules = DEFAULT_RULES
 ) -> DataFrame:
     """One redacted answer per request, beside its `request_id` and any columns other than `text`.
 
-    A rejected request loses its account ids before the join, so no ledger data can reach it.
     Each named account's finding is written once, however many requests ask for it.
     """
-    keep = [name for name in requests.columns if name != "text"]
-    ids = F.when(~F.col("is_rejected"), F.array_distinct(account_ids(F.col("text"))))
-    screened = requests.withColumn("is_rejected", rules.is_breach(F.col("text")))
-    asked = materialize(
-        screened.select(*keep, "is_rejected", F.explode_outer(ids).alias("account_id")).distinct()
+    asked = screened_accounts(requests, rules)
+    return answer_from_reports(asked, _reports_for(asked, silver, gold), terms)
+
+
+def _with_admitted(asked: DataFrame, policy: GuardPolicy) -> DataFrame:
+    """Add how many of the two lookups that a request makes for an account are `admitted`. The profile is first."""
+    calls = asked.where(F.col("account_id").isNotNull()).select(
+        F.col("request_id").alias("call_id"),
+        F.lit(0).alias("scope_id"),
+        "account_id",
+        F.col("requested_at").alias("ts"),
+        F.lit(False).alias("is_error"),
+        F.explode(F.lit([1, 2])).alias("lookup"),
     )
-    reports = audit_reports(gold, lookups.originated_by(silver, asked))
-
-    named, found = F.col("accounts_named"), F.col("accounts_found")
-    section = F.struct("account_id", F.coalesce("report", lookups.not_found(lookups.NO_PROFILE)).alias("text"))
-    status = (
-        F.when(F.col("is_rejected"), "REJECTED")
-        .when(named == 0, "NO_ACCOUNT")
-        .when(found == 0, "NOT_FOUND")
-        .otherwise("OK")
+    labelled = label_calls(calls, policy).withColumnRenamed("call_id", "request_id")
+    admitted = labelled.groupBy("request_id", "account_id").agg(F.count_if(F.col("status") == "OK").alias("admitted"))
+    return materialize(asked.join(admitted, ["request_id", "account_id"], "left"))
+
+
+def answer_guarded_requests(
+    requests: DataFrame, silver: DataFrame, gold: DataFrame, terms: DataFrame, max_calls: int, window_seconds: float
+) -> DataFrame:
+    """Answer requests behind the safety classifier's `guard_reply` and a rate limit that all askers share.
+
+    A request that the classifier blocked or failed on makes no lookup. The others look up each
+    account's profile and then its transactions, at `requested_at`. A refused lookup is never joined
+    with the ledger.
+    """
+    is_blocked, admitted = classifier_blocks(F.col("text"), F.col("guard_reply")), F.col("admitted")
+    named = _named_accounts(requests, is_blocked, "request_id", "requested_at")
+    asked = _with_admitted(named, GuardPolicy(max_calls, window_seconds, max_errors=None))
+    both, profile_only = asked.where(admitted == 2), asked.where(admitted == 1)
+    summary = F.concat_ws("\n", _profile(), _verdict()).alias("report")
+    summaries = with_severity(lookups.profiles_of(gold, profile_only)).select("account_id", "severity", summary)
+    served = (
+        spread_join(both, _reports_for(both, silver, gold), ["account_id"], "left")
+        .unionByName(spread_join(profile_only, summaries, ["account_id"], "left"), allowMissingColumns=True)
+        .unionByName(asked.where(F.coalesce(admitted, F.lit(0)) == 0), allowMissingColumns=True)
     )
-    response = (
-        F.when(F.col("is_rejected"), REJECTION)
-        .when(named == 0, ASK_FOR_ACCOUNT)
-        .otherwise(F.array_join(F.col("sections.text"), "\n"))
+
+    found = F.when(admitted > 0, F.coalesce("report", lookups.not_found(lookups.NO_PROFILE)))
+    refusals = F.array_repeat(F.format_string(lookups.RATE_LIMITED, "account_id"), (2 - admitted).cast("int"))
+    outcome = (
+        F.when(F.col("lookups_admitted") == 0, "RATE_LIMITED")
+        .when(F.col("lookups_refused") > 0, "PARTIAL")
+        .when(F.col("profiles_shown") == 0, "NOT_FOUND")
+        .otherwise("OK")
     )
-    answers = (
-        spread_join(asked, reports, ["account_id"], "left")
-        .groupBy(*keep, "is_rejected")
-        .agg(
-            F.count("account_id").cast("int").alias("accounts_named"),
-            F.count("severity").cast("int").alias("accounts_found"),
-            F.count_if(F.col("severity") == "SEVERE").cast("int").alias("accounts_severe"),
-            F.sort_array(F.collect_list(section)).alias("sections"),
-        )
-        .withColumns({"status": status, "response": response})
+    return _assembled(
+        served.withColumn("section", F.concat_ws("\n", found, refusals)),
+        ["request_id"],
+        outcome,
+        terms,
+        lookups_admitted=F.coalesce(F.sum(admitted), F.lit(0)),
+        lookups_refused=F.coalesce(F.sum(2 - admitted), F.lit(0)),
+        profiles_shown=F.count("severity"),
+        transactions_shown=F.coalesce(F.sum("evidence_count"), F.lit(0)),
+        accounts_severe=F.count_if(F.col("severity") == "SEVERE"),
     )
-    return redact(answers, "request_id", "response", terms).select(*keep, *ANSWER_COLUMNS)

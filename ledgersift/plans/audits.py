@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgersift.functions.screening import DEFAULT_RULES, REJECTION, ScreeningRules
 from ledgersift.operators import findings, redaction, requests
+from ledgersift.operators.guard_rules import DEFAULT_POLICY
 from ledgersift.plans.layers import build_tables
 from ledgersift.sources.inputs import read_input
 from ledgersift.sources.layout import GOLD, SILVER
@@ -83,3 +84,30 @@ def audit_requests(spark: SparkSession, data_dir: str, warehouse: Warehouse | No
         "audit_answers",
         read_input(spark, data_dir, "redaction_terms"),
     )
+
+
+def store_guarded_answers(
+    text_requests: DataFrame,
+    warehouse: Warehouse,
+    output_table: str,
+    terms: DataFrame,
+    max_calls: int = DEFAULT_POLICY.max_calls,
+    window_seconds: float = DEFAULT_POLICY.window_seconds,
+) -> DataFrame:
+    """Like `store_answers`, for rows that also have `requested_at` and the classifier's `guard_reply`."""
+    silver, gold = warehouse.table(SILVER), warehouse.table(GOLD)
+    answers = findings.answer_guarded_requests(text_requests, silver, gold, terms, max_calls, window_seconds)
+    return warehouse.replace(output_table, answers)
+
+
+def guarded_audit_requests(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    max_calls: int = DEFAULT_POLICY.max_calls,
+    window_seconds: float = DEFAULT_POLICY.window_seconds,
+) -> DataFrame:
+    """Answer free-text requests behind the safety classifier and the rate limit. Those refused get no ledger data."""
+    incoming, terms = read_input(spark, data_dir, "text_requests"), read_input(spark, data_dir, "redaction_terms")
+    warehouse = warehouse or build_tables(spark, data_dir)
+    return store_guarded_answers(incoming, warehouse, "guarded_answers", terms, max_calls, window_seconds)
