@@ -105,7 +105,7 @@ def _parser() -> argparse.ArgumentParser:
     refresh = command("refresh", "rebuild bronze, silver and gold", handle=_refresh)
     refresh.add_argument("--csv", help="a ledger CSV file, glob or folder")
     refresh.add_argument("--start", choices=[BRONZE, SILVER, GOLD], default=BRONZE, help="the first layer to rebuild")
-    refresh.add_argument("--mergeable", action="store_true", help="partition silver and gold for the merge command")
+    refresh.add_argument("--mergeable", action="store_true", help="build silver and gold for the merge command")
 
     merge = command("merge", "apply deliveries to silver and gold", handle=_merge)
     merge.add_argument("--data", required=True, help="the folder that holds ledger_feed.parquet")

@@ -4,8 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.functions.ledger import KEY_BY_ACCOUNT
+from ledgersift.operators.cleanse import DETAIL_COLUMNS, SILVER_COLUMNS
+from ledgersift.operators.skew import running_max, running_sum, spread_join, with_running
+from ledgersift.sources.scratch import materialize
 
 ARRIVAL_ORDER = ("received_at", "delivery_id")
+VERSION_COLUMNS = (*SILVER_COLUMNS, "version", "change", "delivery_id", "valid_from", "valid_to", "ingested_at")
 
 
 def by_arrival(rows: DataFrame) -> Column:
@@ -14,7 +18,89 @@ def by_arrival(rows: DataFrame) -> Column:
     return F.struct(*ARRIVAL_ORDER, *others)
 
 
+def _one_per_transaction(rows: DataFrame, choice: Column) -> DataFrame:
+    chosen = rows.groupBy(*KEY_BY_ACCOUNT).agg(choice.alias("chosen"))
+    return chosen.select(*KEY_BY_ACCOUNT, "chosen.*").select(*rows.columns)
+
+
+def earliest_deliveries(rows: DataFrame) -> DataFrame:
+    """One row per transaction: the first to arrive, whole."""
+    return _one_per_transaction(rows, F.min(by_arrival(rows)))
+
+
 def latest_deliveries(rows: DataFrame) -> DataFrame:
     """One row per transaction: the last to arrive, whole."""
-    latest = rows.groupBy(*KEY_BY_ACCOUNT).agg(F.max(by_arrival(rows)).alias("latest"))
-    return latest.select(*KEY_BY_ACCOUNT, "latest.*").select(*rows.columns)
+    return _one_per_transaction(rows, F.max(by_arrival(rows)))
+
+
+def _with_transaction(rows: DataFrame) -> DataFrame:
+    """Add the key as one value, within which nulls are equal."""
+    return rows.withColumn("transaction", F.struct(*KEY_BY_ACCOUNT))
+
+
+def arrived_later(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """The changes that are new, or came after the stored row of their transaction."""
+    arrival = F.struct(*ARRIVAL_ORDER)
+    known = _with_transaction(stored).select("transaction", arrival.alias("stored_arrival"))
+    compared = _with_transaction(changes).join(known, "transaction", "left")
+    return compared.where(F.coalesce(arrival > F.col("stored_arrival"), F.lit(True))).select(*changes.columns)
+
+
+def in_batches(feed: DataFrame, count: int) -> list[DataFrame]:
+    """Cut a feed into equal stretches of arrival time, earliest first."""
+    received = F.unix_micros("received_at")
+    first, last = feed.agg(F.min(received), F.max(received)).first()
+    if first is None:
+        return []
+    length = (last - first) // count + 1
+    return [feed.where(received.between(start, start + length - 1)) for start in range(first, last + 1, length)]
+
+
+def loaded_versions(silver: DataFrame) -> DataFrame:
+    """Each row of a newly built silver table as the first version of its transaction."""
+    never = F.lit(None).cast("timestamp")
+    first = {"version": F.lit(1), "change": F.lit("LOADED"), "valid_from": never, "valid_to": never}
+    return silver.withColumns(first).select(*VERSION_COLUMNS)
+
+
+def _numbered(current: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The current versions, and after each the deliveries that differ from what came just before them."""
+    opening, details = ["valid_from", "delivery_id"], F.struct(*DETAIL_COLUMNS)
+    # Each row is followed by an echo of itself. The latest echo before a row is then its predecessor,
+    # found without sorting all deliveries of one transaction in one task.
+    echo = F.when(F.col("is_echo"), F.struct(*opening, details.alias("details")))
+    rows = current.unionByName(delivered, allowMissingColumns=True)
+    rows = rows.withColumn("is_echo", F.explode(F.lit([False, True])))
+    rows = with_running(rows, ["transaction"], [*opening, "is_echo"], before=running_max(echo))
+    opened = rows.where(~F.col("is_echo") & ~details.eqNullSafe(F.col("before.details")))
+    counted = with_running(opened, ["transaction"], opening, number=running_sum(F.coalesce("version", F.lit(1))))
+    change = F.coalesce("change", F.when(F.col("number") == 1, "INSERTED").otherwise("CORRECTED"))
+    return counted.withColumns({"version": F.col("number").cast("int"), "change": change})
+
+
+def revised_versions(history: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The versions that a batch of cleaned, stamped deliveries opens or closes, and `history` lacks.
+
+    Numbering starts from the version that was current before a transaction's first delivery in the
+    batch. It therefore comes out the same, however much of this or later batches is stored already.
+    """
+    opening, version_key = F.struct("valid_from", "delivery_id"), ["transaction", "version"]
+    delivered = _with_transaction(incoming.withColumnRenamed("received_at", "valid_from"))
+    starts = delivered.groupBy("transaction").agg(F.min(opening).alias("start"))
+    stored = materialize(spread_join(_with_transaction(history), starts, ["transaction"]))
+    current = (
+        stored.where(opening < F.col("start"))
+        .groupBy("transaction")
+        .agg(F.max_by(F.struct(*VERSION_COLUMNS), "version").alias("latest"))
+        .select("transaction", "latest.*")
+    )
+    versions = materialize(_numbered(current, delivered).select("transaction", *VERSION_COLUMNS).drop("valid_to"))
+    closings = versions.select("transaction", F.col("version") - 1, "valid_from").toDF(*version_key, "valid_to")
+    known = stored.select(*version_key, F.struct("valid_to", "ingested_at").alias("known"))
+    return (
+        versions.join(closings, version_key, "left")
+        .join(known, version_key, "left")
+        .where(F.col("known").isNull() | (F.col("known.valid_to").isNull() & F.col("valid_to").isNotNull()))
+        .withColumn("ingested_at", F.coalesce("known.ingested_at", "ingested_at"))
+        .select(*VERSION_COLUMNS)
+    )

@@ -1,44 +1,52 @@
 """Keeping silver and gold up to date from deliveries, without rebuilding them from bronze."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgersift.functions.ledger import day_of, severity_of
-from ledgersift.operators import cleanse, profiles
-from ledgersift.operators.deliveries import latest_deliveries
+from ledgersift.functions.ledger import severity_of
+from ledgersift.operators import cleanse, deliveries, profiles
 from ledgersift.operators.lookups import originated_by
 from ledgersift.sources.inputs import read_input
-from ledgersift.sources.layout import GOLD, SILVER, account_shard, mergeable_gold, mergeable_silver
-from ledgersift.sources.scratch import materialize
+from ledgersift.sources.layout import GOLD, SILVER, mergeable_gold, mergeable_silver, transaction_history
+from ledgersift.sources.scratch import materialize, scratch_scope
+from ledgersift.sources.upserts import narrowed
 from ledgersift.sources.warehouse import Warehouse
 
 
 def store_mergeable_silver(warehouse: Warehouse, bronze: DataFrame) -> DataFrame:
     """Replace silver in the layout that `merge_deliveries` needs. No row has a delivery yet."""
-    extra = {
-        "received_at": F.lit(None).cast("timestamp"),
-        "delivery_id": F.lit(None).cast("long"),
-        "day": day_of(F.col("step")),
-    }
-    return mergeable_silver(warehouse).replace(cleanse.to_silver(bronze).withColumns(extra))
+    no_delivery = {"received_at": F.lit(None).cast("timestamp"), "delivery_id": F.lit(None).cast("long")}
+    silver = cleanse.with_ingest_stamp(cleanse.to_silver(bronze))
+    return mergeable_silver(warehouse).replace(silver.withColumns(no_delivery))
 
 
 def store_mergeable_gold(warehouse: Warehouse) -> DataFrame:
     """Replace gold, from stored silver, in the layout that `update_profiles` needs."""
-    gold = profiles.risk_profiles(warehouse.table(SILVER))
-    return mergeable_gold(warehouse).replace(gold.withColumn("shard", account_shard()))
+    return mergeable_gold(warehouse).replace(profiles.risk_profiles(warehouse.table(SILVER)))
 
 
-def merge_deliveries(warehouse: Warehouse, feed: DataFrame) -> None:
+def merge_deliveries(warehouse: Warehouse, feed: DataFrame, at: datetime | None = None) -> None:
     """Merge deliveries into stored silver: the latest of a transaction replaces its row whole.
 
-    Rows remember their delivery, so batches can be applied twice or in any order.
+    Rows remember their delivery, so batches can be applied twice or in any order. Only the rows that
+    this writes get its time, or `at`, as `ingested_at`.
     """
-    incoming = cleanse.with_audit_columns(latest_deliveries(cleanse.valid_rows(feed)))
-    mergeable_silver(warehouse).upsert(
-        incoming.withColumn("day", day_of(F.col("step"))),
-        resolve=lambda stored, changes: latest_deliveries(stored.unionByName(changes)),
-    )
+    incoming = cleanse.with_audit_columns(deliveries.latest_deliveries(cleanse.valid_rows(feed)))
+    mergeable_silver(warehouse).upsert(cleanse.with_ingest_stamp(incoming, at), resolve=deliveries.arrived_later)
+
+
+def merge_with_history(warehouse: Warehouse, feed: DataFrame) -> None:
+    """Merge the next deliveries, in order of arrival, and keep the versions that they supersede.
+
+    A batch can be repeated at any time, also after a stop, without losing or repeating a version.
+    """
+    history, at = transaction_history(warehouse), datetime.now(UTC)
+    with scratch_scope(warehouse.spark):
+        incoming = cleanse.with_ingest_stamp(cleanse.with_audit_columns(cleanse.valid_rows(feed)), at)
+        history.upsert(deliveries.revised_versions(narrowed(history.read(), incoming, "originator_id"), incoming))
+        merge_deliveries(warehouse, feed, at)
 
 
 def update_profiles(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
@@ -46,13 +54,12 @@ def update_profiles(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
 
     Recomputing, rather than adding differences, lets a correction clear a flag and makes a repeat harmless.
     """
-    silver, gold = mergeable_silver(warehouse), mergeable_gold(warehouse)
-    silver.finish_stopped_merge()
-    gold.finish_stopped_merge()
-    touched = cleanse.valid_rows(feed).select(F.col("originator_id").alias("account_id"))
-    fresh = profiles.risk_profiles(originated_by(silver.read(), touched))
-    changes = materialize(profiles.profile_changes(fresh, gold.read()).where(F.col("change") != "UNCHANGED"))
-    gold.upsert(changes.select(*profiles.PROFILE_COLUMNS).withColumn("shard", account_shard()))
+    gold, delivered = mergeable_gold(warehouse), cleanse.valid_rows(feed)
+    touched = delivered.select(F.col("originator_id").alias("account_id"))
+    silver = narrowed(mergeable_silver(warehouse).read(), delivered, "originator_id")
+    fresh, old = profiles.risk_profiles(originated_by(silver, touched)), narrowed(gold.read(), touched, "account_id")
+    changes = materialize(profiles.profile_changes(fresh, old).where(F.col("change") != "UNCHANGED"))
+    gold.upsert(changes.select(*profiles.PROFILE_COLUMNS))
     return changes.select("account_id", "change", "previous_severity")
 
 
@@ -85,3 +92,15 @@ def gold_incremental_update(spark: SparkSession, data_dir: str, warehouse: Wareh
             severity.alias("severity"),
         )
     )
+
+
+def transaction_revisions(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, runs: int = 3
+) -> DataFrame:
+    """Merge deliveries into silver in several runs, and keep every version, so that no correction erases evidence."""
+    warehouse = warehouse or Warehouse.scratch(spark)
+    silver = store_mergeable_silver(warehouse, read_input(spark, data_dir, "ledger_raw"))
+    transaction_history(warehouse).replace(deliveries.loaded_versions(silver))
+    for batch in deliveries.in_batches(read_input(spark, data_dir, "ledger_feed"), runs):
+        merge_with_history(warehouse, batch)
+    return transaction_history(warehouse).read()

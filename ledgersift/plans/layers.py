@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgersift.functions.ledger import KEY_BY_ACCOUNT
 from ledgersift.operators import cleanse, profiles
 from ledgersift.sources import csv_files
 from ledgersift.sources.inputs import read_input
 from ledgersift.sources.layout import BRONZE, GOLD, SILVER
 from ledgersift.sources.scratch import scratch_folder
-from ledgersift.sources.warehouse import Warehouse
+from ledgersift.sources.warehouse import Warehouse, in_ranges
 
 
 def store_bronze(warehouse: Warehouse, csv_path: str) -> DataFrame:
@@ -18,33 +19,38 @@ def store_bronze(warehouse: Warehouse, csv_path: str) -> DataFrame:
 def store_silver(warehouse: Warehouse, bronze: DataFrame | None = None) -> DataFrame:
     """Replace the silver table, from the stored bronze table unless other rows are given.
 
-    Files are sorted by account so that a lookup skips most of each. They are not partitioned or
-    bucketed by account, which would leave the busiest one to a single task.
+    Each file holds a range of accounts, so that a lookup reads one or two. The ranges are over the
+    whole key, which still spreads the busiest account over many tasks.
     """
     silver = cleanse.to_silver(warehouse.table(BRONZE) if bronze is None else bronze)
-    return warehouse.replace(SILVER, cleanse.with_ingest_stamp(silver).sortWithinPartitions("originator_id", "step"))
+    return warehouse.replace(SILVER, cleanse.with_ingest_stamp(in_ranges(silver, *KEY_BY_ACCOUNT)))
 
 
 def store_gold(warehouse: Warehouse) -> DataFrame:
     """Replace the gold table from the stored silver table."""
-    gold = profiles.risk_profiles(warehouse.table(SILVER))
-    return warehouse.replace(GOLD, gold.sortWithinPartitions("account_id"))
+    return warehouse.replace(GOLD, in_ranges(profiles.risk_profiles(warehouse.table(SILVER)), "account_id"))
 
 
-def refresh(
-    spark: SparkSession, csv_path: str, namespace: str, table_format: str = "parquet", location: str | None = None
-) -> DataFrame:
-    """Rebuild all three tables from CSV files and return gold.
+def refresh_tables(warehouse: Warehouse, ledger: DataFrame) -> DataFrame:
+    """Replace bronze with typed ledger rows, then silver, then gold, and return gold.
 
-    Each layer is replaced in full from the stored one before it. A stopped run can therefore be
-    repeated, or be continued with `store_silver` or `store_gold`.
+    Each layer is made from the stored one before it, and changes all at once. A failure leaves the
+    layer being written, and all later ones, as they were. The run can then be repeated, or be
+    continued with `store_silver` or `store_gold`.
     """
-    warehouse = Warehouse.open(spark, namespace, location, table_format)
-    store_bronze(warehouse, csv_path)
+    warehouse.replace(BRONZE, ledger)
     store_silver(warehouse)
     return store_gold(warehouse)
 
 
+def refresh(
+    spark: SparkSession, csv_path: str, namespace: str, table_format: str = "parquet", location: str | None = None
+) -> DataFrame:
+    """Rebuild all three tables from CSV files, as `refresh_tables` does, and return gold."""
+    warehouse = Warehouse.open(spark, namespace, location, table_format)
+    return refresh_tables(warehouse, csv_files.read_ledger_csv(spark, csv_path))
+
+
 def read_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions of `ledger_raw`, computed without storing them."""
     return cleanse.to_silver(read_input(spark, data_dir, "ledger_raw"))

@@ -1,6 +1,7 @@
 """Small file operations on whatever file system a path names."""
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -33,6 +34,18 @@ class SharedPath:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
 
+    def size(self) -> int:
+        """The bytes of all files at or under this path."""
+        return self._files.getContentSummary(self._path).getLength()
+
+    def read_text(self) -> str:
+        with closing(self._files.open(self._path)) as stream:
+            return stream.readAllBytes().decode()
+
+    def write_text(self, text: str) -> None:
+        with closing(self._files.create(self._path, False)) as stream:
+            stream.write(text.encode())
+
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 

@@ -1,7 +1,4 @@
-"""The names of the ledger tables, and how they are partitioned where rows get updated."""
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+"""The names of the ledger tables, and their keys where rows get updated."""
 
 from ledgersift.functions.ledger import KEY_BY_ACCOUNT
 from ledgersift.sources.upserts import MergeableTable
@@ -10,20 +7,18 @@ from ledgersift.sources.warehouse import Warehouse
 BRONZE = "bronze"
 SILVER = "silver"
 GOLD = "gold"
-
-# Gold's partitions. Changing the number means building the table again.
-GOLD_SHARDS = 16
+HISTORY = "transaction_history"
+REPORTS = "account_reports"
 
 
 def mergeable_silver(warehouse: Warehouse) -> MergeableTable:
-    """Silver partitioned by day, so that deliveries rewrite only the days they are about."""
-    return MergeableTable(warehouse, SILVER, KEY_BY_ACCOUNT, "day")
+    return MergeableTable(warehouse, SILVER, KEY_BY_ACCOUNT)
 
 
 def mergeable_gold(warehouse: Warehouse) -> MergeableTable:
-    """Gold partitioned by `account_shard`."""
-    return MergeableTable(warehouse, GOLD, ["account_id"], "shard")
+    return MergeableTable(warehouse, GOLD, ["account_id"])
 
 
-def account_shard() -> Column:
-    return F.pmod(F.xxhash64("account_id"), F.lit(GOLD_SHARDS)).cast("int")
+def transaction_history(warehouse: Warehouse) -> MergeableTable:
+    """Every version that a silver row has had."""
+    return MergeableTable(warehouse, HISTORY, [*KEY_BY_ACCOUNT, "version"])

@@ -1,93 +1,103 @@
 """Updating rows in table formats that have no MERGE of their own."""
 
+import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgersift.sources.files import OwnFolder, SharedPath
 from ledgersift.sources.scratch import snapshot
-from ledgersift.sources.warehouse import Warehouse, clustered
+from ledgersift.sources.warehouse import Warehouse, in_ranges
 
-# Marks a staged merge that is complete and may not have reached the table yet.
-_PENDING = "_PENDING"
-_DONE = "_DONE"
+_REVISION = "_revision"
+_MAX_REVISIONS = 50
+_MAX_LISTED_VALUES = 1_000
 
 Resolver = Callable[[DataFrame, DataFrame], DataFrame]
 
 
+def narrowed(stored: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """At least the stored rows with a `column` value in `wanted`. A few values go to the scan, to skip files."""
+    values = [row[0] for row in wanted.select(column).distinct().limit(_MAX_LISTED_VALUES + 1).collect()]
+    return stored if len(values) > _MAX_LISTED_VALUES or None in values else stored.where(F.col(column).isin(values))
+
+
 @dataclass(frozen=True)
 class MergeableTable:
-    """A partitioned table with one row per key, whose partition follows from its key.
+    """A table with one row per key, for which an upsert writes only the rows that it changes.
 
-    An upsert rewrites only the partitions it touches. Spark swaps partitions one by one, so their
-    new contents are staged in full first, and a swap that was stopped is finished from there by
-    the next upsert. There may be one writer at a time.
+    It is a view of two plain tables: `<name>_base`, and `<name>_changes`, where the latest row of a
+    key overrides the base. Changes are folded into the base once they exceed a quarter of it and
+    `min_fold_bytes`, so a row is rewritten only a few times on average. There may be one writer at a time.
     """
 
     warehouse: Warehouse
     name: str
     keys: Sequence[str]
-    partition: str
+    min_fold_bytes: int = 32 << 20
 
     def read(self) -> DataFrame:
-        """The stored rows. Raises ValueError if the table was built in another layout."""
-        stored = self.warehouse.table(self.name)
-        if self.partition not in stored.columns:
-            raise ValueError(f"{self.name} cannot be merged into: it is not partitioned by {self.partition}")
-        return stored
+        """The stored rows. Raises ValueError if the table was not built by `replace`."""
+        rows = self.warehouse.table(self.name)
+        if self.warehouse.spark.catalog.getTable(self.warehouse.qualified(self.name)).tableType != "VIEW":
+            raise ValueError(f"{self.name} cannot be merged into: it was not built as a mergeable table")
+        return rows
 
     def replace(self, rows: DataFrame) -> DataFrame:
-        """Replace the table in full, giving up any merge that was left unfinished."""
-        for staged in self._unfinished():
-            self._mark_done(staged)
-        return self.warehouse.replace(self.name, self._arranged(rows), self.partition)
+        """Replace the table in full. If this is stopped, it must be run again before any upsert."""
+        base = self.warehouse.replace(self._base, in_ranges(rows, *self.keys))
+        self._clear_changes(base)
+        same_key = " AND ".join(f"base.{key} <=> changed.{key}" for key in self.keys)
+        unchanged = f"SELECT * FROM {{{self._base}}} base LEFT ANTI JOIN {{{self._changes}}} changed ON {same_key}"
+        changed = self._latest_query(base.columns, f"{{{self._changes}}}")
+        return self.warehouse.replace_with_view(self.name, f"{unchanged} UNION ALL {changed}")
 
     def upsert(self, changes: DataFrame, resolve: Resolver | None = None) -> None:
         """Insert new keys and replace stored ones, null keys being equal.
 
-        `resolve(stored, changes)` is given the stored rows that the changes match, and returns
-        the new row of every changed key. Without it, the changes are the new rows.
+        `resolve(stored, changes)` is given the stored rows that the changes match, and returns the
+        rows to write. Without it, the changes are written. A stop loses no stored row. It may leave
+        some of the new ones written, and the same upsert again writes the rest.
         """
-        self.finish_stopped_merge()
-        batch = snapshot(changes, partitions=F.collect_set(F.struct(self.partition)))
-        touched = [row[0] for row in batch.metrics["partitions"]]
-        if touched:
-            staged = OwnFolder(self.warehouse.spark, str(self._staging_area()), "merge")
-            self._merged(batch.rows, touched, resolve).write.mode("append").parquet(str(staged))
-            (staged / _PENDING).touch()
-            self.finish_stopped_merge()
-            staged.remove()
-        batch.discard()
-
-    def finish_stopped_merge(self) -> None:
-        """Publish a staged merge, if there is one. Doing so twice changes nothing."""
-        for staged in self._unfinished():
-            rows = self.warehouse.spark.read.parquet(str(staged))
-            self.warehouse.replace_partitions(self.name, self._arranged(rows), self.partition)
-            self._mark_done(staged)
-
-    def _merged(self, changes: DataFrame, touched: list, resolve: Resolver | None) -> DataFrame:
-        partition = F.col(self.partition)
-        is_touched = partition.isin([value for value in touched if value is not None])
-        stored = self.read().where(is_touched | partition.isNull() if None in touched else is_touched)
-        changed_keys = changes.select(*(F.col(key).alias(f"changed_{key}") for key in self.keys))
+        stored = self.read()
+        if resolve is None:
+            self._append(changes)
+            return
+        batch = snapshot(changes)
+        changed_keys = batch.rows.select(*(F.col(key).alias(f"changed_{key}") for key in self.keys))
         same_key = [F.col(key).eqNullSafe(F.col(f"changed_{key}")) for key in self.keys]
-        if resolve:
-            changes = resolve(stored.join(changed_keys, same_key, "left_semi"), changes)
-        return stored.join(changed_keys, same_key, "left_anti").unionByName(changes)
-
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        return clustered(rows, self.partition, self.keys[0])
-
-    def _staging_area(self) -> SharedPath:
-        return SharedPath(self.warehouse.spark, self.warehouse.path("staged_merges")) / self.name
-
-    def _unfinished(self) -> list[SharedPath]:
-        area = self._staging_area()
-        return [area / name for name in area.names() if (area / name / _PENDING).exists()]
+        matched = narrowed(stored, batch.rows, self.keys[0]).join(changed_keys, same_key, "left_semi")
+        self._append(resolve(matched, batch.rows))
+        batch.discard()
 
-    @staticmethod
-    def _mark_done(staged: SharedPath) -> None:
-        (staged / _PENDING).move_to(staged / _DONE)
+    def compact(self) -> None:
+        """Fold the changes into the base. A stop in between is harmless, as they then change nothing."""
+        self._clear_changes(self.warehouse.replace(self._base, in_ranges(self.read(), *self.keys)))
+
+    @property
+    def _base(self) -> str:
+        return f"{self.name}_base"
+
+    @property
+    def _changes(self) -> str:
+        return f"{self.name}_changes"
+
+    def _latest_query(self, columns: Sequence[str], changes: str) -> str:
+        age = f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY {_REVISION} DESC)"
+        return f"SELECT {', '.join(columns)} FROM (SELECT *, {age} AS _age FROM {changes}) WHERE _age = 1"
+
+    def _clear_changes(self, base: DataFrame) -> None:
+        self.warehouse.replace(self._changes, base.limit(0).withColumn(_REVISION, F.lit(0).cast("long")))
+
+    def _append(self, rows: DataFrame) -> None:
+        warehouse = self.warehouse
+        last, revisions = warehouse.table(self._changes).agg(F.max(_REVISION), F.count_distinct(_REVISION)).first()
+        # The clock also puts a revision after one whose write was stopped before it showed.
+        revision = F.lit(max((last or 0) + 1, time.time_ns()))
+        warehouse.append(self._changes, rows.withColumn(_REVISION, revision))
+        if warehouse.size(self._changes) > max(self.min_fold_bytes, warehouse.size(self._base) / 4):
+            self.compact()
+        elif revisions >= _MAX_REVISIONS:
+            latest = warehouse.spark.sql(self._latest_query(self.read().columns, warehouse.qualified(self._changes)))
+            warehouse.replace(self._changes, latest.withColumn(_REVISION, revision))

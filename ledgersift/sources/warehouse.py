@@ -1,8 +1,14 @@
-"""Named tables and output folders under one namespace."""
+"""Named tables and output folders under one namespace.
+
+A table that is replaced in full has two slots in its folder. New rows go to the idle slot, and only
+when they are complete do a marker and the catalog switch to it. Readers therefore see all the old
+rows or all the new ones, also during a write and after a failed one.
+"""
 
 import re
+import threading
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -17,12 +23,23 @@ _NAME = r"[A-Za-z_][A-Za-z0-9_]*"
 _SUCCESS = "_SUCCESS"
 _SINK_LOG = "_spark_metadata"
 
+# The marker's name ends in the number of replacements. A slot that stands for a view holds its query.
+_MARKER = "_version_"
+_VIEW_QUERY = "_view.sql"
+
+_catalog_lock = threading.RLock()
+
 
 def clustered(rows: DataFrame, partition_by: str, *sort_by: str) -> DataFrame:
     """Arrange rows so that a partition gets few, sorted files. A large one still gets many tasks."""
     return rows.hint("rebalance", partition_by).sortWithinPartitions(partition_by, *sort_by)
 
 
+def in_ranges(rows: DataFrame, *order: str) -> DataFrame:
+    """Arrange rows so that each file holds one sorted range, and a lookup can skip all other files."""
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """A catalog namespace and the folder that holds its tables, exports, models and checkpoints."""
@@ -31,6 +48,8 @@ class Warehouse:
     namespace: str
     location: str
     table_format: str = "parquet"
+    # For each replaced table: the version that the catalog points at, and the tables that its view reads.
+    _published: dict[str, tuple[int, list[str]]] = field(default_factory=dict, compare=False, repr=False)
 
     @classmethod
     def open(
@@ -64,21 +83,32 @@ class Warehouse:
             raise ValueError(f"not a valid name: {name!r}")
         return f"{self.location}/{name}"
 
+    def exists(self, name: str) -> bool:
+        """Whether the table has been built."""
+        marks = (_MARKER, _SUCCESS, _SINK_LOG)
+        return any(entry.startswith(marks) for entry in SharedPath(self.spark, self.path(name)).names())
+
     def table(self, name: str) -> DataFrame:
         """Read a table by name.
 
-        A catalog without a metastore forgets its tables when the application ends, so a table
-        whose files are complete is registered again when it is first asked for.
+        The files decide: a table is registered again if the catalog has forgotten it, as one without
+        a metastore does when the application ends, or if another application has replaced it.
         """
         table, catalog = self.qualified(name), self.spark.catalog
-        if not catalog.tableExists(table):
-            folder = SharedPath(self.spark, self.path(name))
-            if not ((folder / _SUCCESS).exists() or (folder / _SINK_LOG).exists()):
-                raise LookupError(f"{table} has not been built, or its last write was stopped")
-            catalog.createTable(table, str(folder), self.table_format)
-            if any(column.isPartition for column in catalog.listColumns(table)):
-                catalog.recoverPartitions(table)
-        return self.spark.table(table)
+        with _catalog_lock:
+            if version := self._version(name):
+                self._publish(name, version)
+            elif not catalog.tableExists(table):
+                if not self.exists(name):
+                    raise LookupError(f"{table} has not been built")
+                catalog.createTable(table, self.path(name), self.table_format)
+                if any(column.isPartition for column in catalog.listColumns(table)):
+                    catalog.recoverPartitions(table)
+            return self.spark.table(table)
+
+    def size(self, name: str) -> int:
+        """The bytes of a table that `replace` made."""
+        return self._slot(name, self._version(name)).size()
 
     def ensure(self, name: str, schema: StructType, partition_by: str) -> None:
         """Declare a partitioned table unless it exists. Rows already in its folder are kept."""
@@ -92,15 +122,17 @@ class Warehouse:
             )
             self.spark.catalog.recoverPartitions(table)
 
-    def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Replace a table in full and return its stored rows."""
-        self._overwrite(name, rows, "static").saveAsTable(self.qualified(name), partitionBy=partition_by)
-        return self.spark.table(self.qualified(name))
+    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace a table in full, all at once, and return its stored rows. `rows` may read that table."""
+        return self._switch(name, rows)
+
+    def replace_with_view(self, name: str, query: str) -> DataFrame:
+        """Let a name stand for a query, in which `{other}` is another table of this warehouse."""
+        return self._switch(name, self.spark.range(0), query)
 
-    def replace_partitions(self, name: str, rows: DataFrame, partition_by: str) -> None:
-        """Replace the partitions that `rows` fall into, and leave the others alone."""
-        self._overwrite(name, rows, "dynamic").save(partitionBy=partition_by)
-        self.spark.catalog.recoverPartitions(self.qualified(name))
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add rows to a table. A stop may leave only some of them added."""
+        rows.select(*self.table(name).columns).write.insertInto(self.qualified(name))
 
     def put_partition(self, name: str, rows: DataFrame, partition_by: str, number: int) -> None:
         """Make `rows` one numbered partition of a table, without listing the others."""
@@ -118,3 +150,51 @@ class Warehouse:
     def _overwrite(self, name: str, rows: DataFrame, scope: str) -> DataFrameWriter:
         writer = rows.write.format(self.table_format).mode("overwrite")
         return writer.options(path=self.path(name), partitionOverwriteMode=scope)
+
+    def _version(self, name: str) -> int:
+        entries = SharedPath(self.spark, self.path(name)).names()
+        return max((int(entry.removeprefix(_MARKER)) for entry in entries if entry.startswith(_MARKER)), default=0)
+
+    def _slot(self, name: str, version: int) -> SharedPath:
+        return SharedPath(self.spark, f"{self.path(name)}/slot_{version % 2}")
+
+    def _switch(self, name: str, rows: DataFrame, query: str | None = None) -> DataFrame:
+        folder, current = SharedPath(self.spark, self.path(name)), self._version(name)
+        idle, marker = self._slot(name, current + 1), folder / f"{_MARKER}{current + 1}"
+        rows.write.format(self.table_format).mode("overwrite").save(str(idle))
+        if query:
+            (idle / _VIEW_QUERY).write_text(query)
+        with _catalog_lock:
+            if current:
+                (folder / f"{_MARKER}{current}").move_to(marker)
+            else:
+                marker.touch()
+            self._publish(name, current + 1, rows.schema.toNullable())
+            return self.spark.table(self.qualified(name))
+
+    def _publish(self, name: str, version: int, schema: StructType | None = None) -> None:
+        """Point the catalog at a version, unless that has been done."""
+        published, sources = self._published.get(name, (None, []))
+        if published == version:
+            for source in sources:
+                self.table(source)
+            return
+        table, slot, sql = self.qualified(name), self._slot(name, version), self.spark.sql
+        query = (slot / _VIEW_QUERY).read_text() if (slot / _VIEW_QUERY).exists() else ""
+        sources = sorted(set(re.findall(rf"{{({_NAME})}}", query)))
+        for source in sources:
+            self.table(source)
+
+        details = sql(f"DESCRIBE TABLE EXTENDED {table}").collect() if self.spark.catalog.tableExists(table) else []
+        old = {row[0]: row[1] for row in details}
+        schema = schema or self.spark.read.format(self.table_format).load(str(slot)).schema
+        if not query and old.get("Provider") == self.table_format and self.spark.table(table).schema == schema:
+            sql(f"ALTER TABLE {table} SET LOCATION {{location}}", location=str(slot))
+        else:
+            if old:
+                sql(f"DROP {'VIEW' if old['Type'] == 'VIEW' else 'TABLE'} {table}")
+            if query:
+                sql(f"CREATE VIEW {table} AS {query.format_map({other: self.qualified(other) for other in sources})}")
+            else:
+                self.spark.catalog.createTable(table, str(slot), self.table_format, schema)
+        self._published[name] = version, sources

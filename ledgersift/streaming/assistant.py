@@ -6,31 +6,38 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgersift.functions.clock import MICROS_PER_SECOND
 from ledgersift.operators.conversations import tool_calls
-from ledgersift.operators.findings import answer_requests
-from ledgersift.sources.layout import GOLD, SILVER
-from ledgersift.sources.warehouse import Warehouse
+from ledgersift.operators.findings import answer_from_reports, audit_reports, screened_accounts
+from ledgersift.sources.layout import GOLD, REPORTS, SILVER
+from ledgersift.sources.upserts import narrowed
+from ledgersift.sources.warehouse import Warehouse, in_ranges
 from ledgersift.streaming import sinks
-from ledgersift.streaming.clock import is_end_of_input, paced_by
+from ledgersift.streaming.clock import first_seen, is_end_of_input, paced_by
 
 
 def start_answers(
     requests: DataFrame, warehouse: Warehouse, table: str, terms: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Answer each request once from the stored silver and gold tables, and append the redacted answer.
+    """Answer each request once from the reports that `store_reports` wrote, and append the redacted answer.
 
-    A repeat can be any amount late, so the table of answers, and no expiring state, says what is new.
+    A batch reads only those reports, which are written first if there are none. A repeat can be any
+    amount late, so the state store keeps every request for good.
     """
+    if not warehouse.exists(REPORTS):
+        store_reports(warehouse)
 
     def answer(batch: DataFrame, batch_id: int) -> None:
-        unanswered = batch.distinct()
-        if batch_id:
-            earlier = warehouse.table(table).where(F.col(sinks.BATCH_ID) < batch_id)
-            unanswered = unanswered.join(earlier, "request_id", "left_anti")
-        answers = answer_requests(unanswered, warehouse.table(SILVER), warehouse.table(GOLD), terms)
-        sinks.append_batch(warehouse, table, answers, batch_id)
+        asked = screened_accounts(batch)
+        reports = narrowed(warehouse.table(REPORTS), asked.dropna(subset="account_id"), "account_id")
+        sinks.append_batch(warehouse, table, answer_from_reports(asked, reports, terms), batch_id)
 
-    asked = requests.where(~is_end_of_input("requested_at")).select("request_id", "requested_at", "text")
-    return sinks.for_each_batch(asked, "append", answer, warehouse, table, every)
+    new = first_seen(requests.where(~is_end_of_input("requested_at")), ["request_id"], F.struct("requested_at", "text"))
+    return sinks.for_each_batch(new, "update", answer, warehouse, table, every)
+
+
+def store_reports(warehouse: Warehouse) -> DataFrame:
+    """Write every account's finding from silver and gold. After a refresh, a running stream needs this again."""
+    reports = audit_reports(warehouse.table(GOLD), warehouse.table(SILVER))
+    return warehouse.replace(REPORTS, in_ranges(reports, "account_id"))
 
 
 def unanswered_calls(messages: DataFrame, timeout_seconds: int = 60) -> DataFrame:

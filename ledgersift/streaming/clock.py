@@ -1,5 +1,7 @@
 """A watermark that follows the time of arrival, and the signal that no more will arrive."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,3 +42,18 @@ def distinct_when_due(events: DataFrame) -> DataFrame:
     does not land in one task.
     """
     return events.groupBy(*events.columns).count().drop("count")
+
+
+def first_seen(rows: DataFrame, keys: Sequence[str], fields: Column) -> DataFrame:
+    """Each key once, with the least of its `fields` in the batch that first brings it. Needs update mode.
+
+    Streaming `dropDuplicates` keeps an arbitrary copy, and sends all copies to one task. This
+    aggregate combines them early, and knows a key to be new because only one batch has seen it.
+    """
+    return (
+        rows.select(*keys, fields.alias("fields"), F.current_timestamp().alias("batch_time"))
+        .groupBy(*keys)
+        .agg(F.min("fields").alias("first"), (F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
+        .select(*keys, "first.*")
+    )

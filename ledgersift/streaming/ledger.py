@@ -12,27 +12,19 @@ from ledgersift.functions.money import HALF_CENT, exact, total_of
 from ledgersift.operators import cleanse, profiles
 from ledgersift.operators.deliveries import by_arrival
 from ledgersift.sources import csv_files
-from ledgersift.sources.layout import BRONZE, GOLD, SILVER, account_shard, mergeable_gold
+from ledgersift.sources.layout import BRONZE, GOLD, SILVER, mergeable_gold
 from ledgersift.sources.warehouse import Warehouse
 from ledgersift.streaming import sinks
-from ledgersift.streaming.clock import distinct_when_due, paced_by
+from ledgersift.streaming.clock import distinct_when_due, first_seen, paced_by
 
 
 def first_deliveries(feed: DataFrame) -> DataFrame:
     """Each valid transaction once, as its first delivery, in the batch that brings it. Needs update mode.
 
-    Streaming `dropDuplicates` keeps an arbitrary copy within a batch. This aggregate keeps the
-    earliest, and knows a transaction to be new because only one batch has seen it. Copies can be
-    any amount late, so there is no watermark and the state grows with the ledger.
+    Copies can be any amount late, so there is no watermark and the state grows with the ledger.
     """
     valid = cleanse.valid_rows(feed)
-    firsts = (
-        valid.select(*KEY_BY_ACCOUNT, by_arrival(valid).alias("delivery"), F.current_timestamp().alias("batch_time"))
-        .groupBy(*KEY_BY_ACCOUNT)
-        .agg(F.min("delivery").alias("first"), (F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where("is_new")
-        .select(*KEY_BY_ACCOUNT, "first.*")
-    )
+    firsts = first_seen(valid, KEY_BY_ACCOUNT, by_arrival(valid))
     return cleanse.with_audit_columns(firsts).select(*cleanse.SILVER_COLUMNS, "delivery_id", "received_at")
 
 
@@ -51,7 +43,7 @@ def _live_profiles(tallies: DataFrame) -> DataFrame:
     totals = tallies.groupBy("account_id").agg(
         *profiles.added_tallies(), F.min("severe_since").alias("severe_since"), F.max("last_batch").alias("last_batch")
     )
-    return profiles.with_severity(totals.withColumns(profiles.measures())).withColumn("shard", account_shard())
+    return profiles.with_severity(totals.withColumns(profiles.measures()))
 
 
 def add_to_gold(warehouse: Warehouse, transactions: DataFrame, batch_id: int) -> None:
@@ -62,15 +54,17 @@ def add_to_gold(warehouse: Warehouse, transactions: DataFrame, batch_id: int) ->
     """
 
     def resolve(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        unseen = changes.join(stored.where(F.col("last_batch") >= batch_id), "account_id", "left_anti")
-        return _live_profiles(stored.unionByName(unseen))
+        absorbed = stored.where(F.col("last_batch") >= batch_id)
+        return _live_profiles(stored.unionByName(changes)).join(absorbed, "account_id", "left_anti")
 
     severe_since = F.when(F.col("orig_balance_discrepancy") >= HALF_CENT, F.col("received_at")).alias("severe_since")
     last_batch = F.lit(batch_id).cast("long").alias("last_batch")
     changes = _live_profiles(profiles.tallies(transactions, severe_since, last_batch))
     gold = mergeable_gold(warehouse)
-    warehouse.ensure(GOLD, changes.schema, gold.partition)
-    gold.upsert(changes, resolve)
+    if warehouse.exists(GOLD):
+        gold.upsert(changes, resolve)
+    else:
+        gold.replace(changes)
 
 
 def start_gold(feed: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:

@@ -1,15 +1,17 @@
 import random
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from ledgersift.operators import cleanse, findings, profiles, quality
 from ledgersift.plans import layers, medallion, medallion_sql, reporting, stages, stages_sql
 from ledgersift.plans import quality as quality_jobs
 from ledgersift.sources import csv_files
-from ledgersift.sources.inputs import SCHEMAS
+from ledgersift.sources.inputs import SCHEMAS, read_input
 from ledgersift.sources.layout import BRONZE, GOLD, SILVER
 from ledgersift.sources.warehouse import Warehouse
 from tests import sample
@@ -27,7 +29,7 @@ def test_refresh_replaces_whatever_was_there_in_any_format(spark, sample_csv, tm
         warehouse.replace(name, spark.range(3))
     assert_rows(layers.refresh(spark, sample_csv, "in_orc", "orc"), sample.PROFILES)
     assert warehouse.table(BRONZE).count() == 13
-    assert list(tmp_path.glob("gold/*.orc"))
+    assert list(tmp_path.glob("gold/*/*.orc"))
 
 
 def test_a_new_application_continues_from_a_stored_layer(spark, sample_csv, warehouse):
@@ -107,3 +109,45 @@ def test_the_export_has_one_folder_per_day_and_no_leftovers(spark, small_data, t
     days = {row.day for row in reporting.masked_ledger_export(spark, small_data, warehouse).collect()}
     folders = {path.name for path in Path(tmp_path, "masked_ledger").glob("day=*")}
     assert "day=99" not in folders and len(folders) == len(days)
+
+
+def test_a_line_of_two_million_cells_is_loaded_and_reported(spark, tmp_path):
+    header, row = sample.LEDGER_CSV.splitlines()[0], "1,DEBIT,2.5,C1001,,,C1002,,,0,1"
+    lines = [header, row + ",x" * 2_000_000, row.replace("DEBIT", '"A,""B"""') + ',"x"' * 2_000_000, "#\x00,\\"]
+    (tmp_path / "wide.csv").write_text("\r\n".join(lines))
+    loaded = [(1, kind, 2.5, "C1001", None, None, "C1002", None, None, 0, 1) for kind in ("DEBIT", 'A,"B"')]
+    assert_rows(csv_files.read_ledger_csv(spark, str(tmp_path)), [*loaded, (None, "\\", *[None] * 9)])
+    archived = _shuffled_lines(spark, "\n".join(lines))
+    offenders = quality.offending_lines(archived, quality.file_summaries(archived))
+    assert_rows(offenders.select("line_no", "reason"), [(number, "CELL_COUNT") for number in (2, 3, 4)])
+
+
+def test_a_failed_replacement_leaves_the_old_rows_for_every_reader(spark, warehouse):
+    warehouse.replace("items", spark.range(3))
+    with pytest.raises(SparkRuntimeException):
+        warehouse.replace("items", spark.range(100, numPartitions=4).where("assert_true(id < 90) is null"))
+    restarted = Warehouse.open(spark, f"{warehouse.namespace}_again", warehouse.location)
+    for rows in (warehouse.table("items"), spark.table(warehouse.qualified("items")), restarted.table("items")):
+        assert rows.count() == 3
+    warehouse.replace("items", spark.range(5))
+    assert restarted.table("items").count() == 5
+
+
+def test_readers_see_all_old_or_all_new_rows_during_a_replacement(spark, warehouse):
+    warehouse.replace("items", spark.range(3))
+    slow = spark.range(200, numPartitions=2).where("reflect('java.lang.Thread', 'sleep', 20L) is not null")
+    with ThreadPoolExecutor() as pool:
+        writing, seen = pool.submit(warehouse.replace, "items", slow), set()
+        while not writing.done():
+            seen.add(warehouse.table("items").count())
+    assert seen | {writing.result().count()} == {3, 200}
+
+
+def test_an_ordinary_account_lies_in_the_range_of_at_most_two_files(spark, small_data, warehouse, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    layers.refresh_tables(warehouse, read_input(spark, small_data, "ledger_raw"))
+    accounts = [row.account_id for row in warehouse.table(GOLD).where("total_transactions < 100").collect()]
+    for table, column in ((SILVER, "originator_id"), (GOLD, "account_id")):
+        ranges = warehouse.table(table).groupBy("_metadata.file_path").agg(F.min(column), F.max(column)).collect()
+        assert len(ranges) == 8
+        assert max(sum(low <= account <= high for _, low, high in ranges) for account in accounts) <= 2

@@ -2,13 +2,14 @@
 
 from datetime import timedelta
 from pathlib import Path
+from unittest import mock
 from urllib.parse import urlparse
 
 import pytest
 
 from ledgersift.plans import streams, streams_sql
 from ledgersift.sources.inputs import SCHEMAS
-from ledgersift.sources.layout import BRONZE, GOLD, SILVER
+from ledgersift.sources.layout import BRONZE, GOLD, REPORTS, SILVER
 from ledgersift.sources.warehouse import Warehouse
 from ledgersift.streaming import assistant, calls, ledger, sinks
 from ledgersift.streaming.clock import end_of_input
@@ -97,6 +98,18 @@ def test_a_request_is_answered_once_however_often_it_or_its_batch_comes(spark, s
     assert_rows(sample_warehouse.table(OUTPUT).select("request_id", "status"), [(1, "OK"), (2, "NO_ACCOUNT")])
 
 
+def test_batches_of_requests_read_neither_silver_nor_gold(spark, sample_warehouse):
+    assistant.store_reports(sample_warehouse)
+    inbox, terms = sample_warehouse.path("more_requests"), frame(spark, [], SCHEMAS["redaction_terms"])
+    # The request is made up for the test.
+    frame(spark, [(1, "Audit C99999.", 1, _at(0))], SCHEMAS["text_requests"]).write.parquet(inbox)
+    requests = spark.readStream.schema(SCHEMAS["text_requests"]).parquet(inbox)
+    with mock.patch.object(Warehouse, "table", autospec=True, side_effect=Warehouse.table) as read:
+        assistant.start_answers(requests, sample_warehouse, "more_answers", terms).awaitTermination()
+    assert {call.args[1] for call in read.call_args_list} == {REPORTS}
+    assert sample_warehouse.table("more_answers").first().status == "OK"
+
+
 def test_a_new_application_loads_only_the_files_that_are_new(spark, warehouse, tmp_path):
     (tmp_path / "monday.csv").write_text(LEDGER_CSV)
     ledger.start_bronze(str(tmp_path), warehouse).awaitTermination()

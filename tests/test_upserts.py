@@ -1,61 +1,84 @@
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
-from ledgersift.plans import incremental
+from ledgersift.operators.deliveries import in_batches, loaded_versions
+from ledgersift.plans import incremental, incremental_sql
+from ledgersift.sources import upserts
 from ledgersift.sources.inputs import SCHEMAS
-from ledgersift.sources.layout import GOLD, SILVER
+from ledgersift.sources.layout import GOLD, HISTORY, SILVER, transaction_history
 from ledgersift.sources.upserts import MergeableTable
 from ledgersift.sources.warehouse import Warehouse
 from tests.awkward import START
-from tests.compare import assert_rows, frame
+from tests.compare import assert_matches_sql, assert_rows, frame, rows_of
 
-ROWS = "id int, value string, part int"
-STORED = [(1, "old", 1), (2, "kept", 1), (3, "kept", 2), (None, "old", None)]
-CHANGES = [(1, "new", 1), (None, "new", None), (4, "new", 3)]
+ROWS = "id int, value string"
+STORED = [(1, "old"), (2, "kept"), (3, "kept"), (None, "old")]
+CHANGES = [(1, "new"), (None, "new"), (4, "new")]
 MERGED = [*CHANGES, *STORED[1:3]]
 
 
 @pytest.fixture
 def table(spark, tmp_path) -> MergeableTable:
-    items = MergeableTable(Warehouse.open(spark, "upserts", str(tmp_path)), "items", ["id"], "part")
+    items = MergeableTable(Warehouse.open(spark, "upserts", str(tmp_path)), "items", ["id"])
     items.replace(frame(spark, STORED, ROWS))
     return items
 
 
-def _stop_while_swapping(spark, table, monkeypatch):
-    """Run an upsert that dies when a partition has lost its old rows and not yet got its new ones."""
-    swap = Warehouse.replace_partitions
+@contextmanager
+def _stopping_after(monkeypatch, condition: str) -> Iterator[None]:
+    """Let an upsert die when only some of its rows are written."""
+    append = Warehouse.append
 
-    def torn_swap(warehouse, name, rows, partition_by):
-        swap(warehouse, name, rows.where("id = 1"), partition_by)
+    def torn_append(warehouse, name, rows):
+        append(warehouse, name, rows.where(condition))
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Warehouse, "replace_partitions", torn_swap)
-        table.upsert(frame(spark, CHANGES, ROWS))
+        patch.setattr(Warehouse, "append", torn_append)
+        yield
 
 
-def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, table, tmp_path):
-    untouched = list(tmp_path.glob("items/part=2/*.parquet"))
-    table.upsert(frame(spark, CHANGES, ROWS))
-    table.upsert(frame(spark, [], ROWS))
-    assert_rows(table.read(), MERGED)
-    assert untouched and list(tmp_path.glob("items/part=2/*.parquet")) == untouched
-    assert not list(tmp_path.glob("staged_merges/items/*"))
+@pytest.mark.parametrize("stored", [1_000, 100_000])
+def test_an_upsert_writes_only_its_own_rows_however_large_the_table(spark, table, tmp_path, stored):
+    table.replace(spark.range(stored).selectExpr("int(id)", "'old' as value"))
+    before = set(tmp_path.rglob("*.parquet"))
+    table.upsert(spark.range(0, stored, stored // 100).selectExpr("int(id)", "'new' as value"))
+    after = set(tmp_path.rglob("*.parquet"))
+    assert before < after and sum(pq.read_metadata(path).num_rows for path in after - before) == 100
+    assert_rows(table.read().groupBy("value").count(), [("new", 100), ("old", stored - 100)])
 
 
-def test_a_stopped_merge_loses_no_row_and_a_rerun_completes_it(spark, table, monkeypatch):
-    _stop_while_swapping(spark, table, monkeypatch)
+def test_a_stopped_merge_loses_no_row_and_a_rerun_completes_it(spark, table, tmp_path, monkeypatch):
+    with _stopping_after(monkeypatch, "id = 1"):
+        table.upsert(frame(spark, CHANGES, ROWS))
+    assert_rows(table.read(), [CHANGES[0], *STORED[1:]])
     table.upsert(frame(spark, CHANGES, ROWS))
-    assert_rows(table.read(), MERGED)
+    table.upsert(frame(spark, [], ROWS))
+    for rows in (spark.table("upserts.items"), Warehouse.open(spark, "upserts_again", str(tmp_path)).table("items")):
+        assert_rows(rows, MERGED)
 
 
 def test_a_rebuild_gives_up_a_stopped_merge(spark, table, monkeypatch):
-    _stop_while_swapping(spark, table, monkeypatch)
-    table.replace(frame(spark, STORED, ROWS))
-    table.finish_stopped_merge()
-    assert_rows(table.read(), STORED)
+    with _stopping_after(monkeypatch, "id = 1"):
+        table.upsert(frame(spark, CHANGES, ROWS))
+    assert_rows(table.replace(frame(spark, STORED, ROWS)), STORED)
+    table.warehouse.replace("items", frame(spark, STORED, ROWS))
+    with pytest.raises(ValueError, match="cannot be merged into"):
+        table.upsert(frame(spark, CHANGES, ROWS))
+
+
+def test_changes_are_thinned_out_when_many_and_folded_in_when_large(spark, table, monkeypatch):
+    monkeypatch.setattr(upserts, "_MAX_REVISIONS", 1)
+    table.upsert(frame(spark, [(1, "superseded")], ROWS))
+    table.upsert(frame(spark, CHANGES, ROWS))
+    assert_rows(table.warehouse.table("items_changes").select("id", "value"), CHANGES)
+    MergeableTable(table.warehouse, "items", ["id"], min_fold_bytes=0).upsert(frame(spark, [(5, "new")], ROWS))
+    assert table.warehouse.table("items_changes").isEmpty()
+    assert_rows(table.read(), [*MERGED, (5, "new")])
 
 
 def test_the_latest_correction_wins_in_any_order_and_can_clear_a_profile(spark, warehouse):
@@ -76,4 +99,33 @@ def test_the_latest_correction_wins_in_any_order_and_can_clear_a_profile(spark,
 
     assert_rows(incremental.update_profiles(warehouse, later), [("C1001", "CHANGED", "SEVERE"), ("C1002", "NEW", None)])
     assert_rows(incremental.update_profiles(warehouse, later), [])
-    assert_rows(warehouse.table(GOLD).drop("shard"), [(name, 1, 10.0, 10.0, 1, 0.0, 0) for name in ("C1001", "C1002")])
+    assert_rows(warehouse.table(GOLD), [(name, 1, 10.0, 10.0, 1, 0.0, 0) for name in ("C1001", "C1002")])
+
+
+def test_the_history_matches_its_sql_and_has_one_time_per_run(spark, awkward_data, warehouse):
+    history = incremental.transaction_revisions(spark, awkward_data, warehouse, runs=2)
+    assert_matches_sql(history.drop("ingested_at"), awkward_data, incremental_sql.TRANSACTION_VERSIONS)
+    times = set(rows_of(history.select("ingested_at")))
+    assert len(times) == 3 and (None,) not in times
+    assert set(rows_of(warehouse.table(SILVER).select("ingested_at"))) == times
+
+
+def test_repeated_and_stopped_runs_lose_and_repeat_no_version(spark, warehouse, monkeypatch):
+    def booking(balance):
+        return None, "TRANSFER", 10.0, "C1001", 100.0, balance, "C9000", None, None, 0, 0
+
+    balances = [90.0, float("nan"), float("nan"), None, None, 90.0]
+    rows = [(n, START + timedelta(hours=n // 4), *booking(balance)) for n, balance in enumerate(balances)]
+    first, second = in_batches(frame(spark, rows, SCHEMAS["ledger_feed"]), 2)
+    silver = incremental.store_mergeable_silver(warehouse, frame(spark, [booking(90.0)], SCHEMAS["ledger_raw"]))
+    transaction_history(warehouse).replace(loaded_versions(silver))
+    with _stopping_after(monkeypatch, "version = 3"):
+        incremental.merge_with_history(warehouse, first)
+    stamps = rows_of(warehouse.table(HISTORY).select("version", "ingested_at"))
+    for batch in (first, second, first):
+        incremental.merge_with_history(warehouse, batch)
+
+    history, later = warehouse.table(HISTORY), START + timedelta(hours=1)
+    expected = [(1, "LOADED", None, START), (2, "CORRECTED", 1, START), (3, "CORRECTED", 3, later)]
+    assert_rows(history.select("version", "change", "delivery_id", "valid_to"), [*expected, (4, "CORRECTED", 5, None)])
+    assert len(stamps) == 2 and set(stamps) < set(rows_of(history.select("version", "ingested_at")))
