@@ -14,15 +14,17 @@ from ledgersift.plans import (
     lookups,
     medallion,
     models,
+    monitoring,
     networks,
     oversight,
     quality,
+    recovery,
     reporting,
     stages,
     streams,
 )
 
-_LEDGER = (medallion, stages, quality, incremental, streams)
+_LEDGER = (medallion, stages, quality, incremental, recovery, monitoring, streams)
 _ANALYSIS = (reporting, detection, networks, estimates, models)
 _ASSISTANT = (lookups, audits, guards, oversight)
 
