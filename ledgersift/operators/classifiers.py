@@ -19,14 +19,12 @@ from ledgersift.sources.scratch import materialize
 TEXT_FEATURES = 2**16
 _SCORE_BINS = 100_000
 
-# About 1.2 million. Beyond it a few mistyped amounts would outweigh all others.
-_MAX_LOG_AMOUNT = 14.0
-
 
 def with_transaction_features(silver: DataFrame) -> DataFrame:
     """Add `features`, from a transaction's own booking alone. Neither fraud label is read."""
     amount, before = F.col("amount"), F.col("old_balance_orig")
-    size = F.least(F.log1p(F.coalesce(amount, F.lit(0.0))), F.lit(_MAX_LOG_AMOUNT))
+    # The second logarithm keeps a few mistyped amounts from outweighing all others.
+    size = F.log1p(F.log1p(F.coalesce(amount, F.lit(0.0))))
     drained = F.when(is_finite(before) & (before > 0), F.least(amount / before, F.lit(1.0)))
     received = F.col("new_balance_dest") - F.col("old_balance_dest")
     # These mean something only when money leaves by transfer or withdrawal.

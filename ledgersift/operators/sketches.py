@@ -1,4 +1,10 @@
-"""Estimates from summaries of bounded size. They take valid rows and need no deduplication."""
+"""Estimates from summaries of bounded size. They take valid rows and need no deduplication.
+
+Every task of the scan makes its own summaries. They are merged in two levels, so that no task has to
+merge those of all the others.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -7,24 +13,43 @@ from ledgersift.functions.ledger import day_of
 
 SIDES = {"ORIGINATOR": "originator_id", "BENEFICIARY": "beneficiary_id"}
 
+# The groups of the first level: about the square root of the tasks that scan 100 TB.
+_BRANCHES = 1_024
+
+
+def _branch() -> Column:
+    return (F.spark_partition_id() % _BRANCHES).alias("branch")
 
-def few_summaries(rows: DataFrame) -> DataFrame:
-    """Read rows in a few tasks per core, so the summaries to merge grow with the cluster, not the data."""
-    return rows.coalesce(2 * rows.sparkSession.sparkContext.defaultParallelism)
 
+def quantiles(rows: DataFrame, keys: Sequence[str], value: str, accuracy: int, **shares: float) -> DataFrame:
+    """Per key: the exact `count` and `max` of a double or bigint `value`, and its named quantiles.
 
-def quantiles(column: str, accuracy: int, **shares: float) -> list[Column]:
-    """Named aggregates that share one sketch. Each is a value that occurs, off by `1 / accuracy` in rank."""
-    values = F.percentile_approx(column, list(shares.values()), accuracy)
-    return [values[index].alias(name) for index, name in enumerate(shares)]
+    Each quantile is a value that occurs. It comes from a KLL sketch, sized so that `1 / accuracy` in
+    rank is more than three standard errors.
+    """
+    kind, size = dict(rows.dtypes)[value], F.lit(4 * accuracy)
+    sketch = F.call_function(f"kll_sketch_agg_{kind}", value, size).alias("sketch")
+    merged = F.call_function(f"kll_merge_agg_{kind}", "sketch", size)
+    estimates = F.call_function(f"kll_sketch_get_quantile_{kind}", merged, F.lit(list(shares.values())))
+    return (
+        rows.select(*keys, value, _branch())
+        .groupBy(*keys, "branch")
+        .agg(F.count("*").alias("count"), F.max(value).alias("max"), sketch)
+        .groupBy(*keys)
+        .agg(F.sum("count").alias("count"), F.max("max").alias("max"), estimates.alias("estimates"))
+        .select(*keys, "count", *(F.col("estimates")[index].alias(name) for index, name in enumerate(shares)), "max")
+    )
 
 
 def daily_account_sketches(rows: DataFrame, log_buckets: int = 14) -> DataFrame:
     """One HyperLogLog sketch per day and role. The default is 16 KB, with a standard error of 0.8%."""
     return (
-        few_summaries(rows.where(F.col("step").isNotNull()))
-        .groupBy(day_of(F.col("step")).alias("day"))
+        rows.where(F.col("step").isNotNull())
+        .select(day_of(F.col("step")).alias("day"), *SIDES.values(), _branch())
+        .groupBy("day", "branch")
         .agg(*(F.hll_sketch_agg(column, log_buckets).alias(role) for role, column in SIDES.items()))
+        .groupBy("day")
+        .agg(*(F.hll_union_agg(role).alias(role) for role in SIDES))
         .unpivot("day", list(SIDES), "role", "sketch")
     )
 
@@ -58,29 +83,34 @@ def active_accounts(sketches: DataFrame) -> DataFrame:
 
 
 def amount_quantiles(rows: DataFrame, accuracy: int = 5_000) -> DataFrame:
-    """The amount quantiles of each type, off by at most `1 / accuracy` in rank."""
-    estimates = quantiles("amount", accuracy, p50=0.5, p90=0.9, p99=0.99, p999=0.999)
-    return few_summaries(rows).groupBy("tx_type").agg(F.count("*").alias("row_count"), *estimates)
+    """The amount `quantiles` of each type."""
+    estimates = quantiles(rows, ["tx_type"], "amount", accuracy, p50=0.5, p90=0.9, p99=0.99, p999=0.999)
+    return estimates.withColumnRenamed("count", "row_count").drop("max")
 
 
 def heavy_hitters(rows: DataFrame, min_share: float = 0.001) -> DataFrame:
     """The accounts with at least `min_share` of all rows on one side, which must be 0.0002 or more.
 
-    A frequent-items summary names at most `2 / min_share` candidates per side and misses no heavy
-    account. A second scan counts only those, so the ledger's accounts are never shuffled.
+    Frequent-items summaries undercount an account by less than half that share, so every heavy one is
+    among the `4 / min_share` that they rank highest on its side. A second scan counts only
+    those, so the ledger's accounts are never shuffled.
     """
-    parties = rows.select(*SIDES.values()).toDF(*SIDES)
+    parties = rows.select(*SIDES.values()).toDF(*SIDES).unpivot([], list(SIDES), "side", "party")
+    frequent = F.call_function("approx_top_k", "party", F.lit(round(4 / min_share)), F.lit(round(32 / min_share)))
+    by_weight = Window.partitionBy("side").orderBy(F.desc("weight"), "party")
     candidates = (
-        few_summaries(parties)
-        .freqItems(list(SIDES), min_share / 2)
-        .toDF(*SIDES)
-        .unpivot([], list(SIDES), "side", "accounts")
-        .select("side", F.explode("accounts").alias("party"))
-        .withColumn("account_id", F.col("party"))
+        parties.select("*", _branch())
+        .groupBy("side", "branch")
+        .agg(frequent.alias("frequent"))
+        .select("side", F.inline("frequent"))
+        .groupBy("side", F.col("item").alias("party"))
+        .agg(F.sum("count").alias("weight"))
+        .withColumn("place", F.row_number().over(by_weight))
+        .where(F.col("place") <= round(4 / min_share))
+        .select("side", "party", F.col("party").alias("account_id"))
     )
     return (
-        parties.unpivot([], list(SIDES), "side", "party")
-        .join(F.broadcast(candidates), ["side", "party"], "left")
+        parties.join(F.broadcast(candidates), ["side", "party"], "left")
         .groupBy("side", "account_id")
         .agg(F.count("*").alias("estimated_rows"))
         .withColumn("total_rows", F.sum("estimated_rows").over(Window.partitionBy("side")))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgersift.functions.clock import floor_div, utc_date
 from ledgersift.functions.screening import classifier_blocks
-from ledgersift.operators.sketches import few_summaries, quantiles
+from ledgersift.operators.sketches import quantiles
 
 # The route of an investigation: where it starts and ends, its allowed moves and its step limit.
 FIRST_NODE = "input_guardrail"
@@ -75,10 +75,7 @@ def route_outcomes(steps: DataFrame, requests: DataFrame, steps_per_stretch: int
 
 
 def latency_quantiles(steps: DataFrame, accuracy: int = 2_000) -> DataFrame:
-    """Each node's daily latency. The quantiles are off by at most `1 / accuracy` in rank."""
-    timed = few_summaries(steps.where(F.col("duration_ms") >= 0).distinct())
-    return timed.groupBy("node", utc_date("started_at").alias("run_date")).agg(
-        F.count("*").alias("steps"),
-        *quantiles("duration_ms", accuracy, p50_ms=0.5, p95_ms=0.95, p99_ms=0.99),
-        F.max("duration_ms").alias("max_ms"),
-    )
+    """Each node's daily latency `quantiles`."""
+    timed = steps.where(F.col("duration_ms") >= 0).distinct().withColumn("run_date", utc_date("started_at"))
+    estimates = quantiles(timed, ["node", "run_date"], "duration_ms", accuracy, p50_ms=0.5, p95_ms=0.95, p99_ms=0.99)
+    return estimates.withColumnsRenamed({"count": "steps", "max": "max_ms"})
