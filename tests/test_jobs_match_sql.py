@@ -21,13 +21,15 @@ def _sql_for(job) -> str | None:
 @pytest.mark.parametrize("name", [name for name, job in all_jobs().items() if _sql_for(job)])
 def test_job_matches_its_sql(spark, awkward_data, configure, name):
     job = all_jobs()[name]
+    configure({"spark.sql.codegen.wholeStage": "true"})
     if name.endswith("_stream"):
         configure({"spark.sql.shuffle.partitions": "2"})
     assert_matches_sql(job(spark, awkward_data), awkward_data, _sql_for(job))
 
 
 @pytest.mark.parametrize(
-    "name", ["medallion_refresh", "daily_risk_summary", "flag_effectiveness", "guard_calls", "transfer_networks"]
+    "name",
+    ["medallion_refresh", "daily_risk_summary", "flag_effectiveness", "guard_calls", "transfer_networks", "feed_drift"],
 )
 def test_job_matches_its_sql_on_empty_tables(spark, small_data, tmp_path, name):
     for table in SCHEMAS:
