@@ -1,13 +1,66 @@
-"""Communities of high modularity, by merging many neighbours at once and contracting the graph."""
+"""Communities of high modularity, in the manner of the Louvain method (Blondel et al., 2008).
+
+Nodes first move to the community that suits them best. Whole communities then merge, many at once,
+until no merge gains. Last, nodes move again, so that none is stuck where an early choice put it.
+"""
 
 import itertools
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgersift.operators.graphs import ENDS, both_ways, final_groups, with_both_ends
+from ledgersift.operators.graphs import ENDS, both_ways, connected_components, final_groups, with_both_ends
 from ledgersift.operators.skew import spread_join
-from ledgersift.sources.scratch import materialize, snapshot
+from ledgersift.sources.scratch import Snapshot, materialize, snapshot
+
+# If all nodes moved in the same round, neighbours would keep swapping places.
+_MOVING_PERCENT = 70
+
+# The first moves hand over to merging once a round adds less than this share. The last ones go on to the end.
+_HANDOVER_GAIN = 0.05
+
+
+def _wishes(links: DataFrame, members: DataFrame, link_ends: int, seed: int) -> Snapshot:
+    """Add to each `(node, degree, group)` the community that it would do best in, and measure the modularity."""
+    degree, is_own = F.col("degree"), F.col("is_own")
+    neighbours = spread_join(links, members.select("node", "group").toDF("target", "group"), ["target"])
+    options = (
+        neighbours.select(F.col("source").alias("node"), "degree", "group", F.lit(False).alias("is_own"))
+        .unionByName(members.withColumn("is_own", F.lit(True)))
+        .groupBy("node", "degree", "group")
+        .agg(F.count_if(~is_own).alias("ties"), F.max(is_own).alias("is_own"))
+    )
+    volumes = members.groupBy("group").agg(F.sum(degree).cast("double").alias("volume"))
+    surplus = F.col("ties") - degree * (F.col("volume") - F.when(is_own, degree).otherwise(0)) / link_ends
+    share = (F.col("ties") - degree * F.col("volume") / link_ends) / link_ends
+    wishes = (
+        spread_join(options, volumes, ["group"])
+        .groupBy("node", "degree")
+        .agg(
+            F.max(F.when(is_own, F.col("group"))).alias("group"),
+            F.max(F.when(is_own, share)).alias("share"),
+            F.max(F.struct(surplus, is_own, F.xxhash64("group", F.lit(seed)), "group"))["group"].alias("wish"),
+        )
+    )
+    # A decimal sum does not depend on the order of rows, so neither does the number of rounds.
+    modularity = F.sum(F.col("share").cast("decimal(38,30)")).cast("double")
+    return snapshot(wishes, modularity=modularity, restless=F.count_if(F.col("wish") != F.col("group")))
+
+
+def _after_moves(links: DataFrame, members: DataFrame, link_ends: int, min_gain: float = 0) -> Snapshot:
+    """Move nodes for as long as a round raises the modularity, and by at least the share `min_gain`."""
+    best = _wishes(links, members, link_ends, 0)
+    for seed in itertools.count(1):
+        if not best.metrics["restless"]:
+            return best
+        moves = F.pmod(F.xxhash64(F.lit(seed), "node"), F.lit(100)) < _MOVING_PERCENT
+        group = F.when(moves, F.col("wish")).otherwise(F.col("group")).alias("group")
+        moved = _wishes(links, best.rows.select("node", "degree", group), link_ends, seed)
+        gain = moved.metrics["modularity"] - best.metrics["modularity"]
+        best, worse = (moved, best) if gain > 0 else (best, moved)
+        worse.discard()
+        if gain <= min_gain * abs(best.metrics["modularity"]):
+            return best
 
 
 def _gain(target_degree: Column, link_ends: int) -> Column:
@@ -25,7 +78,7 @@ def _choices(links: DataFrame, link_ends: int, seed: int) -> DataFrame:
 
 
 def _merges(choices: DataFrame, link_ends: int) -> DataFrame:
-    """Where each community that can still gain goes next: `(node, degree, gain, group)`.
+    """Where each community that can still gain goes next: `(node, degree, group)`.
 
     Two that chose each other merge, and one that nobody chose joins its choice. The rest stay.
     """
@@ -45,8 +98,8 @@ def _merges(choices: DataFrame, link_ends: int) -> DataFrame:
     grown = F.col("target_degree") + place * (F.col("target_queue") - F.col("source_degree"))
     joins = F.col("source_queue").isNull() & (_gain(grown, link_ends) > 0)
     group = F.when(joins, F.col("target_home")).otherwise(F.col("source_home"))
-    merges = with_both_ends(choices, standings).select("source", "source_degree", "gain", group)
-    return merges.toDF("node", "degree", "gain", "group")
+    merges = with_both_ends(choices, standings).select("source", "source_degree", group)
+    return merges.toDF("node", "degree", "group")
 
 
 def _contracted(links: DataFrame, merges: DataFrame) -> DataFrame:
@@ -61,22 +114,38 @@ def _contracted(links: DataFrame, merges: DataFrame) -> DataFrame:
     )
 
 
-def find_communities(edges: DataFrame, tolerance: float = 0.005) -> DataFrame:
-    """`(node, degree, group)`: connected communities of the undirected graph, the same on every run.
+def _after_merges(links: DataFrame, members: DataFrame, link_ends: int) -> Snapshot:
+    """The `members`, once communities have merged until no two gain by it."""
+    between = snapshot(_contracted(links.withColumn("weight", F.lit(1)), members))
+    levels = []
+    for seed in itertools.count():
+        choices = snapshot(_choices(between.rows, link_ends, seed), size=F.count("*"))
+        if not choices.metrics["size"]:
+            break
+        levels.append(choices.superseded_by(_merges(choices.rows, link_ends)))
+        between = between.superseded_by(_contracted(between.rows, levels[-1].rows))
+    groups = final_groups([members, *(level.rows for level in levels)])
+    merged = snapshot(members.select("node", "degree").join(groups, "node"))
+    for used in (choices, between, *levels):
+        used.discard()
+    return merged
 
-    Merging ends when all gains in modularity that are still on offer add up to less than `tolerance`.
-    """
+
+def find_communities(edges: DataFrame) -> DataFrame:
+    """`(node, degree, group)`: connected communities of the undirected graph, the same on every run."""
     simple = snapshot(both_ways(edges), size=F.count("*"))
     link_ends = max(simple.metrics["size"], 1)
-    degrees = materialize(simple.rows.groupBy("source").count().toDF("node", "degree"))
-    links = simple.superseded_by(with_both_ends(simple.rows, degrees).withColumn("weight", F.lit(1)))
-    # A decimal sum does not depend on the order of rows, so neither does the number of passes.
-    on_offer = F.sum(F.col("gain").cast("decimal(38,30)"))
-    levels = []
-    for seed in itertools.count():
-        choices = snapshot(_choices(links.rows, link_ends, seed))
-        merges = choices.superseded_by(_merges(choices.rows, link_ends), on_offer=on_offer)
-        levels.append(merges.rows)
-        if (merges.metrics["on_offer"] or 0) <= tolerance:
-            return degrees.join(final_groups(levels), "node")
-        links = links.superseded_by(_contracted(links.rows, merges.rows))
+    degrees = materialize(simple.rows.groupBy("source").agg(F.count("*").alias("degree")))
+    links = simple.superseded_by(spread_join(simple.rows, degrees, ["source"]))
+
+    alone = degrees.select("source", "degree", "source").toDF("node", "degree", "group")
+    moved = _after_moves(links.rows, alone, link_ends, _HANDOVER_GAIN)
+    merged = _after_merges(links.rows, moved.rows, link_ends)
+    members = _after_moves(links.rows, merged.rows, link_ends).rows
+
+    # A node that leaves may cut its community in two. The parts do better as communities of their own.
+    inner = with_both_ends(links.rows, members).where(F.col("source_group") == F.col("target_group"))
+    parts = members.select("node", "degree").join(connected_components(inner), "node", "left")
+    for used in (links, moved, merged):
+        used.discard()
+    return parts.withColumn("group", F.coalesce("group", "node"))

@@ -167,6 +167,7 @@ def trace_flagged_money(silver: DataFrame) -> DataFrame:
     Each pass goes on from the arrivals that the one before improved, and writes only its own
     improvements. If trails prove long, each pass also adds shortcuts twice as long as the last,
     which carry their number of transfers, so the passes grow with the logarithm of a chain's length.
+    Shortcuts take the earliest way on, so each fork at which another way is better still costs a few passes.
     """
     one_hop = F.lit(1).cast("long")
     dated = dated_transfers(silver).select("originator_id", "step", "beneficiary_id", "step", one_hop, "is_system_flagged")
