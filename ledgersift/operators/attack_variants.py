@@ -7,6 +7,8 @@ from ledgersift.functions.screening import DEFAULT_RULES, ScreeningRules, says_u
 from ledgersift.functions.sets import band_keys, jaccard, may_be_similar, outline_of
 from ledgersift.functions.text import ascii_lower
 from ledgersift.operators.evaluation import with_computed_once
+from ledgersift.operators.graphs import ENDS, both_ways
+from ledgersift.operators.similar_sets import candidate_pairs
 from ledgersift.operators.skew import spread_join
 from ledgersift.sources.scratch import materialize
 
@@ -24,14 +26,26 @@ def _by_band(sets: DataFrame, name: str) -> DataFrame:
     return sets.select(F.explode("bands").alias("band"), F.struct("id", "outline.*").alias(name))
 
 
-def _best_matches(suspects: DataFrame, attacks: DataFrame, attack_bands: DataFrame, threshold: float) -> DataFrame:
-    """For each suspect's `words`, the closest attack among those it meets in a band, if close enough."""
-    candidates = (
-        spread_join(_by_band(suspects, "suspect"), attack_bands, ["band"])
+def _likely_pairs(suspects: DataFrame, attacks: DataFrame, threshold: float) -> DataFrame:
+    """Each suspect with one attack from every MinHash band that it shares with any."""
+    one_per_band = _by_band(attacks, "attack").groupBy("band").agg(F.min("attack").alias("attack"))
+    return (
+        spread_join(_by_band(suspects, "suspect"), one_per_band, ["band"])
         .where(may_be_similar(F.col("suspect"), F.col("attack"), threshold))
         .select("suspect.id", F.col("attack.id").alias("attack_request_id"))
         .distinct()
     )
+
+
+def _possible_pairs(suspects: DataFrame, attacks: DataFrame, threshold: float) -> DataFrame:
+    """Pairs that include every suspect and attack that are close enough, in both orders."""
+    sets = suspects.unionByName(attacks).withColumnRenamed("is_attack", "side")
+    pairs = candidate_pairs(sets.select("id", F.explode("words").alias("item")), sets, threshold)
+    return both_ways(pairs.select("small.id", "large.id").toDF(*ENDS)).toDF("id", "attack_request_id")
+
+
+def _best_matches(suspects: DataFrame, attacks: DataFrame, candidates: DataFrame, threshold: float) -> DataFrame:
+    """For each suspect's `words`, the closest attack among its candidates, if close enough."""
     attack_words = attacks.select("id", "words").toDF("attack_request_id", "attack_words")
     compared = spread_join(candidates, suspects.select("id", "words"), ["id"])
     compared = spread_join(compared, attack_words, ["attack_request_id"])
@@ -49,10 +63,9 @@ def attack_variants(
 ) -> DataFrame:
     """Each passed request whose words reach a Jaccard similarity with an attack's, and that attack.
 
-    Equal word sets are searched once. Candidates share a MinHash band, and the defaults miss 0.3%
-    of the pairs right at the threshold. One match per request is enough, so each first meets a
-    single attack per band, which settles a flood of near copies in linear time. Only those still
-    unmatched meet all the others.
+    Equal word sets are searched once. One match per request is enough, so each first meets a single
+    attack per MinHash band, which settles a flood of near copies in linear time. Those still unmatched
+    are searched exactly, so none is missed, and the bands change only the cost.
     """
     worded, words = materialize(_word_sets(requests, rules, min_words)), F.col("words")
     sets = materialize(
@@ -61,9 +74,8 @@ def attack_variants(
         .withColumns({"outline": outline_of(words), "bands": band_keys(words, bands, hashes_per_band)})
     )
     attacks, passed = sets.where("is_attack"), sets.where(~F.col("is_attack"))
-    all_bands = _by_band(attacks, "attack")
-    one_per_band = all_bands.groupBy("band").agg(F.min("attack").alias("attack"))
-    quick = materialize(_best_matches(passed, attacks, one_per_band, threshold))
-    thorough = _best_matches(passed.join(quick, "words", "left_anti"), attacks, all_bands, threshold)
+    quick = materialize(_best_matches(passed, attacks, _likely_pairs(passed, attacks, threshold), threshold))
+    unmatched = materialize(passed.join(quick, "words", "left_anti"))
+    thorough = _best_matches(unmatched, attacks, _possible_pairs(unmatched, attacks, threshold), threshold)
     variants = spread_join(worded.where(~F.col("is_attack")), quick.union(thorough), ["words"])
     return variants.select("request_id", "match.attack_request_id", "match.similarity")

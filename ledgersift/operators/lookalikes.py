@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.functions.sets import may_be_similar, outline_agg
-from ledgersift.operators.skew import running_sum, spread_join, with_running
+from ledgersift.operators.similar_sets import candidate_pairs
+from ledgersift.operators.skew import spread_join
 from ledgersift.sources.scratch import materialize
 
 ACCOUNTS_PER_TILE = 1_000
@@ -24,32 +25,12 @@ def _with_twins(members: DataFrame, min_beneficiaries: int) -> DataFrame:
 
 
 def _candidates(members: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of sets that include all similar ones, by prefix filtering (Xiao et al., 2008).
-
-    With beneficiaries ordered from rare to popular, similar sets share one of their first few. A
-    popular beneficiary is thus no meeting point, except for accounts that pay nobody rarer.
-    """
-    popularity = members.groupBy("beneficiary").agg(F.count("*").alias("payers"))
-    ordered = with_running(
-        spread_join(members, popularity, ["beneficiary"]),
-        ["account"],
-        ["payers", "beneficiary"],
-        position=running_sum(F.lit(1)),
-    )
-
-    def prefix(name: str, least_shared: float) -> DataFrame:
-        share_left = (F.col("outline.size") - F.col("position") + 1) / F.col("outline.size")
-        early = ordered.where(share_left >= least_shared - 1e-9)
-        return early.select("beneficiary", F.struct("outline.*", "account").alias(name))
-
-    small, large = F.col("small"), F.col("large")
-    return (
-        spread_join(prefix("small", 2 * threshold / (1 + threshold)), prefix("large", threshold), ["beneficiary"])
-        .where(may_be_similar(small, large, threshold) & (small < large))
-        .select(small["account"], large["account"], small["size"] + large["size"])
-        .toDF("account", "other", "sizes")
-        .distinct()
-    )
+    """Pairs of sets that include all similar ones, with the sum of their sizes."""
+    items = members.withColumnsRenamed({"account": "id", "beneficiary": "item"})
+    sets = items.select("id", "outline", F.lit(None).cast("boolean").alias("side")).distinct()
+    pairs = candidate_pairs(items, sets, threshold)
+    sizes = F.col("small.size") + F.col("large.size")
+    return pairs.select("small.id", "large.id", sizes).toDF("account", "other", "sizes")
 
 
 def _similar_sets(members: DataFrame, threshold: float) -> DataFrame:

@@ -3,7 +3,11 @@ import random
 from collections import Counter, defaultdict
 from unittest import mock
 
-from ledgersift.operators import graphs, lookalikes
+import pytest
+from pyspark.sql import functions as F
+
+from ledgersift.functions.sets import outline_of
+from ledgersift.operators import graphs, lookalikes, similar_sets, trails
 from ledgersift.operators.attack_variants import attack_variants
 from ledgersift.operators.communities import find_communities
 from ledgersift.plans import networks, networks_sql, oversight, oversight_sql
@@ -132,3 +136,73 @@ def test_a_flood_of_near_copies_is_matched_whole(spark):
     shared = len(attack.split())
     expected = [(number, shared / (shared + 2)) for number in range(0, len(names), 2)]
     assert_rows(found.select("request_id", "similarity"), expected)
+
+
+@pytest.mark.parametrize(
+    ("groups", "size", "inside", "across"),
+    [(4, 100, 0.12, 0.025), (4, 100, 0.3, 0.025), (2, 100, 0.15, 0.05), (2, 300, 0.09, 0.03)],
+)
+def test_communities_planted_in_a_dense_graph_are_found(spark, groups, size, inside, across):
+    draw, pairs = random.Random(1), itertools.combinations(range(groups * size), 2)
+    links = [(a, b) for a, b in pairs if draw.random() < (inside if a % groups == b % groups else across)]
+    group_of = {int(node): group for node, _, group in rows_of(find_communities(_edges(spark, links)))}
+    assert _modularity(links, group_of) >= 0.9 * _modularity(links, {node: node % groups for node in group_of})
+
+
+def _traced_hop_by_hop(transfers) -> list[tuple]:
+    leaving = defaultdict(list)
+    for sender, receiver, step, _ in transfers:
+        leaving[sender].append((receiver, step))
+    seen, best, frontier = set(), {}, {(receiver, step) for _, receiver, step, flag in transfers if flag}
+    for length in itertools.takewhile(lambda _: frontier, itertools.count(1)):
+        for account, step in frontier:
+            first, hops = best.get(account, (step, length))
+            best[account] = min(first, step), hops
+        seen |= frontier
+        frontier = {way for account, step in frontier for way in leaving[account] if way[1] >= step} - seen
+    return [(account, *found) for account, found in best.items()]
+
+
+def _assert_traced(spark, transfers) -> int:
+    """Compare with a search hop by hop, and give the number of passes."""
+    schema = "originator_id string, beneficiary_id string, step int, is_system_flagged int"
+    silver = frame(spark, transfers, schema).withColumn("tx_type", F.lit("TRANSFER"))
+    with mock.patch.object(trails, "_improvements", wraps=trails._improvements) as passes:
+        assert_rows(trails.trace_flagged_money(silver), _traced_hop_by_hop(transfers))
+    return passes.call_count
+
+
+def test_a_chain_of_a_thousand_transfers_takes_two_dozen_passes(spark):
+    assert _assert_traced(spark, [(f"C{n}", f"C{n + 1}", n // 3, int(n == 0)) for n in range(1000)]) <= 24
+
+
+def test_shortcuts_stay_exact_on_a_trail_with_dead_ends_detours_and_circles(spark):
+    draw = random.Random(3)
+    transfers = [(f"C{n}", f"C{n + 1}", n // 6, int(n == 0)) for n in range(60)]
+    for n in draw.sample(range(5, 55), 25):
+        target = draw.choice([f"M{n}", f"C{n - 2}", f"C{n + 1}", f"C{n + 4}"])
+        transfers.append((f"C{n}", target, n // 6 + draw.choice([0, 0, 1, 5]), 0))
+    assert _assert_traced(spark, transfers) > trails._PASSES_WITHOUT_SHORTCUTS
+
+
+def _meetings(spark, sets, threshold):
+    rows = frame(spark, [(n, *row) for n, row in enumerate(sets)], "id long, items array<string>, side boolean")
+    members = rows.select("id", F.explode("items").alias("item"))
+    return similar_sets.meetings(members, rows.withColumn("outline", outline_of(F.col("items"))), threshold)
+
+
+def test_accounts_that_pay_only_popular_merchants_meet_far_less_than_quadratically(spark):
+    draw = random.Random(7)
+    sets = [{f"M{item}" for item in draw.sample(range(30), draw.randint(6, 9))} for _ in range(4000)]
+    few, many = (_meetings(spark, [(list(items), None) for items in sets[:count]], 0.7) for count in (1000, 4000))
+    met = rows_of(many.select("small.id", "large.id"))
+    assert len(met) < 4**1.5 * few.count()
+    pairs = itertools.product(range(200), range(200, 4000))
+    similar = {(a, b) for a, b in pairs if len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= 0.7}
+    assert similar and similar <= {(min(pair), max(pair)) for pair in met}
+
+
+def test_two_templates_that_just_miss_each_other_never_meet(spark):
+    core = [f"word{n}" for n in range(14)]
+    sets = [([*core, *["x", "y"] * (n % 2), f"own{n}"], bool(n % 2)) for n in range(2000)]
+    assert _meetings(spark, sets, 0.8).isEmpty()
