@@ -24,6 +24,10 @@ def _x_log_x(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
 
 
+def _growth(counts: np.ndarray, added: np.ndarray | float) -> np.ndarray:
+    return _x_log_x(counts + added) - _x_log_x(counts)
+
+
 def likelihood(transitions: np.ndarray) -> float:
     """The part of the corpus's log-likelihood that depends on the classes."""
     return _x_log_x(transitions).sum() - 2 * _x_log_x(transitions.sum(axis=1)).sum()
@@ -40,10 +44,13 @@ def exchange_gains(transitions: np.ndarray, own: int, before: np.ndarray, after:
     rest[own] -= after
     rest[:, own] -= before
     rest[own, own] -= loops
-    held = _x_log_x(rest)
-    changes = _x_log_x(rest + after) - held + _x_log_x(rest.T + before) - held.T
-    np.fill_diagonal(changes, _x_log_x(rest.diagonal() + before + after + loops) - held.diagonal())
-    return changes.sum(axis=1) - 2 * (_x_log_x(sizes + count) - _x_log_x(sizes))
+    gains = _growth(rest.diagonal(), before + after + loops) - 2 * _growth(sizes, count)
+    for counts, added in ((rest, after), (rest.T, before)):
+        met = np.flatnonzero(added)
+        changes = _growth(counts[:, met], added[met])
+        changes[met, np.arange(len(met))] = 0
+        gains += changes.sum(axis=1)
+    return gains
 
 
 def _neighbours(bigrams: DataFrame) -> DataFrame:
