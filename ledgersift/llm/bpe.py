@@ -26,8 +26,8 @@ from ledgersift.llm.texts import SPACE, begins_char, char_kinds
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
 
-# Text replayed at once. A larger shard repeats fewer words, and needs about 20 times its size in memory.
-SHARD_BYTES = 6 << 20
+# Text replayed at once. A larger shard repeats fewer words, and needs about 25 times its size in memory.
+SHARD_BYTES = 4 << 20
 
 _NONE = -1
 

@@ -166,15 +166,17 @@ def _copies(docs: DataFrame, benchmark: DataFrame, search: Search) -> DataFrame:
     bounds = hits.superseded_by(_passage_bounds(hits.rows, seeds.rows))
     seeds.discard()
 
-    passages = map_slices(
+    cut = map_slices(
         with_texts(bounds.rows, docs),
         _cut_passages,
         ["text", "passages.item", "passages.start", "passages.end"],
         "item bigint, first int, passage array<bigint>",
         carry=KEY,
     )
+    # Stored, so that no task runs two Python workers at once if the items turn out small enough to broadcast.
+    passages = bounds.superseded_by(cut)
     alignments = map_slices(
-        spread_join(passages, items.rows, ["item"]),
+        spread_join(passages.rows, items.rows, ["item"]),
         _aligned,
         ["passage", "words", "first"],
         "score int, start_word int, end_word int",
@@ -186,7 +188,7 @@ def _copies(docs: DataFrame, benchmark: DataFrame, search: Search) -> DataFrame:
     similarity = (F.col("score") / (MATCH * length)).alias("similarity")
     best = F.max(F.struct(similarity, -F.col("start_word"), -F.col("end_word"), "start_word", "end_word"))
     closest = F.min(F.struct(-F.col("similarity"), "item_id", "start_word", "end_word", "similarity"))
-    copies = bounds.superseded_by(
+    copies = passages.superseded_by(
         alignments.where(F.col("score") >= MATCH * F.least(needed, length))
         .groupBy(*KEY, "item", "item_id")
         .agg(best.alias("best"))

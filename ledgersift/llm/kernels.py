@@ -27,6 +27,9 @@ def _slices(batch: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:
     starts = np.flatnonzero(np.diff(numbers, prepend=-1))
     for start, end in itertools.pairwise([*starts, len(batch)]):
         yield batch.slice(start, end - start)
+        # The allocators would otherwise keep their peak for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def _combined(results: Iterator[pa.RecordBatch], combine: Callable[[pa.Table], Columns]) -> Iterator[pa.RecordBatch]:
