@@ -10,17 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ledgersift.sources.inputs import SCHEMAS
-
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with a view over each input table that the folder holds."""
     connection = duckdb.connect()
     connection.execute("SET TimeZone = 'UTC'")
-    for table in SCHEMAS:
-        path = Path(data_dir, f"{table}.parquet")
-        if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return connection
 
 
@@ -62,10 +58,14 @@ def assert_rows(result: DataFrame | Iterable[tuple], expected: Iterable[tuple])
     assert len(actual) == len(expected), f"{len(actual)} rows, {len(expected)} expected"
 
 
+def _type_name(kind: pa.DataType) -> str:
+    return f"list of {_type_name(kind.value_type)}" if pa.types.is_list(kind) else str(kind)
+
+
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     """The same column names, column types and rows as a DuckDB query."""
     actual, expected = result.toArrow(), connect(data_dir).sql(sql).to_arrow_table()
-    columns = [[(field.name, str(field.type)) for field in table.schema] for table in (actual, expected)]
+    columns = [[(field.name, _type_name(field.type)) for field in table.schema] for table in (actual, expected)]
     assert columns[0] == columns[1], f"{columns[0]} is not {columns[1]}"
     assert_rows(_tuples(actual), _tuples(expected))
 
