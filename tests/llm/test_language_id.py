@@ -39,7 +39,8 @@ def test_rejection_keeps_short_texts_precise(spark, model, stored_documents):
 
 
 def test_texts_without_letters_are_undetermined_and_unknown_scripts_rejected(spark, model):
-    guesses = by_id(identify(documents(spark, [None, "", "12 ... 🙂 ²", "Это совсем другой язык и алфавит", "中"]), model))
+    texts = [None, "", "12 ... 🙂 ²", "Это совсем другой язык и алфавит", "中"]
+    guesses = by_id(identify(documents(spark, texts), model))
     assert [(guesses[n]["lang_pred"], guesses[n]["score"]) for n in range(3)] == [("und", 0.0)] * 3
     assert {guesses[3]["lang_pred"], guesses[4]["lang_pred"]} <= set(model.languages)
     assert not any(row["accepted"] for row in guesses.values())

@@ -73,8 +73,8 @@ def test_the_threshold_short_texts_and_chains(spark):
     base, chain = words(1, 104), words(2, 400)
     texts = [" ".join(base), " ".join(base[:84]), " ".join(base[21:]), "Hello  world", "hello WORLD", "world hello"]
     texts += [" ".join(chain[start : start + 100]) for start in range(0, 300, 10)]
-    expected = [(0, 0, 2, False), (1, 0, 2, True), (2, 2, 1, False), (3, 3, 2, False), (4, 3, 2, True), (5, 5, 1, False)]
-    expected += [(number, 6, 30, number > 6) for number in range(6, 36)]
+    expected = [(0, 0, 2, False), (1, 0, 2, True), (2, 2, 1, False), (3, 3, 2, False), (4, 3, 2, True)]
+    expected += [(5, 5, 1, False), *((number, 6, 30, number > 6) for number in range(6, 36))]
     assert_rows(duplicate_classes(documents(spark, texts)), expected)
     assert_rows(drop_near_duplicates(documents(spark, texts)), [(number, texts[number]) for number in (0, 2, 3, 5, 6)])
 

@@ -5,7 +5,7 @@ from tests.llm.corpus import by_id, column, prose
 
 
 def _hosted(spark, rows):
-    return frame(spark, [(number, *row) for number, row in enumerate(rows)], "doc_id bigint, text string, source string")
+    return frame(spark, [(n, *row) for n, row in enumerate(rows)], "doc_id bigint, text string, source string")
 
 
 def test_the_job_matches_its_sql(spark, medium_data, run_sql):
