@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgersift.functions.sets import may_be_similar, outline_agg
+from ledgersift.functions.sets import outline_agg
 from ledgersift.operators.similar_sets import candidate_pairs
 from ledgersift.operators.skew import spread_join
 from ledgersift.sources.scratch import materialize

@@ -112,8 +112,8 @@ def drift(baseline: DataFrame, live: DataFrame) -> DataFrame:
     is_baseline, is_category, is_money = F.col("feed_date").isNull(), F.isnotnull("category"), F.isnotnull("money")
     values = F.sum(F.when(is_category | is_money, F.col("count")).otherwise(0))
     totals = counts.groupBy(*_SERIES).agg(F.sum("count").alias("live_rows"), values.alias("live_values"))
-    baseline_totals = totals.where(is_baseline).drop("feed_date").toDF("column_name", "baseline_rows", "baseline_values")
-    sizes = materialize(totals.where(~is_baseline).join(baseline_totals, "column_name", "left"))
+    expected = totals.where(is_baseline).drop("feed_date").toDF("column_name", "baseline_rows", "baseline_values")
+    sizes = materialize(totals.where(~is_baseline).join(expected, "column_name", "left"))
 
     def missing(side: str) -> Column:
         return ((F.col(f"{side}_rows") - F.col(f"{side}_values")) / F.col(f"{side}_rows")).alias(f"{side}_missing")

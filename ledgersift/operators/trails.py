@@ -169,8 +169,8 @@ def trace_flagged_money(silver: DataFrame) -> DataFrame:
     which carry their number of transfers, so the passes grow with the logarithm of a chain's length.
     Shortcuts take the earliest way on, so each fork at which another way is better still costs a few passes.
     """
-    one_hop = F.lit(1).cast("long")
-    dated = dated_transfers(silver).select("originator_id", "step", "beneficiary_id", "step", one_hop, "is_system_flagged")
+    leg = "originator_id", "step", "beneficiary_id", "step", F.lit(1).cast("long")
+    dated = dated_transfers(silver).select(*leg, "is_system_flagged")
     transfers = snapshot(dated.toDF(*_LEG, "flag"), size=F.count("*"))
     arrivals, shortcuts = [_improvements(transfers.rows.where("flag = 1"), [])], []
     while (earliest := arrivals[-1].metrics["earliest"]) is not None:

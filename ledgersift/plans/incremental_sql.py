@@ -37,7 +37,8 @@ WITH states AS (
     SELECT *, [old_balance_orig, new_balance_orig, old_balance_dest, new_balance_dest,
         is_actual_fraud, is_system_flagged] AS details
     FROM (({SILVER}) UNION ALL BY NAME ({VALID_DELIVERIES}))
-    QUALIFY details IS DISTINCT FROM lag(details) OVER (PARTITION BY {KEY} ORDER BY received_at NULLS FIRST, delivery_id)
+    QUALIFY details IS DISTINCT FROM
+        lag(details) OVER (PARTITION BY {KEY} ORDER BY received_at NULLS FIRST, delivery_id)
 )
 SELECT * EXCLUDE (details, delivery_id, received_at), (row_number() OVER arrivals)::INT AS version,
     CASE WHEN delivery_id IS NULL THEN 'LOADED' WHEN version = 1 THEN 'INSERTED' ELSE 'CORRECTED' END AS change,

@@ -23,7 +23,7 @@ UNION ALL BY NAME FROM counts WHERE delay_seconds IS NULL
 _MONEY = "amount old_balance_orig new_balance_orig old_balance_dest new_balance_dest orig_balance_discrepancy".split()
 _CELLS = " UNION ALL ".join(
     [f"SELECT day, '{name}', {name}::VARCHAR, NULL FROM both_sides" for name in ("tx_type", "is_system_flagged")]
-    + [f"SELECT day, '{name}', NULL, if(isfinite({name}), {name}, NULL)::DECIMAL(30, 2) FROM both_sides" for name in _MONEY]
+    + [f"SELECT day, '{name}', NULL, try_cast({name} AS DECIMAL(30, 2)) FROM both_sides" for name in _MONEY]
 )
 
 FEED_DRIFT = f"""
@@ -39,7 +39,8 @@ counts AS (
         sum(live) OVER so_far / nullif(sum(live) OVER whole, 0)
             - sum(base) OVER so_far / nullif(sum(base) OVER whole, 0) AS up_to_value
     FROM counts WHERE NOT missing
-    WINDOW whole AS (PARTITION BY feed_date, column_name), so_far AS (PARTITION BY feed_date, column_name ORDER BY money)
+    WINDOW whole AS (PARTITION BY feed_date, column_name),
+        so_far AS (PARTITION BY feed_date, column_name ORDER BY money)
 ), distances AS (
     SELECT feed_date, column_name, if(count(category) > 0, sum(abs(at_value)) / 2, max(abs(up_to_value))) AS distance
     FROM shares GROUP BY ALL

@@ -106,6 +106,7 @@ def test_only_whole_arrays_of_objects_are_counted(spark):
     # The broken JSON is made up for the test.
     cases = {"[]": 0, ' [{"a": 1}, {}] ': 2, **dict.fromkeys(["[{}] x", "[{}], 1", "[{}, 1]", "{}", "[{'a': 1}]"])}
     cases |= {'[{"a": 1, "a": {"b": 1, "b": 2}}]': 1, '[{"unread": [1]}]': 1}
-    cases |= dict.fromkeys(['[{}],"end of document"] junk', '["{}"]', '[""]', "[null]", "[[]]", '[{"a": NaN}]', "", None])
+    cases |= dict.fromkeys(['[{}],"end of document"] junk', '["{}"]', '[""]', "[null]", "[[]]"])
+    cases |= dict.fromkeys(['[{"a": NaN}]', "", None])
     counts = evaluate(spark, lambda value: payloads.object_count(payloads.valid_json(value)), list(cases), "string")
     assert counts == list(cases.values())

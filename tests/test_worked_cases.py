@@ -117,13 +117,14 @@ def test_subtotals_keep_a_null_day_apart_and_signals_skip_unlabelled_rows(tables
 def test_velocity_windows_hold_24_and_168_steps(tables):
     ledger = [_booking(1, 1, receiver=C), _booking(24, 2), _booking(25, 4, kind="DEBIT"), _booking(169, 8)]
     expected = [(1, 1, 1.0, 1, 1, 1, 1.0), (24, 2, 3.0, 2, 2, 2, 3.0), (25, 2, 6.0, 1, 1, 3, 7.0)]
-    assert_rows(reporting.velocity_windows(*tables(ledger)).drop("account_id"), [*expected, (169, 1, 8.0, 1, 1, 3, 14.0)])
+    expected.append((169, 1, 8.0, 1, 1, 3, 14.0))
+    assert_rows(reporting.velocity_windows(*tables(ledger)).drop("account_id"), expected)
 
 
 def test_copies_show_where_they_differ_and_rejections_their_first_reason(tables):
     copies = [_booking(None, 1, own=(3.0, 2.0))] * 2 + [_booking(None, 1, f" {A}", own=(3.0, 0.5), flag=0)]
-    faulty = [(1, "DEBIT", None), _booking(2, "-inf"), _booking(3, -1, None), _booking(4, 0, " ", ""), _booking(5, 0, A, "")]
-    inputs = tables([*copies, *faulty, _booking(6, 0, "\t")])
+    faulty = [(1, "DEBIT", None), _booking(2, "-inf"), _booking(3, -1, None), _booking(4, 0, " ", "")]
+    inputs = tables([*copies, *faulty, _booking(5, 0, A, ""), _booking(6, 0, "\t")])
     conflict = (None, "TRANSFER", 1.0, A, B, 3, 2, "newbalanceorig,isflaggedfraud", 0.0, 1.5)
     assert_rows(quality.duplicate_conflicts(*inputs), [conflict])
     reasons = "MISSING_AMOUNT NON_FINITE_AMOUNT NEGATIVE_AMOUNT MISSING_ORIGINATOR MISSING_BENEFICIARY".split()
@@ -143,10 +144,12 @@ def test_batch_lookups_match_ids_exactly_and_read_limits_strictly(tables):
 
 def test_sessions_the_access_trail_and_the_queue_of_what_nobody_asked_about(tables):
     texts = [(1, f"{A} or {A}?", 7, _at(0), None), (2, A, 7, _at(1800), "SAFE"), (3, f"{B}x", 7, _at(3601), "SAFE")]
-    ledger = [_booking(1, 1, who, own=(1.0, gap), flag=flag) for who, gap, flag in ((A, 9.0, 1), (B, 3.0, None), (C, 1.0, 1))]
+    faults = [(A, 9.0, 1), (B, 3.0, None), (C, 1.0, 1)]
+    ledger = [_booking(1, 1, who, own=(1.0, gap), flag=flag) for who, gap, flag in faults]
     calls = [(1, 5, A, _at(-5), False, None, _at(0))] * 2
     inputs = tables(ledger, text_requests=texts, lookup_requests=[(1, f"{C} "), (2, "")], call_log=calls)
-    assert_rows(oversight.analyst_sessions(*inputs), [(7, _at(0), _at(1800), 2, 1, 1, 1), (7, *[_at(3601)] * 2, 1, 0, 0, 0)])
+    sessions = [(7, _at(0), _at(1800), 2, 1, 1, 1), (7, _at(3601), _at(3601), 1, 0, 0, 0)]
+    assert_rows(oversight.analyst_sessions(*inputs), sessions)
     trail = [(A, 2, 1, 0, 1, 1, _at(-5), _at(1800)), (f"{C} ", 0, 0, 1, 0, 0, None, None)]
     assert_rows(oversight.account_access_trail(*inputs), trail)
     assert_rows(oversight.unreviewed_severe_queue(*inputs), [(C, 1, 1.0, 1, 0.25), (B, 2, 3.0, None, 1.0)])
@@ -184,7 +187,8 @@ def test_risk_spreads_by_amount_and_only_downstream(tables):
 
 def test_an_account_is_heavy_from_a_thousandth_of_the_rows(tables):
     ledger = [_booking(1, 1)] * 2 + [_booking(1, 1, sender=f"C{n}") for n in range(2000, 3998)]
-    assert_rows(estimates.heavy_hitter_accounts(*tables(ledger)), [("ORIGINATOR", A, 2, 2000), ("BENEFICIARY", B, 2000, 2000)])
+    heavy = [("ORIGINATOR", A, 2, 2000), ("BENEFICIARY", B, 2000, 2000)]
+    assert_rows(estimates.heavy_hitter_accounts(*tables(ledger)), heavy)
 
 
 def test_the_digest_counts_the_patterns_of_one_account(tables):
@@ -252,7 +256,7 @@ def test_blocked_and_refused_requests_get_no_ledger_data(tables):
 
 def test_a_mask_identifies_an_account_on_the_days_when_it_is_alone(tables):
     twin = "C2001"
-    ledger = [_booking(24, 1, A, twin), _booking(25, 1, A, "C1"), _booking(25, 2, A, "C1"), _booking(None, 1, twin, twin)]
+    ledger = [_booking(24, 1, A, twin), *(_booking(25, n, A, "C1") for n in (1, 2)), _booking(None, 1, twin, twin)]
     expected = [(1, "C***01", 2, 1, False, 2), (2, "C***01", 1, 2, True, 2), (None, "C***01", 1, 1, True, 2)]
     assert_rows(reporting.mask_anonymity(*tables(ledger)), [*expected, (2, "***", 1, 2, True, 1)])
 
