@@ -1,4 +1,5 @@
 import os
+import threading
 from collections.abc import Callable, Iterator
 
 import pytest
@@ -94,3 +95,21 @@ def configure(spark) -> Iterator[Callable[[dict[str, str]], None]]:
             spark.conf.unset(key)
         else:
             spark.conf.set(key, value)
+
+
+@pytest.fixture
+def losing_executors(spark):
+    """Forget all shuffle output again and again, ever less often so that any stage gets through in the end."""
+    environment, done = spark._jvm.org.apache.spark.SparkEnv.get(), threading.Event()
+
+    def lose() -> None:
+        pause = 0.3
+        while not done.wait(pause):
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            pause *= 1.15
+
+    thread = threading.Thread(target=lose)
+    thread.start()
+    yield
+    done.set()
+    thread.join()

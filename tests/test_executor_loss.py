@@ -1,31 +1,11 @@
 """Jobs that number partitions or iterate give the same result when executors lose what they hold."""
 
-import threading
-
 import pytest
 
 from ledgersift.plans import guards, guards_sql, networks, networks_sql, reporting, reporting_sql
 from tests.compare import assert_matches_sql
 
 
-@pytest.fixture
-def losing_executors(spark):
-    """Forget all shuffle output again and again, ever less often so that any stage gets through in the end."""
-    environment, done = spark._jvm.org.apache.spark.SparkEnv.get(), threading.Event()
-
-    def lose() -> None:
-        pause = 0.3
-        while not done.wait(pause):
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-            pause *= 1.15
-
-    thread = threading.Thread(target=lose)
-    thread.start()
-    yield
-    done.set()
-    thread.join()
-
-
 @pytest.mark.parametrize(
     ("job", "sql"),
     [
