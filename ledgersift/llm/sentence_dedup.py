@@ -28,7 +28,7 @@ class SpanSize:
     """
 
     sentences: int = 3
-    min_bytes: int = 100
+    min_bytes: int = 64
     enough_bytes: int = 160
 
     def __post_init__(self) -> None:
