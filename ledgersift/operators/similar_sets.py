@@ -17,6 +17,8 @@ from ledgersift.sources.scratch import Snapshot, materialize, read_together, sna
 
 # A split is tried when a bucket has this many times more pairs than the split would write rows.
 _PAIRS_PER_ROW = 16
+# It is kept if it leaves less than this share of the pairs, which bounds the number of passes.
+_SHARE_LEFT = 2 / 3
 
 
 def _pairs_in_bucket() -> Column:
@@ -66,8 +68,8 @@ def _final_entries(entries: DataFrame, ranked: DataFrame) -> DataFrame:
         inside = spread_join(level.rows, crowded.rows.toDF("bucket", "unsplit"), ["bucket"], "left_semi")
         parts = snapshot(_one_item_further(inside, ranked))
         pairs = parts.rows.groupBy("parent", "bucket").agg(_pairs_in_bucket()).groupBy("parent").sum("pairs")
-        helped = pairs.join(crowded.rows, "parent").where(F.col("sum(pairs)") < F.col("unsplit")).select("parent")
-        split = crowded.superseded_by(helped)
+        helped = pairs.join(crowded.rows, "parent").where(F.col("sum(pairs)") < _SHARE_LEFT * F.col("unsplit"))
+        split = crowded.superseded_by(helped.select("parent"))
         unsplit = spread_join(kept, split.rows.toDF("bucket"), ["bucket"], "left_anti").select(*kept.columns)
         final.append(level.superseded_by(unsplit))
         level = parts.superseded_by(parts.rows.join(split.rows, "parent", "left_semi").select(*parts.rows.columns))
