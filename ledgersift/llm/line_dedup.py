@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.llm.documents import KEY, keyed, unpacked, with_findings, without_lines
+from ledgersift.llm.key_filter import join_few
 from ledgersift.operators.skew import spread_join
 from ledgersift.sources.scratch import snapshot
 
@@ -53,14 +54,15 @@ def _later_lines(fingerprints: DataFrame, min_run: int) -> DataFrame:
     makes `min_run` lines, and those that then agree are grouped, so a line in a third of all documents
     costs no more than its occurrences. Overlapping matches add up to the whole repeated run.
     """
-    repeated = fingerprints.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
+    repeated = snapshot(fingerprints.groupBy("fingerprint").count().where("count > 1").select("fingerprint"))
 
     def extended(start: Column) -> Column:
         run = F.xxhash64(F.slice("hashes", start, min_run))
         return F.struct(run.alias("run"), F.slice("numbers", start, min_run).alias("numbers"))
 
     ways = F.transform(F.sequence(F.lit(1), F.size("hashes") - min_run + 1), extended)
-    runs = spread_join(fingerprints, repeated, ["fingerprint"], "left_semi").select(*KEY, F.inline(ways))
+    matched = join_few(repeated.rows, fingerprints, "fingerprint")
+    runs = repeated.superseded_by(matched.select(*KEY, F.inline(ways))).rows
     place = F.struct(*KEY, F.col("numbers")[0].alias("line"))
     firsts = runs.groupBy("run").agg(F.min(place).alias("first"), F.count("*").alias("count")).where("count > 1")
     return (
