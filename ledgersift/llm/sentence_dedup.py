@@ -18,13 +18,16 @@ _STOPS, _CLOSERS = b".!?", b"\"')]"
 # Chinese and Japanese stops, three bytes each, end a sentence without a space after them.
 _WIDE_STOPS = [int.from_bytes(stop.encode(), "little") for stop in "。！？"]
 
+_PLACE = [*KEY, "start", "end"]
+
 
 @dataclass(frozen=True)
 class SpanSize:
     """How much text must repeat. Sizes are UTF-8 bytes without white space.
 
     A span has `sentences` sentences, and more if it takes them to reach `min_bytes`, so that a few
-    short stock phrases never count. Long sentences that reach `enough_bytes` make a span sooner.
+    short stock phrases never count. With long sentences, a span ends sooner: after `enough_bytes`, once it
+    has a whole sentence. The sentence in which it then stops is evidence, but does not lie in the span.
     """
 
     sentences: int = 3
@@ -52,10 +55,17 @@ def _sentence_breaks(texts: Ragged, spaces: np.ndarray) -> np.ndarray:
     return np.sort(np.concatenate(breaks))
 
 
+def _reach(bounds: np.ndarray, size: SpanSize) -> np.ndarray:
+    """Where the shortest span from the start of each sentence ends, which may be beyond the last bound."""
+    starts, padded = bounds[:-1], np.append(bounds, np.full(size.sentences, bounds[-1] + 1))
+    after_run = np.maximum(np.arange(len(starts)) + size.sentences, np.searchsorted(bounds, starts + size.min_bytes))
+    return np.minimum(padded[after_run], np.maximum(starts + size.enough_bytes, bounds[1:]))
+
+
 def _hashed_spans(column: pa.Array, size: SpanSize) -> Columns:
     """The shortest span that starts at each sentence, and the shortest that ends at each.
 
-    Together they cover every sentence of a longer repeated run, up to both its ends.
+    Together they cover every whole sentence of a longer repeated passage, up to both its ends.
     """
     texts = Ragged.of(column)
     blank = is_space(texts.values)
@@ -63,18 +73,15 @@ def _hashed_spans(column: pa.Array, size: SpanSize) -> Columns:
     breaks = _sentence_breaks(texts, spaces)
     # Sentence `n` is `solid.values[bounds[n]:bounds[n + 1]]`.
     bounds = pd.unique(breaks - np.searchsorted(spaces, breaks))
-    numbers = np.arange(len(bounds) - 1)
-    owners = np.searchsorted(solid.offsets, bounds[:-1], "right") - 1
+    ahead, behind = _reach(bounds, size), -_reach(-bounds[::-1], size)[::-1]
+    nearest = np.searchsorted(bounds, behind)
+    only_behind = (bounds[nearest] != behind) | (ahead[nearest] != bounds[1:])
+    starts, ends = np.append(bounds[:-1], behind[only_behind]), np.append(ahead, bounds[1:][only_behind])
 
-    long_enough, very_long = (np.searchsorted(bounds, bounds[:-1] + n) for n in (size.min_bytes, size.enough_bytes))
-    lasts = np.minimum(np.maximum(numbers + size.sentences, long_enough), very_long) - 1
-    ending_none = numbers[~np.isin(numbers, lasts, kind="table")]
-    firsts = np.concatenate([numbers, np.searchsorted(lasts, ending_none) - 1])
-    lasts = np.concatenate([lasts, ending_none])
-    whole = (firsts >= 0) & (lasts < len(numbers))
-    whole[whole] = owners[firsts[whole]] == owners[lasts[whole]]
-    firsts, lasts = firsts[whole], lasts[whole]
-    rows = owners[firsts]
+    owners = np.searchsorted(solid.offsets, bounds[:-1], "right") - 1
+    rows = np.append(owners, owners[only_behind])
+    inside = (starts >= solid.offsets[rows]) & (ends <= solid.offsets[rows + 1])
+    starts, ends, rows = starts[inside], ends[inside], rows[inside]
 
     # In the text, a sentence reaches up to the next one and so includes the white space after it.
     places = bounds + np.searchsorted(spaces - np.arange(len(spaces)), bounds, "right")
@@ -82,9 +89,9 @@ def _hashed_spans(column: pa.Array, size: SpanSize) -> Columns:
     chars, text_chars = (at - np.searchsorted(continued, at) for at in (places, texts.offsets))
     return {
         SOURCE_ROWS: rows,
-        "span": hash_spans(solid.values, Spans(bounds[firsts], bounds[lasts + 1], solid.offsets)).values,
-        "start": chars[firsts] - text_chars[rows],
-        "end": np.minimum(chars[lasts + 1], text_chars[rows + 1]) - text_chars[rows],
+        "span": hash_spans(solid.values, Spans(starts, ends, solid.offsets)).values,
+        "start": chars[np.searchsorted(bounds, starts)] - text_chars[rows],
+        "end": np.minimum(chars[np.searchsorted(bounds, ends, "right") - 1], text_chars[rows + 1]) - text_chars[rows],
         "is_later": np.zeros(len(rows), bool),
     }
 
@@ -96,9 +103,8 @@ def _settled_in_task(table: pa.Table) -> Columns:
     every document sends a row per task to one place, and not a row per document.
     """
     spans = {name: table[name].to_numpy(zero_copy_only=False).copy() for name in table.column_names}
-    place = [*KEY, "start"]
     repeated = np.flatnonzero(pd.Index(spans["span"]).duplicated(keep=False))
-    found = pd.DataFrame({name: spans[name][repeated] for name in ("span", *place)}, repeated).sort_values(place)
+    found = pd.DataFrame({name: spans[name][repeated] for name in ("span", *_PLACE)}, repeated).sort_values(_PLACE)
     later, same_row = found.index[found.duplicated("span")], found.index[found.duplicated()]
     spans["is_later"][later] = True
     spans["span"][later] = mix(mix(spans["doc"][later]) + spans["digest"][later] + spans["start"][later])
@@ -131,7 +137,8 @@ def remove_repeated_spans(docs: DataFrame, size: SpanSize = SpanSize()) -> DataF
 
     Spans are compared without their white space, by a 64-bit hash. The first occurrence, in the
     order of `doc_id` and then of position, stays; a document may also repeat itself. Adds
-    `removed_spans`, the character ranges `[start, end)` of the old text, and `n_removed_chars`.
+    `removed_spans`, the character ranges `[start, end)` of the old text, and `n_removed_chars`. Of a
+    passage that begins or ends in mid-sentence, the whole sentences go.
 
     Every row stays, even if nothing is left of its text. Null and empty texts are unchanged. Rows
     that repeat id and text are one document, and a null id comes last. The results replace input
@@ -145,7 +152,7 @@ def remove_repeated_spans(docs: DataFrame, size: SpanSize = SpanSize()) -> DataF
         carry=KEY,
         combine=_settled_in_task,
     )
-    is_later = F.col("is_later") | (F.rank().over(Window.partitionBy("span").orderBy(*KEY, "start")) > 1)
+    is_later = F.col("is_later") | (F.rank().over(Window.partitionBy("span").orderBy(*_PLACE)) > 1)
     removals = materialize(
         spans.withColumn("is_later", is_later)
         .where("is_later")

@@ -1,3 +1,4 @@
+import itertools
 import random
 
 import pytest
@@ -6,17 +7,26 @@ from ledgersift.llm.sentence_dedup import SpanSize, remove_repeated_spans
 from tests.llm.corpus import by_id, column, documents, prose, sentences
 
 
+def _spans(bounds: list[int], size: SpanSize) -> list[tuple[int, int]]:
+    """Every run of sentences of every length, and `enough_bytes` on either side of every bound."""
+    spans = {
+        (start, end)
+        for (first, start), (after, end) in itertools.combinations(enumerate(bounds), 2)
+        if end - start >= (size.min_bytes if after - first >= size.sentences else size.enough_bytes)
+    }
+    spans |= {(start, start + size.enough_bytes) for bound in bounds for start in (bound, bound - size.enough_bytes)}
+    return sorted((start, end) for start, end in spans if start >= 0 and end <= bounds[-1])
+
+
 def _surviving(texts: list[list[str]], size: SpanSize) -> list[list[str]]:
-    """Try every run of sentences of every length."""
     seen, result = set(), []
     for parts in texts:
-        gone = set()
-        for first in range(len(parts)):
-            for end in range(first + 1, len(parts) + 1):
-                solid = "".join("".join(parts[first:end]).split()).encode()
-                if len(solid) >= size.enough_bytes or (end - first >= size.sentences and len(solid) >= size.min_bytes):
-                    gone.update(range(first, end) if solid in seen else ())
-                    seen.add(solid)
+        pieces = ["".join(part.split()).encode() for part in parts]
+        solid, bounds, gone = b"".join(pieces), [0, *itertools.accumulate(map(len, pieces))], set()
+        for start, end in _spans(bounds, size):
+            if solid[start:end] in seen:
+                gone.update(n for n in range(len(parts)) if start <= bounds[n] and bounds[n + 1] <= end)
+            seen.add(solid[start:end])
         result.append([part for number, part in enumerate(parts) if number not in gone])
     return result
 
@@ -51,3 +61,13 @@ def test_a_shared_passage_stays_only_in_its_first_document(spark):
     start = len(own[1]) + 1
     assert result[1]["removed_spans"] == [{"start": start, "end": start + len(passage) + 1}]
     assert [result[number]["n_removed_chars"] for number in (0, 1)] == [0, len(passage) + 1]
+
+
+def test_a_passage_that_begins_and_ends_in_mid_sentence_loses_its_whole_sentences(spark):
+    texts, expected = [], []
+    for seed, head in enumerate(range(1, 45)):
+        before, whole, after = prose(seed, head), prose(100 + seed, 6), prose(200 + seed, 45 - head)
+        own = [prose(1000 + 4 * seed + n, 12) for n in range(4)]
+        texts += [f"{own[0]} {before}. {whole}. {after} {own[1]}.", f"{own[2]} {before}. {whole}. {after} {own[3]}."]
+        expected += [texts[-2], f"{own[2]} {before}. {after} {own[3]}."]
+    assert column(remove_repeated_spans(documents(spark, texts)), "text") == expected
