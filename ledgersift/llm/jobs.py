@@ -14,6 +14,7 @@ from ledgersift.llm import (
     near_dedup,
     quality,
     sentence_dedup,
+    token_counts,
     url_filter,
 )
 
@@ -97,6 +98,11 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_dedup.duplicate_classes(read_table(spark, data_dir, "documents"))
 
 
+def token_trees(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document with its token count, and the tree that keeps the count current under later edits."""
+    return token_counts.count_tokens(read_table(spark, data_dir, "documents"), read_vocabulary(tokenizer_dir))
+
+
 def encoded_with_digests(docs: DataFrame, vocabulary: bpe.Vocabulary) -> DataFrame:
     """Each document's packed `token_ids`, with checksums of them and of the bytes that they decode to."""
     return bpe.encode(docs, vocabulary, packed=True, round_trip=True).select(
