@@ -17,7 +17,16 @@ from ledgersift.llm.documents import KEY, keyed, unpacked, valid_text, with_find
 from ledgersift.llm.kernels import SOURCE_ROWS, Columns, map_slices
 from ledgersift.llm.key_filter import may_hold
 from ledgersift.llm.ragged import Ragged
-from ledgersift.llm.texts import GOLDEN, LETTER, NUMBER, char_kinds, hash_spans, hash_windows, lower_cased
+from ledgersift.llm.texts import (
+    GOLDEN,
+    LETTER,
+    NUMBER,
+    char_kinds,
+    hash_spans,
+    hash_windows,
+    lower_cased,
+    with_ideographs_apart,
+)
 from ledgersift.operators.skew import spread_join
 from ledgersift.sources.scratch import snapshot
 
@@ -48,8 +57,8 @@ class Search:
 
 
 def _words(column: pa.Array) -> Ragged:
-    """The hashed runs of letters and digits, in lower case."""
-    texts = lower_cased(column)
+    """The hashed runs of letters and digits, in lower case. A Han character stands alone."""
+    texts = lower_cased(with_ideographs_apart(column))
     kinds = char_kinds(texts.values)
     return hash_spans(texts.values, texts.runs((kinds == LETTER) | (kinds == NUMBER)))
 
@@ -204,8 +213,8 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, search: Search = Se
     """Add `contaminated`, `n_items` and the closest copy of a `benchmark` item (`item_id`, `text`).
 
     That copy is given as `item_id`, `similarity` (1 if verbatim, 0 for a clean row) and the words
-    `[start_word, end_word)` that it covers. Words are runs of letters and digits, in any case. Ties go
-    to the least item id, and then to the earliest place.
+    `[start_word, end_word)` that it covers. Words are runs of letters and digits, in any case, and
+    single Han characters. Ties go to the least item id, and then to the earliest place.
 
     Null and empty texts are clean. Items with the same text are one item, and an item shorter than a
     seed is never found. Every row stays, repeated ones too, and the results replace input columns

@@ -62,6 +62,12 @@ def lower_cased(column: pa.Array) -> Ragged:
     return Ragged.of(pc.utf8_lower(column))
 
 
+def with_ideographs_apart(column: pa.Array) -> pa.Array:
+    """The texts with blanks around each Han character, since Chinese and Japanese put none between words."""
+    has_wide_chars = (Ragged.of(column).values >= 0xE0).any()
+    return pc.replace_substring_regex(column, r"\p{Han}", r" \0 ") if has_wide_chars else column
+
+
 def bytes_at(data: np.ndarray, starts: np.ndarray, counts: np.ndarray | int) -> np.ndarray:
     """The `counts` bytes from each start, eight at most, as one integer."""
     overlapping = np.ndarray(len(data) + 1, "<i8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))

@@ -70,6 +70,18 @@ def test_the_place_of_a_copy_and_odd_items(spark):
     assert drop_contaminated(documents(spark, texts), benchmark.limit(0)).count() == 4
 
 
+def test_items_are_found_in_text_without_spaces(spark):
+    def ideographs(seed, count):
+        return "".join(chr(0x4E00 + code) for code in random.Random(seed).choices(range(3000), k=count))
+
+    item = ideographs(1, 30)
+    copies = [item, item[:9] + ideographs(2, 2) + item[10:20] + item[22:], item[:6]]
+    texts = [ideographs(10 + seed, 40) + copy + ideographs(20 + seed, 40) for seed, copy in enumerate(copies)]
+    found = by_id(flag_contaminated(documents(spark, texts), _benchmark(spark, [(1, item)])).drop("text"))
+    assert list(found[0].values()) == [0, True, 1, 1, 1.0, 40, 70]
+    assert [found[number]["contaminated"] for number in (1, 2)] == [True, False]
+
+
 def test_the_job_flags_exactly_the_documents_that_quote_an_item(spark, medium_data, stored_documents):
     def plain(text):
         return " ".join(re.findall(r"[^\W_]+", text.lower()))
