@@ -32,6 +32,9 @@ URL_RULES = (
     ("block", "com/de/"),
 )
 
+# No verbatim repeat of this many words goes unnoticed, even in text without sentence ends.
+PASSAGE_WORDS = 50
+
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 
@@ -62,7 +65,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the runs of sentences that have appeared before."""
-    return sentence_dedup.remove_repeated_spans(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return sentence_dedup.remove_repeated_spans(docs, sentence_dedup.SpanSize(passage_words=PASSAGE_WORDS))
 
 
 def languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from ledgersift.llm.documents import KEY, keyed, unpacked, with_findings
 from ledgersift.llm.kernels import SOURCE_ROWS, Columns, map_slices
-from ledgersift.llm.ragged import Ragged, Spans
-from ledgersift.llm.texts import NEWLINE, begins_char, bytes_at, hash_spans, is_any_of, is_space, mix
+from ledgersift.llm.ragged import Ragged, Spans, offsets_of, ranges
+from ledgersift.llm.texts import NEWLINE, begins_char, bytes_at, hash_spans, is_any_of, is_space, mix, split_words
 from ledgersift.sources.scratch import materialize
 
 _STOPS, _CLOSERS = b".!?", b"\"')]"
@@ -28,15 +28,22 @@ class SpanSize:
     A span has `sentences` sentences, and more if it takes them to reach `min_bytes`, so that a few
     short stock phrases never count. With long sentences, a span ends sooner: after `enough_bytes`, once it
     has a whole sentence. The sentence in which it then stops is evidence, but does not lie in the span.
+
+    A passage within run-on text may hold no span at all. With `passage_words`, each such passage of that
+    many words gets a run of two thirds of them as its span, so that no verbatim repeat that long is missed.
+    The remaining third may stay at either end of such a repeat.
     """
 
     sentences: int = 3
     min_bytes: int = 64
     enough_bytes: int = 160
+    passage_words: int | None = None
 
     def __post_init__(self) -> None:
         if not (self.sentences >= 1 and 1 <= self.min_bytes <= self.enough_bytes):
             raise ValueError("a span needs a sentence, and 1 <= min_bytes <= enough_bytes")
+        if self.passage_words is not None and self.passage_words < 2:
+            raise ValueError("a passage needs at least two words")
 
 
 def _sentence_breaks(texts: Ragged, spaces: np.ndarray) -> np.ndarray:
@@ -62,36 +69,65 @@ def _reach(bounds: np.ndarray, size: SpanSize) -> np.ndarray:
     return np.minimum(padded[after_run], np.maximum(starts + size.enough_bytes, bounds[1:]))
 
 
-def _hashed_spans(column: pa.Array, size: SpanSize) -> Columns:
-    """The shortest span that starts at each sentence, and the shortest that ends at each.
+def _sentence_spans(bounds: np.ndarray, text_bounds: np.ndarray, size: SpanSize) -> np.ndarray:
+    """The starts and the ends of the shortest span that starts at each sentence, and the shortest that ends at each.
 
     Together they cover every whole sentence of a longer repeated passage, up to both its ends.
     """
+    ahead, behind = _reach(bounds, size), -_reach(-bounds[::-1], size)[::-1]
+    spans = np.hstack([[bounds[:-1], ahead], [behind, bounds[1:]]])
+    rows = np.tile(np.searchsorted(text_bounds, bounds[:-1], "right") - 1, 2)
+    return spans[:, (spans[0] >= text_bounds[rows]) & (spans[1] <= text_bounds[rows + 1])]
+
+
+def _word_runs(texts: Ragged, spans: np.ndarray, passage_words: int) -> np.ndarray:
+    """The starts and the ends of one run of words for each passage that holds none of the `spans`.
+
+    A span that touches the passage's edge does not count, since it depends on the text beyond. The
+    run starts at the word with the least hash, so all copies of a passage choose the same one, and so
+    do most passages that overlap.
+    """
+    words, run_words = split_words(texts), 2 * passage_words // 3
+    edges, hashes = offsets_of(words.ends - words.starts), hash_spans(texts.values, words).values
+    firsts = ranges(words.offsets[:-1], np.maximum(np.diff(words.offsets) - passage_words + 1, 0))
+    starts, ends = spans[:, np.argsort(spans[0])]
+    earliest_end = np.minimum.accumulate(np.append(ends, edges[-1])[::-1])[::-1]
+    bare = firsts[earliest_end[np.searchsorted(starts, edges[firsts], "right")] >= edges[firsts + passage_words]]
+
+    chosen = bare
+    for step in range(1, passage_words - run_words + 1):
+        chosen = np.where(hashes[bare + step] < hashes[chosen], bare + step, chosen)
+    chosen = pd.unique(chosen)
+    return edges[np.stack([chosen, chosen + run_words])]
+
+
+def _hashed_spans(column: pa.Array, size: SpanSize) -> Columns:
+    """Each `span` of the texts, with the characters `[start, end)` that go if it has appeared before."""
     texts = Ragged.of(column)
     blank = is_space(texts.values)
     spaces, solid = np.flatnonzero(blank), texts.where(~blank)
     breaks = _sentence_breaks(texts, spaces)
-    # Sentence `n` is `solid.values[bounds[n]:bounds[n + 1]]`.
+    # Sentence `n` is `solid.values[bounds[n]:bounds[n + 1]]`, and spans lie in `solid` too.
     bounds = pd.unique(breaks - np.searchsorted(spaces, breaks))
-    ahead, behind = _reach(bounds, size), -_reach(-bounds[::-1], size)[::-1]
-    nearest = np.searchsorted(bounds, behind)
-    only_behind = (bounds[nearest] != behind) | (ahead[nearest] != bounds[1:])
-    starts, ends = np.append(bounds[:-1], behind[only_behind]), np.append(ahead, bounds[1:][only_behind])
-
-    owners = np.searchsorted(solid.offsets, bounds[:-1], "right") - 1
-    rows = np.append(owners, owners[only_behind])
-    inside = (starts >= solid.offsets[rows]) & (ends <= solid.offsets[rows + 1])
-    starts, ends, rows = starts[inside], ends[inside], rows[inside]
-
-    # In the text, a sentence reaches up to the next one and so includes the white space after it.
-    places = bounds + np.searchsorted(spaces - np.arange(len(spaces)), bounds, "right")
+    spans = _sentence_spans(bounds, solid.offsets, size)
+    cuts = bounds[np.stack([np.searchsorted(bounds, spans[0]), np.searchsorted(bounds, spans[1], "right") - 1])]
+    if size.passage_words:
+        runs = _word_runs(texts, spans, size.passage_words)
+        spans, cuts = np.hstack([spans, runs]), np.hstack([cuts, runs])
+    # A span that was reached in two ways must not count as its own repeat.
+    distinct = ~pd.Index(spans[0] << 32 | spans[1]).duplicated()
+    spans, cuts = spans[:, distinct], cuts[:, distinct]
+    rows = np.searchsorted(solid.offsets, spans[0], "right") - 1
+
+    # In the text, a sentence or word reaches up to the next one and so includes the white space after it.
+    places = cuts + np.searchsorted(spaces - np.arange(len(spaces)), cuts, "right")
     continued = np.flatnonzero(~begins_char(texts.values))
-    chars, text_chars = (at - np.searchsorted(continued, at) for at in (places, texts.offsets))
+    (starts, ends), text_chars = (at - np.searchsorted(continued, at) for at in (places, texts.offsets))
     return {
         SOURCE_ROWS: rows,
-        "span": hash_spans(solid.values, Spans(starts, ends, solid.offsets)).values,
-        "start": chars[np.searchsorted(bounds, starts)] - text_chars[rows],
-        "end": np.minimum(chars[np.searchsorted(bounds, ends, "right") - 1], text_chars[rows + 1]) - text_chars[rows],
+        "span": hash_spans(solid.values, Spans(*spans, solid.offsets)).values,
+        "start": starts - text_chars[rows],
+        "end": np.minimum(ends, text_chars[rows + 1]) - text_chars[rows],
         "is_later": np.zeros(len(rows), bool),
     }
 
@@ -111,11 +147,11 @@ def _settled_in_task(table: pa.Table) -> Columns:
     return {name: np.delete(column, same_row) for name, column in spans.items()}
 
 
-def _merged(spans: Column) -> Column:
-    """Join the spans that overlap or touch. They are sorted, and none ends after the next one."""
-    opening = F.filter(spans, lambda span, n: F.coalesce(F.get(spans, n - 1).end < span.start, F.lit(True)))
-    closing = F.filter(spans, lambda span, n: F.coalesce(span.end < F.get(spans, n + 1).start, F.lit(True)))
-    return F.zip_with(opening, closing, lambda a, b: F.struct(a.start.alias("start"), b.end.alias("end")))
+def _merged(starts: Column, ends: Column) -> Column:
+    """Join the spans that overlap or touch, given their starts and their ends, each in ascending order."""
+    opening = F.filter(starts, lambda start, n: F.coalesce(F.get(ends, n - 1) < start, F.lit(True)))
+    closing = F.filter(ends, lambda end, n: F.coalesce(end < F.get(starts, n + 1), F.lit(True)))
+    return F.zip_with(opening, closing, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
 
 
 def _cut_out(text: str | None, spans: list[tuple[int, int]] | None) -> str | None:
@@ -138,7 +174,8 @@ def remove_repeated_spans(docs: DataFrame, size: SpanSize = SpanSize()) -> DataF
     Spans are compared without their white space, by a 64-bit hash. The first occurrence, in the
     order of `doc_id` and then of position, stays; a document may also repeat itself. Adds
     `removed_spans`, the character ranges `[start, end)` of the old text, and `n_removed_chars`. Of a
-    passage that begins or ends in mid-sentence, the whole sentences go.
+    passage that begins or ends in mid-sentence, the whole sentences go. Only the runs of words that
+    `size.passage_words` asks for are cut out of a sentence.
 
     Every row stays, even if nothing is left of its text. Null and empty texts are unchanged. Rows
     that repeat id and text are one document, and a null id comes last. The results replace input
@@ -153,12 +190,13 @@ def remove_repeated_spans(docs: DataFrame, size: SpanSize = SpanSize()) -> DataF
         combine=_settled_in_task,
     )
     is_later = F.col("is_later") | (F.rank().over(Window.partitionBy("span").orderBy(*_PLACE)) > 1)
+    cuts = F.collect_set(F.struct("start", "end"))
     removals = materialize(
         spans.withColumn("is_later", is_later)
         .where("is_later")
         .groupBy(*KEY)
-        .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
-        .select(*KEY, _merged(F.col("spans")).alias("spans"))
+        .agg(F.sort_array(cuts.start).alias("starts"), F.sort_array(cuts.end).alias("ends"))
+        .select(*KEY, _merged(F.col("starts"), F.col("ends")).alias("spans"))
     )
 
     removed = F.coalesce("spans", F.array())

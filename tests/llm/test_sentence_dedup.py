@@ -1,10 +1,12 @@
 import itertools
 import random
+import re
 
 import pytest
 
+from ledgersift.llm import jobs
 from ledgersift.llm.sentence_dedup import SpanSize, remove_repeated_spans
-from tests.llm.corpus import by_id, column, documents, prose, sentences
+from tests.llm.corpus import by_id, column, documents, prose, sentences, words
 
 
 def _spans(bounds: list[int], size: SpanSize) -> list[tuple[int, int]]:
@@ -31,6 +33,26 @@ def _surviving(texts: list[list[str]], size: SpanSize) -> list[list[str]]:
     return result
 
 
+def _assert_only_and_all_repeats_are_cut(texts: dict[int, str], result: dict[int, dict], passage_words: int) -> None:
+    """Whatever was cut had appeared before, and every later copy of `passage_words` words has lost some."""
+    corpus, seen, repeats = "", set(), 0
+    for doc_id, text in sorted(texts.items()):
+        cuts = [(span["start"], span["end"]) for span in result[doc_id]["removed_spans"]]
+        assert all(end < start for (_, end), (start, _) in itertools.pairwise(cuts))
+        for start, end in cuts:
+            before, opening = "".join(text[:start].split()), "".join(text[start:end].split())[: passage_words // 2]
+            assert opening in before + opening[:-1] or opening in corpus
+        corpus += "".join(text.split())
+
+        places = [match.span() for match in re.finditer(r"\S+", text, re.ASCII)]
+        for (start, _), (_, end) in zip(places, places[passage_words - 1 :]):
+            if (passage := hash(text[start:end])) in seen:
+                repeats += 1
+                assert any(low < end and start < high for low, high in cuts)
+            seen.add(passage)
+    assert repeats
+
+
 @pytest.mark.parametrize("size", [SpanSize(), SpanSize(2, 1, 1000), SpanSize(4, 30, 60)])
 def test_exactly_the_sentences_of_later_spans_go(spark, size):
     draw = random.Random(5)
@@ -71,3 +93,39 @@ def test_a_passage_that_begins_and_ends_in_mid_sentence_loses_its_whole_sentence
         texts += [f"{own[0]} {before}. {whole}. {after} {own[1]}.", f"{own[2]} {before}. {whole}. {after} {own[3]}."]
         expected += [texts[-2], f"{own[2]} {before}. {after} {own[3]}."]
     assert column(remove_repeated_spans(documents(spark, texts)), "text") == expected
+
+
+def test_no_long_passage_is_missed_wherever_its_sentences_end(spark):
+    draw = random.Random(8)
+
+    def punctuated(seed, count):
+        share = draw.choice([0, 0.02, 0.05, 0.3])
+        return " ".join(word + "." * (draw.random() < share) for word in words(seed, count))
+
+    passages = [punctuated(seed, draw.choice([50, 51, 90])) for seed in range(150)]
+    texts = [
+        f"{punctuated(1000 + seed, draw.randint(0, 70))} {passage} {punctuated(2000 + seed, draw.randint(0, 70))}"
+        for seed, passage in enumerate(passages * 2)
+    ]
+    result = by_id(remove_repeated_spans(documents(spark, texts), SpanSize(passage_words=50)))
+    _assert_only_and_all_repeats_are_cut(dict(enumerate(texts)), result, 50)
+    for number, passage in enumerate(passages):
+        later = number + len(passages)
+        assert result[number]["text"] == texts[number]
+        assert set(texts[later].split()) - set(result[later]["text"].split()) <= set(passage.split())
+
+
+def test_runs_of_words_inside_a_repeated_sentence_and_in_odd_texts(spark):
+    run_on, own = prose(1, 400), sentences(2, 1)
+    texts = [run_on, f"{run_on}\n{own}", None, "", " ", "again " * 100_000, prose(3, 49)]
+    result = by_id(remove_repeated_spans(documents(spark, texts), SpanSize(passage_words=50)))
+    # Of the one repeated word, the first stays, and so do the 17 that follow the last run.
+    expected = [run_on, own, None, "", " ", "again " * 18, texts[6]]
+    assert [result[number]["text"] for number in range(len(texts))] == expected
+    assert result[1]["removed_spans"] == [{"start": 0, "end": len(run_on) + 1}]
+
+
+def test_the_job_cuts_every_long_repeat_and_nothing_new(spark, medium_data, stored_documents):
+    texts = {row["doc_id"]: row["text"] for row in stored_documents}
+    result = by_id(jobs.without_repeated_passages(spark, medium_data))
+    _assert_only_and_all_repeats_are_cut(texts, result, jobs.PASSAGE_WORDS)
