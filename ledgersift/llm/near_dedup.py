@@ -237,9 +237,9 @@ def duplicate_classes(docs: DataFrame, nearness: Nearness = Nearness()) -> DataF
 
     A class holds the texts that are linked, however indirectly. Its first document, by `doc_id` with
     null last, gives it its id and is the only one that is no duplicate. Words lie between ASCII white
-    space and are compared in lower case, by a 64-bit hash. A text without a word, or null, is a class of
-    its own. Rows that repeat id and text are one document and get the same result. Other columns
-    are not read.
+    space, or are single Han characters, and are compared in lower case, by a 64-bit hash. A text without
+    a word, or null, is a class of its own. Rows that repeat id and text are one document and get the same
+    result. Other columns are not read.
     """
     return _classified(docs, nearness).select(
         "doc_id",

@@ -9,14 +9,23 @@ import numpy as np
 import pyarrow as pa
 
 from ledgersift.llm.ragged import Ragged, offsets_of
-from ledgersift.llm.texts import GOLDEN, hash_rows, hash_spans, hash_windows, lower_cased, mix, split_words
+from ledgersift.llm.texts import (
+    GOLDEN,
+    hash_rows,
+    hash_spans,
+    hash_windows,
+    lower_cased,
+    mix,
+    split_words,
+    with_ideographs_apart,
+)
 
 _MAX_ARRIVALS_AT_ONCE = 32
 
 
 def shingles_of(column: pa.Array, width: int) -> Ragged:
     """The shingles of `width` lower-cased words. A text with fewer words is one shingle."""
-    texts = lower_cased(column)
+    texts = lower_cased(with_ideographs_apart(column))
     words = hash_spans(texts.values, split_words(texts))
     windows = hash_windows(words, width)
     is_short = (words.sizes() > 0) & (words.sizes() < width)

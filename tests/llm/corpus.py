@@ -23,6 +23,11 @@ def sentences(seed: int, count: int) -> str:
     return " ".join(f"{prose(1000 * seed + n, 8)}." for n in range(count))
 
 
+def ideographs(seed: int, count: int) -> str:
+    """Random Han characters, with no space between them."""
+    return "".join(chr(0x4E00 + code) for code in random.Random(seed).choices(range(3000), k=count))
+
+
 def edited(text: str, seed: int, share: float) -> str:
     """The text with about this share of its words replaced, left out or followed by a new one."""
     draw, result = random.Random(seed), []

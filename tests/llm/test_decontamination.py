@@ -8,7 +8,7 @@ from ledgersift.llm import jobs
 from ledgersift.llm.decontamination import GAP, MATCH, MISMATCH, align, drop_contaminated, flag_contaminated
 from ledgersift.llm.ragged import Ragged
 from tests.compare import frame
-from tests.llm.corpus import by_id, column, documents, edited, prose, words
+from tests.llm.corpus import by_id, column, documents, edited, ideographs, prose, words
 
 
 def _benchmark(spark, rows):
@@ -71,9 +71,6 @@ def test_the_place_of_a_copy_and_odd_items(spark):
 
 
 def test_items_are_found_in_text_without_spaces(spark):
-    def ideographs(seed, count):
-        return "".join(chr(0x4E00 + code) for code in random.Random(seed).choices(range(3000), k=count))
-
     item = ideographs(1, 30)
     copies = [item, item[:9] + ideographs(2, 2) + item[10:20] + item[22:], item[:6]]
     texts = [ideographs(10 + seed, 40) + copy + ideographs(20 + seed, 40) for seed, copy in enumerate(copies)]

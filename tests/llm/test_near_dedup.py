@@ -10,7 +10,7 @@ from ledgersift.llm import jobs, near_dedup
 from ledgersift.llm.near_dedup import Nearness, drop_near_duplicates, duplicate_classes
 from ledgersift.llm.probminhash import shingles_of, signatures, similarity, similarity_bound, weighted
 from tests.compare import assert_rows
-from tests.llm.corpus import column, documents, edited, prose, words
+from tests.llm.corpus import column, documents, edited, ideographs, prose, words
 
 
 def _shingles(text: str, width: int = 5) -> Counter:
@@ -79,6 +79,12 @@ def test_the_threshold_short_texts_and_chains(spark):
     assert_rows(drop_near_duplicates(documents(spark, texts)), [(number, texts[number]) for number in (0, 2, 3, 5, 6)])
 
 
+def test_near_copies_are_found_in_text_without_spaces(spark):
+    original = ideographs(1, 300)
+    texts = [original, original[:100] + ideographs(2, 3) + original[102:], original[:150] + ideographs(3, 150), None]
+    assert column(duplicate_classes(documents(spark, texts)), "class_id") == [0, 0, 2, 3]
+
+
 def test_close_copies_and_mere_templates_reach_no_tile(spark, monkeypatch):
     original, template = prose(1, 200), prose(2, 70)
     texts = [f"{original} copy{n}" for n in range(1500)] + [f"{template} {prose(n, 25)}" for n in range(10, 1510)]
