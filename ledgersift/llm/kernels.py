@@ -18,7 +18,7 @@ Columns = Mapping[str, Any]
 # A kernel that does not give one row per input row names, under this key, the input row of each.
 SOURCE_ROWS = "source rows"
 
-_COMBINED_ROWS = 1 << 20
+_CHUNK_ROWS = 1 << 20
 
 
 def _slices(batch: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:
@@ -32,13 +32,26 @@ def _slices(batch: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:
     pa.system_memory_pool().release_unused()
 
 
-def _combined(results: Iterator[pa.RecordBatch], combine: Callable[[pa.Table], Columns]) -> Iterator[pa.RecordBatch]:
-    for first in results:
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    for first in batches:
         held, count = [first], len(first)
-        while count < _COMBINED_ROWS and (following := next(results, None)) is not None:
+        while count < _CHUNK_ROWS and (following := next(batches, None)) is not None:
             held.append(following)
             count += len(following)
-        yield pa.RecordBatch.from_pydict(combine(pa.Table.from_batches(held))).cast(first.schema)
+        yield pa.Table.from_batches(held)
+
+
+def _by_chunk(
+    batches: Iterator[pa.RecordBatch], kernel: Callable[[pa.Table], Columns], schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
+    return (pa.RecordBatch.from_pydict(columns).cast(schema) for columns in map(kernel, _chunks(batches)))
+
+
+def map_chunks(rows: DataFrame, kernel: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
+    """The rows that `kernel` makes from narrow `rows`, of which it gets about a million at most at a time."""
+    result = StructType.fromDDL(schema)
+    arrow_schema = to_arrow_schema(result)
+    return rows.mapInArrow(lambda batches: _by_chunk(batches, kernel, arrow_schema), result)
 
 
 def map_slices(
@@ -72,7 +85,7 @@ def map_slices(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         results = (apply(part) for batch in batches for part in _slices(batch, size))
-        return _combined(results, combine) if combine else results
+        return _by_chunk(results, combine, arrow_schema) if combine else results
 
     return given.mapInArrow(run, result)
 

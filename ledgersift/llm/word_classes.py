@@ -13,12 +13,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgersift.llm.kernels import Columns, map_slices, partial_counts, tally
-from ledgersift.llm.ragged import Ragged
+from ledgersift.llm.kernels import Columns, map_chunks, map_slices, partial_counts, tally
+from ledgersift.llm.ragged import Ragged, offsets_of, sizes_of
 from ledgersift.sources.scratch import snapshot
 
 BOUNDARY = 0
 
+# Lists of neighbours are read in every round, and as bytes they pass through Spark without being decoded.
+_NEIGHBOUR = np.dtype([("other", "<i4"), ("count", "<i8")])
+
 
 def _x_log_x(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
@@ -53,27 +56,47 @@ def exchange_gains(transitions: np.ndarray, own: int, before: np.ndarray, after:
     return gains
 
 
+def _packed(words: np.ndarray, others: np.ndarray, counts: np.ndarray, size: int) -> pa.Array:
+    """For each word below `size`, the bytes of its neighbours."""
+    order = np.argsort(words)
+    neighbours = np.rec.fromarrays([others[order], counts[order]], _NEIGHBOUR)
+    return Ragged(neighbours, offsets_of(np.bincount(words, minlength=size))).as_bytes()
+
+
+def _unpacked(parts: pa.Array) -> Ragged:
+    """The neighbours in each list of `_packed` parts."""
+    data = Ragged.of(parts.flatten()).joined(offsets_of(sizes_of(parts)))
+    return Ragged(data.values.view(_NEIGHBOUR), data.offsets // _NEIGHBOUR.itemsize)
+
+
 def _neighbours(bigrams: DataFrame) -> DataFrame:
-    """Per `word`, those `before` and `after` it with their counts: no more than there are words."""
-    sides = F.array(
-        F.struct(F.col("first").alias("word"), F.col("second").alias("other"), F.lit(True).alias("follows")),
-        F.struct(F.col("second").alias("word"), F.col("first").alias("other"), F.lit(False).alias("follows")),
-    )
-    before, after = (F.when(F.col("follows") == side, F.struct("other", "count")) for side in (False, True))
-    # Lists do not shrink by being gathered early, so the rows are shuffled as they are.
-    by_word = bigrams.select(F.inline(sides), "count").repartition("word").groupBy("word")
-    return by_word.agg(F.collect_list(before).alias("before"), F.collect_list(after).alias("after"))
+    """Per `word`, those `before` and `after` it with their counts: no more than there are words.
+
+    Each task packs its own bigrams by word, so the shuffle moves a row per word and not per bigram.
+    """
+
+    def kernel(table: pa.Table) -> Columns:
+        first, second, counts = (table[name].to_numpy() for name in ("first", "second", "count"))
+        met = np.bincount(np.append(first, second)) > 0
+        return {
+            "word": np.flatnonzero(met),
+            "before": _packed(second, first, counts, len(met)).filter(met),
+            "after": _packed(first, second, counts, len(met)).filter(met),
+        }
+
+    by_word = map_chunks(bigrams, kernel, "word int, before binary, after binary").repartition("word").groupBy("word")
+    return by_word.agg(F.collect_list("before").alias("before"), F.collect_list("after").alias("after"))
 
 
 def _transitions(neighbours: DataFrame, classes: np.ndarray, width: int) -> np.ndarray:
     """How often each class is followed by each other."""
 
-    def kernel(others: pa.Array, counts: pa.Array, words: pa.Array) -> Columns:
-        after = Ragged.of(others)
-        cells = classes[words.to_numpy()][after.owners()] * width + classes[after.values]
-        return tally(cells, Ragged.of(counts).values)
+    def kernel(parts: pa.Array, words: pa.Array) -> Columns:
+        after = _unpacked(parts)
+        cells = classes[words.to_numpy()][after.owners()] * width + classes[after.values["other"]]
+        return tally(cells, after.values["count"])
 
-    parts = partial_counts(neighbours, kernel, ["after.other", "after.count", "word"]).toArrow()
+    parts = partial_counts(neighbours, kernel, ["after", "word"]).toArrow()
     return np.bincount(parts["key"].to_numpy(), parts["count"].to_numpy(), width * width).reshape(width, width)
 
 
@@ -84,17 +107,18 @@ def _after_moves(movers: DataFrame, classes: np.ndarray, transitions: np.ndarray
     def best_class(counts: np.ndarray, word: int, context: np.ndarray) -> int:
         return 1 + exchange_gains(counts, classes[word], context[:width], context[width:-1], context[-1])[1:].argmax()
 
-    def kernel(*columns: pa.Array) -> Columns:
+    def kernel(preceding: pa.Array, following: pa.Array, words: pa.Array) -> Columns:
         restless = {}
-        for word, *lists in zip(columns[-1].to_pylist(), *map(Ragged.of, columns[:-1])):
-            sides = zip(lists[::2], lists[1::2])
-            before, after = (np.bincount(classes[others], counts * (others != word), width) for others, counts in sides)
-            context = np.concatenate([before, after, [lists[3].sum() - after.sum()]])
+        for word, *sides in zip(words.to_pylist(), _unpacked(preceding), _unpacked(following)):
+            before, after = (
+                np.bincount(classes[side["other"]], side["count"] * (side["other"] != word), width) for side in sides
+            )
+            context = np.concatenate([before, after, [sides[1]["count"].sum() - after.sum()]])
             if best_class(transitions, word, context) != classes[word]:
                 restless[word] = context
         return {"word": list(restless), "context": list(restless.values())}
 
-    inputs = ["before.other", "before.count", "after.other", "after.count", "word"]
+    inputs = ["before", "after", "word"]
     found = map_slices(movers, kernel, inputs, "word int, context array<double>").toArrow().sort_by("word")
     # Moving all at once would send unlike words into the same small class. Each sees the moves before it.
     moved, counts = classes.copy(), transitions.copy()
