@@ -55,11 +55,8 @@ WITH split AS (
     SELECT *, len(regexp_extract_all(line, '[^\x20\x09-\x0D]+')) AS size,
            regexp_replace(regexp_replace(lower(line), '[\x20\x09-\x0D]', '', 'g'), '[0-9]', '0', 'g') AS normal
     FROM ({_LINES}) WHERE size > 0
-), hosts AS (
-    SELECT source, count(DISTINCT [text]) AS texts FROM documents GROUP BY source
 ), judged AS (
-    SELECT lines.*, count(DISTINCT text) OVER (PARTITION BY lines.source, normal) > greatest(3, 0.01 * texts) AS gone
-    FROM lines JOIN hosts ON lines.source IS NOT DISTINCT FROM hosts.source
+    SELECT *, count(DISTINCT text) OVER (PARTITION BY source, normal) > 3 AS gone FROM lines
 ), by_document AS (
     SELECT doc_id, count(*) - count(DISTINCT line) AS dup_lines, count(*) FILTER (gone) AS gone_lines,
            sum(size) FILTER (gone) AS gone_words

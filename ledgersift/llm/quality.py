@@ -37,14 +37,13 @@ class QualityRules:
 
     A text fails outright with fewer than `min_words` words, or more than `max_repeat_percent` of them
     in repeated five-word windows. A line is boilerplate when it is in more than `max_line_documents`
-    and also more than `max_line_share` of its host's documents. A document is depleted when its
+    of its host's documents, however many the host has. A document is depleted when its
     other lines hold fewer than `min_words` words, or less than `min_remaining_share` of its words.
     """
 
     min_words: int = 10
     max_repeat_percent: int = 20
     max_line_documents: int = 3
-    max_line_share: float = 0.01
     min_remaining_share: float = 0.5
 
 
@@ -95,21 +94,16 @@ def _measure(column: pa.Array) -> Columns:
 def _boilerplate(measured: DataFrame, rules: QualityRules) -> DataFrame:
     """For each document that has any: the `number` and `words` of its boilerplate lines, as `removed`."""
     lines = measured.select(*_HOSTED_KEY, F.inline(F.arrays_zip("line", "number", "words")))
-    host_sizes = measured.groupBy("host").agg(F.count_distinct("digest").alias("host_documents"))
+    hosted_line = F.xxhash64("host", "line")
     frequent = (
         lines.groupBy("host", "line")
         .agg(F.count_distinct("digest").alias("documents"))
         .where(F.col("documents") > rules.max_line_documents)
-    )
-    hosted_line = F.xxhash64("host", "line")
-    above_limits = (
-        spread_join(frequent, host_sizes, ["host"])
-        .where(F.col("documents") > rules.max_line_share * F.col("host_documents"))
         .select(hosted_line.alias("line"))
     )
     return (
         lines.withColumn("line", hosted_line)
-        .join(materialize(above_limits), "line", "left_semi")
+        .join(materialize(frequent), "line", "left_semi")
         .groupBy(*_HOSTED_KEY)
         .agg(F.sort_array(F.collect_set(F.struct("number", "words"))).alias("removed"))
     )

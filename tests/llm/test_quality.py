@@ -1,5 +1,5 @@
 from ledgersift.llm import jobs, jobs_sql
-from ledgersift.llm.quality import QualityRules, assess, keep_good
+from ledgersift.llm.quality import assess, keep_good
 from tests.compare import assert_rows, frame
 from tests.llm.corpus import by_id, column, prose
 
@@ -48,8 +48,12 @@ def test_lines_frequent_within_a_host_go_and_depleted_documents_with_them(spark)
     assert column(keep_good(docs), "text") == expected
 
 
-def test_a_line_must_also_be_in_a_large_enough_share_of_its_host(spark):
-    rows = [(prose(seed, 20) + "\nshared line" * (seed < 5), "host") for seed in range(20)]
-    for share, removed in ((0.25, 0), (0.24, 5)):
-        verdicts = assess(_hosted(spark, rows), QualityRules(max_line_share=share))
-        assert sum(column(verdicts, "n_removed_lines")) == removed
+def test_a_footer_goes_at_the_same_count_in_a_small_and_a_hot_host(spark):
+    footer, rare = prose(0, 25), prose(1, 5)
+    bodies = [prose(10 + page, 30 if page else 20) + f"\n{rare}" * (4 <= page < 7) for page in range(1000)]
+    pages = [body + f"\n{footer}" * (page < 4) for page, body in enumerate(bodies)]
+    docs = _hosted(spark, [*((text, "small") for text in pages[:20]), *((text, "hot") for text in pages)])
+    verdicts = assess(docs)
+    assert column(verdicts, "n_removed_lines") == [1] * 4 + [0] * 16 + [1] * 4 + [0] * 996
+    assert column(verdicts.where("depleted"), "doc_id") == [0, 20]
+    assert column(keep_good(docs), "text") == bodies[1:20] + bodies[1:]
