@@ -1,6 +1,6 @@
 """Finding test items in training documents, even where they were edited or partly reworded.
 
-This is seed and extend, as in sequence search. The rare word n-grams of each item are its seeds. A
+This is seed and extend, as in sequence search. The word n-grams of each item are its seeds. A
 document that holds a seed gives up the passage around it, and Smith-Waterman alignment of passage
 and item decides. The benchmark may be of any size: only a filter of fixed size is broadcast.
 """
@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.llm import key_filter
@@ -18,7 +18,6 @@ from ledgersift.llm.kernels import SOURCE_ROWS, Columns, map_slices
 from ledgersift.llm.key_filter import may_hold
 from ledgersift.llm.ragged import Ragged
 from ledgersift.llm.texts import (
-    GOLDEN,
     LETTER,
     NUMBER,
     char_kinds,
@@ -38,10 +37,9 @@ MATCH, MISMATCH, GAP = 2, -1, -1
 class Search:
     """What counts as a seed and as a copy.
 
-    An n-gram of `seed_words` is rare when the number of different surroundings that it has in the
-    corpus, times the items that hold it, is at most `rare_count` or `rare_share` of the documents.
-    Copies share their surroundings, so an item does not lose its seeds by having leaked widely. The
-    rarer half of an item's n-grams are seeds in any case.
+    Every n-gram of `seed_words` in an item is a seed, however common. A count cannot tell a stock
+    phrase from an item that has leaked widely, so only the alignment decides, and a document's verdict
+    does not depend on the other documents.
 
     A copy scores at least `min_similarity` of a verbatim one. But `enough_words` matching words
     always suffice, and an item needs the score of `min_words`, or of all it has, so that a short one
@@ -49,8 +47,6 @@ class Search:
     """
 
     seed_words: int = 3
-    rare_count: int = 20
-    rare_share: float = 1e-5
     min_similarity: float = 0.5
     min_words: int = 8
     enough_words: int = 13
@@ -108,36 +104,18 @@ def _split_items(benchmark: DataFrame, width: int) -> DataFrame:
     return map_slices(items, kernel, ["text"], "words array<bigint>, grams array<bigint>", ("item", "item_id"))
 
 
-def _hits(docs: DataFrame, item_grams: DataFrame, width: int) -> DataFrame:
-    """Where documents hold an n-gram that may be an item's, with a hash of the word on either side."""
-    wanted = docs.sparkSession.sparkContext.broadcast(key_filter.as_array(key_filter.build(item_grams, F.col("gram"))))
+def _hits(docs: DataFrame, seeds: DataFrame, width: int) -> DataFrame:
+    """Where documents hold an n-gram that may be an item's."""
+    wanted = docs.sparkSession.sparkContext.broadcast(key_filter.as_array(key_filter.build(seeds, F.col("gram"))))
 
     def kernel(texts: pa.Array) -> Columns:
         words = _words(texts)
         grams = hash_windows(words, width)
         found = np.flatnonzero(may_hold(wanted.value, grams.values))
         rows = np.searchsorted(grams.offsets, found, "right") - 1
-        positions = found - grams.offsets[rows]
-        at = words.offsets[rows] + positions
-        before = words.values[np.maximum(at - 1, words.offsets[rows])]
-        after = words.values[np.minimum(at + width, words.offsets[rows + 1] - 1)]
-        context = before * GOLDEN + after
-        return {SOURCE_ROWS: rows, "gram": grams.values[found], "position": positions, "context": context}
+        return {SOURCE_ROWS: rows, "gram": grams.values[found], "position": found - grams.offsets[rows]}
 
-    return map_slices(keyed(docs), kernel, ["text"], "gram bigint, position int, context bigint", KEY)
-
-
-def _seeds(item_grams: DataFrame, hits: DataFrame, limit: float) -> DataFrame:
-    """The rare n-grams of each item that the corpus holds."""
-    uses = hits.select("gram", F.col("context").alias("use"), F.lit(True).alias("in_corpus"))
-    uses = uses.union(item_grams.select("gram", "item", F.lit(False))).distinct()
-    costs = uses.groupBy("gram").agg((F.count_if("in_corpus") * F.count_if(~F.col("in_corpus"))).alias("cost"))
-    return (
-        spread_join(item_grams, costs, ["gram"])
-        .withColumn("rarer", F.percent_rank().over(Window.partitionBy("item").orderBy("cost")))
-        .where((F.col("cost") > 0) & ((F.col("cost") <= limit) | (F.col("rarer") <= 0.5)))
-        .select("gram", "item", "length", "offset")
-    )
+    return map_slices(keyed(docs), kernel, ["text"], "gram bigint, position int", KEY)
 
 
 def _passage_bounds(hits: DataFrame, seeds: DataFrame) -> DataFrame:
@@ -169,11 +147,9 @@ def _aligned(passages: pa.Array, items: pa.Array, firsts: pa.Array) -> Columns:
 def _copies(docs: DataFrame, benchmark: DataFrame, search: Search) -> DataFrame:
     """A stored table of the documents that hold a copy: of how many `items`, and the `closest` one."""
     items = snapshot(_split_items(benchmark, search.seed_words).withColumn("length", F.size("words")))
-    item_grams = items.rows.select("item", "length", F.posexplode("grams").alias("offset", "gram"))
-    hits = snapshot(_hits(docs, item_grams, search.seed_words))
-    seeds = snapshot(_seeds(item_grams, hits.rows, max(search.rare_count, search.rare_share * docs.count())))
-    bounds = hits.superseded_by(_passage_bounds(hits.rows, seeds.rows))
-    seeds.discard()
+    seeds = items.rows.select("item", "length", F.posexplode("grams").alias("offset", "gram"))
+    hits = snapshot(_hits(docs, seeds, search.seed_words))
+    bounds = hits.superseded_by(_passage_bounds(hits.rows, seeds))
 
     cut = map_slices(
         with_texts(bounds.rows, docs),

@@ -3,6 +3,7 @@ import re
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from ledgersift.llm import jobs
 from ledgersift.llm.decontamination import GAP, MATCH, MISMATCH, align, drop_contaminated, flag_contaminated
@@ -59,6 +60,23 @@ def test_a_widely_copied_item_keeps_its_seeds_and_a_common_phrase_flags_nothing(
     assert column(kept, "doc_id") == list(range(600, 900))
 
 
+@pytest.mark.parametrize("verbatim_copies", [0, 1])
+def test_thousands_of_separately_reworded_copies_are_all_found(spark, verbatim_copies):
+    item = words(1, 28)
+
+    # Made up for the test: each copy has words of its own in every fourth place, and further edits at its end.
+    def reworded(seed):
+        copy = [f"x{seed}y{number}" if number % 4 == 3 else word for number, word in enumerate(item)]
+        return " ".join([prose(10 + seed, 3), *copy[:12], edited(" ".join(copy[12:]), seed, 0.15)])
+
+    texts = [*map(reworded, range(2000)), *[" ".join(item)] * verbatim_copies]
+    scores = [_best_score(item, text.split()) for text in texts]
+    expected = [score / (MATCH * len(item)) if score >= MATCH * 13 else 0 for score in scores]
+    found = flag_contaminated(documents(spark, texts), _benchmark(spark, [(1, " ".join(item))]))
+    assert 0 < expected.count(0) < 500
+    assert column(found, "similarity") == expected
+
+
 def test_the_place_of_a_copy_and_odd_items(spark):
     item, short = prose(1, 20), prose(2, 5)
     shouted = ", ".join(words(1, 20)).upper()
