@@ -21,13 +21,21 @@ _LINES = r"""
 """
 
 WITHOUT_REPEATED_LINES = rf"""
-WITH lines AS ({_LINES}), runs AS (
-    SELECT doc_id, number, list(trimmed) OVER next_three AS run, list(number) OVER next_three AS numbers
-    FROM (SELECT *, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS trimmed FROM lines)
-    WHERE trimmed <> ''
+WITH lines AS ({_LINES}), filled AS (
+    SELECT doc_id, number, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS trimmed,
+           len(regexp_extract_all(line, '[^\x20\x09-\x0D\p{{Han}}]+|\p{{Han}}')) AS size
+    FROM lines WHERE trimmed <> ''
+), ahead AS (
+    SELECT doc_id, number, list(trimmed) OVER next_three AS texts, list(number) OVER next_three AS places,
+           list(size) OVER next_three AS sizes
+    FROM filled
     WINDOW next_three AS (PARTITION BY doc_id ORDER BY number ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING)
+), runs AS (
+    SELECT doc_id, number, texts[1:width] AS run, places[1:width] AS numbers
+    FROM ahead, range(1, 4) AS widths(width)
+    WHERE width <= len(texts) AND (width = 3 OR list_sum(sizes[1:width]) >= 50)
 ), later AS (
-    SELECT * FROM runs WHERE len(run) = 3 QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, number) > 1
+    SELECT * FROM runs QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, number) > 1
 ), removed AS (
     SELECT DISTINCT doc_id, unnest(numbers) AS number, true AS gone FROM later
 ), rebuilt AS (

@@ -2,7 +2,8 @@
 
 Winnowing (Schleimer, Wilkerson and Aiken, 2003) keeps, of the hashed grams of lines in each window,
 only the least. Two equal runs as long as a window therefore share a fingerprint, and only the
-places whose fingerprint occurs twice are looked at any further.
+places whose fingerprint occurs twice are looked at any further. A line may be a whole paragraph, so a
+run that is shorter than a window but has many words gets a fingerprint of its own.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -14,16 +15,21 @@ from ledgersift.operators.skew import spread_join
 from ledgersift.sources.scratch import snapshot
 
 _PADDING = " \t\r\x0b\x0c"
+_WORD = r"[^\s\p{IsHan}]+|\p{IsHan}"
 
 
-def _hashed_lines(docs: DataFrame) -> DataFrame:
-    """For each document, the `hashes` and the `numbers` of the lines that are not blank."""
+def _hashed_lines(docs: DataFrame, min_words: int) -> DataFrame:
+    """For each document, the `hashes`, `numbers` and `words` of the lines that are not blank.
+
+    Counting stops at `min_words`, since any run with such a line is then long enough.
+    """
 
     def hashed(line: Column, number: Column) -> Column:
-        return F.struct(F.xxhash64(F.btrim(line, F.lit(_PADDING))).alias("hashes"), number.alias("numbers"))
+        words = (F.size(F.split(line, _WORD, min_words + 1)) - 1).alias("words")
+        return F.struct(F.xxhash64(F.btrim(line, F.lit(_PADDING))).alias("hashes"), number.alias("numbers"), words)
 
     lines = F.filter(F.transform(F.split("text", "\n"), hashed), lambda line: line.hashes != F.xxhash64(F.lit("")))
-    return keyed(docs).select(*KEY, lines.alias("lines")).select(*KEY, "lines.hashes", "lines.numbers")
+    return keyed(docs).select(*KEY, lines.alias("lines")).select(*KEY, "lines.hashes", "lines.numbers", "lines.words")
 
 
 def _fingerprints(lines: DataFrame, min_run: int, gram_lines: int) -> DataFrame:
@@ -47,12 +53,29 @@ def _fingerprints(lines: DataFrame, min_run: int, gram_lines: int) -> DataFrame:
     return lines.where(F.size("hashes") >= min_run).select(*KEY, F.inline(chosen))
 
 
+def _wordy_runs(lines: DataFrame, width: int, min_words: int) -> DataFrame:
+    """A fingerprint for every run of `width` lines that holds `min_words` words, with just those lines."""
+
+    def run(name: str, start: Column) -> list[Column]:
+        return [F.get(name, start + n) for n in range(width)]
+
+    def fingerprinted(start: Column) -> Column:
+        hashes, numbers = (F.array(*run(name, start)).alias(name) for name in ("hashes", "numbers"))
+        # The width keeps a run from matching the winnowed gram in its own place.
+        return F.struct(F.xxhash64(F.lit(width), *run("hashes", start)).alias("fingerprint"), hashes, numbers)
+
+    starts = F.sequence(F.lit(0), F.size("hashes") - width)
+    wordy = F.filter(starts, lambda start: sum(run("words", start)) >= min_words)
+    return lines.where(F.size("hashes") >= width).select(*KEY, F.inline(F.transform(wordy, fingerprinted)))
+
+
 def _later_lines(fingerprints: DataFrame, min_run: int) -> DataFrame:
     """Extend each repeated fingerprint both ways, and list the lines of the matches that are not first.
 
     Places are never extended pair by pair. Each is extended backwards and forwards in every way that
     makes `min_run` lines, and those that then agree are grouped, so a line in a third of all documents
     costs no more than its occurrences. Overlapping matches add up to the whole repeated run.
+    A place that brings fewer lines is compared as it is.
     """
     repeated = snapshot(fingerprints.groupBy("fingerprint").count().where("count > 1").select("fingerprint"))
 
@@ -60,7 +83,7 @@ def _later_lines(fingerprints: DataFrame, min_run: int) -> DataFrame:
         run = F.xxhash64(F.slice("hashes", start, min_run))
         return F.struct(run.alias("run"), F.slice("numbers", start, min_run).alias("numbers"))
 
-    ways = F.transform(F.sequence(F.lit(1), F.size("hashes") - min_run + 1), extended)
+    ways = F.transform(F.sequence(F.lit(1), F.greatest(F.size("hashes") - min_run + 1, F.lit(1))), extended)
     matched = join_few(repeated.rows, fingerprints, "fingerprint")
     runs = repeated.superseded_by(matched.select(*KEY, F.inline(ways))).rows
     place = F.struct(*KEY, F.col("numbers")[0].alias("line"))
@@ -74,8 +97,11 @@ def _later_lines(fingerprints: DataFrame, min_run: int) -> DataFrame:
     )
 
 
-def remove_repeated_runs(docs: DataFrame, min_run: int = 3, gram_lines: int = 2) -> DataFrame:
-    """Delete from `text` every line in a run of `min_run` or more lines that has appeared before.
+def remove_repeated_runs(docs: DataFrame, min_run: int = 3, gram_lines: int = 2, min_words: int = 50) -> DataFrame:
+    """Delete from `text` every line in a long run of lines that has appeared before.
+
+    A run is long from `min_run` lines on, or from `min_words` words on, even in a single line. Words
+    lie between ASCII white space, and each Han character is one.
 
     No such run is missed. Lines are compared without the white space around them, by a 64-bit hash,
     and blank lines are skipped and kept. The first occurrence, in the order of `doc_id` and then of
@@ -88,8 +114,13 @@ def remove_repeated_runs(docs: DataFrame, min_run: int = 3, gram_lines: int = 2)
     """
     if not 1 <= gram_lines <= min_run:
         raise ValueError("gram_lines must lie between 1 and min_run")
-    lines = snapshot(_hashed_lines(docs))
-    removals = lines.superseded_by(_later_lines(_fingerprints(lines.rows, min_run, gram_lines), min_run)).rows
+    if min_words < 1:
+        raise ValueError("min_words must be at least 1")
+    lines = snapshot(_hashed_lines(docs, min_words))
+    fingerprints = _fingerprints(lines.rows, min_run, gram_lines)
+    for width in range(1, min_run):
+        fingerprints = fingerprints.unionByName(_wordy_runs(lines.rows, width, min_words))
+    removals = lines.superseded_by(_later_lines(fingerprints, min_run)).rows
     removed = F.coalesce("numbers", F.array())
     return unpacked(
         with_findings(keyed(docs), removals),

@@ -1,3 +1,4 @@
+import itertools
 import random
 
 import pytest
@@ -5,7 +6,7 @@ import pytest
 from ledgersift.llm import jobs, jobs_sql
 from ledgersift.llm.line_dedup import remove_repeated_runs
 from tests.compare import assert_rows
-from tests.llm.corpus import column, documents
+from tests.llm.corpus import column, documents, ideographs, prose
 
 
 def _surviving(texts: list[str], min_run: int) -> list[str]:
@@ -13,11 +14,12 @@ def _surviving(texts: list[str], min_run: int) -> list[str]:
     seen, result = set(), []
     for lines in (text.split("\n") for text in texts):
         filled, gone = [number for number, line in enumerate(lines) if line.strip()], set()
-        for start in range(len(filled) - min_run + 1):
-            numbers = filled[start : start + min_run]
+        for start, end in itertools.combinations(range(len(filled) + 1), 2):
+            numbers = filled[start:end]
             run = tuple(lines[number].strip() for number in numbers)
-            gone.update(numbers if run in seen else ())
-            seen.add(run)
+            if len(run) >= min_run or len(" ".join(run).split()) >= 50:
+                gone.update(numbers if run in seen else ())
+                seen.add(run)
         result.append("\n".join(line for number, line in enumerate(lines) if number not in gone))
     return result
 
@@ -40,5 +42,30 @@ def test_a_run_is_found_although_its_fingerprint_first_stood_elsewhere(spark):
     assert_rows(result, [(0, texts[0], [], 0), (1, texts[1], [], 0), (2, "new\n\nend", [1, 3, 4], 3)])
 
 
+def test_one_or_two_repeated_lines_go_from_fifty_words_on(spark):
+    long, almost, han = prose(1, 50), prose(2, 49).replace(" ", " \t"), ideographs(3, 50)
+    pair, short_pair = f"{prose(4, 25)}\n\n{prose(5, 25)}", f"{prose(6, 25)}\n{prose(7, 24)}"
+    cases = [
+        *((text, []) for text in (long, almost, han, pair, short_pair)),
+        (long, [0]),
+        (f"new\n {long}\r\nend", [1]),
+        (almost, []),
+        (han, [0]),
+        (pair, [0, 2]),
+        (short_pair, []),
+        (f"{prose(8, 2000)}\n{prose(8, 2000)}", [1]),
+    ]
+    result = remove_repeated_runs(documents(spark, [text for text, _ in cases]))
+    assert column(result, "removed_lines") == [removed for _, removed in cases]
+
+
+@pytest.mark.parametrize("min_run", [3, 5])
+def test_no_repeated_run_is_missed_among_lines_of_mixed_length(spark, min_run):
+    draw = random.Random(min_run)
+    lines = ["", *(prose(seed, count) for seed, count in enumerate((1, 2, 12, 16, 24, 25, 26, 49, 50, 120)))]
+    texts = ["\n".join(draw.choices(lines, k=draw.randint(0, 8))) for _ in range(200)]
+    assert column(remove_repeated_runs(documents(spark, texts), min_run), "text") == _surviving(texts, min_run)
+
+
 def test_the_job_matches_its_sql(spark, medium_data, run_sql):
     assert_rows(jobs.without_repeated_lines(spark, medium_data), run_sql(jobs_sql.WITHOUT_REPEATED_LINES))
