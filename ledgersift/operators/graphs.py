@@ -2,6 +2,7 @@
 
 Every pass is joins and aggregates that combine before the shuffle, so no node's neighbours are
 ever gathered in one place. Each pass ends in a written table, and searches run until they are done.
+No pass broadcasts, so the graph never goes through the driver.
 """
 
 import functools
@@ -10,7 +11,7 @@ import itertools
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgersift.operators.skew import spread_join
+from ledgersift.operators.skew import shuffled_join
 from ledgersift.sources.scratch import Snapshot, materialize, snapshot
 
 ENDS = ("source", "target")
@@ -22,7 +23,7 @@ def with_both_ends(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Attach each column `x` of `nodes` as `source_x` and `target_x`, dropping edges to other nodes."""
     for end in ENDS:
         names = [end if name == "node" else f"{end}_{name}" for name in nodes.columns]
-        edges = spread_join(edges, nodes.toDF(*names), [end])
+        edges = shuffled_join(edges, nodes.toDF(*names), [end])
     return edges
 
 
@@ -40,7 +41,7 @@ def final_groups(levels: list[DataFrame]) -> DataFrame:
     """Compose the `(node, group)` maps of successive contractions, starting with the smallest."""
 
     def step_down(upper: DataFrame, lower: DataFrame) -> DataFrame:
-        joined = spread_join(lower, upper.select("node", "group").toDF("group", "final"), ["group"], "left")
+        joined = shuffled_join(lower, upper.select("node", "group").toDF("group", "final"), ["group"], "left")
         return joined.select("node", F.coalesce("final", "group").alias("group"))
 
     return functools.reduce(step_down, reversed(levels)).select("node", "group")
@@ -51,7 +52,7 @@ def _nearby_groups(links: DataFrame, seed: int) -> DataFrame:
     lot = F.struct(F.xxhash64("target", F.lit(seed)).alias("lot"), "target")
     picks = links.groupBy("source").agg(F.min(lot).alias("pick"))
     onward = picks.toDF("target", "next_pick")
-    both = spread_join(picks.withColumn("target", F.col("pick.target")), onward, ["target"])
+    both = shuffled_join(picks.withColumn("target", F.col("pick.target")), onward, ["target"])
     return both.select("source", F.least("pick", "next_pick")["target"]).toDF("node", "group")
 
 
@@ -87,7 +88,7 @@ def _pass_labels_on(labels: DataFrame, arcs: DataFrame) -> DataFrame:
 
     def offers_along(paths: DataFrame, holders: DataFrame) -> DataFrame:
         sent = holders.select("way", "node", "label").toDF("way", "source", "offer")
-        return spread_join(paths, sent, ["way", "source"]).withColumnRenamed("target", "node")
+        return shuffled_join(paths, sent, ["way", "source"]).withColumnRenamed("target", "node")
 
     shortcuts = labels.select("way", "label.node", "node").toDF(*arcs.columns)
     offers = offers_along(arcs, labels.where("changed")).union(offers_along(shortcuts, labels))
@@ -145,11 +146,11 @@ def spread_scores(edges: DataFrame, seeds: DataFrame, damping: float, iterations
     """
     sent = edges.groupBy("source").agg(F.sum("weight").alias("sent"))
     share = (F.col("weight") / F.col("sent")).alias("share")
-    shares = materialize(spread_join(edges, sent, ["source"]).select(*ENDS, share))
+    shares = materialize(shuffled_join(edges, sent, ["source"]).select(*ENDS, share))
     restart = seeds.select("node", F.lit(1 - damping).alias("score"))
     scores = seeds.select("node", F.lit(1.0).alias("score"))
     for done in range(1, iterations + 1):
-        received = spread_join(shares, scores.withColumnRenamed("node", "source"), ["source"])
+        received = shuffled_join(shares, scores.withColumnRenamed("node", "source"), ["source"])
         passed = received.select("target", damping * F.col("score") * F.col("share"))
         scores = restart.union(passed).groupBy("node").agg(F.sum("score").alias("score"))
         if done % _PASSES_PER_SNAPSHOT == 0:

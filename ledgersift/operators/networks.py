@@ -8,7 +8,7 @@ from ledgersift.functions.money import exact, sum_of, total_of
 from ledgersift.operators import graphs
 from ledgersift.operators.cleanse import deduplicate, transfers_between_accounts
 from ledgersift.operators.communities import find_communities
-from ledgersift.operators.skew import spread_join
+from ledgersift.operators.skew import shuffled_join, spread_join
 from ledgersift.sources.scratch import materialize
 
 
@@ -26,7 +26,7 @@ def _described(members: DataFrame, inner_flows: DataFrame, *names: str) -> DataF
         .groupBy("group")
         .agg(*(column.alias(name) for column, name in zip(described, names)))
     )
-    return spread_join(members, groups, ["group"]).select(F.col("node").alias("account_id"), *names)
+    return shuffled_join(members, groups, ["group"]).select(F.col("node").alias("account_id"), *names)
 
 
 def transfer_networks(transactions: DataFrame) -> DataFrame:

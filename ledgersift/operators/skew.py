@@ -21,6 +21,18 @@ def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
 
 
+def shuffled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left `spread_join` that never broadcasts, for the passes of an iteration.
+
+    Every broadcast goes through the driver, which would receive a table of the iteration's state
+    in each pass. The keys' hash is only in the condition here, so the rows do not carry it along.
+    """
+    others = [f"_other_{key}" for key in keys]
+    same = [F.xxhash64(*keys) == F.xxhash64(*others), *(F.col(a) == F.col(b) for a, b in zip(keys, others))]
+    joined = left.join(right.withColumnsRenamed(dict(zip(keys, others))).hint("merge"), same, how)
+    return joined.select(*keys, *(name for name in joined.columns if name not in (*keys, *others)))
+
+
 class Running(NamedTuple):
     """An aggregate over `value` whose results for two stretches of rows can be combined."""
 
