@@ -12,10 +12,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgersift.llm import key_filter
+from ledgersift.functions import key_filter
+from ledgersift.functions.key_filter import may_hold
 from ledgersift.llm.documents import KEY, keyed, unpacked, valid_text, with_findings, with_texts
 from ledgersift.llm.kernels import SOURCE_ROWS, Columns, map_slices
-from ledgersift.llm.key_filter import may_hold
 from ledgersift.llm.ragged import Ragged
 from ledgersift.llm.texts import (
     LETTER,

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgersift.llm import key_filter
+from ledgersift.functions import key_filter
 from ledgersift.operators.skew import spread_join
 
 KEY = ("doc", "digest")

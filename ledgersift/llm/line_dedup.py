@@ -9,8 +9,8 @@ run that is shorter than a window but has many words gets a fingerprint of its o
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgersift.functions.key_filter import join_few
 from ledgersift.llm.documents import KEY, keyed, unpacked, with_findings, without_lines
-from ledgersift.llm.key_filter import join_few
 from ledgersift.operators.skew import spread_join
 from ledgersift.sources.scratch import snapshot
 

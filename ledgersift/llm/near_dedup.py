@@ -18,10 +18,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgersift.llm import key_filter
+from ledgersift.functions import key_filter
+from ledgersift.functions.key_filter import join_few, thin_out
 from ledgersift.llm.documents import KEY, keyed, set_apart, unpacked, with_texts
 from ledgersift.llm.kernels import Columns, map_slices
-from ledgersift.llm.key_filter import join_few, thin_out
 from ledgersift.llm.probminhash import shingles_of, signatures, similarity, similarity_bound, weighted
 from ledgersift.llm.ragged import Ragged
 from ledgersift.llm.texts import hash_rows, mix

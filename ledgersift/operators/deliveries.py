@@ -1,11 +1,20 @@
 """Live deliveries: ledger rows that may repeat or correct a transaction at any later time."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.functions.ledger import KEY_BY_ACCOUNT
 from ledgersift.operators.cleanse import DETAIL_COLUMNS, SILVER_COLUMNS
-from ledgersift.operators.skew import running_max, running_sum, spread_join, with_running
+from ledgersift.operators.skew import (
+    running_max,
+    running_sum,
+    split_off_frequent,
+    spread_join,
+    with_plain_running,
+    with_running,
+)
 from ledgersift.sources.scratch import materialize
 
 ARRIVAL_ORDER = ("received_at", "delivery_id")
@@ -63,21 +72,27 @@ def loaded_versions(silver: DataFrame) -> DataFrame:
     return silver.withColumns(first).select(*VERSION_COLUMNS)
 
 
-def _numbered(current: DataFrame, delivered: DataFrame) -> DataFrame:
+def _numbered_by(running: Callable[..., DataFrame], rows: DataFrame) -> DataFrame:
     """The current versions, and after each the deliveries that differ from what came just before them."""
     opening, details = ["valid_from", "delivery_id"], F.struct(*DETAIL_COLUMNS)
     # Each row is followed by an echo of itself. The latest echo before a row is then its predecessor,
     # found without sorting all deliveries of one transaction in one task.
     echo = F.when(F.col("is_echo"), F.struct(*opening, details.alias("details")))
-    rows = current.unionByName(delivered, allowMissingColumns=True)
     rows = rows.withColumn("is_echo", F.explode(F.lit([False, True])))
-    rows = with_running(rows, ["transaction"], [*opening, "is_echo"], before=running_max(echo))
+    rows = running(rows, ["transaction"], [*opening, "is_echo"], before=running_max(echo))
     opened = rows.where(~F.col("is_echo") & ~details.eqNullSafe(F.col("before.details")))
-    counted = with_running(opened, ["transaction"], opening, number=running_sum(F.coalesce("version", F.lit(1))))
+    counted = running(opened, ["transaction"], opening, number=running_sum(F.coalesce("version", F.lit(1))))
     change = F.coalesce("change", F.when(F.col("number") == 1, "INSERTED").otherwise("CORRECTED"))
     return counted.withColumns({"version": F.col("number").cast("int"), "change": change})
 
 
+def _numbered(current: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Number the versions. Only transactions with very many deliveries need the costlier way, in blocks."""
+    rows, busy = split_off_frequent(current.unionByName(delivered, allowMissingColumns=True), KEY_BY_ACCOUNT)
+    versions = _numbered_by(with_plain_running, rows)
+    return versions if busy is None else versions.unionByName(_numbered_by(with_running, busy))
+
+
 def revised_versions(history: DataFrame, incoming: DataFrame) -> DataFrame:
     """The versions that a batch of cleaned, stamped deliveries opens or closes, and `history` lacks.
 
@@ -95,7 +110,8 @@ def revised_versions(history: DataFrame, incoming: DataFrame) -> DataFrame:
         .select("transaction", "latest.*")
     )
     versions = materialize(_numbered(current, delivered).select("transaction", *VERSION_COLUMNS).drop("valid_to"))
-    closings = versions.select("transaction", F.col("version") - 1, "valid_from").toDF(*version_key, "valid_to")
+    later = versions.where(F.col("version") > 1)
+    closings = later.select("transaction", F.col("version") - 1, "valid_from").toDF(*version_key, "valid_to")
     known = stored.select(*version_key, F.struct("valid_to", "ingested_at").alias("known"))
     return (
         versions.join(closings, version_key, "left")

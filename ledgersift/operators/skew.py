@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 
 from ledgersift.sources.scratch import materialize
 
+# A key counts as frequent from about 10,000 rows on.
+_SAMPLED_SHARE = 0.002
+_FREQUENT_IN_SAMPLE = 20
+
 
 def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join in a shape that lets adaptive execution split a hot key over many tasks.
@@ -96,6 +100,28 @@ def with_running(
     return blocks.join(carried, [*keys, "_block"], "left").withColumns(columns).drop("_block", "_carry")
 
 
+def with_plain_running(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **totals: Running
+) -> DataFrame:
+    """`with_running` in one shuffle, for keys that are known to fit in a task."""
+    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return rows.withColumns({name: total.aggregate(total.value).over(so_far) for name, total in totals.items()})
+
+
+def split_off_frequent(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows whose key easily fits in one task, and all other rows, or None if there are none.
+
+    A sample decides on which side a key goes. Every row is on exactly one, with all others of its key.
+    """
+    key_hash = F.xxhash64(*keys)
+    counts = rows.select(key_hash.alias("_frequent")).sample(_SAMPLED_SHARE, seed=0).groupBy("_frequent").count()
+    frequent = counts.where(F.col("count") >= _FREQUENT_IN_SAMPLE).drop("count")
+    if frequent.isEmpty():
+        return rows, None
+    frequent, is_frequent = F.broadcast(materialize(frequent)), key_hash == F.col("_frequent")
+    return rows.join(frequent, is_frequent, "left_anti"), rows.join(frequent, is_frequent, "left_semi")
+
+
 def lower_median(rows: DataFrame, key: str, value: str, band_width: int, min_rows: int = 1) -> DataFrame:
     """The exact lower median of a `value` in whole cents, as `(key, median)`.
 

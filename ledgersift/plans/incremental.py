@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgersift.functions.ledger import severity_of
+from ledgersift.functions.ledger import KEY_BY_ACCOUNT, severity_of
 from ledgersift.operators import cleanse, deliveries, profiles
 from ledgersift.operators.lookups import originated_by
 from ledgersift.sources.inputs import read_input
@@ -45,7 +45,7 @@ def merge_with_history(warehouse: Warehouse, feed: DataFrame) -> None:
     history, at = transaction_history(warehouse), datetime.now(UTC)
     with scratch_scope(warehouse.spark):
         incoming = cleanse.with_ingest_stamp(cleanse.with_audit_columns(cleanse.valid_rows(feed)), at)
-        history.upsert(deliveries.revised_versions(narrowed(history.read(), incoming, "originator_id"), incoming))
+        history.upsert(deliveries.revised_versions(history.near(incoming, KEY_BY_ACCOUNT), incoming))
         merge_deliveries(warehouse, feed, at)
 
 
@@ -100,7 +100,7 @@ def transaction_revisions(
     """Merge deliveries into silver in several runs, and keep every version, so that no correction erases evidence."""
     warehouse = warehouse or Warehouse.scratch(spark)
     silver = store_mergeable_silver(warehouse, read_input(spark, data_dir, "ledger_raw"))
-    transaction_history(warehouse).replace(deliveries.loaded_versions(silver))
+    transaction_history(warehouse).replace(deliveries.loaded_versions(silver), is_sorted=True)
     for batch in deliveries.in_batches(read_input(spark, data_dir, "ledger_feed"), runs):
         merge_with_history(warehouse, batch)
     return transaction_history(warehouse).read()

@@ -4,9 +4,10 @@ import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgersift.functions import key_filter
 from ledgersift.sources.scratch import snapshot
 from ledgersift.sources.warehouse import Warehouse, in_ranges
 
@@ -17,10 +18,14 @@ _MAX_LISTED_VALUES = 1_000
 Resolver = Callable[[DataFrame, DataFrame], DataFrame]
 
 
+def _may_be_wanted(wanted: DataFrame, column: str) -> Column:
+    values = [row[0] for row in wanted.select(column).distinct().limit(_MAX_LISTED_VALUES + 1).collect()]
+    return F.lit(True) if len(values) > _MAX_LISTED_VALUES or None in values else F.col(column).isin(values)
+
+
 def narrowed(stored: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
     """At least the stored rows with a `column` value in `wanted`. A few values go to the scan, to skip files."""
-    values = [row[0] for row in wanted.select(column).distinct().limit(_MAX_LISTED_VALUES + 1).collect()]
-    return stored if len(values) > _MAX_LISTED_VALUES or None in values else stored.where(F.col(column).isin(values))
+    return stored.where(_may_be_wanted(wanted, column))
 
 
 @dataclass(frozen=True)
@@ -38,20 +43,29 @@ class MergeableTable:
     min_fold_bytes: int = 32 << 20
 
     def read(self) -> DataFrame:
-        """The stored rows. Raises ValueError if the table was not built by `replace`."""
-        rows = self.warehouse.table(self.name)
-        if self.warehouse.spark.catalog.getTable(self.warehouse.qualified(self.name)).tableType != "VIEW":
-            raise ValueError(f"{self.name} cannot be merged into: it was not built as a mergeable table")
-        return rows
+        """The stored rows. Raises ValueError if the table was not built by `replace`.
+
+        Unlike the view, which suits lookups, this keeps unchanged rows out of the join with the changes.
+        """
+        settled, revised = self._settled_and_revised()
+        return settled.union(revised)
+
+    def near(self, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The stored rows that agree with a row of `wanted` in some of the table's `keys`, and a few others."""
+        base, changes = self._parts()
+        key = F.xxhash64(*(F.col(name).cast(base.schema[name].dataType) for name in keys))
+        listed, words = _may_be_wanted(wanted, keys[0]), key_filter.build(wanted, key)
+        return self._merged(*(key_filter.thin_out(part.where(listed), key, words) for part in (base, changes)))
+
+    def replace(self, rows: DataFrame, is_sorted: bool = False) -> DataFrame:
+        """Replace the table in full. If this is stopped, it must be run again before any upsert.
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Replace the table in full. If this is stopped, it must be run again before any upsert."""
-        base = self.warehouse.replace(self._base, in_ranges(rows, *self.keys))
+        `is_sorted` says that the rows already come in sorted ranges of the key, and need no shuffle.
+        """
+        base = self.warehouse.replace(self._base, rows if is_sorted else in_ranges(rows, *self.keys))
         self._clear_changes(base)
-        same_key = " AND ".join(f"base.{key} <=> changed.{key}" for key in self.keys)
-        unchanged = f"SELECT * FROM {{{self._base}}} base LEFT ANTI JOIN {{{self._changes}}} changed ON {same_key}"
-        changed = self._latest_query(base.columns, f"{{{self._changes}}}")
-        return self.warehouse.replace_with_view(self.name, f"{unchanged} UNION ALL {changed}")
+        query = self._merged_query(base.columns, f"{{{self._base}}}", f"{{{self._changes}}}")
+        return self.warehouse.replace_with_view(self.name, query)
 
     def upsert(self, changes: DataFrame, resolve: Resolver | None = None) -> None:
         """Insert new keys and replace stored ones, null keys being equal.
@@ -60,14 +74,14 @@ class MergeableTable:
         rows to write. Without it, the changes are written. A stop loses no stored row. It may leave
         some of the new ones written, and the same upsert again writes the rest.
         """
-        stored = self.read()
+        self._require_view()
         if resolve is None:
             self._append(changes)
             return
         batch = snapshot(changes)
         changed_keys = batch.rows.select(*(F.col(key).alias(f"changed_{key}") for key in self.keys))
         same_key = [F.col(key).eqNullSafe(F.col(f"changed_{key}")) for key in self.keys]
-        matched = narrowed(stored, batch.rows, self.keys[0]).join(changed_keys, same_key, "left_semi")
+        matched = self.near(batch.rows, self.keys).join(changed_keys, same_key, "left_semi")
         self._append(resolve(matched, batch.rows))
         batch.discard()
 
@@ -83,6 +97,31 @@ class MergeableTable:
     def _changes(self) -> str:
         return f"{self.name}_changes"
 
+    def _require_view(self) -> None:
+        self.warehouse.table(self.name)
+        if self.warehouse.spark.catalog.getTable(self.warehouse.qualified(self.name)).tableType != "VIEW":
+            raise ValueError(f"{self.name} cannot be merged into: it was not built as a mergeable table")
+
+    def _parts(self) -> tuple[DataFrame, DataFrame]:
+        self._require_view()
+        return self.warehouse.table(self._base), self.warehouse.table(self._changes)
+
+    def _settled_and_revised(self) -> tuple[DataFrame, DataFrame]:
+        """The stored rows in two parts: those that surely have no change, and the rest."""
+        base, changes = self._parts()
+        key = F.xxhash64(*self.keys)
+        changed = key_filter.build(changes, key)
+        return key_filter.ruled_out(base, key, changed), self._merged(key_filter.thin_out(base, key, changed), changes)
+
+    def _merged(self, base: DataFrame, changes: DataFrame) -> DataFrame:
+        query = self._merged_query(base.columns, "{base}", "{changes}")
+        return self.warehouse.spark.sql(query, base=base, changes=changes)
+
+    def _merged_query(self, columns: Sequence[str], base: str, changes: str) -> str:
+        same_key = " AND ".join(f"base.{key} <=> changed.{key}" for key in self.keys)
+        unchanged = f"SELECT * FROM {base} base LEFT ANTI JOIN {changes} changed ON {same_key}"
+        return f"{unchanged} UNION ALL {self._latest_query(columns, changes)}"
+
     def _latest_query(self, columns: Sequence[str], changes: str) -> str:
         age = f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY {_REVISION} DESC)"
         return f"SELECT {', '.join(columns)} FROM (SELECT *, {age} AS _age FROM {changes}) WHERE _age = 1"

@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from ledgersift.llm import key_filter
+from ledgersift.functions import key_filter
 from ledgersift.llm.kernels import map_slices
 from ledgersift.llm.ragged import Ragged
 from ledgersift.llm.texts import hash_spans, hash_windows, split_words
