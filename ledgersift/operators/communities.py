@@ -5,12 +5,15 @@ until no merge gains. Last, nodes move again, so that none is stuck where an ear
 """
 
 import itertools
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.operators.graphs import ENDS, both_ways, connected_components, final_groups, with_both_ends
-from ledgersift.operators.skew import spread_join
+from ledgersift.operators.skew import shuffled_join
 from ledgersift.sources.scratch import Snapshot, materialize, snapshot
 
 # If all nodes moved in the same round, neighbours would keep swapping places.
@@ -19,43 +22,87 @@ _MOVING_PERCENT = 70
 # The first moves hand over to merging once a round adds less than this share. The last ones go on to the end.
 _HANDOVER_GAIN = 0.05
 
+# A hub's links are dealt into lanes of about this many, which go to different tasks.
+_LINKS_PER_LANE = 20_000
+_LINKS_PER_TASK = 1_000_000
 
-def _wishes(links: DataFrame, members: DataFrame, link_ends: int, seed: int) -> Snapshot:
+
+def _lanes(degree: str) -> Column:
+    return F.ceil(F.col(degree) / _LINKS_PER_LANE)
+
+
+def _by_lane(rows: DataFrame, node: str, link_ends: int) -> DataFrame:
+    cores = min(rows.sparkSession.sparkContext.defaultParallelism, link_ends // _LINKS_PER_LANE)
+    # A join would shuffle a single partition again.
+    return rows.repartition(max(2, cores, link_ends // _LINKS_PER_TASK), node, "lane")
+
+
+@contextmanager
+def _contacts(links: DataFrame, degrees: DataFrame, link_ends: int) -> Iterator[DataFrame]:
+    """Each node with every `contact` whose community is open to it: its neighbours and itself.
+
+    The rows stay partitioned by contact, so that no round has to shuffle the links again.
+    """
+    lane = F.pmod(F.xxhash64("source"), _lanes("target_degree"))
+    neighbours = links.select("source", "source_degree", "target", lane, F.lit(False))
+    own = degrees.select("node", "degree", "node", F.lit(0), F.lit(True))
+    rows = neighbours.toDF("node", "degree", "contact", "lane", "is_own").union(own)
+    rows = _by_lane(rows, "contact", link_ends).sortWithinPartitions("contact", "lane").persist(StorageLevel.DISK_ONLY)
+    try:
+        # Spark plans with the partitioning of kept rows only once they have been computed.
+        rows.count()
+        yield rows
+    finally:
+        rows.unpersist()
+
+
+def _options(contacts: DataFrame, members: DataFrame, link_ends: int) -> DataFrame:
+    """The communities that are open to each node, with their `volume` and the node's `ties` to them."""
+    volumes = members.groupBy("group").agg(F.sum("degree").cast("double").alias("volume"))
+    every_lane = F.explode(F.sequence(F.lit(0), _lanes("degree") - 1)).alias("lane")
+    offers = shuffled_join(members, volumes, ["group"])
+    offers = offers.select(F.col("node").alias("contact"), every_lane, "group", "volume")
+    lane = F.pmod(F.xxhash64("group"), _lanes("degree"))
+    offered = contacts.join(offers.hint("merge"), ["contact", "lane"]).withColumn("lane", lane)
+    return (
+        _by_lane(offered, "node", link_ends)
+        .groupBy("node", "lane", "degree", "group")
+        .agg(F.count_if(~F.col("is_own")).alias("ties"), *(F.max(name).alias(name) for name in ("is_own", "volume")))
+    )
+
+
+def _wishes(contacts: DataFrame, members: DataFrame, link_ends: int, seed: int) -> Snapshot:
     """Add to each `(node, degree, group)` the community that it would do best in, and measure the modularity."""
     degree, is_own = F.col("degree"), F.col("is_own")
-    neighbours = spread_join(links, members.select("node", "group").toDF("target", "group"), ["target"])
-    options = (
-        neighbours.select(F.col("source").alias("node"), "degree", "group", F.lit(False).alias("is_own"))
-        .unionByName(members.withColumn("is_own", F.lit(True)))
-        .groupBy("node", "degree", "group")
-        .agg(F.count_if(~is_own).alias("ties"), F.max(is_own).alias("is_own"))
-    )
-    volumes = members.groupBy("group").agg(F.sum(degree).cast("double").alias("volume"))
     surplus = F.col("ties") - degree * (F.col("volume") - F.when(is_own, degree).otherwise(0)) / link_ends
     share = (F.col("ties") - degree * F.col("volume") / link_ends) / link_ends
-    wishes = (
-        spread_join(options, volumes, ["group"])
-        .groupBy("node", "degree")
+    lanes = (
+        _options(contacts, members, link_ends)
+        .groupBy("node", "lane", "degree")
         .agg(
             F.max(F.when(is_own, F.col("group"))).alias("group"),
             F.max(F.when(is_own, share)).alias("share"),
-            F.max(F.struct(surplus, is_own, F.xxhash64("group", F.lit(seed)), "group"))["group"].alias("wish"),
+            F.max(F.struct(surplus, is_own, F.xxhash64("group", F.lit(seed)), "group")).alias("wish"),
         )
+        .drop("lane")
     )
+    is_hub, bests = degree > _LINKS_PER_LANE, (F.max(name).alias(name) for name in ("group", "share", "wish"))
+    hubs = lanes.where(is_hub).groupBy("node", "degree").agg(*bests)
+    wishes = lanes.where(~is_hub).union(hubs).withColumn("wish", F.col("wish.group"))
     # A decimal sum does not depend on the order of rows, so neither does the number of rounds.
     modularity = F.sum(F.col("share").cast("decimal(38,30)")).cast("double")
     return snapshot(wishes, modularity=modularity, restless=F.count_if(F.col("wish") != F.col("group")))
 
 
-def _after_moves(links: DataFrame, members: DataFrame, link_ends: int, min_gain: float = 0) -> Snapshot:
+def _after_moves(contacts: DataFrame, members: DataFrame, link_ends: int, min_gain: float = 0) -> Snapshot:
     """Move nodes for as long as a round raises the modularity, and by at least the share `min_gain`."""
-    best = _wishes(links, members, link_ends, 0)
+    best = _wishes(contacts, members, link_ends, 0)
     for seed in itertools.count(1):
         if not best.metrics["restless"]:
             return best
         moves = F.pmod(F.xxhash64(F.lit(seed), "node"), F.lit(100)) < _MOVING_PERCENT
         group = F.when(moves, F.col("wish")).otherwise(F.col("group")).alias("group")
-        moved = _wishes(links, best.rows.select("node", "degree", group), link_ends, seed)
+        moved = _wishes(contacts, best.rows.select("node", "degree", group), link_ends, seed)
         gain = moved.metrics["modularity"] - best.metrics["modularity"]
         best, worse = (moved, best) if gain > 0 else (best, moved)
         worse.discard()
@@ -105,7 +152,7 @@ def _merges(choices: DataFrame, link_ends: int) -> DataFrame:
 def _contracted(links: DataFrame, merges: DataFrame) -> DataFrame:
     """The links between merged communities. One that cannot gain now never will, and is left out."""
     degrees = merges.groupBy("group").agg(F.sum("degree").alias("degree"))
-    moves = spread_join(merges.select("node", "group"), degrees, ["group"])
+    moves = shuffled_join(merges.select("node", "group"), degrees, ["group"])
     return (
         with_both_ends(links.select(*ENDS, "weight"), moves)
         .where(F.col("source_group") != F.col("target_group"))
@@ -135,16 +182,16 @@ def find_communities(edges: DataFrame) -> DataFrame:
     """`(node, degree, group)`: connected communities of the undirected graph, the same on every run."""
     simple = snapshot(both_ways(edges), size=F.count("*"))
     link_ends = max(simple.metrics["size"], 1)
-    degrees = materialize(simple.rows.groupBy("source").agg(F.count("*").alias("degree")))
-    links = simple.superseded_by(spread_join(simple.rows, degrees, ["source"]))
+    degrees = materialize(simple.rows.groupBy("source").count().toDF("node", "degree"))
+    links = simple.superseded_by(with_both_ends(simple.rows, degrees))
 
-    alone = degrees.select("source", "degree", "source").toDF("node", "degree", "group")
-    moved = _after_moves(links.rows, alone, link_ends, _HANDOVER_GAIN)
-    merged = _after_merges(links.rows, moved.rows, link_ends)
-    members = _after_moves(links.rows, merged.rows, link_ends).rows
+    with _contacts(links.rows, degrees, link_ends) as contacts:
+        moved = _after_moves(contacts, degrees.withColumn("group", F.col("node")), link_ends, _HANDOVER_GAIN)
+        merged = _after_merges(links.rows, moved.rows, link_ends)
+        members = _after_moves(contacts, merged.rows, link_ends).rows
 
     # A node that leaves may cut its community in two. The parts do better as communities of their own.
-    inner = with_both_ends(links.rows, members).where(F.col("source_group") == F.col("target_group"))
+    inner = with_both_ends(links.rows.select(*ENDS), members).where(F.col("source_group") == F.col("target_group"))
     parts = members.select("node", "degree").join(connected_components(inner), "node", "left")
     for used in (links, moved, merged):
         used.discard()

@@ -1,10 +1,12 @@
 """The passes over a graph send nothing through the driver, and do not move more than they must."""
 
+import random
+
 from pyspark.sql import functions as F
 
-from ledgersift.operators import networks, skew
+from ledgersift.operators import communities, networks, skew
 from ledgersift.sources.scratch import materialize
-from tests.compare import assert_rows, final_plan, frame
+from tests.compare import assert_rows, final_plan, frame, rows_of
 from tests.traffic import watching_writes
 
 
@@ -28,3 +30,31 @@ def test_a_shuffled_join_is_split_on_the_hot_key(spark, configure):
     rows = spark.range(30_000, numPartitions=8).withColumn("key", F.expr("if(id % 3 = 0, 0, id % 1000)"))
     joined = skew.shuffled_join(rows, rows.groupBy("key").count(), ["key"])
     assert "skew=true" in final_plan(joined.groupBy("key").agg(F.max("id"), F.max("count")))
+
+
+def _random_edges(spark, nodes, count):
+    draw = random.Random(5)
+    pairs = {tuple(sorted(map(str, draw.sample(range(nodes), 2)))) for _ in range(count)}
+    return frame(spark, sorted(pairs), "source string, target string")
+
+
+def test_a_round_of_moves_shuffles_each_link_end_once(spark, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    edges, wishes, shuffled = _random_edges(spark, 30, 600), communities._wishes, []
+
+    def watched(*arguments):
+        with watching_writes() as rows:
+            result = wishes(*arguments)
+        shuffled.append(rows["ShuffleExchange"])
+        return result
+
+    monkeypatch.setattr(communities, "_wishes", watched)
+    communities.find_communities(edges)
+    assert 0 < max(shuffled) <= 2 * edges.count() + 5 * 30
+
+
+def test_dealing_hubs_into_lanes_leaves_the_communities_as_they_are(spark, monkeypatch):
+    edges = _random_edges(spark, 16, 40)
+    whole = rows_of(communities.find_communities(edges))
+    monkeypatch.setattr(communities, "_LINKS_PER_LANE", 3)
+    assert_rows(communities.find_communities(edges), whole)
