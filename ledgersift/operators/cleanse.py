@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgersift.functions.ledger import HIGH_RISK_TYPES, KEY_BY_ACCOUNT, TRANSACTION_KEY
 from ledgersift.functions.money import is_finite
+from ledgersift.operators.skew import split_off_frequent
 
 # The silver name of each bronze column.
 SILVER_NAMES = {
@@ -96,6 +97,19 @@ def to_silver(bronze: DataFrame) -> DataFrame:
     return with_audit_columns(deduplicate(valid_rows(bronze)))
 
 
+def to_sorted_silver(bronze: DataFrame) -> DataFrame:
+    """The rows of `to_silver` in sorted ranges of their key, account first, for the price of one shuffle.
+
+    A range holds all copies of its transactions, so they are removed there. Transactions with very
+    many copies are collapsed beforehand, lest one of them fill a task.
+    """
+    rows, repeated = split_off_frequent(valid_rows(bronze).select(*SILVER_NAMES.values()), KEY_BY_ACCOUNT)
+    if repeated is not None:
+        rows = rows.union(deduplicate(repeated))
+    distinct = deduplicate(rows.repartitionByRange(*KEY_BY_ACCOUNT))
+    return with_audit_columns(distinct.sortWithinPartitions(*KEY_BY_ACCOUNT))
+
+
 def distinct_transactions(bronze: DataFrame) -> DataFrame:
     """Just the keys of `to_silver`, which need neither the other six columns nor a sort."""
     return valid_rows(bronze).select(*TRANSACTION_KEY).distinct()

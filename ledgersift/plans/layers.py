@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgersift.functions.ledger import KEY_BY_ACCOUNT
 from ledgersift.operators import cleanse, profiles
 from ledgersift.sources import csv_files
 from ledgersift.sources.inputs import read_input
@@ -22,8 +21,8 @@ def store_silver(warehouse: Warehouse, bronze: DataFrame | None = None) -> DataF
     Each file holds a range of accounts, so that a lookup reads one or two. The ranges are over the
     whole key, which still spreads the busiest account over many tasks.
     """
-    silver = cleanse.to_silver(warehouse.table(BRONZE) if bronze is None else bronze)
-    return warehouse.replace(SILVER, cleanse.with_ingest_stamp(in_ranges(silver, *KEY_BY_ACCOUNT)))
+    silver = cleanse.to_sorted_silver(warehouse.table(BRONZE) if bronze is None else bronze)
+    return warehouse.replace(SILVER, cleanse.with_ingest_stamp(silver))
 
 
 def store_gold(warehouse: Warehouse) -> DataFrame:

@@ -27,6 +27,9 @@ _SINK_LOG = "_spark_metadata"
 _MARKER = "_version_"
 _VIEW_QUERY = "_view.sql"
 
+# Account ids and amounts are made of digits, which Parquet's default codec hardly shrinks.
+_WRITE_OPTIONS = {"parquet": {"compression": "zstd"}}
+
 _catalog_lock = threading.RLock()
 
 
@@ -147,6 +150,10 @@ class Warehouse:
         reader = self.spark.read.format(self.table_format).schema(rows.schema)
         return reader.load(self.path(name)).select(*rows.columns)
 
+    @property
+    def _write_options(self) -> dict[str, str]:
+        return _WRITE_OPTIONS.get(self.table_format, {})
+
     def _overwrite(self, name: str, rows: DataFrame, scope: str) -> DataFrameWriter:
         writer = rows.write.format(self.table_format).mode("overwrite")
         return writer.options(path=self.path(name), partitionOverwriteMode=scope)
@@ -161,7 +168,7 @@ class Warehouse:
     def _switch(self, name: str, rows: DataFrame, query: str | None = None) -> DataFrame:
         folder, current = SharedPath(self.spark, self.path(name)), self._version(name)
         idle, marker = self._slot(name, current + 1), folder / f"{_MARKER}{current + 1}"
-        rows.write.format(self.table_format).mode("overwrite").save(str(idle))
+        rows.write.format(self.table_format).mode("overwrite").save(str(idle), **self._write_options)
         if query:
             (idle / _VIEW_QUERY).write_text(query)
         with _catalog_lock:
@@ -196,5 +203,5 @@ class Warehouse:
             if query:
                 sql(f"CREATE VIEW {table} AS {query.format_map({other: self.qualified(other) for other in sources})}")
             else:
-                self.spark.catalog.createTable(table, str(slot), self.table_format, schema)
+                self.spark.catalog.createTable(table, str(slot), self.table_format, schema, **self._write_options)
         self._published[name] = version, sources

@@ -6,12 +6,12 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgersift.operators import deliveries
-from ledgersift.plans import incremental
+from ledgersift.operators import cleanse, deliveries
+from ledgersift.plans import incremental, layers
 from ledgersift.sources import layout
 from ledgersift.sources.inputs import SCHEMAS
 from tests.awkward import START
-from tests.compare import assert_rows, frame
+from tests.compare import assert_rows, frame, rows_of
 from tests.traffic import watching_writes
 
 STORED = 5_000
@@ -51,3 +51,19 @@ def test_a_flood_of_deliveries_is_numbered_beside_ordinary_ones(spark, warehouse
     versions = history.read().where("amount = 7").select("version", "delivery_id", F.isnull("valid_to"))
     assert_rows(versions, [(1, None, False), (2, 10_000, False), (3, 20_000, False), (4, 30_000, True)])
     assert history.read().count() == STORED + 53
+
+
+def test_silver_is_stored_with_one_shuffle(warehouse, ledger):
+    with watching_writes() as rows:
+        silver = layers.store_silver(warehouse, ledger)
+    assert_rows(silver.drop("ingested_at"), rows_of(cleanse.to_silver(ledger)))
+    assert rows["ShuffleExchange"] == STORED
+
+
+def test_a_flood_of_copies_collapses_before_silver_is_cut_into_ranges(spark, warehouse, ledger):
+    copies = [(None, *_booking(7, float(n % 5) or None)[1:]) for n in range(40_000)]
+    flooded = ledger.union(frame(spark, copies, SCHEMAS["ledger_raw"]))
+    with watching_writes() as rows:
+        silver = layers.store_silver(warehouse, flooded)
+    assert_rows(silver.drop("ingested_at"), rows_of(cleanse.to_silver(flooded)))
+    assert rows["ShuffleExchange"] < 1.1 * STORED
