@@ -70,12 +70,40 @@ def top_counterparties(transactions: DataFrame, count: int = 5) -> DataFrame:
     )
 
 
+def _active_accounts(dated: DataFrame) -> DataFrame:
+    """The exact number of originators in each `cell` of the summary, subtotals included.
+
+    An account is reduced to the pairs of day and type in which it was active, which the calendar
+    bounds. It then counts once in each cell that covers any of them.
+    """
+
+    def cell(level: str, day: Column | None = None, tx_type: Column | None = None) -> Column:
+        day, tx_type = F.lit(day).cast("int"), F.lit(tx_type).cast("string")
+        return F.struct(F.lit(level).alias("level"), day.alias("day"), tx_type.alias("tx_type"))
+
+    cells = F.concat(
+        F.transform("active", lambda pair: cell("DAY_TYPE", pair["day"], pair["tx_type"])),
+        F.transform(F.array_distinct("active.day"), lambda day: cell("DAY", day=day)),
+        F.transform(F.array_distinct("active.tx_type"), lambda tx_type: cell("TYPE", tx_type=tx_type)),
+        F.array(cell("ALL")),
+    )
+    return (
+        dated.groupBy("originator_id")
+        .agg(F.collect_set(F.struct("day", "tx_type")).alias("active"))
+        .select("originator_id", F.explode(cells).alias("cell"))
+        .groupBy("cell")
+        .agg(F.count("originator_id").alias("accounts"))
+    )
+
+
 def daily_summary(silver: DataFrame) -> DataFrame:
     """Volume, active accounts, flags and faults by day and type, with all subtotals.
 
-    The cube copies each row four times, so it runs over totals per originator and not over transactions.
+    The cube copies each row four times, so it runs over totals per day and type. Accounts do not
+    add up that way, and are counted apart.
     """
-    rows = silver.groupBy(day_of(F.col("step")).alias("day"), "tx_type", "originator_id").agg(
+    dated = silver.withColumn("day", day_of(F.col("step")))
+    rows = dated.groupBy("day", "tx_type").agg(
         F.count("*").alias("tx_count"),
         sum_of(exact("amount")).alias("money"),
         F.count_if(F.col("is_system_flagged") == 1).alias("flagged_count"),
@@ -88,12 +116,11 @@ def daily_summary(silver: DataFrame) -> DataFrame:
 
     # Spark's cube of no rows has no grand total. A blank row, which counts for nothing, keeps it.
     blank = silver.sparkSession.range(1, numPartitions=1).select()
-    summary = (
+    totals = (
         rows.unionByName(blank, allowMissingColumns=True)
         .cube("day", "tx_type")
         .agg(
             added("tx_count"),
-            F.count_distinct("originator_id").alias("accounts"),
             total_of("money").alias("volume"),
             added("flagged_count"),
             added("faulty_count"),
@@ -102,7 +129,9 @@ def daily_summary(silver: DataFrame) -> DataFrame:
         )
         .where((F.col("tx_count") > 0) | (F.col("level") == "ALL"))
     )
-    return summary.select("level", *summary.drop("level").columns)
+    cell, accounts = ("level", "day", "tx_type"), F.coalesce("accounts", F.lit(0)).alias("accounts")
+    summary = totals.join(_active_accounts(dated), F.struct(*cell) == F.col("cell"), "left")
+    return summary.select(*cell, "tx_count", accounts, "volume", "flagged_count", "faulty_count", "discrepancy_amount")
 
 
 def signal_quality(silver: DataFrame) -> DataFrame:

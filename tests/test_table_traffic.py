@@ -6,13 +6,13 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgersift.operators import cleanse, deliveries
+from ledgersift.operators import activity, cleanse, deliveries
 from ledgersift.plans import incremental, layers
 from ledgersift.sources import layout
 from ledgersift.sources.inputs import SCHEMAS
 from tests.awkward import START
 from tests.compare import assert_rows, frame, rows_of
-from tests.traffic import watching_writes
+from tests.traffic import rows_by_operator, watching_writes
 
 STORED = 5_000
 
@@ -67,3 +67,10 @@ def test_a_flood_of_copies_collapses_before_silver_is_cut_into_ranges(spark, war
         silver = layers.store_silver(warehouse, flooded)
     assert_rows(silver.drop("ingested_at"), rows_of(cleanse.to_silver(flooded)))
     assert rows["ShuffleExchange"] < 1.1 * STORED
+
+
+def test_the_daily_subtotals_do_not_copy_a_row_per_account(ledger):
+    summary = activity.daily_summary(cleanse.to_silver(ledger))
+    cells = [("ALL", None), ("TYPE", None), *((level, day) for level in ("DAY", "DAY_TYPE") for day in (1, 2))]
+    assert_rows(summary.select("level", "day", "accounts"), [(*cell, 25) for cell in cells])
+    assert rows_by_operator(summary)["Expand"] < 25
