@@ -18,8 +18,8 @@ from ledgersift.sources.warehouse import Warehouse
 def store_mergeable_silver(warehouse: Warehouse, bronze: DataFrame) -> DataFrame:
     """Replace silver in the layout that `merge_deliveries` needs. No row has a delivery yet."""
     no_delivery = {"received_at": F.lit(None).cast("timestamp"), "delivery_id": F.lit(None).cast("long")}
-    silver = cleanse.with_ingest_stamp(cleanse.to_silver(bronze))
-    return mergeable_silver(warehouse).replace(silver.withColumns(no_delivery))
+    silver = cleanse.with_ingest_stamp(cleanse.to_sorted_silver(bronze))
+    return mergeable_silver(warehouse).replace(silver.withColumns(no_delivery), is_sorted=True)
 
 
 def store_mergeable_gold(warehouse: Warehouse) -> DataFrame:

@@ -74,3 +74,15 @@ def test_the_daily_subtotals_do_not_copy_a_row_per_account(ledger):
     cells = [("ALL", None), ("TYPE", None), *((level, day) for level in ("DAY", "DAY_TYPE") for day in (1, 2))]
     assert_rows(summary.select("level", "day", "accounts"), [(*cell, 25) for cell in cells])
     assert rows_by_operator(summary)["Expand"] < 25
+
+
+def test_building_silver_and_updating_profiles_each_shuffle_it_once(warehouse, ledger, feed):
+    with watching_writes() as building:
+        incremental.store_mergeable_silver(warehouse, ledger)
+    incremental.store_mergeable_gold(warehouse)
+    incremental.merge_deliveries(warehouse, feed)
+    with watching_writes() as updating:
+        changes = incremental.update_profiles(warehouse, feed)
+    assert_rows(changes, [(f"C{number}", "CHANGED", "NONE") for number in range(25)])
+    assert 0 < updating["ShuffleExchange"] < 1.5 * STORED
+    assert building["ShuffleExchange"] == STORED
