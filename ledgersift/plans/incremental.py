@@ -68,7 +68,7 @@ def silver_upsert(spark: SparkSession, data_dir: str, warehouse: Warehouse | Non
     warehouse = warehouse or Warehouse.scratch(spark)
     store_mergeable_silver(warehouse, read_input(spark, data_dir, "ledger_raw"))
     merge_deliveries(warehouse, read_input(spark, data_dir, "ledger_feed"))
-    return warehouse.table(SILVER).select(*cleanse.SILVER_COLUMNS, "delivery_id")
+    return mergeable_silver(warehouse).read().select(*cleanse.SILVER_COLUMNS, "delivery_id")
 
 
 def gold_incremental_update(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

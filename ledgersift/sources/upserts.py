@@ -86,8 +86,12 @@ class MergeableTable:
         batch.discard()
 
     def compact(self) -> None:
-        """Fold the changes into the base. A stop in between is harmless, as they then change nothing."""
-        self._clear_changes(self.warehouse.replace(self._base, in_ranges(self.read(), *self.keys)))
+        """Fold the changes into the base. A stop in between is harmless, as they then change nothing.
+
+        Unchanged rows are copied in their order, without a shuffle. The others get sorted ranges of their own.
+        """
+        settled, revised = self._settled_and_revised()
+        self._clear_changes(self.warehouse.replace(self._base, settled.union(in_ranges(revised, *self.keys))))
 
     @property
     def _base(self) -> str:

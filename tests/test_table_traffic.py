@@ -86,3 +86,13 @@ def test_building_silver_and_updating_profiles_each_shuffle_it_once(warehouse, l
     assert_rows(changes, [(f"C{number}", "CHANGED", "NONE") for number in range(25)])
     assert 0 < updating["ShuffleExchange"] < 1.5 * STORED
     assert building["ShuffleExchange"] == STORED
+
+
+def test_merging_and_folding_leave_unchanged_rows_out_of_the_shuffle(warehouse, ledger, feed):
+    incremental.store_mergeable_silver(warehouse, ledger)
+    with watching_writes() as rows:
+        incremental.merge_deliveries(warehouse, feed)
+        merged = rows_of(warehouse.table(layout.SILVER))
+        layout.mergeable_silver(warehouse).compact()
+    assert_rows(warehouse.table("silver_base"), merged)
+    assert len(merged) == STORED + 25 and 0 < rows["ShuffleExchange"] < STORED / 2
